@@ -1,0 +1,65 @@
+"""Projecting wide feature vectors on their leading principal components."""
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from segmill.functions.vectors import arrow_input, dense_vectors, to_matrix
+from segmill.operators.manifest import Manifest
+from segmill.operators.points import PointBlocks
+
+_MOST_SLOTS = 4096
+
+
+@dataclass(frozen=True, eq=False)
+class PrincipalAxes:
+    """The mean of the vectors, one unit row of ``axes`` per component, and their share of the variance."""
+
+    mean: np.ndarray
+    axes: np.ndarray
+    kept_variance: float
+
+    @classmethod
+    def fit(cls, features: DataFrame, components: int) -> "PrincipalAxes":
+        """Sum the exact scatter matrix over all rows and take its leading eigenvectors."""
+        manifest = Manifest.of(features)
+        manifest.require_features()
+        if manifest.width > _MOST_SLOTS:
+            raise ValueError(f"a scatter matrix of {manifest.width:,} slots is too large; set max_levels")
+        with PointBlocks(features, manifest.vector, manifest.width, row_cost=0) as points:
+            scatter = points.fold(_scatter, (points.mean,), np.add, 8 * manifest.width**2)
+        variances, directions = np.linalg.eigh(scatter)
+        axes = directions.T[::-1][:components]
+        signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
+        kept = variances[::-1][:components].sum() / scatter.trace() if scatter.trace() else 1.0
+        return cls(points.mean, axes * signs, float(kept))
+
+    @classmethod
+    def from_document(cls, document: dict) -> "PrincipalAxes":
+        """Rebuild axes from :meth:`to_document`."""
+        return cls(np.array(document["mean"]), np.array(document["axes"]), document["kept_variance"])
+
+    def to_document(self) -> dict:
+        """The axes, ready to be stored as JSON."""
+        return {"mean": self.mean.tolist(), "axes": self.axes.tolist(), "kept_variance": self.kept_variance}
+
+    def project(self, features: DataFrame) -> DataFrame:
+        """The feature table with each vector replaced by its centred, unscaled projection."""
+        manifest = replace(Manifest.of(features), width=len(self.axes))
+        mean, axes = self.mean, self.axes
+
+        @F.arrow_udf(VectorUDT())
+        def projections(vectors: pa.Array) -> pa.Array:
+            return dense_vectors((to_matrix(vectors, len(mean)) - mean) @ axes.T)
+
+        projected = features.withColumn(manifest.vector, projections(arrow_input(manifest.vector)))
+        return projected.withMetadata(manifest.vector, manifest.metadata())
+
+
+def _scatter(block: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    centred = block - mean
+    return centred.T @ centred
