@@ -4,11 +4,14 @@ Expressions that are generated per column or per cluster are written as text: th
 JVM in one call, whereas the same tree of ``Column`` objects costs several calls for every node.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FUSED_TERMS = 16
+_UNFUSED_ZERO = "aggregate(array(0D), 0D, (zero, unused) -> zero)"
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, so that dots and spaces in it are ordinary characters."""
@@ -35,6 +38,18 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def computed_array(items: Sequence[str], terms_each: int = 1) -> str:
+    """An array of non-null doubles, each computed from about ``terms_each`` terms.
+
+    Whole-stage code generation puts all terms in one method, and the JVM compiles a long method
+    late or never. Beyond a few terms, a zero that whole-stage generation cannot handle is added:
+    Spark then compiles the projection by itself, in short methods, which runs about twice as fast.
+    """
+    if len(items) * terms_each > _FUSED_TERMS:
+        items = [f"{_UNFUSED_ZERO} + {items[0]}", *items[1:]]
+    return array(items) if items else "array_repeat(0D, 0)"
+
+
 def present_number(name: str) -> str:
     """A column as a double that is null wherever the value is missing, NaN included."""
     return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
@@ -50,6 +65,14 @@ def name_at(names: Iterable[str], position: str) -> str:
     return f"CAST(get({array(map(string, names))}, {position}) AS STRING)"
 
 
+def rewritten(rows: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
+    """Replace any number of columns by expressions in one projection, so that the plan is analysed once."""
+    if not replacements:
+        return rows
+    aliased = {name: f"{expression} AS {quoted(name)}" for name, expression in replacements.items()}
+    return rows.selectExpr(*(aliased.get(name, quoted(name)) for name in rows.columns))
+
+
 def free_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
     """The wanted names, each lengthened by underscores until it clashes with no other name."""
     used = {name.lower() for name in taken}

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions import sql
@@ -39,20 +39,19 @@ class Scale:
         return f"coalesce({imputed(self.column, self.fill_mean)} / {sql.double(self.deviation)}, 0D)"
 
 
-def assemble(vocabulary: Vocabulary, indexes: Sequence[str], scales: Sequence[Scale]) -> Column:
+def assemble(rows: DataFrame, vocabulary: Vocabulary, indexes: Sequence[str], scales: Sequence[Scale]) -> Column:
     """The one-hot blocks of the ``indexes`` columns, then the scaled numbers: dense if narrow, else sparse."""
     if vocabulary.width + len(scales) > DENSE_SLOTS:
-        return _sparse(vocabulary, indexes, scales)
+        return _sparse(rows, vocabulary, indexes, scales)
     flags = [
         f"IF({sql.quoted(index)} <=> {level}, 1D, 0D)"
         for index, block in zip(indexes, vocabulary.blocks, strict=True)
         for level in range(block.slots)
     ]
-    slots = sql.array([*flags, *(scale.expression for scale in scales)])
-    return array_to_vector(F.expr(f"CAST({slots} AS ARRAY<DOUBLE>)"))
+    return array_to_vector(F.expr(sql.computed_array([*flags, *(scale.expression for scale in scales)])))
 
 
-def _sparse(vocabulary: Vocabulary, indexes: Sequence[str], scales: Sequence[Scale]) -> Column:
+def _sparse(rows: DataFrame, vocabulary: Vocabulary, indexes: Sequence[str], scales: Sequence[Scale]) -> Column:
     """Work per row follows the number of columns, however many levels they have.
 
     Spark SQL has no constructor of sparse vectors, and MLlib's encoder keeps a name for every slot
@@ -73,5 +72,5 @@ def _sparse(vocabulary: Vocabulary, indexes: Sequence[str], scales: Sequence[Sca
 
     return sparse_features(
         F.expr(f"CAST({sql.array(vocabulary.hot_slots(indexes))} AS ARRAY<INT>)"),
-        F.expr(as_doubles([scale.column for scale in scales])),
+        F.expr(as_doubles(rows, [scale.column for scale in scales])),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from segmill.functions import sql
 from segmill.functions.lloyd import squared_norms
 from segmill.functions.vectors import arrow_input, stored_entries
-from segmill.operators.scoring import CODEGEN_TERMS, cluster_label, matrix_rows, with_slots
+from segmill.operators.scoring import cluster_label, matrix_rows, never_null, suits_generated_code, with_slots
 from segmill.operators.vocabulary import Vocabulary
 from segmill.runtime import local_table
 
@@ -54,12 +54,12 @@ class Centres:
         least = f"array_min({sql.quoted(distances)})"
         added = [f"{cluster_label(distances, least, self.ids)} AS {sql.quoted(prediction)}"]
         if distance:
-            added.append(f"{least} AS {sql.quoted(distance)}")
+            added.append(f"{never_null(least)} AS {sql.quoted(distance)}")
         return rows.selectExpr("*", *added).drop(distances)
 
     def with_distances(self, rows: DataFrame, vector: str, output: str) -> DataFrame:
         """Add the squared distances from a vector column to all centres, as an array."""
-        if self.points.size > CODEGEN_TERMS:
+        if not suits_generated_code(*self.points.shape):
             return rows.withColumn(output, self._batched_distances(vector))
         unpacked, slots = with_slots(rows, vector, self.points.shape[1], avoid=output)
         distances = self.distances_expression(Vocabulary(), [], slots)
@@ -82,7 +82,7 @@ class Centres:
                 gap = f"({sql.quoted(number)} - {sql.double(value)})"
                 terms.append(f"{gap} * {gap}")
             distances.append(" + ".join(terms))
-        return sql.array(distances)
+        return sql.computed_array(distances, len(indexes) + len(numbers))
 
     def _batched_distances(self, vector: str) -> Column:
         """Distances from the stored entries alone, measured about the centres' mean to keep them accurate."""

@@ -31,7 +31,8 @@ class ModelSettings:
     """What to fit. Bad values are refused on construction, before any cluster time is spent.
 
     ``principal_components`` fits on that many leading components instead of on all slots.
-    ``sample_share`` learns the model from a random share of the rows; all rows are still assigned.
+    ``sample_share`` learns the model from a random share of the rows, unless that leaves fewer than
+    ``k``; all rows are still assigned.
     """
 
     algorithm: str = "GMM"
@@ -64,7 +65,9 @@ class ClusterModel:
     def fit(cls, features: DataFrame, settings: ModelSettings) -> "ClusterModel":
         """Fit a feature table. Warns with :class:`CollapseWarning` if a mixture comes out useless."""
         if settings.sample_share < 1:
-            features = features.sample(fraction=settings.sample_share, seed=settings.seed)
+            sample = features.sample(fraction=settings.sample_share, seed=settings.seed)
+            if sample.limit(settings.k).count() == settings.k:
+                features = sample
         axes = None
         if settings.principal_components:
             axes = PrincipalAxes.fit(features, settings.principal_components)

@@ -105,10 +105,9 @@ class FeatureCoding:
         A row with a level that the fit never saw is dropped, or gets zeros in that column's block
         if ``skip_unseen`` is off. ``keep_intermediate`` adds the result of every single step.
         """
-        readable = fill_gaps(
-            cast_ints(rows, exempt=self.roles.passthrough), self.roles.categorical, self.vocabulary.fill_value
-        )
-        return self.encode(readable, skip_unseen=skip_unseen, keep_intermediate=keep_intermediate)
+        encoded = self.encode(rows, skip_unseen=skip_unseen, keep_intermediate=keep_intermediate)
+        doubled = cast_ints(encoded, exempt=self.roles.passthrough)
+        return fill_gaps(doubled, self.roles.categorical, self.vocabulary.fill_value)
 
     def encode(self, rows: DataFrame, *, skip_unseen: bool = True, keep_intermediate: bool = False) -> DataFrame:
         """Like :meth:`transform`, leaving the columns of ``rows`` as they are.
@@ -119,11 +118,9 @@ class FeatureCoding:
         if keep_intermediate:
             indexed = self._with_steps(indexed, indexes)
         manifest = Manifest(sql.free_name("features", indexed.columns), self.width, self.roles)
-        vector = assemble(self.vocabulary, indexes, self.scales)
+        vector = assemble(indexed, self.vocabulary, indexes, self.scales)
         encoded = indexed.select("*", vector.alias(manifest.vector, metadata=manifest.metadata()))
-        if keep_intermediate:
-            return encoded.withColumns({index: sql.column(index).cast("double") for index in indexes})
-        return encoded.drop(*indexes)
+        return encoded if keep_intermediate or not indexes else encoded.drop(*indexes)
 
     def layout(self, spark: SparkSession) -> DataFrame:
         """What every slot stands for: a column and a level, or a column with its mean and deviation."""
@@ -140,16 +137,16 @@ class FeatureCoding:
 
     def _with_steps(self, indexed: DataFrame, indexes: Sequence[str]) -> DataFrame:
         filled = impute(indexed, {scale.column: scale.fill_mean for scale in self.scales})
-        scaled = assemble(Vocabulary(), [], self.scales)
+        scaled = assemble(indexed, Vocabulary(), [], self.scales)
         steps = {
-            "imputed": assemble(Vocabulary(), [], self.unscaled().scales),
+            "imputed": assemble(indexed, Vocabulary(), [], self.unscaled().scales),
             "scaled": scaled,
             "numeric": scaled,
             **{
-                f"{index}_encoded": assemble(Vocabulary((block,)), [index], [])
+                f"{index}_encoded": assemble(indexed, Vocabulary((block,)), [index], [])
                 for index, block in zip(indexes, self.vocabulary.blocks)
             },
-            "category": assemble(self.vocabulary, indexes, []),
+            "category": assemble(indexed, self.vocabulary, indexes, []),
         }
         return filled.withColumns(dict(zip(sql.free_names(steps, filled.columns), steps.values())))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from segmill.functions import sql
 from segmill.functions.gaussians import Component, factored, log_scores
 from segmill.functions.vectors import arrow_input, to_matrix
-from segmill.operators.scoring import CODEGEN_TERMS, cluster_label, matrix_rows, with_slots
+from segmill.operators.scoring import cluster_label, matrix_rows, never_null, suits_generated_code, with_slots
 from segmill.runtime import collect_bounded, local_table
 
 PARAMETERS_SCHEMA = "component bigint, slot_i int, slot_j int, weight double, centre double, covariance double"
@@ -87,7 +87,7 @@ class Mixture:
         results = {
             prediction: cluster_label(scores, best, self.ids),
             probability: sql.array(f"{odds}[{at}] / {total}" for at in positions),
-            log_density: f"{best} + ln({total})",
+            log_density: never_null(f"{best} + ln({total})"),
         }
         scored = self._with_scores(rows, vector, scores).selectExpr("*", f"array_max({scores}) AS {best}")
         if probability or log_density:
@@ -97,10 +97,12 @@ class Mixture:
         return scored.selectExpr("*", *added).drop(scores, best, odds, total)
 
     def _with_scores(self, rows: DataFrame, vector: str, output: str) -> DataFrame:
-        if self.covariances.size > CODEGEN_TERMS:
+        k, width = self.means.shape
+        terms_each = width * (width + 3) // 2
+        if not suits_generated_code(k, terms_each):
             return rows.withColumn(output, self._batched_scores(vector))
-        unpacked, slots = with_slots(rows, vector, self.means.shape[1], avoid=output)
-        scores = sql.array(_score_expression(component, slots) for component in self.components())
+        unpacked, slots = with_slots(rows, vector, width, avoid=output)
+        scores = sql.computed_array([_score_expression(each, slots) for each in self.components()], terms_each)
         return unpacked.selectExpr("*", f"{scores} AS {output}").drop(*slots)
 
     def _batched_scores(self, vector: str) -> Column:

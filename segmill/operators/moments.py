@@ -67,16 +67,18 @@ def number_cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFra
     """One row per cell: the ``keep`` columns, the column's ``position`` and the value ``x``, null if missing."""
     kept = [sql.quoted(name) for name in keep]
     return (
-        rows.selectExpr(*kept, f"{as_doubles(columns)} AS cells")
+        rows.selectExpr(*kept, f"{as_doubles(rows, columns)} AS cells")
         .selectExpr(*kept, "posexplode_outer(cells) AS (position, cell)")
         .selectExpr(*kept, "position", "nanvl(cell, NULL) AS x")
     )
 
 
-def as_doubles(columns: Sequence[str]) -> str:
-    """SQL for the values of ``columns`` as one array of doubles."""
-    values = sql.array(f"CAST({sql.quoted(name)} AS DOUBLE)" for name in columns)
-    return f"CAST({values} AS ARRAY<DOUBLE>)"
+def as_doubles(rows: DataFrame, columns: Sequence[str]) -> str:
+    """SQL for the values of ``columns`` as one array of doubles. Columns of one type share a single cast."""
+    types, values = dict(rows.dtypes), [sql.quoted(name) for name in columns]
+    if len({types[name] for name in columns}) > 1:
+        values = [f"CAST({value} AS DOUBLE)" for value in values]
+    return f"CAST({sql.array(values)} AS ARRAY<DOUBLE>)"
 
 
 def imputed(name: str, fill_mean: float | None) -> str:

@@ -68,12 +68,12 @@ class ColumnRoles:
 def cast_ints(rows: DataFrame, exempt: Sequence[str] = ()) -> DataFrame:
     """Turn every 32-bit int column but the ``exempt`` ones into a double, in place."""
     ints = [field.name for field in rows.schema if isinstance(field.dataType, T.IntegerType)]
-    return _rewrite(rows, {name: f"CAST({sql.quoted(name)} AS DOUBLE)" for name in ints if name not in exempt})
+    return sql.rewritten(rows, {name: f"CAST({sql.quoted(name)} AS DOUBLE)" for name in ints if name not in exempt})
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], fill_value: str = UNKNOWN) -> DataFrame:
     """Give null and empty strings in ``columns`` the level ``fill_value``, in place."""
-    return _rewrite(rows, {name: sql.filled_level(name, fill_value) for name in columns})
+    return sql.rewritten(rows, {name: sql.filled_level(name, fill_value) for name in columns})
 
 
 def role_report(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -97,15 +97,3 @@ def _is_missing(field: T.StructField) -> str:
     if isinstance(field.dataType, T.StringType):
         return f"coalesce(octet_length({sql.quoted(field.name)}), 0) = 0"
     return f"{sql.quoted(field.name)} IS NULL"
-
-
-def _rewrite(rows: DataFrame, replacements: dict[str, str]) -> DataFrame:
-    """Replace any number of columns in one projection, so that the plan is analysed once."""
-    if not replacements:
-        return rows
-    return rows.selectExpr(
-        *(
-            f"{replacements[name]} AS {sql.quoted(name)}" if name in replacements else sql.quoted(name)
-            for name in rows.columns
-        )
-    )

@@ -1,7 +1,7 @@
 """What the models share when they score rows.
 
-A small model becomes a SQL expression and runs in generated code. A large one would give a method
-too long for the JVM to compile, so it scores whole Arrow batches with matrix products instead.
+A small model becomes a SQL expression and runs in generated code. A large one would give more code
+than the JVM compiles well, so it scores whole Arrow batches with matrix products instead.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame
 from segmill.functions import sql
 from segmill.functions.vectors import dense_values
 
-# The most products per row that a model may put into generated code.
-CODEGEN_TERMS = 64
+# The most products that a model may put into generated code, for one cluster and for all.
+TERMS_PER_CLUSTER = 64
+TERMS_PER_MODEL = 1024
+
+
+def suits_generated_code(cluster_count: int, terms_each: int) -> bool:
+    """Whether a model of this size is scored by a SQL expression."""
+    return terms_each <= TERMS_PER_CLUSTER and cluster_count * terms_each <= TERMS_PER_MODEL
 
 
 def with_expressions(rows: DataFrame, expressions: Sequence[str], avoid: str) -> tuple[DataFrame, list[str]]:
@@ -34,7 +40,12 @@ def with_slots(rows: DataFrame, vector: str, width: int, avoid: str) -> tuple[Da
 def cluster_label(scores: str, best: str, ids: Sequence[int] | None) -> str:
     """SQL for the first cluster whose entry in ``scores`` equals ``best``: its bigint id, or else its int number."""
     position = f"CAST(array_position({sql.quoted(scores)}, {best}) AS INT) - 1"
-    return position if ids is None else f"get({sql.array(f'{label}L' for label in ids)}, {position})"
+    return never_null(position if ids is None else f"get({sql.array(f'{label}L' for label in ids)}, {position})")
+
+
+def never_null(number: str) -> str:
+    """Mark a score as non-null, or else a later join would score every row once more just to test for null."""
+    return f"coalesce({number}, 0)"
 
 
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:

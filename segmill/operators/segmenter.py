@@ -12,7 +12,7 @@ from segmill.operators.clustering import ClusterModel, ModelSettings
 from segmill.operators.coding import FeatureCoding, FeatureSettings
 from segmill.operators.levels import OPEN_GATE
 from segmill.operators.manifest import Manifest
-from segmill.operators.scoring import CODEGEN_TERMS, with_expressions
+from segmill.operators.scoring import suits_generated_code, with_expressions
 from segmill.runtime import collect_bounded
 
 SEGMENT = "segment_id"
@@ -100,8 +100,8 @@ class Segmenter:
     def with_distances(self, rows: DataFrame, output: str, *, skip_unseen: bool = False) -> DataFrame:
         """Add the squared distances to all centres as an array. A small model needs no vector for this."""
         vocabulary, scales = self.coding.vocabulary, self.coding.scales
-        terms = len(self.centres.points) * (len(vocabulary.blocks) + len(scales))
-        if terms > CODEGEN_TERMS or vocabulary.long_levels is not None:
+        is_small = suits_generated_code(len(self.centres.points), len(vocabulary.blocks) + len(scales))
+        if not is_small or vocabulary.long_levels is not None:
             features = self.coding.encode(rows, skip_unseen=skip_unseen)
             vector = Manifest.of(features).vector
             return self.centres.with_distances(features, vector, output).drop(vector)

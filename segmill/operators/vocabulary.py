@@ -180,7 +180,7 @@ class Vocabulary:
         """One row per row and encoded column: ``keep``, ``column_name``, ``level_index`` and ``hot_slot``."""
         indexed, indexes = self.index(rows)
         cells = sql.array(
-            f"struct({sql.string(name)}, {sql.quoted(index)}, {slot})"
+            f"struct({sql.string(name)} AS name, {sql.quoted(index)} AS rank, {slot} AS slot)"
             for name, index, slot in zip(self.columns, indexes, self.hot_slots(indexes))
         )
         shape = "ARRAY<STRUCT<column_name STRING, level_index DOUBLE, hot_slot INT>>"

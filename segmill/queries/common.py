@@ -76,3 +76,8 @@ def renamed(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Select columns under new names and types, each given as ``"name type"``."""
     targets = {source: target.split() for source, target in columns.items()}
     return rows.selectExpr(*(f"CAST({sql.quoted(source)} AS {kind}) AS {name}" for source, (name, kind) in targets.items()))
+
+
+def renamed_in_order(rows: DataFrame, fields: str) -> DataFrame:
+    """Give all columns, by position, the names and types of ``"name type, ..."``."""
+    return renamed(rows, dict(zip(rows.columns, fields.split(", "), strict=True)))

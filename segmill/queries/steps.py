@@ -14,27 +14,24 @@ from segmill.operators.roles import cast_ints, fill_gaps
 from segmill.operators.vocabulary import Vocabulary
 from segmill.plans.job import JobPaths, run_job
 from segmill.plans.stages import feature_stage, ingest_stage, read_result
-from segmill.queries.common import SETTINGS, feature_table, renamed, stored_features, uploaded_files, with_roles
+from segmill.queries.common import (
+    SETTINGS,
+    feature_table,
+    renamed_in_order,
+    stored_features,
+    uploaded_files,
+    with_roles,
+)
+from segmill.queries.uploads import FLOWER_FIELDS
 from segmill.runtime import local_table
 from segmill.sources.csv_files import read_csv, read_exported_csv, replace_csv
 from segmill.sources.scratch import scratch_folder
 from segmill.sources.tables import load_table, read_table, replace_table, table_path
 
-# The fields of the uploaded flower files, in the order of their header.
-_FLOWER_FIELDS = (
-    "sample_id bigint",
-    "sepal_length double",
-    "sepal_width double",
-    "petal_length double",
-    "petal_width double",
-    "species string",
-)
-
 
 def scan_flower_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of the uploaded flower files, read with header and inferred types."""
-    records = read_csv(spark, uploaded_files(spark, sf_dir, "flowers"))
-    return renamed(records, dict(zip(records.columns, _FLOWER_FIELDS, strict=True)))
+    return renamed_in_order(read_csv(spark, uploaded_files(spark, sf_dir, "flowers")), FLOWER_FIELDS)
 
 
 def stage_account_files(spark: SparkSession, sf_dir: str) -> DataFrame:

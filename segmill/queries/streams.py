@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from segmill.plans.statistics import FeatureStatistics
 from segmill.queries.common import SETTINGS, contacts_and_personas
+from segmill.queries.uploads import MARKETING_FIELDS
 from segmill.runtime import local_table
 from segmill.sources import uploads
 from segmill.sources.saved import load_segmenter, save_segmenter
@@ -18,19 +19,12 @@ from segmill.streaming.ingest import start_csv_ingest, start_statistics
 from segmill.streaming.replay import in_arrival_order, replay
 from segmill.streaming.scoring import CurrentSegments, DailySegmentCounts, start_scoring
 
-# The fields of the uploaded marketing files, in the order of their header.
-_MARKETING_FIELDS = (
-    "contact_id bigint, contacted_at timestamp_ntz, age int, job string, marital string, education string, "
-    "balance double, channel string, duration_s int, earlier_contacts int, yearly_spend double, "
-    "opted_in boolean, note string, subscribed string"
-)
-
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staged table after all marketing files have arrived in a watched folder."""
     lines = uploads.of_dataset(load_table(spark, sf_dir, "csv_lines"), "marketing")
     inbox, staged_path = scratch_folder(spark, "inbox"), scratch_folder(spark, "staged")
-    header, schema = uploads.first_header(lines), StructType.fromDDL(_MARKETING_FIELDS)
+    header, schema = uploads.first_header(lines), StructType.fromDDL(MARKETING_FIELDS)
     for delivery in in_arrival_order(lines, "arrived_at"):
         uploads.add_csv_files(delivery, inbox, header)
         start_csv_ingest(spark, inbox, schema, staged_path).awaitTermination()

@@ -6,19 +6,28 @@ from pyspark.sql.types import StructType
 from segmill.operators import upload_audit
 from segmill.plans.datasets import stage_datasets
 from segmill.plans.stages import ingest_stage
-from segmill.queries.common import renamed, uploaded_files
+from segmill.queries.common import renamed_in_order, uploaded_files
 from segmill.sources.scratch import scratch_folder
 from segmill.sources.tables import load_table, read_table, replace_table
 
-# The fields of two uploaded datasets, in the order of their headers.
-_PASSENGER_FIELDS = (
+# The fields of the uploaded datasets, in the order of their headers.
+PASSENGER_FIELDS = (
     "passenger_id bigint, survived int, pclass int, full_name string, sex string, age double, "
     "sib_sp int, parch int, ticket string, fare double, cabin string, embarked string"
 )
-_ACCOUNT_FIELDS = (
+ACCOUNT_FIELDS = (
     "account_id bigint, contract_no string, opened_on date, last_login timestamp_ntz, is_active boolean, "
     "tariff string, visits int, credit double, bytes_used bigint, spare string, rating int"
 )
+MARKETING_FIELDS = (
+    "contact_id bigint, contacted_at timestamp_ntz, age int, job string, marital string, education string, "
+    "balance double, channel string, duration_s int, earlier_contacts int, yearly_spend double, "
+    "opted_in boolean, note string, subscribed string"
+)
+FLOWER_FIELDS = (
+    "sample_id bigint, sepal_length double, sepal_width double, petal_length double, petal_width double, "
+    "species string"
+)
 
 
 def ingest_csv_to_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,14 +35,13 @@ def ingest_csv_to_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     csv_path, staged_path = uploaded_files(spark, sf_dir, "passengers"), scratch_folder(spark, "staged")
     for _ in range(2):
         ingest_stage(spark, csv_path, staged_path)
-    staged = read_table(spark, staged_path)
-    return renamed(staged, dict(zip(staged.columns, _PASSENGER_FIELDS.split(", "), strict=True)))
+    return renamed_in_order(read_table(spark, staged_path), PASSENGER_FIELDS)
 
 
 def ingest_declared_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage the accounts under declared types; ``bad_fields`` counts the values of a record that did not fit."""
     csv_path, staged_path = uploaded_files(spark, sf_dir, "accounts"), scratch_folder(spark, "staged")
-    ingest_stage(spark, csv_path, staged_path, schema=StructType.fromDDL(_ACCOUNT_FIELDS), misfits="bad_fields")
+    ingest_stage(spark, csv_path, staged_path, schema=StructType.fromDDL(ACCOUNT_FIELDS), misfits="bad_fields")
     return read_table(spark, staged_path)
 
 

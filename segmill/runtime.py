@@ -11,6 +11,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def session_builder(app_name: str = "segmill") -> SparkSession.Builder:
+    """A builder with settings that shorten the many small jobs of a fit. The library works on any session."""
+    return SparkSession.builder.appName(app_name).config(
+        map={
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.python.unix.domain.socket.enabled": "true",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+        }
+    )
+
+
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Run independent calls side by side, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -6,6 +6,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from segmill.functions import csv_fields, sql
 
+# Control characters and the space. The writer's own trimming is off, as it would change column names too.
+_TRIMMED = "".join(map(chr, range(0x21)))
+_EXPORT_OPTIONS = {
+    "header": True,
+    "emptyValue": "",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read files under their header's names, with types inferred from every record.
@@ -47,8 +57,10 @@ def replace_csv(rows: DataFrame, path: str, *, single_file: bool = False, **opti
     Every task writes its own file unless ``single_file`` is set. Even then the rows are computed in
     parallel, and only the writing falls to one task.
     """
-    arranged = rows.repartition(1) if single_file else rows
-    arranged.write.mode("overwrite").options(header=True, emptyValue="", lineSep="\n").options(**options).csv(path)
+    strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    trimmed = sql.rewritten(rows, {name: f"btrim({sql.quoted(name)}, {sql.string(_TRIMMED)})" for name in strings})
+    arranged = trimmed.repartition(1) if single_file else trimmed
+    arranged.write.mode("overwrite").options(**_EXPORT_OPTIONS | options).csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from segmill.functions import csv_fields
 from segmill.sources.scratch import scratch_folder
 
-# Spark numbers the rows of a partition in the low 33 bits of ``monotonically_increasing_id``.
-_ROWS_PER_PARTITION_ID = 2**33
+# Writer options that pass one column through verbatim: every special character is one that no line holds.
+_VERBATIM = {
+    "sep": "\r",
+    "quote": "\n",
+    "escape": "\n",
+    "comment": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def of_dataset(lines: DataFrame, dataset: str) -> DataFrame:
@@ -48,9 +55,7 @@ def add_csv_files(lines: DataFrame, folder: str, header: str | None = None) -> N
     files. No record spans lines, so the new files hold exactly the records of the uploaded ones.
     """
     header = first_header(lines) if header is None else header
-    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
-    text = F.concat_ws("\n", F.when(opens_file, header), F.when(F.col("line_no") != 1, F.col("line_text")))
-    lines.select(text).write.mode("append").option("maxRecordsPerFile", 0).text(folder)
+    records(lines).select("line_text").toDF(header).write.mode("append").options(header=True, **_VERBATIM).csv(folder)
 
 
 def as_csv_folder(lines: DataFrame, dataset: str) -> str:
