@@ -69,27 +69,26 @@ def to_matrix(vectors: pa.StructArray, width: int) -> np.ndarray:
     return matrix
 
 
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a batch of arrays."""
+    count, width = matrix.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * width, pa.int32()), matrix.ravel())
+
+
 def dense_vectors(matrix: np.ndarray) -> pa.StructArray:
     """The rows of a matrix as a batch of dense vectors."""
-    count, width = matrix.shape
-    offsets = pa.array(np.arange(count + 1) * width, pa.int32())
-    return _vector_batch(
-        _DENSE,
-        pa.nulls(count, pa.int32()),
-        pa.nulls(count, pa.list_(pa.int32())),
-        pa.ListArray.from_arrays(offsets, matrix.ravel()),
-    )
+    sizes, slots = pa.nulls(len(matrix), pa.int32()), pa.nulls(len(matrix), pa.list_(pa.int32()))
+    return _vector_batch(_DENSE, sizes, slots, matrix_rows(matrix))
 
 
-def sparse_vectors(slots: np.ndarray, values: np.ndarray, width: int) -> pa.StructArray:
-    """A batch of sparse vectors from two matrices of one shape; slots ascend in each row, zeros are left out."""
-    stored = values != 0
-    offsets = pa.array(np.concatenate([[0], np.cumsum(stored.sum(axis=1))]), pa.int32())
+def sparse_vectors(lengths: np.ndarray, slots: np.ndarray, values: np.ndarray, width: int) -> pa.StructArray:
+    """A batch of sparse vectors, each taking the next ``lengths[i]`` entries, whose slots ascend."""
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
     return _vector_batch(
         _SPARSE,
-        pa.array(np.full(len(values), width, np.int32)),
-        pa.ListArray.from_arrays(offsets, pa.array(slots[stored], pa.int32())),
-        pa.ListArray.from_arrays(offsets, values[stored]),
+        pa.array(np.full(len(lengths), width, np.int32)),
+        pa.ListArray.from_arrays(offsets, pa.array(slots, pa.int32())),
+        pa.ListArray.from_arrays(offsets, values),
     )
 
 

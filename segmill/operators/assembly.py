@@ -68,7 +68,9 @@ def _sparse(rows: DataFrame, vocabulary: Vocabulary, indexes: Sequence[str], sca
         hot = hot_slots.flatten().fill_null(-1).to_numpy().reshape(count, -1)
         raw = numbers.flatten().to_numpy(zero_copy_only=False).reshape(count, -1)
         slots = np.hstack([hot, np.broadcast_to(number_slots, raw.shape)])
-        return sparse_vectors(slots, np.hstack([hot >= 0, np.where(np.isnan(raw), means, raw) / divisors]), width)
+        values = np.hstack([hot >= 0, np.where(np.isnan(raw), means, raw) / divisors])
+        stored = values != 0
+        return sparse_vectors(stored.sum(axis=1), slots[stored], values[stored], width)
 
     return sparse_features(
         F.expr(f"CAST({sql.array(vocabulary.hot_slots(indexes))} AS ARRAY<INT>)"),

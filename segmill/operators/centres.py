@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from segmill.functions import sql
 from segmill.functions.lloyd import squared_norms
-from segmill.functions.vectors import arrow_input, stored_entries
-from segmill.operators.scoring import cluster_label, matrix_rows, never_null, suits_generated_code, with_slots
+from segmill.functions.vectors import arrow_input, matrix_rows, stored_entries
+from segmill.operators.scoring import cluster_label, never_null, suits_generated_code, with_slots
 from segmill.operators.vocabulary import Vocabulary
 from segmill.runtime import local_table
 

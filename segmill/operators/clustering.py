@@ -1,6 +1,7 @@
 """Clustering a table with the algorithm that the settings name."""
 
 import logging
+import math
 import warnings
 from dataclasses import dataclass
 
@@ -9,11 +10,11 @@ from pyspark.sql import DataFrame
 from segmill.functions import sql
 from segmill.operators.centres import Centres
 from segmill.operators.coding import FeatureSettings, featurize
-from segmill.operators.em import MixtureFit, fit_mixture
-from segmill.operators.kmeans import fit_kmeans
+from segmill.operators.em import MOST_COVARIANCE_CELLS, MixtureFit, fit_mixture
+from segmill.operators.kmeans import MOST_CENTRE_CELLS, fit_kmeans
 from segmill.operators.manifest import Manifest
 from segmill.operators.mixture import Mixture
-from segmill.operators.pca import PrincipalAxes
+from segmill.operators.reduction import COMMON_SHARE, MOST_SCATTER_SLOTS, CommonSlots, PrincipalAxes
 from segmill.operators.roles import ColumnRoles
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,10 @@ class CollapseWarning(UserWarning):
     """A fitted mixture does not tell its rows apart."""
 
 
+class RareLevelsWarning(UserWarning):
+    """The vectors have more slots than the model can hold, so rare levels play no part in it."""
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """What to fit. Bad values are refused on construction, before any cluster time is spent.
@@ -53,53 +58,83 @@ class ModelSettings:
         if not 0 < self.sample_share <= 1:
             raise ValueError(f"sample_share must be above 0 and at most 1, not {self.sample_share!r}")
 
+    @property
+    def most_slots(self) -> int:
+        """The widest vectors for which the model stays small enough to broadcast."""
+        if self.principal_components:
+            return MOST_SCATTER_SLOTS
+        if self.algorithm == "KMeans":
+            return MOST_CENTRE_CELLS // self.k
+        return math.isqrt(MOST_COVARIANCE_CELLS // self.k)
+
+    def sample_of(self, rows: DataFrame) -> DataFrame:
+        """The rows to learn from."""
+        if self.sample_share == 1:
+            return rows
+        sample = rows.sample(fraction=self.sample_share, seed=self.seed)
+        return sample if len(sample.select().take(self.k)) == self.k else rows
+
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """Fitted clusters, and the axes that vectors are first projected on, if any."""
+    """Fitted clusters, and the steps, if any, that narrow the vectors first."""
 
     clusters: Centres | Mixture
+    common: CommonSlots | None = None
     axes: PrincipalAxes | None = None
 
     @classmethod
     def fit(cls, features: DataFrame, settings: ModelSettings) -> "ClusterModel":
-        """Fit a feature table. Warns with :class:`CollapseWarning` if a mixture comes out useless."""
-        if settings.sample_share < 1:
-            sample = features.sample(fraction=settings.sample_share, seed=settings.seed)
-            if sample.limit(settings.k).count() == settings.k:
-                features = sample
-        axes = None
+        """Fit a feature table. Warns with :class:`CollapseWarning` if a mixture comes out useless.
+
+        The gate is relative, so a huge table may have more levels than any model can hold. The fit
+        then warns with :class:`RareLevelsWarning` and uses the numbers and the common levels.
+        """
+        features, common, axes = settings.sample_of(features), None, None
+        manifest = Manifest.of(features)
+        if manifest.width > settings.most_slots and manifest.level_slots:
+            notice = f"{manifest.width:,} slots are too many; ignoring levels under {COMMON_SHARE:.1%} of the rows"
+            warnings.warn(notice, RareLevelsWarning, stacklevel=2)
+            common = CommonSlots.fit(features)
+            features = common.project(features)
         if settings.principal_components:
             axes = PrincipalAxes.fit(features, settings.principal_components)
             features = axes.project(features)
         if settings.algorithm == "KMeans":
             fit = fit_kmeans(features, settings.k, settings.seed)
             log.info("k-means ended after %d iterations with clusters of %s rows", fit.iterations, fit.cluster_rows)
-            return cls(fit.centres, axes)
+            return cls(fit.centres, common, axes)
         fit = fit_mixture(features, settings.k, settings.seed)
         log.info("the mixture ended after %d iterations with clusters of %s rows", fit.iterations, fit.cluster_rows)
         warn_of_collapse(fit)
-        return cls(fit.mixture, axes)
+        return cls(fit.mixture, common, axes)
 
     @classmethod
     def from_document(cls, document: dict) -> "ClusterModel":
         """Rebuild a model from :meth:`to_document`."""
         kind = Centres if document["algorithm"] == "KMeans" else Mixture
+        common = document["common"] and CommonSlots(tuple(document["common"]))
         axes = document["axes"] and PrincipalAxes.from_document(document["axes"])
-        return cls(kind.from_document(document["clusters"]), axes)
+        return cls(kind.from_document(document["clusters"]), common, axes)
 
     def to_document(self) -> dict:
         """The model, ready to be stored as JSON."""
         return {
             "algorithm": "KMeans" if isinstance(self.clusters, Centres) else "GMM",
             "clusters": self.clusters.to_document(),
+            "common": self.common and self.common.slots,
             "axes": self.axes and self.axes.to_document(),
         }
 
+    @property
+    def has_coded_centres(self) -> bool:
+        """Whether the clusters are k-means centres over the feature vectors as they are."""
+        return isinstance(self.clusters, Centres) and not self.common and not self.axes
+
     def assign(self, features: DataFrame, prediction: str = "prediction", **measures: str) -> DataFrame:
         """Add each row's cluster to a feature table; ``measures`` name the further columns the clusters offer."""
-        if self.axes:
-            features = self.axes.project(features)
+        for step in filter(None, [self.common, self.axes]):
+            features = step.project(features)
         return self.clusters.assign(features, Manifest.of(features).vector, prediction, **measures)
 
     def result(self, features: DataFrame, roles: ColumnRoles | None = None) -> DataFrame:

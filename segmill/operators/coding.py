@@ -117,7 +117,7 @@ class FeatureCoding:
         indexed, indexes = self.vocabulary.index(rows, skip_unseen=skip_unseen)
         if keep_intermediate:
             indexed = self._with_steps(indexed, indexes)
-        manifest = Manifest(sql.free_name("features", indexed.columns), self.width, self.roles)
+        manifest = Manifest(sql.free_name("features", indexed.columns), self.width, self.vocabulary.width, self.roles)
         vector = assemble(indexed, self.vocabulary, indexes, self.scales)
         encoded = indexed.select("*", vector.alias(manifest.vector, metadata=manifest.metadata()))
         return encoded if keep_intermediate or not indexes else encoded.drop(*indexes)
@@ -135,6 +135,14 @@ class FeatureCoding:
         )
         return levels.unionByName(numbers, allowMissingColumns=True)
 
+    def decode(self, cells: DataFrame, value: str) -> DataFrame:
+        """Name the ``slot`` of every row, and turn ``value`` back into its column's units or a level's share."""
+        coded = sql.quoted(value)
+        decoded = f"CASE WHEN deviation = 0 THEN fill_mean ELSE {coded} * coalesce(deviation, 1) END AS {coded}"
+        others = [sql.quoted(name) for name in cells.columns if name != value]
+        named = cells.join(self.layout(cells.sparkSession), "slot")
+        return named.selectExpr(*others, "column_name", "level_text", decoded)
+
     def _with_steps(self, indexed: DataFrame, indexes: Sequence[str]) -> DataFrame:
         filled = impute(indexed, {scale.column: scale.fill_mean for scale in self.scales})
         scaled = assemble(indexed, Vocabulary(), [], self.scales)

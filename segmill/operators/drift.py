@@ -1,4 +1,4 @@
-"""Checking a new delivery against a fitted coding."""
+"""Checking a new delivery against a fitted coding or model."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,9 @@ def unseen_levels(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for name, index in zip(vocabulary.columns, indexes)
     )
     causes = " + ".join(["0", *(f"INT({sql.quoted(index)} IS NULL)" for index in indexes)])
+    cells = f"posexplode(CAST({levels} AS ARRAY<STRING>)) AS (position, level_text)"
     return (
-        indexed.selectExpr(f"{causes} AS causes", f"posexplode(CAST({levels} AS ARRAY<STRING>)) AS (position, level_text)")
+        indexed.selectExpr(f"{causes} AS causes", cells)
         .where("level_text IS NOT NULL")
         .groupBy(F.expr(sql.name_at(vocabulary.columns, "position")).alias("column_name"), "level_text")
         .agg(F.count("*").alias("row_count"), F.expr("count_if(causes = 1) AS only_cause_rows"))
@@ -62,6 +63,21 @@ def slot_drift(rows: DataFrame, coding: FeatureCoding) -> DataFrame:
     return levels.unionByName(local_table(spark, numbers, schema))
 
 
+def population_shift(old: DataFrame, new: DataFrame, segment: str, distance: str) -> DataFrame:
+    """Per segment of two scored tables: its share of each, its mean distance in each, and its ``shift``.
+
+    The shifts add up to the population stability index, of which 0.25 commonly calls for a refit.
+    A segment that is empty in either table has a null shift.
+    """
+
+    def per_segment(rows: DataFrame, side: str) -> DataFrame:
+        sizes = rows.groupBy(sql.quoted(segment)).agg(F.count("*").alias("n"), F.avg(sql.column(distance)).alias("d"))
+        return sizes.selectExpr(sql.quoted(segment), f"n / sum(n) OVER () AS {side}_share", f"d AS {side}_distance")
+
+    both = per_segment(old, "old").join(per_segment(new, "new"), segment, "full")
+    return both.withColumn("shift", F.expr("(new_share - old_share) * ln(new_share / old_share)"))
+
+
 def _scaled_mean(scale: Scale, new: Moments) -> float | None:
     if not new.rows:
         return None

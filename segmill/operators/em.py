@@ -22,8 +22,10 @@ MIXTURE_STOPPING = Stopping(max_iterations=100, tolerance=0.01, min_gain=1e-4)
 
 # Added to every variance, since one-hot and constant slots would make covariances singular.
 RIDGE = 1e-6
+_ROUNDING_NOISE = 1e-12
 
-_MOST_COVARIANCE_CELLS = 2**25
+# The most numbers in a model that is broadcast for every iteration.
+MOST_COVARIANCE_CELLS = 2**24
 
 # A mixture has collapsed if one cluster holds this share of the rows, or if the mean largest
 # posterior has covered less than this share of the way from an even split to certainty.
@@ -89,22 +91,24 @@ def fit_mixture_runs(
 def refine_mixture(
     features: DataFrame, start: Mixture, stopping: Stopping = MIXTURE_STOPPING, ridge: float = RIDGE
 ) -> MixtureFit:
-    """Iterate from ``start``, so that components keep their ids and nothing is left to chance."""
+    """Iterate from ``start``, so that components keep their ids and nothing is left to chance.
+
+    With a ``ridge`` of 0, only a covariance that turns singular is regularised.
+    """
     with _blocks(features, len(start.weights)) as points:
         fitting = _iterate(start, points.row_count, stopping, ridge)
         return points.fit_together(expectation_sums, [fitting], 8 * start.covariances.size)[0]
 
 
 def _blocks(features: DataFrame, component_count: int) -> PointBlocks:
-    manifest = Manifest.of(features)
-    manifest.require_features()
-    cells = component_count * manifest.width**2
-    if cells > _MOST_COVARIANCE_CELLS:
+    width = Manifest.of(features).width
+    cells = component_count * width**2
+    if cells > MOST_COVARIANCE_CELLS:
         raise ValueError(
-            f"{component_count} covariances of {manifest.width:,} slots are too large to broadcast; "
+            f"{component_count} covariances of {width:,} slots are too large to broadcast; "
             "set max_levels or principal_components, or use k-means"
         )
-    return PointBlocks(features, manifest.vector, manifest.width, row_cost=component_count * (manifest.width + 8) + cells // 128)
+    return PointBlocks(features, row_cost=component_count * (width + 8) + cells // 128)
 
 
 def _needles(centres: np.ndarray) -> Mixture:
@@ -144,7 +148,9 @@ def _maximised(mixture: Mixture, masses: np.ndarray, firsts: np.ndarray, seconds
         step = firsts[at] / masses[at]
         about_old_mean = seconds[at] / masses[at]
         scatter = about_old_mean - np.outer(step, step)
-        varying = scatter.diagonal() > 1e-12 * about_old_mean.diagonal()
+        varying = scatter.diagonal() > _ROUNDING_NOISE * about_old_mean.diagonal()
+        scatter *= np.outer(varying, varying)
+        added = ridge or (RIDGE if np.linalg.eigvalsh(scatter)[0] < RIDGE**2 else 0)
         means[at] += step
-        covariances[at] = scatter * np.outer(varying, varying) + ridge * np.eye(len(step))
+        covariances[at] = scatter + added * np.eye(len(step))
     return Mixture(np.maximum(masses / masses.sum(), np.finfo(float).tiny), means, covariances, mixture.ids)

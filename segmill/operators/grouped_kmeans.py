@@ -137,7 +137,7 @@ def _iterated_models(models: DataFrame, paired: DataFrame, k: int, width: int, s
     )
     shift = "aggregate(zip_with(old, new, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
     moved = F.expr(f"array_max(zip_with(value, new_value, (old, new) -> {shift}))") > stopping.tolerance**2
-    gained = F.col("error").isNull() | (F.abs(F.col("error") - F.col("new_error")) >= stopping.min_gain * F.col("error"))
+    gained = F.expr(f"error IS NULL OR abs(error - new_error) >= {sql.double(stopping.min_gain)} * error")
     return (
         models.join(steps, F.expr("key <=> moved_key"), "left")
         .withColumn("new_value", F.expr("transform(value, (centre, at) -> coalesce(means[at], centre))"))

@@ -19,7 +19,9 @@ KMEANS_STOPPING = Stopping(max_iterations=20, tolerance=1e-4, min_gain=1e-4)
 # Vectors with more one-hot slots than this are fitted in their sparse form.
 DENSE_LEVEL_SLOTS = 256
 
-_MOST_CENTRE_CELLS = 2**26
+# The most numbers in a model that is broadcast for every iteration.
+MOST_CENTRE_CELLS = 2**24
+
 _SEEDING_ITERATIONS = 30
 
 
@@ -46,11 +48,10 @@ def fit_kmeans_runs(
     Vectors that are mostly one-hot slots would be wasteful as matrices, so MLlib fits those.
     """
     manifest = Manifest.of(features)
-    manifest.require_features()
     centre_count = sum(k for k, _ in runs)
-    if manifest.width - len(manifest.roles.numeric) > DENSE_LEVEL_SLOTS:
+    if manifest.level_slots > DENSE_LEVEL_SLOTS:
         return [_fit_sparse(features, manifest, k, seed, stopping) for k, seed in runs]
-    with _blocks(features, manifest, centre_count) as points:
+    with _blocks(features, centre_count) as points:
         sample = points.seeding_sample(max(k for k, _ in runs))
         fittings = [_lloyd(points, seed_centres(sample, k, seed), stopping, sample[0]) for k, seed in runs]
         return points.fit_together(_assignment_sums, fittings, 8 * centre_count * manifest.width)
@@ -58,9 +59,7 @@ def fit_kmeans_runs(
 
 def refine_centres(features: DataFrame, start: Centres, stopping: Stopping = KMEANS_STOPPING) -> KMeansFit:
     """Run Lloyd's iterations from ``start``. Clusters keep their ids, and a centre without rows stays."""
-    manifest = Manifest.of(features)
-    manifest.require_features()
-    with _blocks(features, manifest, len(start.points)) as points:
+    with _blocks(features, len(start.points)) as points:
         fitting = _lloyd(points, start.points - points.mean, stopping)
         (fit,) = points.fit_together(_assignment_sums, [fitting], 8 * start.points.size)
     return replace(fit, centres=Centres(fit.centres.points, start.ids))
@@ -71,8 +70,8 @@ def seed_centres(sample: tuple[np.ndarray, np.ndarray], k: int, seed: int) -> np
     return weighted_kmeans(*sample, k, seed, _SEEDING_ITERATIONS, KMEANS_STOPPING.tolerance)
 
 
-def _blocks(features: DataFrame, manifest: Manifest, centre_count: int) -> PointBlocks:
-    return PointBlocks(features, manifest.vector, manifest.width, row_cost=3 * manifest.width + 4 * centre_count)
+def _blocks(features: DataFrame, centre_count: int) -> PointBlocks:
+    return PointBlocks(features, row_cost=3 * Manifest.of(features).width + 4 * centre_count)
 
 
 def _lloyd(points: PointBlocks, centres: np.ndarray, stopping: Stopping, spares: np.ndarray | None = None) -> Fitting:
@@ -104,7 +103,7 @@ def _assignment_sums(block: np.ndarray, parameters: tuple[np.ndarray, np.ndarray
 
 
 def _fit_sparse(features: DataFrame, manifest: Manifest, k: int, seed: int, stopping: Stopping) -> KMeansFit:
-    if k * manifest.width > _MOST_CENTRE_CELLS:
+    if k * manifest.width > MOST_CENTRE_CELLS:
         raise ValueError(f"{k} centres of {manifest.width:,} slots are too large to broadcast; set max_levels")
     estimator = KMeans(k=k, seed=seed, maxIter=stopping.max_iterations, tol=stopping.tolerance)
     model = estimator.fit(features.select(sql.column(manifest.vector).alias("features")))

@@ -100,8 +100,9 @@ def frequent_levels(
     sketches = sql.array(
         f"approx_top_k({sql.filled_level(name, fill_value)}, {reported}, {tracked})" for name in columns
     )
+    shape = "ARRAY<ARRAY<STRUCT<item STRING, count BIGINT>>>"
     return (
-        rows.selectExpr("count(*) AS total", f"CAST({sketches} AS ARRAY<ARRAY<STRUCT<item STRING, count BIGINT>>>) tops")
+        rows.selectExpr("count(*) AS total", f"CAST({sketches} AS {shape}) AS tops")
         .selectExpr("total", "posexplode(tops) AS (position, top)")
         .selectExpr("total", "position", "inline(top) AS (level_text, row_estimate)")
         .where(F.col("row_estimate") >= 0.75 * share * F.col("total"))

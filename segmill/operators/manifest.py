@@ -11,31 +11,28 @@ from pyspark.sql import DataFrame
 
 from segmill.operators.roles import ColumnRoles
 
-_ROLES_KEY = "segmill.roles"
+_KEY = "segmill.manifest"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The name and width of a table's feature vector, and the roles of the columns it was made from."""
+    """A table's feature ``vector``: its name, its width, its leading one-hot slots, and its source columns."""
 
     vector: str
     width: int
+    level_slots: int
     roles: ColumnRoles
 
     @classmethod
     def of(cls, features: DataFrame) -> "Manifest":
         """The manifest of the vector that was added to ``features`` last."""
         for field in reversed(features.schema.fields):
-            if _ROLES_KEY in field.metadata:
-                roles = ColumnRoles.from_document(json.loads(field.metadata[_ROLES_KEY]))
-                return cls(field.name, field.metadata["ml_attr"]["num_attrs"], roles)
+            if _KEY in field.metadata:
+                stored = json.loads(field.metadata[_KEY])
+                roles = ColumnRoles.from_document(stored["roles"])
+                return cls(field.name, stored["width"], stored["level_slots"], roles)
         raise ValueError("not a feature table: no column carries the lists of feature columns")
 
-    def require_features(self) -> None:
-        """Refuse a table whose vectors are empty."""
-        if not self.width:
-            raise ValueError("the table has no column that gives a feature")
-
     def metadata(self) -> dict:
-        """Column metadata. The width is stored where MLlib looks for it."""
-        return {_ROLES_KEY: json.dumps(asdict(self.roles)), "ml_attr": {"num_attrs": self.width}}
+        """Column metadata. The width is also stored where MLlib looks for it."""
+        return {_KEY: json.dumps(asdict(self)), "ml_attr": {"num_attrs": self.width}}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from segmill.functions import sql
 from segmill.functions.gaussians import Component, factored, log_scores
-from segmill.functions.vectors import arrow_input, to_matrix
-from segmill.operators.scoring import cluster_label, matrix_rows, never_null, suits_generated_code, with_slots
+from segmill.functions.vectors import arrow_input, matrix_rows, to_matrix
+from segmill.operators.scoring import cluster_label, never_null, suits_generated_code, with_slots
 from segmill.runtime import collect_bounded, local_table
 
 PARAMETERS_SCHEMA = "component bigint, slot_i int, slot_j int, weight double, centre double, covariance double"
@@ -91,8 +91,9 @@ class Mixture:
         }
         scored = self._with_scores(rows, vector, scores).selectExpr("*", f"array_max({scores}) AS {best}")
         if probability or log_density:
-            scored = scored.selectExpr("*", f"{sql.array(f'exp({scores}[{at}] - {best})' for at in positions)} AS {odds}")
-            scored = scored.selectExpr("*", f"{' + '.join(f'{odds}[{at}]' for at in positions)} AS {total}")
+            relative = sql.computed_array([f"exp({scores}[{at}] - {best})" for at in positions])
+            summed = " + ".join(f"{odds}[{at}]" for at in positions)
+            scored = scored.selectExpr("*", f"{relative} AS {odds}").selectExpr("*", f"{summed} AS {total}")
         added = (f"{results[name]} AS {sql.quoted(name)}" for name in outputs)
         return scored.selectExpr("*", *added).drop(scores, best, odds, total)
 

@@ -1,6 +1,7 @@
 """Feature vectors cached as matrices, for fits that pass over all rows many times."""
 
 import pickle
+import uuid
 from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from segmill.functions.lloyd import squared_norms
 from segmill.functions.vectors import arrow_input, to_matrix
+from segmill.operators.manifest import Manifest
 
 # Partial results are merged in a tree; these bound what any one node of it takes in.
 FAN_IN = 256
@@ -45,7 +47,7 @@ class Stopping:
 
 
 class PointBlocks:
-    """The vectors of a table, packed a few thousand rows to a compressed matrix and cached.
+    """The vectors of a feature table, packed a few thousand rows to a compressed matrix and cached.
 
     A pass gives each task its blocks and returns only small sums, so rows are never shuffled or
     collected. Blocks lost with an executor are rebuilt from the source. Use it as a context manager.
@@ -54,9 +56,12 @@ class PointBlocks:
     than there are cores, it decides over how many of them the blocks are worth spreading.
     """
 
-    def __init__(self, rows: DataFrame, vector: str, width: int, row_cost: int):
-        self.width = width
-        self._context = rows.sparkSession.sparkContext
+    def __init__(self, features: DataFrame, row_cost: int = 0):
+        manifest = Manifest.of(features)
+        if not manifest.width:
+            raise ValueError("the table has no column that gives a feature")
+        self.width = width = manifest.width
+        self._context = features.sparkSession.sparkContext
         self._row_cost = row_cost
         step = max(256, _BLOCK_CELLS // width)
 
@@ -65,7 +70,10 @@ class PointBlocks:
                 for start in range(0, batch.num_rows, step):
                     yield _as_batch(to_matrix(batch.column(0).slice(start, step), width))
 
-        self._blocks = rows.select(arrow_input(vector).alias("vector")).mapInArrow(pack_blocks, _PACKED)
+        # Equal plans share a cache entry, and the first of two fits to end would drop it under the other.
+        pack_blocks.__qualname__ += uuid.uuid4().hex
+        vectors = features.select(arrow_input(manifest.vector).alias("vector"))
+        self._blocks = vectors.mapInArrow(pack_blocks, _PACKED)
 
     def __enter__(self) -> "PointBlocks":
         self._blocks.persist()

@@ -1,5 +1,6 @@
 """Describing segments in the table's own terms. Every function takes rows that carry a segment column."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -47,13 +48,13 @@ def numeric_profile(rows: DataFrame, segment: str, columns: Sequence[str]) -> Da
 
 def quartile_profile(rows: DataFrame, segment: str, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per segment and column: ``value_count``, and quartiles whose ranks are off by at most ``rank_error``."""
-    quartiles = f"percentile_approx(x, array(0.25, 0.5, 0.75), {round(1 / rank_error)})"
+    quartiles = f"percentile_approx(x, array(0.25, 0.5, 0.75), {math.ceil(1 / rank_error)})"
     measures = {"value_count": "count(x)"} | {f"q{25 * (at + 1)}": f"{quartiles}[{at}]" for at in range(3)}
     return _per_segment_and_column(rows, segment, columns, measures)
 
 
 def segment_mix(rows: DataFrame, segment: str, groups: Sequence[str], row_id: str, owner: str) -> DataFrame:
-    """Per group and segment: distinct rows (``row_count``), distinct owners and the segment's ``share`` of the group."""
+    """Per group and segment: the distinct ``row_count`` and ``owner_count``, and its ``share`` of the group."""
     keys = [sql.quoted(name) for name in groups]
     return (
         rows.select(*keys, *map(sql.quoted, [segment, row_id, owner]))

@@ -6,8 +6,6 @@ than the JVM compiles well, so it scores whole Arrow batches with matrix product
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from segmill.functions import sql
@@ -46,9 +44,3 @@ def cluster_label(scores: str, best: str, ids: Sequence[int] | None) -> str:
 def never_null(number: str) -> str:
     """Mark a score as non-null, or else a later join would score every row once more just to test for null."""
     return f"coalesce({number}, 0)"
-
-
-def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a batch of arrays."""
-    count, width = matrix.shape
-    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * width, pa.int32()), matrix.ravel())

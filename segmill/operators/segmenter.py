@@ -1,6 +1,6 @@
 """A coding and a model together: all that is needed to give raw rows their segment."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.stat import Summarizer
@@ -23,11 +23,16 @@ _MOST_PERSONA_CELLS = 2**24
 
 @dataclass(frozen=True, eq=False)
 class SegmentSummary:
-    """A segment's rows in coded units: their number, their mean, and their mean squared distance to it."""
+    """A segment's rows in coded units: their number, and the mean and variance of every slot."""
 
     row_count: int
     mean: np.ndarray
-    spread: float
+    variances: np.ndarray
+
+    @property
+    def spread(self) -> float:
+        """The mean squared distance of the rows from their mean."""
+        return self.variances.sum()
 
 
 @dataclass(frozen=True)
@@ -39,9 +44,10 @@ class Segmenter:
 
     @classmethod
     def fit(cls, rows: DataFrame, model: ModelSettings, features: FeatureSettings = FeatureSettings()) -> "Segmenter":
-        """Fit coding and model on ``rows``."""
+        """Fit the coding on all ``rows``, and the model on those that its settings sample."""
         coding = FeatureCoding.fit(rows, features)
-        return cls(coding, ClusterModel.fit(coding.encode(rows, skip_unseen=False), model))
+        sample = coding.encode(model.sample_of(rows), skip_unseen=False)
+        return cls(coding, ClusterModel.fit(sample, replace(model, sample_share=1)))
 
     @classmethod
     def from_personas(cls, rows: DataFrame, personas: DataFrame, id_column: str = SEGMENT) -> "Segmenter":
@@ -64,7 +70,7 @@ class Segmenter:
     @property
     def centres(self) -> Centres:
         """The centres in coded units, which only a k-means model without projection has."""
-        if self.model.axes or not isinstance(self.model.clusters, Centres):
+        if not self.model.has_coded_centres:
             raise TypeError("this needs k-means centres in the units of the coding")
         return self.model.clusters
 
@@ -74,7 +80,7 @@ class Segmenter:
 
     def predict(self, rows: DataFrame, prediction: str = "prediction", *, skip_unseen: bool = True) -> DataFrame:
         """Add each row's cluster under any kind of model."""
-        if not self.model.axes and isinstance(self.model.clusters, Centres):
+        if self.model.has_coded_centres:
             return self.nearest(rows, prediction, None, skip_unseen=skip_unseen)
         features = self.coding.encode(rows, skip_unseen=skip_unseen)
         return self.model.assign(features, prediction).drop(Manifest.of(features).vector)
@@ -93,7 +99,7 @@ class Segmenter:
         features = self.coding.encode(self.nearest(rows, segment, None), skip_unseen=skip_unseen)
         metrics = Summarizer.metrics("count", "mean", "variance").summary(sql.column(Manifest.of(features).vector))
         return {
-            label: SegmentSummary(count, mean.toArray(), variances.toArray().sum() * (count - 1) / count)
+            label: SegmentSummary(count, mean.toArray(), variances.toArray() * (count - 1) / count)
             for label, (count, mean, variances) in features.groupBy(segment).agg(metrics).collect()
         }
 

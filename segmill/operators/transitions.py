@@ -32,9 +32,10 @@ def segment_moves(rows: DataFrame, segment: str, owner: str, time: str, row_id:
     summaries = materialize(ranges.mapInArrow(_moves_and_ends, schema), "moves")
 
     in_order = Window.partitionBy("owner").orderBy("place", F.desc("moves"))
+    follows_another = F.lag("row_id").over(in_order) != F.col("row_id")
     across_cuts = (
         summaries.where("place IS NOT NULL")
-        .withColumn("previous", F.when(F.lag("row_id").over(in_order) != F.col("row_id"), F.lag("segment").over(in_order)))
+        .withColumn("previous", F.when(follows_another, F.lag("segment").over(in_order)))
         .where("moves = 1")
     )
     start, end = f"from_{segment}", f"to_{segment}"

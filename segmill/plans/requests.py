@@ -69,9 +69,10 @@ def run_requests(requests: DataFrame, lines: DataFrame, folder: str) -> DataFram
             wrong = [name.removesuffix("_ok") for name in CHECKS if not request[name]]
             return *asked, "refused", f"bad {', '.join(wrong)}", None, None
         try:
+            csv_path = uploads.as_csv_folder(lines, request.dataset)
             report = run_job(
                 spark,
-                JobPaths.under(join(folder, f"request-{request.request_id}"), uploads.as_csv_folder(lines, request.dataset)),
+                JobPaths.under(join(folder, f"request-{request.request_id}"), csv_path),
                 ModelSettings(request.algorithm, int(request.k), int(request.random_state)),
                 FeatureSettings(target=request.target_column),
             )

@@ -13,7 +13,7 @@ from segmill.operators.segmenter import Segmenter
 from segmill.plans.stages import feature_stage
 from segmill.runtime import concurrently
 from segmill.sources import uploads
-from segmill.sources.scratch import scratch_folder
+from segmill.sources.scratch import materialize, scratch_folder
 from segmill.sources.tables import load_table, table_path
 
 # Each table's target and id. All other columns get their role from their type.
@@ -47,6 +47,12 @@ def feature_table(spark: SparkSession, sf_dir: str, table: str, *, keep_intermed
     return featurize(load_table(spark, sf_dir, table), SETTINGS[table], keep_intermediate=keep_intermediate)
 
 
+def image_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Id, label and vector of every image, stored once, since each scan of the pixel columns is costly."""
+    features = feature_table(spark, sf_dir, "digit_images")
+    return materialize(features.select("image_id", "label", "features"), "features")
+
+
 def stored_features(spark: SparkSession, sf_dir: str, table: str) -> str:
     """Store a table's feature table in a scratch folder, and return the folder."""
     path = scratch_folder(spark, "features")
@@ -75,7 +81,8 @@ def for_each_table(spark: SparkSession, tables: Sequence[str], report: Callable[
 def renamed(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Select columns under new names and types, each given as ``"name type"``."""
     targets = {source: target.split() for source, target in columns.items()}
-    return rows.selectExpr(*(f"CAST({sql.quoted(source)} AS {kind}) AS {name}" for source, (name, kind) in targets.items()))
+    casts = (f"CAST({sql.quoted(source)} AS {kind}) AS {name}" for source, (name, kind) in targets.items())
+    return rows.selectExpr(*casts)
 
 
 def renamed_in_order(rows: DataFrame, fields: str) -> DataFrame:

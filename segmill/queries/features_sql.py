@@ -17,6 +17,10 @@ _PASSENGER_NUMBERS = COLUMNS["voyage_passengers"][2]
 _WIDTH = "(SELECT count(*) FROM layout)::INT AS width"
 
 
+def _imputed(name: str) -> str:
+    return f"coalesce({present(name)}, avg({present(name)}) OVER ()) AS {name}_imputed"
+
+
 def _roles(table: str) -> str:
     _, strings, numbers = COLUMNS[table]
     target, ignored = _CARRIED[table]
@@ -45,7 +49,7 @@ NUMERIC_COLUMN_STATISTICS = f"{coding('member_profiles')} SELECT * EXCLUDE (plac
 IMPUTE_MEAN = f"""
 SELECT passenger_id, survived::DOUBLE AS survived,
        {", ".join(f"{name}::DOUBLE AS {name}" for name in _PASSENGER_NUMBERS)},
-       {", ".join(f"coalesce({present(name)}, avg({present(name)}) OVER ()) AS {name}_imputed" for name in _PASSENGER_NUMBERS)}
+       {", ".join(map(_imputed, _PASSENGER_NUMBERS))}
 FROM voyage_passengers"""
 
 SCALE_NUMERIC_FEATURES = f"{coding('voyage_passengers', strings=())} SELECT * EXCLUDE (row_no) FROM slots"

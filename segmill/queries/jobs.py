@@ -97,7 +97,8 @@ def cluster_csv_default_digits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the feature table of the contacts, and list the non-zero slots of the stored vectors."""
-    return nonzero_slots(read_table(spark, stored_features(spark, sf_dir, "campaign_contacts")), "features", "contact_id")
+    stored = read_table(spark, stored_features(spark, sf_dir, "campaign_contacts"))
+    return nonzero_slots(stored, "features", "contact_id")
 
 
 def train_export_gmm(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,8 +125,8 @@ def feature_manifest_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
         manifest, row_count = Manifest.of(stored), stored.count()
         entries = [
             (list_name, position, name, row_count, manifest.width)
-            for list_name, names in {"numeric": manifest.roles.numeric, "categorical": manifest.roles.categorical}.items()
-            for position, name in enumerate(names)
+            for list_name in ("numeric", "categorical")
+            for position, name in enumerate(getattr(manifest.roles, list_name))
         ]
         return local_table(
             spark, entries, "list_name string, list_position int, column_name string, row_count bigint, width int"

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 
 from segmill.operators.agreement import steadiest_naming
 from segmill.operators.centres import Centres
-from segmill.operators.clustering import ModelSettings, cluster_features, cluster_table
+from segmill.operators.clustering import ClusterModel, ModelSettings, cluster_features, cluster_table
 from segmill.operators.coding import featurize
 from segmill.operators.grouped_kmeans import kmeans_per_group
 from segmill.operators.kmeans import KMEANS_STOPPING, fit_kmeans, fit_kmeans_runs, refine_centres
 from segmill.operators.levels import LevelGate
 from segmill.operators.manifest import Manifest
 from segmill.operators.segmenter import DISTANCE, SEGMENT, Segmenter
-from segmill.queries.common import SETTINGS, contacts_and_personas, feature_table, for_each_table, with_roles
+from segmill.queries.common import (
+    SETTINGS,
+    contacts_and_personas,
+    feature_table,
+    for_each_table,
+    image_vectors,
+    with_roles,
+)
 from segmill.runtime import local_table
 from segmill.sources.saved import load_segmenter, save_segmenter
 from segmill.sources.scratch import scratch_folder
@@ -31,8 +38,9 @@ def segment_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_digits_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every image with one of ten clusters; its label is carried along unused."""
-    result = cluster_features(feature_table(spark, sf_dir, "digit_images"), ModelSettings("KMeans", k=10))
-    return result.select("image_id", "label", "prediction")
+    features = image_vectors(spark, sf_dir)
+    model = ClusterModel.fit(features, ModelSettings("KMeans", k=10))
+    return model.assign(features).select("image_id", "label", "prediction")
 
 
 def cluster_with_level_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,6 +66,13 @@ def kmeans_fit_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
     return local_table(spark, cells, "cluster_no int, slot int, centre double, cluster_rows bigint")
 
 
+def kmeans_centres_in_table_units(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three centres of the passengers as a person would read them: years, fares, and each level's share."""
+    passengers = load_table(spark, sf_dir, "voyage_passengers")
+    segmenter = Segmenter.fit(passengers, ModelSettings("KMeans", k=3), SETTINGS["voyage_passengers"])
+    return segmenter.coding.decode(segmenter.centres.table(spark), "centre")
+
+
 def kmeans_k_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Centres, sizes and squared error of the flowers for every k from 2 to 10, to choose k by."""
     features = feature_table(spark, sf_dir, "flower_samples")

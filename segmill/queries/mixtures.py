@@ -10,9 +10,8 @@ from segmill.operators.clustering import ClusterModel, ModelSettings, warn_of_co
 from segmill.operators.coding import FeatureCoding
 from segmill.operators.em import MIXTURE_STOPPING, fit_mixture, fit_mixture_runs, refine_mixture
 from segmill.operators.mixture import PARAMETERS_SCHEMA, Mixture
-from segmill.queries.common import SETTINGS, feature_table
+from segmill.queries.common import SETTINGS, feature_table, image_vectors
 from segmill.runtime import concurrently, local_table
-from segmill.sources.scratch import materialize
 from segmill.sources.tables import load_table
 
 _SEED = ModelSettings.seed
@@ -45,8 +44,8 @@ def gmm_k_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
         for k, fit in zip(ks, fits)
         for parameters in fit.mixture.parameters()
     ]
-    sweep = local_table(spark, records, f"k int, {PARAMETERS_SCHEMA}, log_likelihood double, bic double, is_best boolean")
-    return sweep.withColumn("component", F.col("component").cast("int"))
+    schema = f"k int, {PARAMETERS_SCHEMA}, log_likelihood double, bic double, is_best boolean"
+    return local_table(spark, records, schema).withColumn("component", F.col("component").cast("int"))
 
 
 def gmm_warm_start(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,13 +94,13 @@ def compare_kmeans_gmm(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     both = mixture.assign(kmeans.assign(features, "kmeans_cluster"), "gmm_cluster")
     (scores,) = agreement_scores(both, "kmeans_cluster", "gmm_cluster").collect()
-    return both.select("passenger_id", "kmeans_cluster", "gmm_cluster", F.lit(scores.adjusted_rand).alias("adjusted_rand"))
+    index = F.lit(scores.adjusted_rand).alias("adjusted_rand")
+    return both.select("passenger_id", "kmeans_cluster", "gmm_cluster", index)
 
 
 def cluster_digits_reduced_gmm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every image with one of ten components fitted on eight principal components, and the variance those keep."""
-    features = feature_table(spark, sf_dir, "digit_images").select("image_id", "label", "features")
-    features = materialize(features, "features")
+    features = image_vectors(spark, sf_dir)
     model = ClusterModel.fit(features, ModelSettings(principal_components=8))
     kept = F.lit(model.axes.kept_variance).alias("kept_variance")
     return model.assign(features).select("image_id", "label", kept, "prediction")

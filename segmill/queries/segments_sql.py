@@ -6,6 +6,28 @@ _ASSIGNED = nearest_personas(assigned="campaign_contacts")
 
 KMEANS_ASSIGN_NEAREST = f"{_ASSIGNED} SELECT contact_id, segment_id, squared_distance FROM assigned"
 
+SEGMENT_DEFINING_FEATURES = f"""{_ASSIGNED}
+, cells AS (
+    SELECT slot, segment_id, sum(value) AS total, sum(value * value) AS squares
+    FROM slots JOIN (SELECT DISTINCT contact_id, segment_id FROM assigned) USING (contact_id) GROUP BY ALL
+), sums AS (
+    SELECT slot, sum(total * total / n) AS of_means, sum(squares) AS of_rows,
+           sum(total) ** 2 / (SELECT count(*) FROM assigned) AS of_grand_mean
+    FROM cells JOIN (SELECT segment_id, count(*) AS n FROM assigned GROUP BY ALL) USING (segment_id) GROUP BY slot
+)
+SELECT slot, column_name, level_text, (of_means - of_grand_mean) / (of_rows - of_grand_mean) AS explained_share
+FROM layout LEFT JOIN sums USING (slot)"""
+
+SEGMENT_POPULATION_SHIFT = f"""{nearest_personas(assigned="campaign_contacts", delivered="new_contacts")}
+SELECT *, (new_share - old_share) * ln(new_share / old_share) AS shift
+FROM (
+    SELECT segment_id, count(*) / (SELECT count(*) FROM assigned) AS old_share, avg(squared_distance) AS old_distance
+    FROM assigned GROUP BY segment_id
+) FULL JOIN (
+    SELECT segment_id, count(*) / (SELECT count(*) FROM delivered) AS new_share, avg(squared_distance) AS new_distance
+    FROM delivered GROUP BY segment_id
+) USING (segment_id)"""
+
 SEGMENT_TARGET_CROSSTAB = f"""{_ASSIGNED}
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY segment_id) AS segment_share,
        row_count / sum(row_count) OVER (PARTITION BY subscribed) AS target_share

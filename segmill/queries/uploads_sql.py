@@ -77,7 +77,8 @@ FROM headers JOIN (SELECT dataset, count(DISTINCT file_id) AS file_count FROM cs
 INFER_CSV_SCHEMA = f"""{PARSED_LINES}
 SELECT dataset, field_no, column_name, coalesce(data_type, 'string') AS data_type
 FROM named_fields
-LEFT JOIN (SELECT dataset, field_no, {_TYPE_OF_CELLS} AS data_type FROM cells GROUP BY 1, 2) USING (dataset, field_no)"""
+LEFT JOIN (SELECT dataset, field_no, {_TYPE_OF_CELLS} AS data_type FROM cells GROUP BY 1, 2)
+USING (dataset, field_no)"""
 
 CSV_TYPE_DRIFT = f"""{PARSED_LINES}
 FROM (SELECT dataset, file_id, field_no, column_name, {_TYPE_OF_CELLS} AS file_type FROM cells GROUP BY 1, 2, 3, 4)

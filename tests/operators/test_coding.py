@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
-from segmill import FeatureCoding, FeatureSettings, LevelGate, featurize
+from segmill import FeatureCoding, FeatureSettings, featurize
 from segmill.functions.vectors import all_slots, nonzero_slots
 from segmill.operators import assembly, lookup, ranking, vocabulary
 from segmill.operators.coding import ColumnLeftOutWarning
@@ -145,7 +145,8 @@ def test_a_misspelt_name_is_refused(colours, settings):
 
 def test_other_number_types_are_ignored_unless_opted_in(spark):
     rows = [(1, 2**40, 0.1, Decimal("1.50"), True, [1]), (2, 2**41, 0.3, Decimal("4.50"), False, None)]
-    table = local_table(spark, rows, "id bigint, big bigint, rate float, price decimal(4,2), ok boolean, tags array<int>")
+    schema = "id bigint, big bigint, rate float, price decimal(4,2), ok boolean, tags array<int>"
+    table = local_table(spark, rows, schema)
     assert Manifest.of(featurize(table)).width == 0
     opted_in = featurize(table, FeatureSettings(passthrough=["id"], number_types=ALL_NUMBER_TYPES))
     np.testing.assert_allclose(vectors_of(opted_in)[0], np.sqrt([2, 0.5, 0.5]), rtol=1e-6)

@@ -6,9 +6,9 @@ import pytest
 from segmill import ClusterModel, FeatureSettings, ModelSettings, cluster_table, featurize
 from segmill.operators import assembly, em, kmeans, points, scoring
 from segmill.operators.centres import Centres
-from segmill.operators.clustering import CollapseWarning
+from segmill.operators.clustering import CollapseWarning, RareLevelsWarning
 from segmill.operators.mixture import Mixture
-from segmill.operators.pca import PrincipalAxes
+from segmill.operators.reduction import PrincipalAxes
 from tests.support import (
     adjusted_rand,
     assert_settled_clusters,
@@ -32,6 +32,10 @@ def any_scorer(request, monkeypatch):
         monkeypatch.setattr(assembly, "DENSE_SLOTS", 0)
 
 
+def true_scores(cloud, mixture):
+    return posteriors_and_densities(cloud, mixture.weights, mixture.means, mixture.covariances)
+
+
 def predictions(result):
     return [row[-1] for row in result.orderBy("id").collect()]
 
@@ -68,7 +72,7 @@ def test_runs_that_share_passes_equal_separate_fits(spark):
 
 def test_the_seeding_sample_is_bounded_and_stands_for_all_rows(spark):
     cloud = np.vstack([np.random.default_rng(0).normal(size=(20_000, 2)), [[500, 500]]])
-    with points.PointBlocks(unscaled_features(spark, cloud), "features", 2, row_cost=0) as blocks:
+    with points.PointBlocks(unscaled_features(spark, cloud)) as blocks:
         sample, weights = blocks.seeding_sample(3)
     assert len(sample) == 2048 and weights[sample[:, 0].argmax()] == 1 and sample.max() > 499
     assert weights.sum() == pytest.approx(len(cloud), rel=0.1)
@@ -104,6 +108,18 @@ def test_large_vocabularies_are_fitted_in_sparse_form(spark):
     assert_settled_clusters(feature_matrix(rows.toArrow()), predictions(result), 3)
 
 
+def test_a_mixture_over_too_many_levels_uses_the_common_ones_and_says_so(spark):
+    code = "CASE id % 4 WHEN 0 THEN 'common' ELSE STRING(id % 4000) END AS code"
+    features = featurize(spark.range(40_000).selectExpr("id", code, "sin(id) AS x"))
+    with pytest.warns(RareLevelsWarning, match="3,001 slots"):
+        fitted = ClusterModel.fit(features, ModelSettings(k=2))
+    model = ClusterModel.from_document(fitted.to_document())
+    assert model.common.slots == (0, 3000)
+    ids = np.arange(40_000)
+    kept = np.column_stack([ids % 4 == 0, np.sin(ids) / np.sin(ids).std(ddof=1)])
+    assert predictions(model.assign(features)) == list(true_scores(kept, model.clusters)[0].argmax(axis=1))
+
+
 def test_given_centres_keep_their_ids_win_ties_in_order_and_may_stay_empty(spark):
     start = Centres(np.array([[0.0], [2.0], [50.0]]), ids=(10, 20, 2**40))
     fit = kmeans.refine_centres(unscaled_features(spark, [[0], [1], [1], [3.1]]), start)
@@ -122,7 +138,9 @@ def test_nearest_centres_equal_brute_force(spark, any_scorer):
 
 def test_posteriors_equal_brute_force_even_for_far_outliers(spark, any_scorer):
     cloud = np.vstack([np.random.default_rng(4).normal(size=(100, 3)), [[1e4, -1e4, 0], [0, 0, 0]]])
-    covariances = np.array([[[2, 0.5, 0.1], [0.5, 1, 0.2], [0.1, 0.2, 1]], [[1, 0, 0.3], [0, 3, 0], [0.3, 0, 1]], np.eye(3)])
+    covariances = np.array(
+        [[[2, 0.5, 0.1], [0.5, 1, 0.2], [0.1, 0.2, 1]], [[1, 0, 0.3], [0, 3, 0], [0.3, 0, 1]], np.eye(3)]
+    )
     parameters = np.array([0.2, 0.5, 0.3]), np.eye(3), covariances
     scored = Mixture(*parameters).assign(unscaled_features(spark, cloud), "features", "best", "odds", "total")
     found = scored.orderBy("id").collect()
@@ -135,7 +153,7 @@ def test_posteriors_equal_brute_force_even_for_far_outliers(spark, any_scorer):
 def test_the_reported_likelihood_is_that_of_the_returned_mixture(spark):
     cloud = np.column_stack([planted_groups([300, 200], 2, gap=2)[0], np.full(500, 4.0)])
     fit = em.fit_mixture(unscaled_features(spark, cloud), 2, 3)
-    posteriors, densities = posteriors_and_densities(cloud, fit.mixture.weights, fit.mixture.means, fit.mixture.covariances)
+    posteriors, densities = true_scores(cloud, fit.mixture)
     assert fit.log_likelihood == pytest.approx(densities.sum())
     assert fit.mean_top_probability == pytest.approx(posteriors.max(axis=1).mean())
     assert fit.cluster_rows == tuple(np.bincount(posteriors.argmax(axis=1))) and fit.collapse is None
@@ -155,6 +173,14 @@ def test_a_component_far_from_all_rows_does_no_harm(spark):
     assert fit.cluster_rows == (3, 0) and fit.mixture.weights.min() > 0
 
 
+def test_an_unregularised_component_survives_shrinking_onto_copies(spark):
+    cloud = np.vstack([np.full((200, 2), 6.1), np.random.default_rng(8).normal(size=(400, 2))])
+    start = Mixture(np.full(2, 0.5), np.array([[0.0, 0], [5, 5]]), np.array([np.eye(2)] * 2))
+    fit = em.refine_mixture(unscaled_features(spark, cloud), start, ridge=0)
+    assert fit.cluster_rows == (400, 200)
+    np.testing.assert_allclose(fit.mixture.covariances[0], np.cov(cloud[200:].T, bias=True), rtol=1e-9)
+
+
 def test_principal_axes_equal_a_singular_value_decomposition(spark):
     cloud = np.random.default_rng(6).normal(size=(400, 6)) * [9, 5, 3, 1, 1, 0] + 1e6
     features = unscaled_features(spark, cloud)
@@ -185,7 +211,8 @@ def test_a_sample_too_small_for_k_gives_way_to_all_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"algorithm": "kmeans"}, {"k": 1}, {"k": "3"}, {"seed": 2**63}, {"sample_share": 0}, {"principal_components": 0}]
+    "wrong",
+    [{"algorithm": "kmeans"}, {"k": 1}, {"k": "3"}, {"seed": 2**63}, {"sample_share": 0}, {"principal_components": 0}],
 )
 def test_bad_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):

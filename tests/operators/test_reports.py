@@ -87,5 +87,6 @@ def test_a_null_target_is_a_value_but_a_null_category_is_filled(spark):
     rows = local_table(spark, [(1, None), (1, ""), (2, None), (2, "a")], "segment int, answer string")
     crosstab = {row[:2]: row[2:] for row in profiles.target_crosstab(rows, "segment", "answer").collect()}
     assert crosstab == {(1, None): (1, 0.5, 0.5), (1, ""): (1, 0.5, 1), (2, None): (1, 0.5, 0.5), (2, "a"): (1, 0.5, 1)}
-    lifts = {(row.segment, row.level_text): row.lift for row in profiles.category_profile(rows, "segment", ["answer"]).collect()}
+    profile = profiles.category_profile(rows, "segment", ["answer"]).collect()
+    lifts = {(row.segment, row.level_text): row.lift for row in profile}
     assert lifts == pytest.approx({(1, "unknown"): 4 / 3, (2, "unknown"): 2 / 3, (2, "a"): 2})

@@ -20,7 +20,8 @@ def moments_of(values):
     present = np.array([value for value in values if value is not None])
     if not len(present):
         return Moments(len(values))
-    return Moments(len(values), len(present), present.mean(), present.var() * len(present), present.min(), present.max())
+    squares = present.var() * len(present)
+    return Moments(len(values), len(present), present.mean(), squares, present.min(), present.max())
 
 
 @given(columns_with_gaps, columns_with_gaps)
@@ -31,7 +32,9 @@ def test_merged_moments_equal_those_of_all_values(left, right):
 
 
 def test_deviation_survives_huge_means_and_is_exactly_zero_for_constants(spark):
-    rows = spark.range(0, 1000, 1, 7).selectExpr("id + 1e12 AS shifted", "0.1D AS constant", "INT(2147483647 - id) AS top")
+    rows = spark.range(0, 1000, 1, 7).selectExpr(
+        "id + 1e12 AS shifted", "0.1D AS constant", "INT(2147483647 - id) AS top"
+    )
     moments = column_moments(rows, rows.columns)
     assert moments["shifted"].deviation == pytest.approx(np.arange(1000).std(ddof=1), rel=1e-6)
     assert (moments["constant"].fill_mean, moments["constant"].deviation) == (0.1, 0)
@@ -73,8 +76,8 @@ def test_the_absolute_limit_admits_exactly_that_many_levels(spark):
 
 
 def test_frequent_levels_are_found_among_many_rare_ones(spark):
-    level = "CASE WHEN id % 100 = 0 THEN 'edge' WHEN id % 250 = 1 THEN 'rare' WHEN id % 4 = 2 THEN '' ELSE STRING(id) END"
-    rows = spark.range(0, 200_000, 1, 5).selectExpr(f"{level} AS text")
+    level = "CASE WHEN id % 100 = 0 THEN 'edge' WHEN id % 250 = 1 THEN 'rare' WHEN id % 4 = 2 THEN '' END"
+    rows = spark.range(0, 200_000, 1, 5).selectExpr(f"coalesce({level}, STRING(id)) AS text")
     found = {row.level_text: row.row_estimate for row in frequent_levels(rows, ["text"]).collect()}
     assert found == pytest.approx({"edge": 2000, "unknown": 50_000}, abs=500)
     assert frequent_levels(rows.limit(0), ["text"]).isEmpty()

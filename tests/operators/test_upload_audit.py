@@ -1,7 +1,5 @@
 """Auditing uploaded lines. The broken CSV text in here is made up for the tests."""
 
-import pytest
-
 from segmill.operators import upload_audit
 from segmill.sources import uploads
 from segmill.sources.csv_files import read_csv
@@ -52,8 +50,8 @@ def test_the_commonest_marker_wins_and_bytes_break_ties(spark):
     assert upload_audit.mixed_number_columns(lines).collect() == [("d", 0, "mixed", 3, 6, "NA", 2)]
 
 
-@pytest.mark.parametrize("long_field", ['"' + r"a,\"" * 5000 + '"'])
-def test_ragged_lines_are_judged_by_their_own_header(spark, long_field):
+def test_ragged_lines_are_judged_by_their_own_header(spark):
+    long_field = '"' + r"a,\"" * 5000 + '"'
     fine = ["1,2", ",", '"a,b",c', r'"a\",b",c', r'"a\\",c', "", " \t", f"{long_field},1", '1,"open, to the end']
     ragged = ["1", "1,2,", "1,2,", '"open,2']
     lines = lines_table(spark, {("d", 1): ["a,b", *ragged, *fine], ("d", 2): ["a", "1"], ("d", 3): ["a,b", "1"]})

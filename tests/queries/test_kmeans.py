@@ -9,11 +9,14 @@ import pytest
 
 from segmill.operators.coding import ColumnLeftOutWarning
 from segmill.queries import kmeans, segments, steps, streams
+from segmill.sources.tables import load_table
+from segmill.streaming.replay import in_arrival_order
 from tests.support import (
     assert_equal_points_agree,
     assert_settled_clusters,
     cluster_means,
     feature_matrix,
+    imputed_matrix,
     lloyd_gain,
     read_arrow,
     squared_distances,
@@ -93,6 +96,16 @@ def test_fitted_centres_come_with_their_true_sizes(spark, tables, contact_points
     assert_settled_clusters(contact_points, nearest, 6)
 
 
+def test_decoded_centres_are_the_raw_means_of_their_rows(spark, tables):
+    passengers = read_arrow(tables, "voyage_passengers")
+    points = feature_matrix(passengers, ["survived"])
+    raw = np.hstack([points[:, :-5], imputed_matrix(passengers, ["age", "fare", "pclass", "sib_sp", "parch"])])
+    decoded = centres_of(kmeans.kmeans_centres_in_table_units(spark, tables).toPandas(), "cluster")
+    centres = decoded * points.max(axis=0) / raw.max(axis=0)
+    nearest = squared_distances(points, centres).argmin(axis=1)
+    np.testing.assert_allclose(centres, cluster_means(points, nearest), atol=0.05)
+
+
 def test_sweep_reports_true_errors_for_every_k(spark, tables):
     points = feature_matrix(read_arrow(tables, "flower_samples"), ["species"])
     sweep = kmeans.kmeans_k_sweep(spark, tables).toPandas().sort_values(["k", "cluster_no"])
@@ -164,7 +177,7 @@ def test_every_campaign_gets_its_own_clusters(spark, tables, contacts):
 
 def test_streamed_centres_equal_faded_means_of_the_batches(spark, tables, contacts, contact_points, personas, scorable):
     ids, centres = personas
-    deliveries = streams.in_arrival_order(streams.load_table(spark, tables, "new_contacts"), "received_at")
+    deliveries = in_arrival_order(load_table(spark, tables, "new_contacts"), "received_at")
     new_points = feature_matrix(scorable, ["subscribed"], fitted=contacts)
     batches = [new_points[np.isin(scorable["contact_id"], rows.toArrow()["contact_id"])] for rows in deliveries]
     weights = np.zeros((len(ids), 1))

@@ -24,7 +24,8 @@ def test_every_mix_of_special_characters_survives_an_export(spark, tmp_path):
 
 
 def test_one_file_on_request_replaces_many(spark, tmp_path):
-    rows = local_table(spark, [(1, 0.1 + 0.2, " a "), (2, nan, " "), (3, None, None)], "id int, x double, `text ` string")
+    values = [(1, 0.1 + 0.2, " a "), (2, nan, " "), (3, None, None)]
+    rows = local_table(spark, values, "id int, x double, `text ` string")
     replace_csv(rows, str(tmp_path))
     assert len(list(tmp_path.glob("*.csv"))) > 1
     replace_csv(rows, str(tmp_path), single_file=True)
@@ -36,7 +37,11 @@ def test_one_file_on_request_replaces_many(spark, tmp_path):
 
 
 def test_uploads_become_files_with_exactly_their_records(spark):
-    files = {("d", 7): ["p,q", "3,c,surplus", "", "4"], ("d", 2): ["a,b", "1,NA", "1,NA", r'2,"x, \"y\""'], ("e", 1): ["z", "9"]}
+    files = {
+        ("d", 7): ["p,q", "3,c,surplus", "", "4"],
+        ("d", 2): ["a,b", "1,NA", "1,NA", r'2,"x, \"y\""'],
+        ("e", 1): ["z", "9"],
+    }
     records = read_csv(spark, uploads.as_csv_folder(lines_table(spark, files).repartition(5), "d"))
     assert records.dtypes == [("a", "int"), ("b", "string")]
     assert sorted(records.collect()) == [(1, "NA"), (1, "NA"), (2, 'x, "y"'), (3, "c"), (4, None)]
