@@ -53,7 +53,7 @@ def log_scores(points: np.ndarray, components: Sequence[Component]) -> np.ndarra
     return scores
 
 
-def expectation_sums(points: np.ndarray, components: Sequence[Component]) -> tuple:
+def expectation_sums(points: np.ndarray, components: Sequence[Component], weights: np.ndarray | float = 1.0) -> tuple:
     """What one iteration of expectation-maximisation needs from a matrix; all of it adds up over matrices.
 
     In order: the log-likelihood, the sum of the rows' largest posteriors, and per component the rows
@@ -64,7 +64,7 @@ def expectation_sums(points: np.ndarray, components: Sequence[Component]) -> tup
     relative = scores - best
     odds = np.exp(relative, where=relative > _NEGLIGIBLE, out=np.zeros_like(relative))
     totals = odds.sum(axis=0)
-    posteriors = odds / totals
+    posteriors = odds * (weights / totals)
     k, width = len(components), points.shape[1]
     firsts, seconds = np.zeros((k, width)), np.zeros((k, width, width))
     for at, ((_, mean, *_), shares) in enumerate(zip(components, posteriors)):
@@ -73,4 +73,5 @@ def expectation_sums(points: np.ndarray, components: Sequence[Component]) -> tup
         weighted = (points.take(members, axis=0) - mean) * roots[:, None]
         firsts[at], seconds[at] = roots @ weighted, weighted.T @ weighted
     wins = np.bincount(scores.argmax(axis=0), minlength=k)
-    return (best + np.log(totals)).sum(), (1 / totals).sum(), wins, posteriors.sum(axis=1), firsts, seconds
+    likelihood = (weights * (best + np.log(totals))).sum()
+    return likelihood, (1 / totals).sum(), wins, posteriors.sum(axis=1), firsts, seconds

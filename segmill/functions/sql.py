@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FUSED_TERMS = 16
-_UNFUSED_ZERO = "aggregate(array(0D), 0D, (zero, unused) -> zero)"
+_UNFUSED_NAN = "aggregate(array(0), DOUBLE('NaN'), (kept, unused) -> kept)"
 
 
 def quoted(name: str) -> str:
@@ -42,11 +42,11 @@ def computed_array(items: Sequence[str], terms_each: int = 1) -> str:
     """An array of non-null doubles, each computed from about ``terms_each`` terms.
 
     Whole-stage code generation puts all terms in one method, and the JVM compiles a long method
-    late or never. Beyond a few terms, a zero that whole-stage generation cannot handle is added:
-    Spark then compiles the projection by itself, in short methods, which runs about twice as fast.
+    late or never. Beyond a few terms, a lambda that changes nothing keeps the projection out of that
+    method. Spark then compiles it by itself, in short methods, which runs about twice as fast.
     """
     if len(items) * terms_each > _FUSED_TERMS:
-        items = [f"{_UNFUSED_ZERO} + {items[0]}", *items[1:]]
+        items = [f"nanvl({items[0]}, {_UNFUSED_NAN})", *items[1:]]
     return array(items) if items else "array_repeat(0D, 0)"
 
 

@@ -15,14 +15,16 @@ from segmill.functions.gaussians import expectation_sums
 from segmill.operators.kmeans import seed_centres
 from segmill.operators.manifest import Manifest
 from segmill.operators.mixture import Mixture
-from segmill.operators.points import Fitting, PointBlocks, Stopping
+from segmill.operators.points import Fitting, PointBlocks, Sample, Stopping
 
 # A fit ends when the total log-likelihood changes by at most the tolerance, or by under 0.0001 per row.
 MIXTURE_STOPPING = Stopping(max_iterations=100, tolerance=0.01, min_gain=1e-4)
 
 # Added to every variance, since one-hot and constant slots would make covariances singular.
 RIDGE = 1e-6
+
 _ROUNDING_NOISE = 1e-12
+_SAMPLE_POINTS_PER_SLOT = 10
 
 # The most numbers in a model that is broadcast for every iteration.
 MOST_COVARIANCE_CELLS = 2**24
@@ -74,12 +76,12 @@ def fit_mixture(features: DataFrame, k: int, seed: int, stopping: Stopping = MIX
 def fit_mixture_runs(
     features: DataFrame, runs: Sequence[tuple[int, int]], stopping: Stopping = MIXTURE_STOPPING
 ) -> list[MixtureFit]:
-    """One fit per pair of k and seed, each starting from k-means clusters. The runs share every pass."""
+    """One fit per pair of k and seed. The runs share every pass over the rows."""
     component_count = sum(k for k, _ in runs)
     with _blocks(features, component_count) as points:
         sample = points.seeding_sample(max(k for k, _ in runs))
         slots = np.flatnonzero(points.varying)
-        starts = [_needles((seed_centres(sample, k, seed) + points.mean)[:, slots]) for k, seed in runs]
+        starts = [_seed_mixture(sample, points.mean, slots, k, seed) for k, seed in runs]
         fits = points.fit_together(
             lambda block, components: expectation_sums(block.take(slots, axis=1), components),
             [_iterate(start, points.row_count, stopping, RIDGE) for start in starts],
@@ -111,6 +113,24 @@ def _blocks(features: DataFrame, component_count: int) -> PointBlocks:
     return PointBlocks(features, row_cost=component_count * (width + 8) + cells // 128)
 
 
+def _seed_mixture(sample: Sample, mean: np.ndarray, slots: np.ndarray, k: int, seed: int) -> Mixture:
+    """A starting mixture over ``slots``.
+
+    It begins as the sample's k-means clusters. If the sample is large enough to estimate covariances,
+    the slow early iterations run on it as well, which saves most of the passes over all rows.
+    """
+    start = _needles((seed_centres(sample, k, seed) + mean)[:, slots])
+    if len(sample.points) < _SAMPLE_POINTS_PER_SLOT * k * len(slots):
+        return start
+    points = (sample.points + mean)[:, slots]
+    fitting, sums = _iterate(start, sample.weights.sum(), MIXTURE_STOPPING, RIDGE), None
+    try:
+        while True:
+            sums = expectation_sums(points, fitting.send(sums), sample.weights)
+    except StopIteration as finished:
+        return finished.value.mixture
+
+
 def _needles(centres: np.ndarray) -> Mixture:
     """Components so narrow that the first iteration gives each row wholly to its nearest centre."""
     k, width = centres.shape

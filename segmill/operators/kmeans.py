@@ -11,7 +11,7 @@ from segmill.functions import sql
 from segmill.functions.lloyd import cluster_sums, moved_centres, nearest_centres, squared_norms, weighted_kmeans
 from segmill.operators.centres import Centres
 from segmill.operators.manifest import Manifest
-from segmill.operators.points import Fitting, PointBlocks, Stopping
+from segmill.operators.points import Fitting, PointBlocks, Sample, Stopping
 
 # A fit ends when no centre moves farther than the tolerance or an iteration cuts the error by under 0.01%.
 KMEANS_STOPPING = Stopping(max_iterations=20, tolerance=1e-4, min_gain=1e-4)
@@ -53,7 +53,7 @@ def fit_kmeans_runs(
         return [_fit_sparse(features, manifest, k, seed, stopping) for k, seed in runs]
     with _blocks(features, centre_count) as points:
         sample = points.seeding_sample(max(k for k, _ in runs))
-        fittings = [_lloyd(points, seed_centres(sample, k, seed), stopping, sample[0]) for k, seed in runs]
+        fittings = [_lloyd(points, seed_centres(sample, k, seed), stopping, sample.points) for k, seed in runs]
         return points.fit_together(_assignment_sums, fittings, 8 * centre_count * manifest.width)
 
 
@@ -65,9 +65,9 @@ def refine_centres(features: DataFrame, start: Centres, stopping: Stopping = KME
     return replace(fit, centres=Centres(fit.centres.points, start.ids))
 
 
-def seed_centres(sample: tuple[np.ndarray, np.ndarray], k: int, seed: int) -> np.ndarray:
-    """Starting centres for a :meth:`PointBlocks.seeding_sample`, in the sample's coordinates."""
-    return weighted_kmeans(*sample, k, seed, _SEEDING_ITERATIONS, KMEANS_STOPPING.tolerance)
+def seed_centres(sample: Sample, k: int, seed: int) -> np.ndarray:
+    """Starting centres, in the sample's coordinates."""
+    return weighted_kmeans(sample.points, sample.weights, k, seed, _SEEDING_ITERATIONS, KMEANS_STOPPING.tolerance)
 
 
 def _blocks(features: DataFrame, centre_count: int) -> PointBlocks:

@@ -36,6 +36,14 @@ class LevelGate:
 OPEN_GATE = LevelGate(max_share=None)
 
 
+@dataclass(frozen=True)
+class LevelCensus:
+    """The exact number of rows of a table, and the number of levels of each of some of its columns."""
+
+    row_count: int
+    levels: dict[str, int]
+
+
 def level_counts(
     rows: DataFrame, columns: Sequence[str], fill_value: str = UNKNOWN, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,42 +58,41 @@ def level_counts(
     )
 
 
-def count_levels(rows: DataFrame, columns: Sequence[str], fill_value: str = UNKNOWN) -> tuple[int, dict[str, int]]:
+def count_levels(rows: DataFrame, columns: Sequence[str], fill_value: str = UNKNOWN) -> LevelCensus:
     """The number of rows and the exact number of levels of every column."""
     if not columns:
-        return rows.count(), {}
-    counts = level_counts(rows, columns, fill_value)
-    found = counts.groupBy("column_name").agg(F.count("*"), F.sum("row_count")).collect()
-    row_count = max((total for _, _, total in found), default=0)
-    return row_count, dict.fromkeys(columns, 0) | {name: levels for name, levels, _ in found}
+        return LevelCensus(rows.count(), {})
+    return _census_of_counts(level_counts(rows, columns, fill_value), columns, "count(*)")
 
 
-def estimate_levels(
-    rows: DataFrame, columns: Sequence[str], fill_value: str = UNKNOWN
-) -> tuple[int, dict[str, int]]:
+def estimate_levels(rows: DataFrame, columns: Sequence[str], fill_value: str = UNKNOWN) -> LevelCensus:
     """Like :func:`count_levels` with estimated levels, shuffling one small sketch per task and no text."""
-    hashes = (f"xxhash64({sql.filled_level(name, fill_value)})" for name in columns)
-    sketches = (f"hll_sketch_estimate(hll_sketch_agg({value}, {_SKETCH_BITS}))" for value in hashes)
+    sketches = (_distinct_estimate(sql.filled_level(name, fill_value)) for name in columns)
     ((row_count, *estimates),) = rows.selectExpr("count(*)", *sketches).collect()
-    return row_count, dict(zip(columns, estimates))
+    return LevelCensus(row_count, dict(zip(columns, estimates)))
+
+
+def estimate_counted_levels(counts: DataFrame, columns: Sequence[str]) -> LevelCensus:
+    """Like :func:`estimate_levels`, from the stacked :func:`level_counts` of several deliveries."""
+    return _census_of_counts(counts, columns, _distinct_estimate("level_text"))
 
 
 def gate_report(
     rows: DataFrame, columns: Sequence[str], gate: LevelGate = LevelGate(), fill_value: str = UNKNOWN
 ) -> DataFrame:
     """Per column: ``row_count``, the exact ``level_count`` and whether the gate ``kept`` it."""
-    return _verdicts(rows, *count_levels(rows, columns, fill_value), gate, "level_count")
+    return _verdicts(rows, count_levels(rows, columns, fill_value), gate, "level_count")
 
 
 def estimated_gate_report(
     rows: DataFrame, columns: Sequence[str], gate: LevelGate = LevelGate(), fill_value: str = UNKNOWN
 ) -> DataFrame:
     """The verdicts of :func:`gate_report` from a ``level_estimate``; only columns near the limit are counted."""
-    row_count, levels = estimate_levels(rows, columns, fill_value)
-    limit = gate.most_levels(row_count)
-    if close := [name for name in columns if abs(levels[name] - limit) <= ESTIMATE_MARGIN * levels[name] + 1]:
-        levels |= count_levels(rows, close, fill_value)[1]
-    return _verdicts(rows, row_count, levels, gate, "level_estimate")
+    census = estimate_levels(rows, columns, fill_value)
+    limit = gate.most_levels(census.row_count)
+    if close := [name for name, levels in census.levels.items() if abs(levels - limit) <= ESTIMATE_MARGIN * levels + 1]:
+        census = LevelCensus(census.row_count, census.levels | count_levels(rows, close, fill_value).levels)
+    return _verdicts(rows, census, gate, "level_estimate")
 
 
 def frequent_levels(
@@ -110,10 +117,20 @@ def frequent_levels(
     )
 
 
-def _verdicts(rows: DataFrame, row_count: int, levels: dict[str, int], gate: LevelGate, measure: str) -> DataFrame:
-    limit = gate.most_levels(row_count)
+def _distinct_estimate(level: str) -> str:
+    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({level}), {_SKETCH_BITS}))"
+
+
+def _census_of_counts(counts: DataFrame, columns: Sequence[str], distinct: str) -> LevelCensus:
+    found = counts.groupBy("column_name").agg(F.expr(distinct), F.sum("row_count")).collect()
+    row_count = max((total for _, _, total in found), default=0)
+    return LevelCensus(row_count, dict.fromkeys(columns, 0) | {name: levels for name, levels, _ in found})
+
+
+def _verdicts(rows: DataFrame, census: LevelCensus, gate: LevelGate, measure: str) -> DataFrame:
+    limit = gate.most_levels(census.row_count)
     return local_table(
         rows.sparkSession,
-        [(name, row_count, count, count <= limit) for name, count in levels.items()],
+        [(name, census.row_count, count, count <= limit) for name, count in census.levels.items()],
         f"column_name string, row_count bigint, {measure} bigint, kept boolean",
     )

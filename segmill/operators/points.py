@@ -25,8 +25,10 @@ _FAN_IN_BYTES = 512 * 2**20
 
 _BLOCK_CELLS = 2**19
 _TASKS_PER_CORE = 4
+_MOST_SPLITS_PER_TASK = 32
 _CELLS_PER_TASK = 2**22
-_SAMPLE_CELLS = 2**25
+_SAMPLE_POINTS = 2048
+_MOST_SAMPLE_CELLS = 2**25
 _PACKED = StructType([StructField("packed", BinaryType())])
 
 # A fit in progress: it yields parameters, is sent their sums over all rows, and returns its result.
@@ -46,6 +48,14 @@ class Stopping:
     min_gain: float = 0.0
 
 
+@dataclass(frozen=True, eq=False)
+class Sample:
+    """Distinct ``points``, relative to the mean of all rows, and the number of rows that each stands for."""
+
+    points: np.ndarray
+    weights: np.ndarray
+
+
 class PointBlocks:
     """The vectors of a feature table, packed a few thousand rows to a compressed matrix and cached.
 
@@ -106,7 +116,7 @@ class PointBlocks:
         def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _merged(_values(batches), merge)
 
-        tasks = min(self._partitions, _TASKS_PER_CORE * self._context.defaultParallelism)
+        tasks = self._task_count()
         blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
         partials = blocks.mapInArrow(fold_blocks, _PACKED)
         fan_in = max(2, min(FAN_IN, _FAN_IN_BYTES // result_bytes))
@@ -145,14 +155,14 @@ class PointBlocks:
                     del pending[at]
         return results
 
-    def seeding_sample(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """A bounded set of distinct points, less :attr:`mean`, weighted to stand for all rows.
+    def seeding_sample(self, k: int) -> Sample:
+        """A bounded sample from which to choose where a fit of ``k`` clusters starts.
 
         Far points are favoured, as in a lightweight coreset (Bachem, Lucic and Krause, 2018). A hash
         of its values draws each point, so the sample does not depend on how the rows are laid out.
         """
-        size = min(max(2048, 16 * k), self.row_count)
-        if size * self.width > _SAMPLE_CELLS:
+        size = min(max(_SAMPLE_POINTS, 16 * k), self.row_count)
+        if size * self.width > _MOST_SAMPLE_CELLS:
             raise ValueError(f"k={k} is too large for vectors of {self.width} slots")
         spread = self.squares / self.row_count or 1.0
 
@@ -164,7 +174,12 @@ class PointBlocks:
         )
         threshold = priorities[size] if len(priorities) > size else np.inf
         chances = np.minimum(1, threshold * _importance(points[:size], spread))
-        return points[:size], copies[:size] / chances
+        return Sample(points[:size], copies[:size] / chances)
+
+    def _task_count(self) -> int:
+        """Fewer tasks return fewer partial results, but enough must remain for a cluster to scale out."""
+        wanted = max(_TASKS_PER_CORE * self._context.defaultParallelism, self._partitions // _MOST_SPLITS_PER_TASK)
+        return min(wanted, self._partitions)
 
     def _spread(self, block_count: int) -> None:
         worthwhile = self.row_count * self._row_cost // _CELLS_PER_TASK

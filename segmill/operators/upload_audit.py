@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from segmill.functions import csv_fields
 from segmill.operators.lookup import Lookup
-from segmill.runtime import spread
+from segmill.runtime import collect_bounded, local_table, spread
 from segmill.sources import uploads
 
 _COLUMN_KEY = ["dataset", "field_no"]
+_MOST_MIXED_COLUMNS = 500_000
 
 
 def column_types(lines: DataFrame) -> DataFrame:
@@ -37,26 +38,32 @@ def drifting_files(lines: DataFrame) -> DataFrame:
 
 
 def mixed_number_columns(lines: DataFrame) -> DataFrame:
-    """The columns that hold both numbers and other text, with both counts and the commonest such marker."""
-    marker = F.when(~csv_fields.is_number(F.col("text")), F.col("text"))
-    counts = _cells(lines).groupBy(*_COLUMN_KEY, marker.alias("marker")).count()
-    mixed = counts.groupBy(*_COLUMN_KEY).agg(
-        F.expr("sum(count) FILTER (WHERE marker IS NULL) AS number_count"),
-        F.expr("sum(count) FILTER (WHERE marker IS NOT NULL) AS other_count"),
-        F.expr("min(struct(-count AS rank, marker)) FILTER (WHERE marker IS NOT NULL) AS top"),
+    """The columns that hold both numbers and other text, with both counts and the commonest such marker.
+
+    A first scan only counts. Values are then grouped for the mixed columns alone, so columns of
+    free text are never shuffled.
+    """
+    is_number = csv_fields.is_number(F.col("text"))
+    tallies = (
+        _cells(lines)
+        .withColumn("is_number", is_number)
+        .groupBy(*_COLUMN_KEY)
+        .agg(F.count_if("is_number").alias("number_count"), F.count_if(~F.col("is_number")).alias("other_count"))
+        .where("number_count > 0 AND other_count > 0")
     )
-    return (
-        mixed.where("number_count > 0 AND other_count > 0")
-        .join(_columns(lines), _COLUMN_KEY)
-        .selectExpr(
-            *_COLUMN_KEY,
-            "column_name",
-            "number_count",
-            "other_count",
-            "top.marker AS top_marker",
-            "-top.rank AS top_marker_count",
-        )
+    found = collect_bounded(_columns(lines).join(tallies, _COLUMN_KEY), _MOST_MIXED_COLUMNS, "mixed columns")
+    schema = "dataset string, field_no int, column_name string, number_count bigint, other_count bigint"
+    mixed = local_table(lines.sparkSession, found, schema)
+    markers = (
+        _cells(lines.where(F.col("dataset").isin([column.dataset for column in found])))
+        .join(F.broadcast(mixed), _COLUMN_KEY, "semi")
+        .where(~is_number)
+        .groupBy(*_COLUMN_KEY, "text")
+        .count()
+        .groupBy(*_COLUMN_KEY)
+        .agg(F.expr("min_by(text, struct(-count, text)) AS top_marker"), F.max("count").alias("top_marker_count"))
     )
+    return mixed.join(markers, _COLUMN_KEY)
 
 
 def ragged_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ table, stay in a distributed table and are joined.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.functions import sql
-from segmill.operators.levels import ESTIMATE_MARGIN, OPEN_GATE, LevelGate, estimate_levels, level_counts
+from segmill.operators.levels import ESTIMATE_MARGIN, OPEN_GATE, LevelCensus, LevelGate, estimate_levels, level_counts
 from segmill.operators.lookup import Lookup
 from segmill.operators.ranking import rank_within
 from segmill.operators.roles import UNKNOWN
@@ -58,29 +58,34 @@ class Vocabulary:
     def fit(
         cls, rows: DataFrame, columns: Sequence[str], gate: LevelGate = LevelGate(), fill_value: str = UNKNOWN
     ) -> "Vocabulary":
-        """Gate and rank ``columns``.
+        """Gate and rank ``columns`` in two scans; an open gate needs only one."""
+        estimate = estimate_levels(rows, columns, fill_value) if columns and gate != OPEN_GATE else None
+        return cls.from_counts(lambda names: level_counts(rows, names, fill_value), columns, estimate, gate, fill_value)
 
-        A sketch first removes the columns far above the limit, so free text is never shuffled.
+    @classmethod
+    def from_counts(
+        cls,
+        counts_of: Callable[[Sequence[str]], DataFrame],
+        columns: Sequence[str],
+        estimate: LevelCensus | None,
+        gate: LevelGate,
+        fill_value: str,
+    ) -> "Vocabulary":
+        """Gate and rank ``columns``, given a way to get the :func:`level_counts` of some of them.
+
+        The ``estimate`` removes the columns far above the limit, so free text is never shuffled.
         Every other verdict comes from exact counts.
         """
-        expect_short = True
-        if columns and gate != OPEN_GATE:
-            row_count, estimates = estimate_levels(rows, columns, fill_value)
-            bound = (1 + ESTIMATE_MARGIN) * gate.most_levels(row_count) + 1
-            columns = [name for name in columns if estimates[name] <= bound]
-            expect_short = all(estimates[name] <= INLINE_LEVELS for name in columns)
+        if estimate:
+            beyond = (1 + ESTIMATE_MARGIN) * gate.most_levels(estimate.row_count) + 1
+            columns = [name for name in columns if estimate.levels[name] <= beyond]
         if not columns:
             return cls(fill_value=fill_value)
-        return cls.from_counts(level_counts(rows, columns, fill_value), columns, gate, fill_value, expect_short)
-
-    @classmethod
-    def from_counts(
-        cls, counts: DataFrame, columns: Sequence[str], gate: LevelGate, fill_value: str, expect_short: bool = False
-    ) -> "Vocabulary":
-        """Gate and rank the output of :func:`level_counts`; ``expect_short`` first tries a bounded collect."""
-        if expect_short:
+        counts = counts_of(columns)
+        if not estimate or all(estimate.levels[name] <= INLINE_LEVELS for name in columns):
             bound = INLINE_LEVELS * len(columns)
             blocks = _inline_blocks(counts.limit(bound + 1).collect())
+            # Had the limit cut anything off, some column would show more levels than are inlined.
             if all(block.level_count <= INLINE_LEVELS for block in blocks.values()):
                 row_count = max((sum(block.levels.values()) for block in blocks.values()), default=0)
                 return cls(_admitted(blocks, columns, gate, row_count), row_count, fill_value)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.operators.coding import FeatureCoding, FeatureSettings
-from segmill.operators.levels import level_counts
+from segmill.operators.levels import estimate_counted_levels, level_counts
 from segmill.operators.moments import Moments, column_moments
 from segmill.operators.roles import ColumnRoles
 from segmill.operators.vocabulary import Vocabulary
@@ -41,7 +41,13 @@ class FeatureStatistics:
         """The coding that a fit on all added rows would give."""
         counts = self._table.read()
         roles, moments = self._stored()
-        vocabulary = Vocabulary.from_counts(counts, roles.categorical, self._settings.gate, self._settings.fill_value)
+        vocabulary = Vocabulary.from_counts(
+            lambda names: counts.where(F.col("column_name").isin(names)),
+            roles.categorical,
+            estimate_counted_levels(self._table.read_uncombined(), roles.categorical),
+            self._settings.gate,
+            self._settings.fill_value,
+        )
         return FeatureCoding.from_statistics(roles, moments, vocabulary)
 
     def _stored(self) -> tuple[ColumnRoles, dict[str, Moments]]:

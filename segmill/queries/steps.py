@@ -115,7 +115,7 @@ def count_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def count_document_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact number of levels of every string column of the documents, comparing texts whole."""
     documents, roles = with_roles(spark, sf_dir, "documents")
-    _, levels = count_levels(documents, roles.categorical)
+    levels = count_levels(documents, roles.categorical).levels
     return local_table(spark, levels.items(), "column_name string, level_count bigint")
 
 

@@ -16,7 +16,6 @@ def session_builder(app_name: str = "segmill") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(
         map={
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "1000",
         }

@@ -67,10 +67,14 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""
-        parts = self._state["parts"]
-        if not parts:
+        rows = self.read_uncombined()
+        return rows if len(self._state["parts"]) == 1 else self._combine(rows)
+
+    def read_uncombined(self) -> DataFrame:
+        """The rows of all parts, without a shuffle; a key may occur once in each."""
+        if not self._state["parts"]:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        return self._scan(parts) if len(parts) == 1 else self._combine(self._scan(parts))
+        return self._scan(self._state["parts"])
 
     def _split_parts(self) -> tuple[list[dict], list[dict]]:
         """The parts that the next merge leaves alone, and those that it absorbs."""

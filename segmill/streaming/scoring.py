@@ -16,6 +16,7 @@ from segmill.operators.segmenter import DISTANCE, SEGMENT
 from segmill.sources.incremental import Delivery, IncrementalTable
 from segmill.sources.saved import load_segmenter
 from segmill.streaming.sinks import append_to_table, merge_batches
+from segmill.streaming.state import state_settings
 
 
 def start_scoring(
@@ -39,6 +40,7 @@ class DailySegmentCounts:
     happened: str
     arrived: str | None = None
     resend_window: str = "30 days"
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, model_path: str, interval: str | None = None) -> StreamingQuery:
         """Bring the table up to date after every batch."""
@@ -49,7 +51,8 @@ class DailySegmentCounts:
             once = timed.withWatermark(self.arrived, self.resend_window).dropDuplicatesWithinWatermark([self.row_id])
         else:
             once = scored.dropDuplicates([self.row_id])
-        return merge_batches(once, self.path, self._merge, interval)
+        with state_settings(stream.sparkSession, self.state_partitions):
+            return merge_batches(once, self.path, self._merge, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Per ``day`` and segment: ``row_count`` and ``mean_squared_distance``."""

@@ -73,9 +73,10 @@ def test_runs_that_share_passes_equal_separate_fits(spark):
 def test_the_seeding_sample_is_bounded_and_stands_for_all_rows(spark):
     cloud = np.vstack([np.random.default_rng(0).normal(size=(20_000, 2)), [[500, 500]]])
     with points.PointBlocks(unscaled_features(spark, cloud)) as blocks:
-        sample, weights = blocks.seeding_sample(3)
-    assert len(sample) == 2048 and weights[sample[:, 0].argmax()] == 1 and sample.max() > 499
-    assert weights.sum() == pytest.approx(len(cloud), rel=0.1)
+        sample = blocks.seeding_sample(3)
+    assert len(sample.points) == 2048 and sample.points.max() > 499
+    assert sample.weights[sample.points[:, 0].argmax()] == 1
+    assert sample.weights.sum() == pytest.approx(len(cloud), rel=0.1)
 
 
 def test_a_fit_leaves_nothing_cached(spark):

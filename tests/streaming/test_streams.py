@@ -97,10 +97,12 @@ def test_statistics_are_current_after_each_batch(spark, feed, output):
 
 @pytest.mark.parametrize("arrived", [None, "arrived"])
 def test_daily_counts_take_late_rows_and_count_copies_once(spark, feed, model_path, output, arrived):
-    daily = DailySegmentCounts(output, "id", "happened", arrived)
+    daily, settings = DailySegmentCounts(output, "id", "happened", arrived, state_partitions=2), spark.conf.getAll
     monday = (date(2025, 1, 6), 1, 2, 0.5)
     expected = [[monday], [(OLD.date(), 2, 1, 0), monday, (date(2025, 1, 6), 2, 1, 4), (date(2025, 1, 7), 1, 1, 0)]]
     assert [sorted(daily.read(spark).collect()) for _ in feed(partial(daily.start, model_path=model_path))] == expected
+    assert len(list(Path(output).glob("_checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.getAll == settings
 
 
 def test_a_late_row_never_replaces_a_newer_one(spark, feed, model_path, output):
