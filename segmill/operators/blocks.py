@@ -1,0 +1,93 @@
+"""Tables in which every row is one compressed matrix, and aggregation over such tables."""
+
+import pickle
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from segmill.functions.vectors import arrow_input, to_matrix
+
+# Partial results are merged in a tree; these bound what any one node of it takes in.
+FAN_IN = 256
+_FAN_IN_BYTES = 512 * 2**20
+
+_BLOCK_CELLS = 2**19
+_LEAST_BLOCK_ROWS = 256
+_INLINE_ARGUMENT_BYTES = 2**19
+_PACKED = StructType([StructField("packed", BinaryType())])
+
+
+def to_blocks(rows: DataFrame, vector: str, width: int) -> DataFrame:
+    """A vector column as matrices of a few thousand rows each, in the partitions that the rows are in."""
+    step = max(_LEAST_BLOCK_ROWS, _BLOCK_CELLS // width)
+
+    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                yield _as_batch(to_matrix(batch.column(0).slice(start, step), width))
+
+    # Equal plans share a cache entry, and the first of two fits to end would drop it under the other.
+    pack_blocks.__qualname__ += uuid.uuid4().hex
+    return rows.select(arrow_input(vector).alias("vector")).mapInArrow(pack_blocks, _PACKED)
+
+
+def aggregate_blocks(
+    blocks: DataFrame, partitions: int, kernel: Callable, arguments: tuple, merge: Callable, result_bytes: int
+) -> Any:
+    """``merge`` the results of ``kernel(matrix, *arguments)`` over all blocks; ``None`` if there is no block.
+
+    Every task returns one result of about ``result_bytes``. If those are too many or too large to
+    collect, further stages merge them first.
+    """
+    packed = _pack(arguments)
+    shared = blocks.sparkSession.sparkContext.broadcast(packed) if len(packed) > _INLINE_ARGUMENT_BYTES else None
+    inline = None if shared else packed
+
+    def aggregate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = _unpack(shared.value if shared else inline)
+        return _merged((kernel(block, *given) for block in _values(batches)), merge)
+
+    def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged(_values(batches), merge)
+
+    partials = blocks.mapInArrow(aggregate, _PACKED)
+    fan_in = max(2, min(FAN_IN, _FAN_IN_BYTES // result_bytes))
+    while partitions > fan_in:
+        partitions = -(-partitions // fan_in)
+        regrouped = partials.withColumn("task", F.spark_partition_id()).repartitionById(partitions, "task")
+        partials = regrouped.mapInArrow(merge_partials, _PACKED)
+    try:
+        results = partials.toArrow()
+    finally:
+        if shared:
+            shared.destroy()
+    return reduce(merge, _values(results.to_batches())) if results.num_rows else None
+
+
+def _pack(value: Any) -> bytes:
+    raw = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    return len(raw).to_bytes(8) + pa.compress(raw, "lz4", asbytes=True)
+
+
+def _unpack(packed: bytes) -> Any:
+    view = memoryview(packed)
+    return pickle.loads(pa.decompress(view[8:], int.from_bytes(view[:8]), "lz4"))
+
+
+def _as_batch(value: Any) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([_pack(value)], pa.binary())], names=["packed"])
+
+
+def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (_unpack(cell.as_buffer()) for batch in batches for cell in batch.column(0))
+
+
+def _merged(values: Iterator[Any], merge: Callable) -> Iterator[pa.RecordBatch]:
+    if (first := next(values, None)) is not None:
+        yield _as_batch(reduce(merge, values, first))

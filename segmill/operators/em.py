@@ -6,16 +6,17 @@ here work with log densities and keep covariances regular with a small ridge ins
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from segmill.functions.gaussians import expectation_sums
-from segmill.operators.kmeans import seed_centres
 from segmill.operators.manifest import Manifest
 from segmill.operators.mixture import Mixture
-from segmill.operators.points import Fitting, PointBlocks, Sample, Stopping
+from segmill.operators.points import Fitting, Points, Stopping, cached_points
+from segmill.operators.seeding import SeedingSample
 
 # A fit ends when the total log-likelihood changes by at most the tolerance, or by under 0.0001 per row.
 MIXTURE_STOPPING = Stopping(max_iterations=100, tolerance=0.01, min_gain=1e-4)
@@ -78,16 +79,16 @@ def fit_mixture_runs(
 ) -> list[MixtureFit]:
     """One fit per pair of k and seed. The runs share every pass over the rows."""
     component_count = sum(k for k, _ in runs)
-    with _blocks(features, component_count) as points:
-        sample = points.seeding_sample(max(k for k, _ in runs))
-        slots = np.flatnonzero(points.varying)
-        starts = [_seed_mixture(sample, points.mean, slots, k, seed) for k, seed in runs]
+    with _points(features, component_count) as points:
+        sample = SeedingSample.draw(points, max(k for k, _ in runs))
+        slots = np.flatnonzero(points.extent.low < points.extent.high)
+        starts = [_seed_mixture(sample, points.extent.mean, slots, k, seed) for k, seed in runs]
         fits = points.fit_together(
             lambda block, components: expectation_sums(block.take(slots, axis=1), components),
-            [_iterate(start, points.row_count, stopping, RIDGE) for start in starts],
+            [_iterate(start, points.extent.rows, stopping, RIDGE) for start in starts],
             8 * component_count * (len(slots) + 1) ** 2,
         )
-    return [_with_constant_slots(fit, slots, points.mean) for fit in fits]
+    return [_with_constant_slots(fit, slots, points.extent.mean) for fit in fits]
 
 
 def refine_mixture(
@@ -97,12 +98,12 @@ def refine_mixture(
 
     With a ``ridge`` of 0, only a covariance that turns singular is regularised.
     """
-    with _blocks(features, len(start.weights)) as points:
-        fitting = _iterate(start, points.row_count, stopping, ridge)
+    with _points(features, len(start.weights)) as points:
+        fitting = _iterate(start, points.extent.rows, stopping, ridge)
         return points.fit_together(expectation_sums, [fitting], 8 * start.covariances.size)[0]
 
 
-def _blocks(features: DataFrame, component_count: int) -> PointBlocks:
+def _points(features: DataFrame, component_count: int) -> AbstractContextManager[Points]:
     width = Manifest.of(features).width
     cells = component_count * width**2
     if cells > MOST_COVARIANCE_CELLS:
@@ -110,16 +111,16 @@ def _blocks(features: DataFrame, component_count: int) -> PointBlocks:
             f"{component_count} covariances of {width:,} slots are too large to broadcast; "
             "set max_levels or principal_components, or use k-means"
         )
-    return PointBlocks(features, row_cost=component_count * (width + 8) + cells // 128)
+    return cached_points(features, row_cost=component_count * (width + 8) + cells // 128)
 
 
-def _seed_mixture(sample: Sample, mean: np.ndarray, slots: np.ndarray, k: int, seed: int) -> Mixture:
+def _seed_mixture(sample: SeedingSample, mean: np.ndarray, slots: np.ndarray, k: int, seed: int) -> Mixture:
     """A starting mixture over ``slots``.
 
     It begins as the sample's k-means clusters. If the sample is large enough to estimate covariances,
     the slow early iterations run on it as well, which saves most of the passes over all rows.
     """
-    start = _needles((seed_centres(sample, k, seed) + mean)[:, slots])
+    start = _needles((sample.centres(k, seed) + mean)[:, slots])
     if len(sample.points) < _SAMPLE_POINTS_PER_SLOT * k * len(slots):
         return start
     points = (sample.points + mean)[:, slots]
@@ -152,7 +153,7 @@ def _iterate(mixture: Mixture, row_count: int, stopping: Stopping, ridge: float)
     change, iterations = np.inf, 0
     while iterations < stopping.max_iterations:
         settled, earlier = change <= stopping.tolerance, likelihood
-        mixture = _maximised(mixture, *moments, ridge)
+        mixture = _maximized(mixture, *moments, ridge)
         iterations += 1
         likelihood, confidence, wins, *moments = yield [tuple(component) for component in mixture.components()]
         change = abs(likelihood - earlier)
@@ -161,7 +162,7 @@ def _iterate(mixture: Mixture, row_count: int, stopping: Stopping, ridge: float)
     return MixtureFit(mixture, tuple(map(int, wins)), float(likelihood), float(confidence / row_count), iterations)
 
 
-def _maximised(mixture: Mixture, masses: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, ridge: float) -> Mixture:
+def _maximized(mixture: Mixture, masses: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, ridge: float) -> Mixture:
     """The mixture that the posterior-weighted moments imply. A component without mass keeps its shape."""
     means, covariances = mixture.means.copy(), mixture.covariances.copy()
     for at in np.flatnonzero(masses):

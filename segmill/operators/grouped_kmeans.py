@@ -1,6 +1,7 @@
 """A separate k-means model for every group of a table, whatever the sizes of the groups."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,76 +18,147 @@ from segmill.operators.ranking import first_distinct
 from segmill.operators.scoring import cluster_label
 from segmill.sources.scratch import materialize
 
-# The most values of one group that a single task holds in memory.
-TASK_CELLS = 1_500_000
-
 _SEEDING_POINTS = 1000
 
 
-def kmeans_per_group(
-    rows: DataFrame, group: str, columns: Sequence[str], k: int, seed: int, stopping: Stopping = KMEANS_STOPPING
-) -> DataFrame:
-    """Add a ``prediction`` from a model of the row's own group; null is a group like any other.
+@dataclass(frozen=True)
+class GroupedKMeans:
+    """Clusters every ``group`` by the numeric ``columns``, imputed and scaled within that group.
 
-    The numeric ``columns`` are imputed and scaled within each group. A group that is counted to fit
-    one task is fitted there. All larger groups stay spread over the cluster and are fitted together,
-    with one aggregation per iteration.
+    A group that is counted to have at most ``task_rows`` rows is fitted inside one task. All larger
+    groups stay spread over the cluster and are fitted together, with one aggregation per iteration.
     """
-    key = sql.column(group)
-    prediction, scales, point, centres = sql.free_names(["prediction", "scales", "point", "centres"], rows.columns)
-    summaries = rows.groupBy(key.alias("key")).agg(
-        F.count("*").alias("row_count"), F.expr(sql.array(map(_group_scale, columns))).alias("value")
-    )
-    large = summaries.where(F.col("row_count") > TASK_CELLS // len(rows.columns))
-    large_count = large.count()
-    if not large_count:
-        return _fit_in_tasks(rows, group, columns, k, seed, stopping, prediction)
-
-    def per_group(table: DataFrame) -> Lookup:
-        entry_bytes = 32 * k * len(columns)
-        return Lookup(table.select("key", "value"), large_count, entry_bytes, table.select("key", "row_count"))
-
-    large = materialize(large, "large-groups")
-    marked = per_group(large).attach(rows, key, scales)
-    standardized = sql.array(
-        f"coalesce(try_divide({sql.present_number(name)} - {scales}[{at}].mean, {scales}[{at}].deviation), 0D)"
-        for at, name in enumerate(columns)
-    )
-    spread_rows = marked.where(F.col(scales).isNotNull()).withColumn(point, F.expr(standardized))
-    points = spread_rows.select(key.alias("key"), F.col(point).alias("point")).persist()
-    try:
-        models = materialize(_seeded_models(points, large, k, seed, stopping), "group-centres")
-        for _ in range(stopping.max_iterations):
-            paired = per_group(models.where("moving")).attach(points, F.col("key"), "centres")
-            models = materialize(_iterated_models(models, paired, k, len(columns), stopping), "group-centres")
-            if models.where("moving").isEmpty():
-                break
-    finally:
-        points.unpersist()
-    paired = per_group(models).attach(spread_rows, key, centres)
-    assigned = _with_nearest(paired, point, centres, k, len(columns), prediction, scales)
-    small_rows = marked.where(F.col(scales).isNull()).drop(scales)
-    return _fit_in_tasks(small_rows, group, columns, k, seed, stopping, prediction).unionByName(
-        assigned.drop(scales, point, centres)
-    )
-
-
-def _fit_in_tasks(
-    rows: DataFrame, group: str, columns: Sequence[str], k: int, seed: int, stopping: Stopping, prediction: str
-) -> DataFrame:
-    limits = stopping.max_iterations, stopping.tolerance
-
-    def cluster_group(table: pa.Table) -> pa.Table:
-        raw = np.column_stack([table[name].cast(pa.float64(), safe=False).to_numpy() for name in columns])
-        points, of_row, copies = np.unique(_standardized(raw), axis=0, return_inverse=True, return_counts=True)
-        nearest = nearest_centres(points, weighted_kmeans(points, copies, k, seed, *limits))
-        return table.append_column(prediction, pa.array(nearest[of_row.ravel()], pa.int32()))
-
-    schema = StructType([*rows.schema, StructField(prediction, IntegerType())])
-    return rows.groupBy(sql.column(group)).applyInArrow(cluster_group, schema)
-
-
-def _standardized(raw: np.ndarray) -> np.ndarray:
+
+    group: str
+    columns: Sequence[str]
+    k: int
+    seed: int
+    stopping: Stopping = KMEANS_STOPPING
+    task_rows: int = 200_000
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add a ``prediction`` from the model of the row's own group; null is a group like any other."""
+        key = sql.column(self.group)
+        prediction, scales, point, centres = sql.free_names(["prediction", "scales", "point", "centres"], rows.columns)
+        large = self._group_scales(rows).where(F.col("row_count") > self.task_rows)
+        large_count = large.count()
+        if not large_count:
+            return self._fit_in_tasks(rows, prediction)
+
+        large = materialize(large, "large-groups")
+        marked = self._lookup(large, "scales", large_count).attach(rows, key, scales)
+        of_small = marked.where(F.col(scales).isNull()).drop(scales)
+        of_large = marked.where(F.col(scales).isNotNull()).withColumn(point, F.expr(self._standardized(scales)))
+        models = self._fit_spread(of_large.select(key.alias("key"), F.col(point).alias("point")), large, large_count)
+        paired = self._lookup(models, "centres", large_count).attach(of_large, key, centres)
+        assigned = self._with_nearest(paired, point, centres, prediction).drop(scales, point, centres)
+        return self._fit_in_tasks(of_small, prediction).unionByName(assigned)
+
+    def _fit_in_tasks(self, rows: DataFrame, prediction: str) -> DataFrame:
+        columns, settings = list(self.columns), self._kmeans_settings()
+
+        def cluster_group(table: pa.Table) -> pa.Table:
+            raw = np.column_stack([table[name].cast(pa.float64(), safe=False).to_numpy() for name in columns])
+            points, of_row, copies = np.unique(_standardize(raw), axis=0, return_inverse=True, return_counts=True)
+            nearest = nearest_centres(points, weighted_kmeans(points, copies, *settings))
+            return table.append_column(prediction, pa.array(nearest[of_row.ravel()], pa.int32()))
+
+        schema = StructType([*rows.schema, StructField(prediction, IntegerType())])
+        return rows.groupBy(sql.column(self.group)).applyInArrow(cluster_group, schema)
+
+    def _fit_spread(self, points: DataFrame, groups: DataFrame, group_count: int) -> DataFrame:
+        """A table with the ``centres`` of every ``key``. It is stored after each iteration to cut the lineage."""
+        points.persist()
+        try:
+            models = materialize(self._seeded_models(points, groups), "group-centres")
+            for _ in range(self.stopping.max_iterations):
+                moving = models.where("moving")
+                if moving.isEmpty():
+                    break
+                paired = self._lookup(moving, "centres", group_count).attach(points, F.col("key"), "centres")
+                models = materialize(self._iterated(models, paired.where("centres IS NOT NULL")), "group-centres")
+            return models
+        finally:
+            points.unpersist()
+
+    def _seeded_models(self, points: DataFrame, groups: DataFrame) -> DataFrame:
+        """Starting centres per group, from a bounded sample of its distinct points. Spare centres repeat the first."""
+        k, settings = self.k, self._kmeans_settings()
+
+        def seed_group(table: pa.Table) -> pa.Table:
+            sample = np.array(table.sort_by("place")["point"].to_pylist())
+            centres = weighted_kmeans(sample, np.ones(len(sample)), *settings).tolist()
+            return pa.table({"key": table["key"][:1], "centres": [centres + centres[:1] * (k - len(centres))]})
+
+        drawn = points.withColumn("draw", F.xxhash64(F.col("point").cast("array<float>"), F.lit(self.seed)))
+        schema = points.select("key", F.array("point").alias("centres")).schema.toNullable()
+        return (
+            first_distinct(drawn, "key", ["draw"], _SEEDING_POINTS, "place")
+            .groupBy("key")
+            .applyInArrow(seed_group, schema)
+            .join(groups.selectExpr("key AS sized_key", "row_count"), F.expr("key <=> sized_key"))
+            .selectExpr("key", "row_count", "centres", "CAST(NULL AS DOUBLE) AS error", "true AS moving")
+        )
+
+    def _iterated(self, models: DataFrame, paired: DataFrame) -> DataFrame:
+        """The models after one of Lloyd's iterations over the points of the groups that are still moving."""
+        means = sql.array(f"avg(point[{slot}])" for slot in range(len(self.columns)))
+        steps = (
+            self._with_nearest(paired, "point", "centres", "cluster", distance="gap")
+            .groupBy(F.col("key").alias("moved_key"), "cluster")
+            .agg(F.expr(f"{means} AS mean"), F.expr("sum(gap) AS gaps"))
+            .groupBy("moved_key")
+            .agg(F.expr("map_from_entries(collect_list((cluster, mean))) AS means"), F.expr("sum(gaps) AS new_error"))
+        )
+        shift = "aggregate(zip_with(old, new, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
+        moved = F.expr(f"array_max(zip_with(centres, moved, (old, new) -> {shift}))") > self.stopping.tolerance**2
+        gained = F.expr(f"error IS NULL OR abs(error - new_error) >= {sql.double(self.stopping.min_gain)} * error")
+        return (
+            models.join(steps, F.expr("key <=> moved_key"), "left")
+            .withColumn("moved", F.expr("transform(centres, (centre, at) -> coalesce(means[at], centre))"))
+            .withColumns({"moving": moved & gained, "centres": F.col("moved"), "error": F.col("new_error")})
+            .select(*models.columns)
+        )
+
+    def _with_nearest(
+        self, rows: DataFrame, point: str, centres: str, cluster: str, distance: str | None = None
+    ) -> DataFrame:
+        distances, slots = sql.free_name("distances", [*rows.columns, cluster]), range(len(self.columns))
+        sums = [
+            " + ".join(f"pow({point}[{slot}] - {centres}[{at}][{slot}], 2)" for slot in slots) for at in range(self.k)
+        ]
+        least = f"array_min({distances})"
+        added = [f"{cluster_label(distances, least, None)} AS {cluster}"]
+        if distance:
+            added.append(f"{least} AS {distance}")
+        measured = rows.withColumn(distances, F.expr(sql.computed_array(sums, 2 * len(slots))))
+        return measured.selectExpr("*", *added).drop(distances)
+
+    def _group_scales(self, rows: DataFrame) -> DataFrame:
+        """Per ``key``: its ``row_count``, and ``scales`` with the mean and filled deviation of every column."""
+        scales = []
+        for x in map(sql.present_number, self.columns):
+            deviation = f"IF(min({x}) < max({x}), sqrt(var_pop({x}) * count({x}) / (count(*) - 1)), 0D)"
+            scales.append(f"named_struct('mean', avg({x}), 'deviation', {deviation})")
+        return rows.groupBy(sql.column(self.group).alias("key")).agg(
+            F.count("*").alias("row_count"), F.expr(sql.array(scales)).alias("scales")
+        )
+
+    def _standardized(self, scales: str) -> str:
+        return sql.array(
+            f"coalesce(try_divide({sql.present_number(name)} - {scales}[{at}].mean, {scales}[{at}].deviation), 0D)"
+            for at, name in enumerate(self.columns)
+        )
+
+    def _lookup(self, per_group: DataFrame, value: str, group_count: int) -> Lookup:
+        entry_bytes = 32 * self.k * len(self.columns)
+        return Lookup(per_group.select("key", value), group_count, entry_bytes, per_group.select("key", "row_count"))
+
+    def _kmeans_settings(self) -> tuple[int, int, int, float]:
+        return self.k, self.seed, self.stopping.max_iterations, self.stopping.tolerance
+
+
+def _standardize(raw: np.ndarray) -> np.ndarray:
     """Impute and scale every column. Centring as well moves all points alike and so changes no cluster."""
     present = ~np.isnan(raw)
     varies = np.fmin.reduce(raw) < np.fmax.reduce(raw)
@@ -94,66 +166,3 @@ def _standardized(raw: np.ndarray) -> np.ndarray:
     gaps = np.where(present & varies, raw - means, 0)
     deviations = np.sqrt((gaps**2).sum(axis=0) / max(len(raw) - 1, 1))
     return gaps / np.where(deviations > 0, deviations, 1)
-
-
-def _group_scale(name: str) -> str:
-    x = sql.present_number(name)
-    deviation = f"IF(min({x}) < max({x}), sqrt(var_pop({x}) * count({x}) / (count(*) - 1)), 0D)"
-    return f"named_struct('mean', avg({x}), 'deviation', {deviation})"
-
-
-def _seeded_models(points: DataFrame, large: DataFrame, k: int, seed: int, stopping: Stopping) -> DataFrame:
-    """Starting centres per group, from a bounded sample of its distinct points. Spare centres repeat the first."""
-    limits = stopping.max_iterations, stopping.tolerance
-
-    def seed_group(table: pa.Table) -> pa.Table:
-        sample = np.array(table.sort_by("place")["point"].to_pylist())
-        centres = weighted_kmeans(sample, np.ones(len(sample)), k, seed, *limits).tolist()
-        return pa.table({"key": table["key"][:1], "value": [centres + centres[:1] * (k - len(centres))]})
-
-    drawn = points.withColumn("draw", F.xxhash64(F.col("point").cast("array<float>"), F.lit(seed)))
-    schema = points.select("key", F.array("point").alias("value")).schema.toNullable()
-    seeds = first_distinct(drawn, "key", ["draw"], _SEEDING_POINTS, "place").groupBy("key")
-    sizes = large.select(F.col("key").alias("sized_key"), "row_count")
-    return (
-        seeds.applyInArrow(seed_group, schema)
-        .join(sizes, F.expr("key <=> sized_key"))
-        .selectExpr("key", "row_count", "value", "CAST(NULL AS DOUBLE) AS error", "true AS moving")
-    )
-
-
-def _iterated_models(models: DataFrame, paired: DataFrame, k: int, width: int, stopping: Stopping) -> DataFrame:
-    """One of Lloyd's iterations for every group that is still moving."""
-    assigned = _with_nearest(paired.where("centres IS NOT NULL"), "point", "centres", k, width, "cluster", "gap")
-    means = sql.array(f"avg(point[{slot}])" for slot in range(width))
-    steps = (
-        assigned.groupBy(F.col("key").alias("moved_key"), "cluster")
-        .agg(F.expr(means).alias("mean"), F.sum("gap").alias("gaps"))
-        .groupBy("moved_key")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means"),
-            F.sum("gaps").alias("new_error"),
-        )
-    )
-    shift = "aggregate(zip_with(old, new, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
-    moved = F.expr(f"array_max(zip_with(value, new_value, (old, new) -> {shift}))") > stopping.tolerance**2
-    gained = F.expr(f"error IS NULL OR abs(error - new_error) >= {sql.double(stopping.min_gain)} * error")
-    return (
-        models.join(steps, F.expr("key <=> moved_key"), "left")
-        .withColumn("new_value", F.expr("transform(value, (centre, at) -> coalesce(means[at], centre))"))
-        .withColumns({"moving": moved & gained, "value": F.col("new_value"), "error": F.col("new_error")})
-        .select(*models.columns)
-    )
-
-
-def _with_nearest(rows: DataFrame, point: str, centres: str, k: int, width: int, cluster: str, gap: str) -> DataFrame:
-    distances = sql.free_name("distances", [*rows.columns, cluster, gap])
-    sums = (
-        " + ".join(f"pow({point}[{slot}] - {centres}[{at}][{slot}], 2)" for slot in range(width)) for at in range(k)
-    )
-    least = f"array_min({distances})"
-    return (
-        rows.withColumn(distances, F.expr(sql.array(sums)))
-        .withColumns({cluster: F.expr(cluster_label(distances, least, None)), gap: F.expr(least)})
-        .drop(distances)
-    )

@@ -1,6 +1,11 @@
-"""Fitting k-means: afresh, for several settings at once, or from given centres."""
+"""Fitting k-means: afresh, for several settings at once, or from given centres.
+
+MLlib's estimator cannot start from given centres, fits one model per series of passes, and gives
+another model when the rows are partitioned differently. Lloyd's iterations therefore run here.
+"""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -8,10 +13,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from segmill.functions import sql
-from segmill.functions.lloyd import cluster_sums, moved_centres, nearest_centres, squared_norms, weighted_kmeans
+from segmill.functions.lloyd import cluster_sums, moved_centres, nearest_centres, squared_norms
 from segmill.operators.centres import Centres
 from segmill.operators.manifest import Manifest
-from segmill.operators.points import Fitting, PointBlocks, Sample, Stopping
+from segmill.operators.points import Fitting, Points, Stopping, cached_points
+from segmill.operators.seeding import SeedingSample
 
 # A fit ends when no centre moves farther than the tolerance or an iteration cuts the error by under 0.01%.
 KMEANS_STOPPING = Stopping(max_iterations=20, tolerance=1e-4, min_gain=1e-4)
@@ -22,8 +28,6 @@ DENSE_LEVEL_SLOTS = 256
 # The most numbers in a model that is broadcast for every iteration.
 MOST_CENTRE_CELLS = 2**24
 
-_SEEDING_ITERATIONS = 30
-
 
 @dataclass(frozen=True)
 class KMeansFit:
@@ -51,32 +55,27 @@ def fit_kmeans_runs(
     centre_count = sum(k for k, _ in runs)
     if manifest.level_slots > DENSE_LEVEL_SLOTS:
         return [_fit_sparse(features, manifest, k, seed, stopping) for k, seed in runs]
-    with _blocks(features, centre_count) as points:
-        sample = points.seeding_sample(max(k for k, _ in runs))
-        fittings = [_lloyd(points, seed_centres(sample, k, seed), stopping, sample.points) for k, seed in runs]
+    with _points(features, centre_count) as points:
+        sample = SeedingSample.draw(points, max(k for k, _ in runs))
+        fittings = [_lloyd(points.extent.mean, sample.centres(k, seed), stopping, sample.points) for k, seed in runs]
         return points.fit_together(_assignment_sums, fittings, 8 * centre_count * manifest.width)
 
 
 def refine_centres(features: DataFrame, start: Centres, stopping: Stopping = KMEANS_STOPPING) -> KMeansFit:
     """Run Lloyd's iterations from ``start``. Clusters keep their ids, and a centre without rows stays."""
-    with _blocks(features, len(start.points)) as points:
-        fitting = _lloyd(points, start.points - points.mean, stopping)
+    with _points(features, len(start.points)) as points:
+        fitting = _lloyd(points.extent.mean, start.points - points.extent.mean, stopping)
         (fit,) = points.fit_together(_assignment_sums, [fitting], 8 * start.points.size)
     return replace(fit, centres=Centres(fit.centres.points, start.ids))
 
 
-def seed_centres(sample: Sample, k: int, seed: int) -> np.ndarray:
-    """Starting centres, in the sample's coordinates."""
-    return weighted_kmeans(sample.points, sample.weights, k, seed, _SEEDING_ITERATIONS, KMEANS_STOPPING.tolerance)
-
-
-def _blocks(features: DataFrame, centre_count: int) -> PointBlocks:
-    return PointBlocks(features, row_cost=3 * Manifest.of(features).width + 4 * centre_count)
+def _points(features: DataFrame, centre_count: int) -> AbstractContextManager[Points]:
+    return cached_points(features, row_cost=3 * Manifest.of(features).width + 4 * centre_count)
 
 
-def _lloyd(points: PointBlocks, centres: np.ndarray, stopping: Stopping, spares: np.ndarray | None = None) -> Fitting:
-    """Centres are relative to the mean of the points. An emptied one restarts at the loneliest of ``spares``."""
-    sizes, sums, error = yield points.mean, centres
+def _lloyd(origin: np.ndarray, centres: np.ndarray, stopping: Stopping, spares: np.ndarray | None = None) -> Fitting:
+    """Centres are relative to ``origin``. An emptied one restarts at the loneliest of ``spares``."""
+    sizes, sums, error = yield origin, centres
     iterations = 0
     while iterations < stopping.max_iterations:
         before, earlier_error = centres, error
@@ -88,11 +87,11 @@ def _lloyd(points: PointBlocks, centres: np.ndarray, stopping: Stopping, spares:
         iterations += 1
         if np.array_equal(centres, before):
             break
-        sizes, sums, error = yield points.mean, centres
+        sizes, sums, error = yield origin, centres
         settled = squared_norms(centres - before).max() <= stopping.tolerance**2
         if settled or (sizes.all() and abs(earlier_error - error) < stopping.min_gain * earlier_error):
             break
-    return KMeansFit(Centres(centres + points.mean), tuple(map(int, sizes)), float(error), iterations)
+    return KMeansFit(Centres(centres + origin), tuple(map(int, sizes)), float(error), iterations)
 
 
 def _assignment_sums(block: np.ndarray, parameters: tuple[np.ndarray, np.ndarray]) -> tuple:

@@ -1,35 +1,23 @@
-"""Feature vectors cached as matrices, for fits that pass over all rows many times."""
+"""Feature vectors cached for fits that pass over all rows many times."""
 
-import pickle
-import uuid
 from collections.abc import Callable, Generator, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from types import SimpleNamespace
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from segmill.functions.lloyd import squared_norms
-from segmill.functions.vectors import arrow_input, to_matrix
+from segmill.operators.blocks import aggregate_blocks, to_blocks
 from segmill.operators.manifest import Manifest
 
-# Partial results are merged in a tree; these bound what any one node of it takes in.
-FAN_IN = 256
-_FAN_IN_BYTES = 512 * 2**20
-
-_BLOCK_CELLS = 2**19
+# Fewer tasks return fewer partial results, but enough must remain for a cluster to scale out.
 _TASKS_PER_CORE = 4
 _MOST_SPLITS_PER_TASK = 32
-_CELLS_PER_TASK = 2**22
-_SAMPLE_POINTS = 2048
-_MOST_SAMPLE_CELLS = 2**25
-_PACKED = StructType([StructField("packed", BinaryType())])
+
+# The numbers that a pass must touch for one more task to pay off.
+_CELLS_PER_TASK = 2**23
 
 # A fit in progress: it yields parameters, is sent their sums over all rows, and returns its result.
 Fitting = Generator[Any, Sequence, Any]
@@ -48,105 +36,45 @@ class Stopping:
     min_gain: float = 0.0
 
 
-@dataclass(frozen=True, eq=False)
-class Sample:
-    """Distinct ``points``, relative to the mean of all rows, and the number of rows that each stands for."""
-
-    points: np.ndarray
-    weights: np.ndarray
-
-
-class PointBlocks:
-    """The vectors of a feature table, packed a few thousand rows to a compressed matrix and cached.
-
-    A pass gives each task its blocks and returns only small sums, so rows are never shuffled or
-    collected. Blocks lost with an executor are rebuilt from the source. Use it as a context manager.
-
-    ``row_cost`` estimates how many numbers a pass touches per row. If the source has fewer splits
-    than there are cores, it decides over how many of them the blocks are worth spreading.
-    """
-
-    def __init__(self, features: DataFrame, row_cost: int = 0):
-        manifest = Manifest.of(features)
-        if not manifest.width:
-            raise ValueError("the table has no column that gives a feature")
-        self.width = width = manifest.width
-        self._context = features.sparkSession.sparkContext
-        self._row_cost = row_cost
-        step = max(256, _BLOCK_CELLS // width)
-
-        def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, step):
-                    yield _as_batch(to_matrix(batch.column(0).slice(start, step), width))
-
-        # Equal plans share a cache entry, and the first of two fits to end would drop it under the other.
-        pack_blocks.__qualname__ += uuid.uuid4().hex
-        vectors = features.select(arrow_input(manifest.vector).alias("vector"))
-        self._blocks = vectors.mapInArrow(pack_blocks, _PACKED)
-
-    def __enter__(self) -> "PointBlocks":
-        self._blocks.persist()
-        try:
-            self._partitions = self._blocks.rdd.getNumPartitions()
-            summary = self.fold(_block_summary, (), _merge_summaries, 24 * self.width)
-            if summary is None:
-                raise ValueError("there are no rows to fit")
-            self.row_count, self.mean, self.squares = summary.rows, summary.mean, summary.squares
-            self.varying = summary.low < summary.high
-            self._spread(summary.blocks)
-        except BaseException:
-            self._blocks.unpersist()
-            raise
-        return self
+class Extent(NamedTuple):
+    """How many points there are, in how many blocks, with their mean, summed squared spread and range."""
 
-    def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+    rows: int
+    blocks: int
+    mean: np.ndarray
+    squares: float
+    low: np.ndarray
+    high: np.ndarray
 
-    def fold(self, kernel: Callable, arguments: tuple, merge: Callable, result_bytes: int) -> Any:
-        """One pass: ``merge`` the results of ``kernel(block, *arguments)``, each of about ``result_bytes``."""
-        packed = _pack(arguments)
-        shared = self._context.broadcast(packed) if len(packed) > 2**19 else None
-        inline = None if shared else packed
 
-        def fold_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            given = _unpack(shared.value if shared else inline)
-            return _merged((kernel(block, *given) for block in _values(batches)), merge)
+@dataclass(frozen=True)
+class Points:
+    """The cached vectors of a feature table. A pass returns only small sums, so rows are never collected."""
 
-        def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _merged(_values(batches), merge)
+    blocks: DataFrame
+    partitions: int
+    extent: Extent
 
-        tasks = self._task_count()
-        blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
-        partials = blocks.mapInArrow(fold_blocks, _PACKED)
-        fan_in = max(2, min(FAN_IN, _FAN_IN_BYTES // result_bytes))
-        while tasks > fan_in:
-            tasks = -(-tasks // fan_in)
-            partials = (
-                partials.withColumn("task", F.spark_partition_id())
-                .repartitionById(tasks, "task")
-                .mapInArrow(merge_partials, _PACKED)
-            )
-        try:
-            results = partials.toArrow()
-        finally:
-            if shared:
-                shared.destroy()
-        return reduce(merge, _values(results.to_batches())) if results.num_rows else None
+    def aggregate(self, kernel: Callable, arguments: tuple, merge: Callable, result_bytes: int) -> Any:
+        """One pass over all points; see :func:`aggregate_blocks`."""
+        return aggregate_blocks(self.blocks, self.partitions, kernel, arguments, merge, result_bytes)
 
     def fit_together(self, kernel: Callable, fittings: Sequence[Fitting], result_bytes: int) -> list:
         """Advance several fits with one shared pass per iteration, and return their results in order.
 
-        ``kernel(block, parameters)`` returns a tuple of numbers and arrays that add up over blocks.
+        ``kernel(matrix, parameters)`` returns a tuple of numbers and arrays that add up over matrices.
         """
 
         def for_each(block: np.ndarray, *models: Any) -> list:
             return [kernel(block, parameters) for parameters in models]
 
+        def add_each(left: list, right: list) -> list:
+            return [tuple(map(np.add, ours, theirs)) for ours, theirs in zip(left, right)]
+
         results = [None] * len(fittings)
         pending = {at: next(fitting) for at, fitting in enumerate(fittings)}
         while pending:
-            totals = self.fold(for_each, tuple(pending.values()), _add_each, result_bytes)
+            totals = self.aggregate(for_each, tuple(pending.values()), add_each, result_bytes)
             for at, sums in zip(list(pending), totals):
                 try:
                     pending[at] = fittings[at].send(sums)
@@ -155,108 +83,50 @@ class PointBlocks:
                     del pending[at]
         return results
 
-    def seeding_sample(self, k: int) -> Sample:
-        """A bounded sample from which to choose where a fit of ``k`` clusters starts.
-
-        Far points are favoured, as in a lightweight coreset (Bachem, Lucic and Krause, 2018). A hash
-        of its values draws each point, so the sample does not depend on how the rows are laid out.
-        """
-        size = min(max(_SAMPLE_POINTS, 16 * k), self.row_count)
-        if size * self.width > _MOST_SAMPLE_CELLS:
-            raise ValueError(f"k={k} is too large for vectors of {self.width} slots")
-        spread = self.squares / self.row_count or 1.0
-
-        def keep_lowest(left: tuple, right: tuple) -> tuple:
-            return _lowest_priorities(*map(np.concatenate, zip(left, right)), size + 1)
-
-        priorities, copies, points = self.fold(
-            _draw, (self.mean, spread, size + 1), keep_lowest, 8 * size * self.width
-        )
-        threshold = priorities[size] if len(priorities) > size else np.inf
-        chances = np.minimum(1, threshold * _importance(points[:size], spread))
-        return Sample(points[:size], copies[:size] / chances)
-
-    def _task_count(self) -> int:
-        """Fewer tasks return fewer partial results, but enough must remain for a cluster to scale out."""
-        wanted = max(_TASKS_PER_CORE * self._context.defaultParallelism, self._partitions // _MOST_SPLITS_PER_TASK)
-        return min(wanted, self._partitions)
-
-    def _spread(self, block_count: int) -> None:
-        worthwhile = self.row_count * self._row_cost // _CELLS_PER_TASK
-        tasks = min(self._context.defaultParallelism, worthwhile, block_count)
-        if tasks > self._partitions:
-            narrow, self._blocks = self._blocks, self._blocks.repartition(tasks).persist()
-            self._partitions = tasks
-            try:
-                self._blocks.write.format("noop").mode("overwrite").save()
-            finally:
-                narrow.unpersist()
 
+@contextmanager
+def cached_points(features: DataFrame, row_cost: int = 0) -> Iterator[Points]:
+    """Cache the vectors as compressed matrices. Those lost with an executor are rebuilt from the source.
 
-def _pack(value: Any) -> bytes:
-    raw = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
-    return len(raw).to_bytes(8) + pa.compress(raw, "lz4", asbytes=True)
-
-
-def _unpack(packed: bytes) -> Any:
-    view = memoryview(packed)
-    return pickle.loads(pa.decompress(view[8:], int.from_bytes(view[:8]), "lz4"))
-
-
-def _as_batch(value: Any) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([_pack(value)], pa.binary())], names=["packed"])
-
-
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
-    return (_unpack(cell.as_buffer()) for batch in batches for cell in batch.column(0))
-
-
-def _merged(values: Iterator[Any], merge: Callable) -> Iterator[pa.RecordBatch]:
-    if (first := next(values, None)) is not None:
-        yield _as_batch(reduce(merge, values, first))
-
-
-def _add_each(left: list, right: list) -> list:
-    return [tuple(map(np.add, ours, theirs)) for ours, theirs in zip(left, right)]
-
-
-def _block_summary(block: np.ndarray) -> SimpleNamespace:
+    ``row_cost`` estimates how many numbers a pass touches per row. If the source has fewer splits
+    than there are cores, it decides over how many of them the blocks are worth spreading.
+    """
+    manifest = Manifest.of(features)
+    if not manifest.width:
+        raise ValueError("the table has no column that gives a feature")
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    with ExitStack() as caches:
+        blocks = to_blocks(features, manifest.vector, manifest.width).persist()
+        caches.callback(blocks.unpersist)
+        splits = blocks.rdd.getNumPartitions()
+        partitions = min(splits, max(_TASKS_PER_CORE * cores, splits // _MOST_SPLITS_PER_TASK))
+        if partitions < splits:
+            blocks = blocks.coalesce(partitions)
+        extent = aggregate_blocks(blocks, partitions, _extent_of, (), _joint_extent, 24 * manifest.width)
+        if extent is None:
+            raise ValueError("there are no rows to fit")
+        extent = Extent(*extent)
+        worthwhile = min(cores, extent.blocks, extent.rows * row_cost // _CELLS_PER_TASK)
+        if worthwhile > partitions:
+            blocks, partitions = blocks.repartition(worthwhile).persist(), worthwhile
+            caches.callback(blocks.unpersist)
+        yield Points(blocks, partitions, extent)
+
+
+def _extent_of(block: np.ndarray) -> tuple:
+    """The fields of an :class:`Extent`, as a plain tuple that executors can send without this package."""
     mean = block.mean(axis=0)
-    return SimpleNamespace(
-        blocks=1,
-        rows=len(block),
-        mean=mean,
-        squares=squared_norms(block - mean).sum(),
-        low=block.min(axis=0),
-        high=block.max(axis=0),
-    )
+    return len(block), 1, mean, squared_norms(block - mean).sum(), block.min(axis=0), block.max(axis=0)
 
 
-def _merge_summaries(left: SimpleNamespace, right: SimpleNamespace) -> SimpleNamespace:
+def _joint_extent(first: tuple, second: tuple) -> tuple:
+    left, right = Extent(*first), Extent(*second)
     gap, share = right.mean - left.mean, right.rows / (left.rows + right.rows)
-    return SimpleNamespace(
-        blocks=left.blocks + right.blocks,
-        rows=left.rows + right.rows,
-        mean=left.mean + gap * share,
-        squares=left.squares + right.squares + gap @ gap * left.rows * share,
-        low=np.minimum(left.low, right.low),
-        high=np.maximum(left.high, right.high),
+    return (
+        left.rows + right.rows,
+        left.blocks + right.blocks,
+        left.mean + gap * share,
+        left.squares + right.squares + gap @ gap * left.rows * share,
+        np.minimum(left.low, right.low),
+        np.maximum(left.high, right.high),
     )
-
-
-def _importance(centred: np.ndarray, spread: float) -> np.ndarray:
-    return 1 + squared_norms(centred) / spread
-
-
-def _draw(block: np.ndarray, mean: np.ndarray, spread: float, size: int) -> tuple:
-    """Priority sampling (Duffield, Lund and Thorup, 2007); a grid keeps rounding noise out of the hash."""
-    centred = block - mean
-    grid = np.rint(centred * (2**24 / np.sqrt(spread))).astype(np.int64)
-    mixers = np.random.default_rng(0).integers(2**62, size=block.shape[1]) | 1
-    uniform = pd.util.hash_array(grid @ mixers) / 2.0**64
-    return _lowest_priorities(uniform / _importance(centred, spread), np.ones(len(block)), centred, size)
-
-
-def _lowest_priorities(priorities: np.ndarray, copies: np.ndarray, points: np.ndarray, size: int) -> tuple:
-    distinct, first, group = np.unique(priorities, return_index=True, return_inverse=True)
-    return distinct[:size], np.bincount(group, copies)[:size], points[first[:size]]

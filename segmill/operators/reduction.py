@@ -18,7 +18,7 @@ from segmill.functions.vectors import (
     to_matrix,
 )
 from segmill.operators.manifest import Manifest
-from segmill.operators.points import PointBlocks
+from segmill.operators.points import cached_points
 
 MOST_SCATTER_SLOTS = 4096
 
@@ -40,13 +40,13 @@ class PrincipalAxes:
         manifest = Manifest.of(features)
         if manifest.width > MOST_SCATTER_SLOTS:
             raise ValueError(f"a scatter matrix of {manifest.width:,} slots is too large; set max_levels")
-        with PointBlocks(features) as points:
-            scatter = points.fold(_scatter, (points.mean,), np.add, 8 * manifest.width**2)
+        with cached_points(features) as points:
+            scatter = points.aggregate(_scatter, (points.extent.mean,), np.add, 8 * manifest.width**2)
         variances, directions = np.linalg.eigh(scatter)
         axes = directions.T[::-1][:components]
         signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
         kept = variances[::-1][:components].sum() / scatter.trace() if scatter.trace() else 1.0
-        return cls(points.mean, axes * signs, float(kept))
+        return cls(points.extent.mean, axes * signs, float(kept))
 
     @classmethod
     def from_document(cls, document: dict) -> "PrincipalAxes":

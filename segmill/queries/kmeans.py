@@ -10,7 +10,7 @@ from segmill.operators.agreement import steadiest_naming
 from segmill.operators.centres import Centres
 from segmill.operators.clustering import ClusterModel, ModelSettings, cluster_features, cluster_table
 from segmill.operators.coding import featurize
-from segmill.operators.grouped_kmeans import kmeans_per_group
+from segmill.operators.grouped_kmeans import GroupedKMeans
 from segmill.operators.kmeans import KMEANS_STOPPING, fit_kmeans, fit_kmeans_runs, refine_centres
 from segmill.operators.levels import LevelGate
 from segmill.operators.manifest import Manifest
@@ -136,4 +136,4 @@ def kmeans_per_campaign(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every contact with one of three clusters of its own campaign, by numbers scaled within that campaign."""
     contacts, roles = with_roles(spark, sf_dir, "campaign_contacts")
     numbers = contacts.select("contact_id", "campaign_id", *roles.numeric)
-    return kmeans_per_group(numbers, "campaign_id", roles.numeric, 3, _SEED).drop(*roles.numeric)
+    return GroupedKMeans("campaign_id", roles.numeric, k=3, seed=_SEED).assign(numbers).drop(*roles.numeric)

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import GaussianMixture, KMeans
 
 from segmill import ClusterModel, FeatureSettings, ModelSettings, cluster_table, featurize
-from segmill.operators import assembly, em, kmeans, points, scoring
+from segmill.operators import assembly, blocks, em, kmeans, points, scoring
 from segmill.operators.centres import Centres
 from segmill.operators.clustering import CollapseWarning, RareLevelsWarning
 from segmill.operators.mixture import Mixture
 from segmill.operators.reduction import PrincipalAxes
+from segmill.operators.seeding import SeedingSample
 from tests.support import (
     adjusted_rand,
     assert_settled_clusters,
@@ -57,8 +59,8 @@ def test_a_seed_gives_the_same_fit_in_any_layout_and_merge_tree(spark, monkeypat
         return kmeans.fit_kmeans(features, 4, -5, stopping).centres, em.fit_mixture(features, 3, 3, stopping).mixture
 
     centres, mixture = fitted(1)
-    monkeypatch.setattr(points, "FAN_IN", 3)
-    other_centres, other_mixture = fitted(11)
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    other_centres, other_mixture = fitted(5 * spark.sparkContext.defaultParallelism)
     np.testing.assert_allclose(other_centres.points, centres.points)
     np.testing.assert_allclose(other_mixture.covariances, mixture.covariances)
 
@@ -72,8 +74,8 @@ def test_runs_that_share_passes_equal_separate_fits(spark):
 
 def test_the_seeding_sample_is_bounded_and_stands_for_all_rows(spark):
     cloud = np.vstack([np.random.default_rng(0).normal(size=(20_000, 2)), [[500, 500]]])
-    with points.PointBlocks(unscaled_features(spark, cloud)) as blocks:
-        sample = blocks.seeding_sample(3)
+    with points.cached_points(unscaled_features(spark, cloud)) as cached:
+        sample = SeedingSample.draw(cached, 3)
     assert len(sample.points) == 2048 and sample.points.max() > 499
     assert sample.weights[sample.points[:, 0].argmax()] == 1
     assert sample.weights.sum() == pytest.approx(len(cloud), rel=0.1)
@@ -84,6 +86,22 @@ def test_a_fit_leaves_nothing_cached(spark):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_lost_blocks_are_rebuilt_from_the_source(spark):
+    cloud, _ = planted_groups([500], 2)
+    with points.cached_points(unscaled_features(spark, cloud)) as cached:
+        for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
+            stored.unpersist(True)
+        np.testing.assert_allclose(cached.aggregate(np.sum, (0,), np.add, 16), cloud.sum(axis=0))
+
+
+def test_fits_are_as_good_as_those_of_mllib(spark):
+    features = unscaled_features(spark, planted_groups([3000, 1500, 500], 3, gap=2)[0])
+    mllib_error = KMeans(k=3, seed=3).fit(features).summary.trainingCost
+    assert kmeans.fit_kmeans(features, 3, 3).squared_error < 1.001 * mllib_error
+    mllib_likelihood = GaussianMixture(k=3, seed=3).fit(features).summary.logLikelihood
+    assert em.fit_mixture(features, 3, 3).log_likelihood > mllib_likelihood - 0.001 * 5000
+
+
 def test_rare_points_get_a_cluster_beside_a_mass_of_copies(spark):
     features = unscaled_features(spark, [[0, 0]] * 9000 + [[0, 1e-3], [9, 9]])
     assert sorted(kmeans.fit_kmeans(features, 3, 3).cluster_rows) == [1, 1, 9000]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from segmill.operators import grouped_kmeans, lookup, ranking
+from segmill.operators import lookup, ranking
+from segmill.operators.grouped_kmeans import GroupedKMeans
 from segmill.operators.separation import beyond_percentile
 from segmill.operators.transitions import segment_moves
 from segmill.runtime import local_table
@@ -80,9 +81,8 @@ def test_moves_are_counted_across_task_boundaries(spark, row_count):
         assert share == pytest.approx(count / sum(n for pair, n in expected.items() if pair[0] == start))
 
 
-@pytest.mark.parametrize("task_cells", [10**6, 500])
-def test_every_group_is_clustered_in_its_own_units(spark, monkeypatch, task_cells):
-    monkeypatch.setattr(grouped_kmeans, "TASK_CELLS", task_cells)
+@pytest.mark.parametrize("task_rows", [10**6, 100])
+def test_every_group_is_clustered_in_its_own_units(spark, task_rows):
     group = "CASE WHEN id < 1500 THEN 0 WHEN id < 1800 THEN NULL WHEN id < 2100 THEN 1 ELSE id DIV 50 END"
     rows = spark.range(0, 2301, 1, 4).selectExpr("id", f"{group} AS team")
     rows = rows.selectExpr(
@@ -91,7 +91,8 @@ def test_every_group_is_clustered_in_its_own_units(spark, monkeypatch, task_cell
         "IF(team <=> 1, NULL, INT(id % 3 * 5 + id % 2)) AS y",
         "0.1D AS constant",
     )
-    result = grouped_kmeans.kmeans_per_group(rows, "team", ["x", "y", "constant"], 3, 3).toArrow().sort_by("id")
+    clustering = GroupedKMeans("team", ["x", "y", "constant"], k=3, seed=3, task_rows=task_rows)
+    result = clustering.assign(rows).toArrow().sort_by("id")
     assert result["id"].to_pylist() == list(range(2301))
     for _, members in result.to_pandas().groupby("team", dropna=False):
         points = feature_matrix(result.take(members.index.to_numpy()), ["prediction"])
