@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from segmill.operators.clustering import ClusterModel, ModelSettings, cluster_features, cluster_table
 from segmill.operators.coding import FeatureCoding, FeatureSettings, featurize
 from segmill.operators.levels import LevelGate
+from segmill.operators.points import Stopping
 from segmill.operators.segmenter import Segmenter
 from segmill.plans.job import JobPaths, run_job
 from segmill.plans.stages import feature_stage, ingest_stage, read_result, train_stage
@@ -23,6 +24,7 @@ __all__ = [
     "LevelGate",
     "ModelSettings",
     "Segmenter",
+    "Stopping",
     "cluster_features",
     "cluster_table",
     "feature_stage",

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from segmill.functions import sql
 from segmill.operators.centres import Centres
 from segmill.operators.coding import FeatureSettings, featurize
-from segmill.operators.em import MOST_COVARIANCE_CELLS, MixtureFit, fit_mixture
-from segmill.operators.kmeans import MOST_CENTRE_CELLS, fit_kmeans
+from segmill.operators.em import MIXTURE_STOPPING, MOST_COVARIANCE_CELLS, MixtureFit, fit_mixture
+from segmill.operators.kmeans import KMEANS_STOPPING, MOST_CENTRE_CELLS, fit_kmeans
 from segmill.operators.manifest import Manifest
 from segmill.operators.mixture import Mixture
+from segmill.operators.points import Stopping
 from segmill.operators.reduction import COMMON_SHARE, MOST_SCATTER_SLOTS, CommonSlots, PrincipalAxes
 from segmill.operators.roles import ColumnRoles
 
@@ -37,7 +38,7 @@ class ModelSettings:
 
     ``principal_components`` fits on that many leading components instead of on all slots.
     ``sample_share`` learns the model from a random share of the rows, unless that leaves fewer than
-    ``k``; all rows are still assigned.
+    ``k``; all rows are still assigned. ``stopping`` replaces the algorithm's own rule.
     """
 
     algorithm: str = "GMM"
@@ -45,6 +46,7 @@ class ModelSettings:
     seed: int = 3
     principal_components: int | None = None
     sample_share: float = 1.0
+    stopping: Stopping | None = None
 
     def __post_init__(self) -> None:
         if self.algorithm not in ALGORITHMS:
@@ -101,10 +103,10 @@ class ClusterModel:
             axes = PrincipalAxes.fit(features, settings.principal_components)
             features = axes.project(features)
         if settings.algorithm == "KMeans":
-            fit = fit_kmeans(features, settings.k, settings.seed)
+            fit = fit_kmeans(features, settings.k, settings.seed, settings.stopping or KMEANS_STOPPING)
             log.info("k-means ended after %d iterations with clusters of %s rows", fit.iterations, fit.cluster_rows)
             return cls(fit.centres, common, axes)
-        fit = fit_mixture(features, settings.k, settings.seed)
+        fit = fit_mixture(features, settings.k, settings.seed, settings.stopping or MIXTURE_STOPPING)
         log.info("the mixture ended after %d iterations with clusters of %s rows", fit.iterations, fit.cluster_rows)
         warn_of_collapse(fit)
         return cls(fit.mixture, common, axes)
@@ -146,7 +148,7 @@ class ClusterModel:
 
 
 def warn_of_collapse(fit: MixtureFit) -> None:
-    """Raise a :class:`CollapseWarning` if the fit's clusters are not worth exporting."""
+    """Issue a :class:`CollapseWarning` if the fit's clusters are not worth exporting."""
     if fit.collapse:
         advice = "try principal_components or k-means"
         warnings.warn(f"the mixture has collapsed: {fit.collapse}; {advice}", CollapseWarning, stacklevel=3)

@@ -61,7 +61,7 @@ class FeatureCoding:
         )
         coding = cls.from_statistics(roles, moments, vocabulary)
         if coding.unencoded:
-            notice = f"not encoded, having more levels than {settings.gate} admits: {', '.join(coding.unencoded)}"
+            notice = f"not encoded, since a column must have {settings.gate}: {', '.join(coding.unencoded)}"
             if settings.gate.max_levels is None:
                 log.info(notice)
             else:

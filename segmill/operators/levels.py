@@ -25,6 +25,12 @@ class LevelGate:
     max_share: float | None = 0.15
     max_levels: int | None = None
 
+    def __str__(self) -> str:
+        rules = [] if self.max_share is None else [f"fewer levels than {100 * self.max_share:g}% of the rows"]
+        if self.max_levels is not None:
+            rules.append(f"at most {self.max_levels} levels")
+        return " and ".join(rules) or "any number of levels"
+
     def most_levels(self, row_count: int) -> float:
         """The highest level count that passes. Fractions keep a column right at the share out."""
         limits = [] if self.max_levels is None else [self.max_levels]

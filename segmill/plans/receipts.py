@@ -3,6 +3,7 @@
 import hashlib
 import json
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -41,9 +42,11 @@ def run_stage(
     if earlier and earlier["recipe"] == recipe and version in (None, earlier["source_version"]):
         log.info("%s is complete and current", output_path)
         return StageReport(False, earlier["facts"])
+    started = time.monotonic()
     facts = work()
     receipt = {"recipe": recipe, "source_version": version, "has_marker": output.has(_COMMIT_MARKER), "facts": facts}
     output.create_json(RECEIPT, receipt)
+    log.info("wrote %s in %.1f s", output_path, time.monotonic() - started)
     return StageReport(True, facts)
 
 

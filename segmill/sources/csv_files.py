@@ -59,8 +59,8 @@ def replace_csv(rows: DataFrame, path: str, *, single_file: bool = False, **opti
     """
     strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     trimmed = sql.rewritten(rows, {name: f"btrim({sql.quoted(name)}, {sql.string(_TRIMMED)})" for name in strings})
-    arranged = trimmed.repartition(1) if single_file else trimmed
-    arranged.write.mode("overwrite").options(**_EXPORT_OPTIONS | options).csv(path)
+    writer = trimmed.repartition(1).write.option("maxRecordsPerFile", 0) if single_file else trimmed.write
+    writer.mode("overwrite").options(**_EXPORT_OPTIONS | options).csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:

@@ -172,6 +172,12 @@ def test_the_default_mixture_of_the_images_has_not_collapsed(spark, tables):
     assert health.clusters_used >= 5 and health.mean_top_probability > 0.5
 
 
+def test_stored_customer_features_give_informative_components(spark, tables):
+    points = feature_matrix(read_arrow(tables, "customer").sort_by("c_custkey"))
+    result = ordered(steps.cluster_stored_customers(spark, tables), "c_custkey")
+    assert_informative_components(points, result.prediction, 5)
+
+
 def test_components_over_one_hot_slots_stay_regular(spark, tables, passengers):
     fitted = parameters_of(steps.passenger_components(spark, tables).toPandas())
     posteriors, _ = assert_maximum_likelihood(passengers, *fitted)
