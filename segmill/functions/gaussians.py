@@ -38,7 +38,7 @@ def factored(weight: float, mean: np.ndarray, covariance: np.ndarray) -> Compone
     root = np.linalg.cholesky(covariance[np.ix_(linked, linked)])
     log_determinant = 2 * np.log(root.diagonal()).sum() + np.log(variances[alone]).sum()
     log_scale = np.log(weight) - (len(mean) * np.log(2 * np.pi) + log_determinant) / 2
-    return Component(log_scale, mean, linked, np.tril(np.linalg.inv(root)), alone / variances)
+    return Component(log_scale, mean, linked, _lower_inverse(root), alone / variances)
 
 
 def log_scores(points: np.ndarray, components: Sequence[Component]) -> np.ndarray:
@@ -75,3 +75,19 @@ def expectation_sums(points: np.ndarray, components: Sequence[Component], weight
     wins = np.bincount(scores.argmax(axis=0), minlength=k)
     likelihood = (weights * (best + np.log(totals))).sum()
     return likelihood, (1 / totals).sum(), wins, posteriors.sum(axis=1), firsts, seconds
+
+
+def _lower_inverse(lower: np.ndarray) -> np.ndarray:
+    """The inverse of a lower triangular matrix, by halves.
+
+    ``np.linalg.inv`` is avoided: in OpenBLAS 0.3.30 it can deadlock once the process has forked, as
+    it does when PySpark starts the JVM.
+    """
+    if len(lower) <= 1:
+        return 1 / lower
+    half = len(lower) // 2
+    inverse = np.zeros_like(lower)
+    inverse[:half, :half] = _lower_inverse(lower[:half, :half])
+    inverse[half:, half:] = _lower_inverse(lower[half:, half:])
+    inverse[half:, :half] = -inverse[half:, half:] @ (lower[half:, :half] @ inverse[:half, :half])
+    return inverse

@@ -21,6 +21,11 @@ class Moments:
     low: float | None = None
     high: float | None = None
 
+    @classmethod
+    def of_zeros(cls, count: int) -> "Moments":
+        """The moments of that many zeros."""
+        return cls(count, count, 0.0, 0.0, 0.0, 0.0) if count else cls()
+
     @property
     def fill_mean(self) -> float | None:
         """The value that fills gaps. That of a constant column is the constant, free of rounding."""
@@ -54,13 +59,16 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments
     """The moments of every column, in one scan. Null and NaN are missing.
 
     Cells are grouped by column position, so the generated code is equally small for five columns
-    and for a thousand, and each task shuffles one row per column.
+    and for a thousand, and each task shuffles one row per column. Zeros, which fill most of a wide
+    table, are not aggregated: their number follows from the row count, which the first column gives.
     """
     if not columns:
         return {}
     summary = "struct(count(*), count(x), avg(x), var_pop(x) * count(x), min(x), max(x))"
-    found = dict(number_cells(rows, columns).groupBy("position").agg(F.expr(summary)).collect())
-    return {name: Moments(*found.get(position, ())) for position, name in enumerate(columns)}
+    cells = number_cells(rows, columns).where("position = 0 OR NOT x <=> 0")
+    found = dict(cells.groupBy("position").agg(F.expr(summary)).collect())
+    counted = [Moments(*found.get(position, ())) for position in range(len(columns))]
+    return {name: part + Moments.of_zeros(counted[0].rows - part.rows) for name, part in zip(columns, counted)}
 
 
 def number_cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:

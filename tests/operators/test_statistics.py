@@ -41,6 +41,12 @@ def test_deviation_survives_huge_means_and_is_exactly_zero_for_constants(spark):
     assert moments["top"].fill_mean == 2147483647 - 499.5
 
 
+def test_zeros_count_as_values_in_every_position(spark):
+    columns = {"first": [0.0, 0.0, 3.0], "zeros": [0.0, -0.0, 0.0], "mixed": [0.0, None, -4.0], "gaps": [None] * 3}
+    rows = local_table(spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
+    assert column_moments(rows, list(columns)) == {name: moments_of(values) for name, values in columns.items()}
+
+
 def test_imputing_keeps_the_source_and_leaves_an_empty_column_null(spark):
     rows = local_table(spark, [(1, nan), (None, None)], "n int, lost double")
     filled = impute(rows, {"n": 1.5, "lost": None}).drop("lost").collect()
