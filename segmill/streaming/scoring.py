@@ -32,7 +32,8 @@ class DailySegmentCounts:
 
     A row counts on the day it happened, however late it arrives, and each ``row_id`` counts once.
     Ids are remembered for good unless the stream is ordered by a column ``arrived``. Then they are
-    kept for ``resend_window`` of arrival time, which bounds the state.
+    kept for ``resend_window`` of arrival time, which bounds the state; a row that breaks the order
+    by more than that is dropped.
     """
 
     path: str
