@@ -12,7 +12,8 @@ from hypothesis.extra.numpy import arrays
 from segmill import Segmenter
 from segmill.operators import profiles, scoring, vocabulary
 from segmill.operators.agreement import agreement_scores, best_matching
-from segmill.operators.separation import silhouettes
+from segmill.operators.drift import population_shift
+from segmill.operators.separation import defining_slots, silhouettes
 from segmill.runtime import local_table
 from tests.support import adjusted_rand, normalised_mutual_information
 
@@ -70,6 +71,25 @@ def test_silhouettes_of_lone_rows_copies_and_a_single_segment(spark):
     assert silhouettes(rows.where("x < 5"), segmenter).collect() == [(1, 3, 0)]
 
 
+def test_a_constant_column_defines_nothing_and_decodes_to_its_value(spark):
+    rows = local_table(spark, [(0.0, 7), (0.0, None), (10.0, 7)], "x double, constant int")
+    personas = local_table(spark, [(1, 0.0, 7), (2, 10.0, 7)], "segment_id bigint, x double, constant int")
+    segmenter = Segmenter.from_personas(rows, personas)
+    shares = {row.column_name: row.explained_share for row in defining_slots(rows, segmenter).collect()}
+    assert shares == {"x": pytest.approx(1), "constant": None}
+    decoded = segmenter.coding.decode(segmenter.centres.table(spark), "centre").where("cluster = 2").collect()
+    assert {row.column_name: row.centre for row in decoded} == pytest.approx({"x": 10, "constant": 7})
+
+
+def test_a_segment_that_only_one_table_has_gets_no_shift(spark):
+    old = local_table(spark, [(1, 1.0), (1, 3.0)], "segment int, gap double")
+    new = local_table(spark, [(1, 5.0), (2, 4.0)], "segment int, gap double")
+    assert sorted(population_shift(old, new, "segment", "gap").collect()) == [
+        (1, 1.0, 2.0, 0.5, 5.0, pytest.approx(np.log(2) / 2)),
+        (2, None, None, 0.5, 4.0, None),
+    ]
+
+
 def test_profiles_of_segments_with_one_value_or_none(spark):
     rows = local_table(spark, [(1, 2.0), (1, 4.0), (1, nan), (2, 5.0), (3, None)], "segment int, x double")
     assert sorted(profiles.numeric_profile(rows, "segment", ["x"]).collect()) == [
