@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,5 +74,15 @@ class Folder:
         self._system.deleteOnExit(made)
         return join(self.path, name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed when the block ends."""
+        made = self.make_temporary(prefix)
+        try:
+            yield made
+        finally:
+            self._system.delete(self._hadoop_path(made), True)
+            self._system.cancelDeleteOnExit(self._hadoop_path(made))
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -1,13 +1,19 @@
 """Working folders on storage that every executor shares and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmill.sources.files import Folder
+from segmill.sources.files import Folder, join
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once into a table and returns a reader of that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -16,7 +22,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a reader of it, which cuts the lineage."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Like :func:`materialize`, for tables that are needed, and kept, only until the block ends."""
+    numbers = count()
+    with Folder(spark, _shared_folder(spark)).temporary(f"segmill-{purpose}") as folder:
+        yield lambda rows: _stored(rows, join(folder, f"table-{next(numbers)}"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
