@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from segmill.functions.blocks import Block
 from segmill.functions.lloyd import squared_norms
 
 # Posteriors this far below a row's largest, as a logarithm, are zero; that keeps subnormals out of the sums.
@@ -53,28 +54,64 @@ def log_scores(points: np.ndarray, components: Sequence[Component]) -> np.ndarra
     return scores
 
 
-def expectation_sums(points: np.ndarray, components: Sequence[Component], weights: np.ndarray | float = 1.0) -> tuple:
-    """What one iteration of expectation-maximisation needs from a matrix; all of it adds up over matrices.
+def diagonal_scores(
+    block: Block, log_scales: np.ndarray, level_costs: np.ndarray, means: np.ndarray, precisions: np.ndarray
+) -> np.ndarray:
+    """Like :func:`log_scores` for independent slots, with a row per component in every argument.
+
+    ``log_scales`` hold for one-hot slots of 0, and each 1 takes its entry of ``level_costs`` off.
+    ``means`` and ``precisions`` are those of the numbers.
+    """
+    distances = np.array([np.square(block.numbers - mean) @ own for mean, own in zip(means, precisions)])
+    return log_scales[:, None] - block.level_products(level_costs) - distances / 2
+
+
+def expectation_sums(block: Block, slots: np.ndarray, components: Sequence[Component]) -> tuple:
+    """What one iteration of expectation-maximisation needs from some slots of a block; all of it adds up.
 
     In order: the log-likelihood, the sum of the rows' largest posteriors, and per component the rows
-    it wins, its posterior mass, and the weighted first and second moments about its current mean.
+    it wins, its posterior mass, and about its current mean the weighted first moments and the lower
+    triangle of the second ones.
     """
-    scores = log_scores(points, components)
-    best = scores.max(axis=0)
-    relative = scores - best
-    odds = np.exp(relative, where=relative > _NEGLIGIBLE, out=np.zeros_like(relative))
-    totals = odds.sum(axis=0)
-    posteriors = odds * (weights / totals)
-    k, width = len(components), points.shape[1]
-    firsts, seconds = np.zeros((k, width)), np.zeros((k, width, width))
+    points = block.dense().take(slots, axis=1)
+    *totals, posteriors = _posteriors(log_scores(points, components))
+    lower = np.tri(len(slots), dtype=bool)
+    firsts, seconds = np.empty((len(components), len(slots))), np.empty((len(components), lower.sum()))
     for at, ((_, mean, *_), shares) in enumerate(zip(components, posteriors)):
         members = np.flatnonzero(shares)
         roots = np.sqrt(shares[members])
         weighted = (points.take(members, axis=0) - mean) * roots[:, None]
-        firsts[at], seconds[at] = roots @ weighted, weighted.T @ weighted
-    wins = np.bincount(scores.argmax(axis=0), minlength=k)
-    likelihood = (weights * (best + np.log(totals))).sum()
-    return likelihood, (1 / totals).sum(), wins, posteriors.sum(axis=1), firsts, seconds
+        firsts[at], seconds[at] = roots @ weighted, (weighted.T @ weighted)[lower]
+    return *totals, firsts, seconds
+
+
+def diagonal_sums(
+    block: Block, log_scales: np.ndarray, level_costs: np.ndarray, means: np.ndarray, precisions: np.ndarray
+) -> tuple:
+    """Like :func:`expectation_sums`, ending in the sums of the one-hot slots and the two moments of every number."""
+    *totals, posteriors = _posteriors(diagonal_scores(block, log_scales, level_costs, means, precisions))
+    firsts, seconds = np.empty_like(means), np.empty_like(means)
+    for at, shares in enumerate(posteriors):
+        gaps = block.numbers - means[at]
+        firsts[at], seconds[at] = shares @ gaps, shares @ gaps**2
+    return *totals, block.level_sums(posteriors), firsts, seconds
+
+
+def from_triangle(entries: np.ndarray, width: int) -> np.ndarray:
+    """The symmetric matrix whose lower triangle has these entries, row by row."""
+    matrix, lower = np.empty((width, width)), np.tri(width, dtype=bool)
+    matrix[lower] = matrix.T[lower] = entries
+    return matrix
+
+
+def _posteriors(scores: np.ndarray) -> tuple:
+    """The first four sums of :func:`expectation_sums`, and the posteriors themselves."""
+    best = scores.max(axis=0)
+    relative = scores - best
+    odds = np.exp(relative, where=relative > _NEGLIGIBLE, out=np.zeros_like(relative))
+    totals = odds.sum(axis=0)
+    posteriors, wins = odds / totals, np.bincount(scores.argmax(axis=0), minlength=len(scores))
+    return (best + np.log(totals)).sum(), (1 / totals).sum(), wins, posteriors.sum(axis=1), posteriors
 
 
 def _lower_inverse(lower: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
-"""The arithmetic of k-means on one matrix of points: a block, a seeding sample or a small group."""
+"""The arithmetic of k-means on one matrix or block of points."""
 
 import numpy as np
 
+from segmill.functions.blocks import Block
+
 # Distances closer than this share of their size count as equal, so that the first centre wins a tie.
 _TIE = 1e-13
 
@@ -13,10 +15,27 @@ def squared_norms(points: np.ndarray) -> np.ndarray:
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each point's nearest centre. Points should lie about the origin, for accuracy."""
-    lengths = squared_norms(centres)
-    gaps = lengths[:, None] - 2 * centres @ points.T
-    least = gaps.min(axis=0)
-    return (gaps <= least + _TIE * (np.abs(least) + lengths.min())).argmax(axis=0)
+    return _first_least(squared_norms(centres), centres @ points.T)
+
+
+def nearest_and_gaps(block: Block, centres: np.ndarray, lots: np.ndarray | None = None) -> tuple:
+    """Like :func:`nearest_centres`, with the squared distances too. A number per point in ``lots`` settles ties."""
+    levels, numbers = np.hsplit(centres, [block.level_slots])
+    products = block.level_products(levels)
+    nearest = _first_least(squared_norms(centres), products + numbers @ block.numbers.T, lots)
+    ones = (block.hot < block.level_slots).sum(axis=0)
+    level_gaps = ones + squared_norms(levels)[nearest] - 2 * products[nearest, np.arange(len(nearest))]
+    return nearest, level_gaps + squared_norms(block.numbers - numbers[nearest])
+
+
+def assignment_sums(block: Block, origin: np.ndarray, centres: np.ndarray, lots: np.ndarray | None = None) -> tuple:
+    """Per centre, the number and the sum of its nearest points, and the squared error; all relative to ``origin``."""
+    centred = block.about(origin)
+    nearest, gaps = nearest_and_gaps(centred, centres, lots)
+    sizes, sums = cluster_sums(centred.numbers, nearest, len(centres))
+    columns = block.level_slots + 1
+    counts = np.bincount((nearest * columns + block.hot).ravel(), minlength=len(centres) * columns)
+    return sizes, np.hstack([counts.reshape(-1, columns)[:, :-1], sums]), gaps.sum()
 
 
 def cluster_sums(
@@ -60,3 +79,10 @@ def weighted_kmeans(
         if squared_norms(centres - before).max() <= tolerance**2:
             break
     return centres
+
+
+def _first_least(lengths: np.ndarray, products: np.ndarray, lots: np.ndarray | None = None) -> np.ndarray:
+    gaps = lengths[:, None] - 2 * products
+    least = gaps.min(axis=0)
+    tied = gaps <= least + _TIE * (np.abs(least) + lengths.min())
+    return (tied if lots is None else tied.cumsum(axis=0) > lots % tied.sum(axis=0)).argmax(axis=0)

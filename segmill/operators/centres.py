@@ -13,7 +13,7 @@ from segmill.functions.lloyd import squared_norms
 from segmill.functions.vectors import arrow_input, matrix_rows, stored_entries
 from segmill.operators.scoring import cluster_label, never_null, suits_generated_code, with_slots
 from segmill.operators.vocabulary import Vocabulary
-from segmill.runtime import local_table
+from segmill.runtime import array_table
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,8 +39,9 @@ class Centres:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per ``cluster`` and ``slot`` with the ``centre``."""
-        cells = [(self.labels[at], slot, value) for (at, slot), value in np.ndenumerate(self.points)]
-        return local_table(spark, cells, "cluster bigint, slot int, centre double")
+        at, slot = np.indices(self.points.shape, np.int32, sparse=True)
+        columns = np.array(self.labels)[at], slot, self.points
+        return array_table(spark, columns, "cluster bigint, slot int, centre double")
 
     def assign(
         self, rows: DataFrame, vector: str, prediction: str = "prediction", distance: str | None = None

@@ -1,7 +1,6 @@
 """Clustering a table with the algorithm that the settings name."""
 
 import logging
-import math
 import warnings
 from dataclasses import dataclass
 
@@ -10,35 +9,35 @@ from pyspark.sql import DataFrame
 from segmill.functions import sql
 from segmill.operators.centres import Centres
 from segmill.operators.coding import FeatureSettings, featurize
-from segmill.operators.em import MIXTURE_STOPPING, MOST_COVARIANCE_CELLS, MixtureFit, fit_mixture
-from segmill.operators.kmeans import KMEANS_STOPPING, MOST_CENTRE_CELLS, fit_kmeans
+from segmill.operators.em import MIXTURE_STOPPING, MixtureFit, fit_diagonal_mixture, fit_mixture
+from segmill.operators.kmeans import KMEANS_STOPPING, fit_kmeans
 from segmill.operators.manifest import Manifest
-from segmill.operators.mixture import Mixture
+from segmill.operators.mixture import DiagonalMixture, Mixture
 from segmill.operators.points import Stopping
-from segmill.operators.reduction import COMMON_SHARE, MOST_SCATTER_SLOTS, CommonSlots, PrincipalAxes
+from segmill.operators.reduction import PrincipalAxes
 from segmill.operators.roles import ColumnRoles
 
 log = logging.getLogger(__name__)
 
 ALGORITHMS = ("GMM", "KMeans")
+COVARIANCES = ("full", "diagonal")
 LEAST_K = 2
 
+_KINDS = {kind.__name__: kind for kind in (Centres, Mixture, DiagonalMixture)}
+
 
 class CollapseWarning(UserWarning):
     """A fitted mixture does not tell its rows apart."""
 
 
-class RareLevelsWarning(UserWarning):
-    """The vectors have more slots than the model can hold, so rare levels play no part in it."""
-
-
 @dataclass(frozen=True)
 class ModelSettings:
     """What to fit. Bad values are refused on construction, before any cluster time is spent.
 
     ``principal_components`` fits on that many leading components instead of on all slots.
-    ``sample_share`` learns the model from a random share of the rows, unless that leaves fewer than
-    ``k``; all rows are still assigned. ``stopping`` replaces the algorithm's own rule.
+    ``sample_share`` learns the model from a random share of the rows; all rows are still assigned.
+    ``stopping`` replaces the algorithm's own rule. A mixture with a ``diagonal`` ``covariance`` treats
+    the slots as independent, and so can hold vocabularies that are far too large for a ``full`` one.
     """
 
     algorithm: str = "GMM"
@@ -47,10 +46,13 @@ class ModelSettings:
     principal_components: int | None = None
     sample_share: float = 1.0
     stopping: Stopping | None = None
+    covariance: str = "full"
 
     def __post_init__(self) -> None:
         if self.algorithm not in ALGORITHMS:
             raise ValueError(f"algorithm must be one of {', '.join(ALGORITHMS)}, not {self.algorithm!r}")
+        if self.covariance not in COVARIANCES:
+            raise ValueError(f"covariance must be one of {', '.join(COVARIANCES)}, not {self.covariance!r}")
         if not isinstance(self.k, int) or not LEAST_K <= self.k < 2**31:
             raise ValueError(f"k must be a 32-bit whole number of at least {LEAST_K}, not {self.k!r}")
         if not isinstance(self.seed, int) or not -(2**63) <= self.seed < 2**63:
@@ -60,83 +62,67 @@ class ModelSettings:
         if not 0 < self.sample_share <= 1:
             raise ValueError(f"sample_share must be above 0 and at most 1, not {self.sample_share!r}")
 
-    @property
-    def most_slots(self) -> int:
-        """The widest vectors for which the model stays small enough to broadcast."""
-        if self.principal_components:
-            return MOST_SCATTER_SLOTS
-        if self.algorithm == "KMeans":
-            return MOST_CENTRE_CELLS // self.k
-        return math.isqrt(MOST_COVARIANCE_CELLS // self.k)
-
     def sample_of(self, rows: DataFrame) -> DataFrame:
-        """The rows to learn from."""
+        """The rows to learn from. A sample with fewer than ``k`` rows is refused."""
         if self.sample_share == 1:
             return rows
         sample = rows.sample(fraction=self.sample_share, seed=self.seed)
-        return sample if len(sample.select().take(self.k)) == self.k else rows
+        if len(sample.select().take(self.k)) < self.k:
+            raise ValueError(f"a sample_share of {self.sample_share} leaves fewer than {self.k} rows")
+        return sample
 
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """Fitted clusters, and the steps, if any, that narrow the vectors first."""
+    """Fitted clusters, the ``axes``, if any, that narrow the vectors first, and the fitted rows of each cluster."""
 
-    clusters: Centres | Mixture
-    common: CommonSlots | None = None
+    clusters: Centres | Mixture | DiagonalMixture
     axes: PrincipalAxes | None = None
+    cluster_rows: tuple[int, ...] = ()
 
     @classmethod
     def fit(cls, features: DataFrame, settings: ModelSettings) -> "ClusterModel":
-        """Fit a feature table. Warns with :class:`CollapseWarning` if a mixture comes out useless.
+        """Fit all slots of a feature table. Warns with :class:`CollapseWarning` if a mixture comes out useless.
 
-        The gate is relative, so a huge table may have more levels than any model can hold. The fit
-        then warns with :class:`RareLevelsWarning` and uses the numbers and the common levels.
+        A model that would be too large to broadcast is refused before any row is read.
         """
-        features, common, axes = settings.sample_of(features), None, None
-        manifest = Manifest.of(features)
-        if manifest.width > settings.most_slots and manifest.level_slots:
-            notice = f"{manifest.width:,} slots are too many; ignoring levels under {COMMON_SHARE:.1%} of the rows"
-            warnings.warn(notice, RareLevelsWarning, stacklevel=2)
-            common = CommonSlots.fit(features)
-            features = common.project(features)
+        features, axes = settings.sample_of(features), None
         if settings.principal_components:
             axes = PrincipalAxes.fit(features, settings.principal_components)
             features = axes.project(features)
         if settings.algorithm == "KMeans":
             fit = fit_kmeans(features, settings.k, settings.seed, settings.stopping or KMEANS_STOPPING)
             log.info("k-means ended after %d iterations with clusters of %s rows", fit.iterations, fit.cluster_rows)
-            return cls(fit.centres, common, axes)
-        fit = fit_mixture(features, settings.k, settings.seed, settings.stopping or MIXTURE_STOPPING)
+            return cls(fit.centres, axes, fit.cluster_rows)
+        fit_components = fit_mixture if settings.covariance == "full" else fit_diagonal_mixture
+        fit = fit_components(features, settings.k, settings.seed, settings.stopping or MIXTURE_STOPPING)
         log.info("the mixture ended after %d iterations with clusters of %s rows", fit.iterations, fit.cluster_rows)
         warn_of_collapse(fit)
-        return cls(fit.mixture, common, axes)
+        return cls(fit.mixture, axes, fit.cluster_rows)
 
     @classmethod
     def from_document(cls, document: dict) -> "ClusterModel":
         """Rebuild a model from :meth:`to_document`."""
-        kind = Centres if document["algorithm"] == "KMeans" else Mixture
-        common = document["common"] and CommonSlots(tuple(document["common"]))
         axes = document["axes"] and PrincipalAxes.from_document(document["axes"])
-        return cls(kind.from_document(document["clusters"]), common, axes)
+        return cls(_KINDS[document["kind"]].from_document(document["clusters"]), axes, tuple(document["cluster_rows"]))
 
     def to_document(self) -> dict:
         """The model, ready to be stored as JSON."""
         return {
-            "algorithm": "KMeans" if isinstance(self.clusters, Centres) else "GMM",
+            "kind": type(self.clusters).__name__,
             "clusters": self.clusters.to_document(),
-            "common": self.common and self.common.slots,
             "axes": self.axes and self.axes.to_document(),
+            "cluster_rows": self.cluster_rows,
         }
 
     @property
     def has_coded_centres(self) -> bool:
         """Whether the clusters are k-means centres over the feature vectors as they are."""
-        return isinstance(self.clusters, Centres) and not self.common and not self.axes
+        return isinstance(self.clusters, Centres) and not self.axes
 
     def assign(self, features: DataFrame, prediction: str = "prediction", **measures: str) -> DataFrame:
         """Add each row's cluster to a feature table; ``measures`` name the further columns the clusters offer."""
-        for step in filter(None, [self.common, self.axes]):
-            features = step.project(features)
+        features = self.axes.project(features) if self.axes else features
         return self.clusters.assign(features, Manifest.of(features).vector, prediction, **measures)
 
     def result(self, features: DataFrame, roles: ColumnRoles | None = None) -> DataFrame:

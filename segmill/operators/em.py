@@ -2,30 +2,31 @@
 
 MLlib's estimator adds a small constant to every density. From a few dozen slots on, that constant
 outweighs the densities, all posteriors become equal and every row lands in one cluster. The fits
-here work with log densities and keep covariances regular with a small ridge instead.
+here work with log densities and keep covariances regular with a small ridge instead. A fresh fit
+starts from the k-means clusters of all rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from segmill.functions.gaussians import expectation_sums
+from segmill.functions.gaussians import diagonal_sums, expectation_sums, from_triangle
+from segmill.operators.kmeans import KMEANS_STOPPING, points_for_centres, seeded_kmeans
 from segmill.operators.manifest import Manifest
-from segmill.operators.mixture import Mixture
-from segmill.operators.points import Fitting, Points, Stopping, cached_points
-from segmill.operators.seeding import SeedingSample
+from segmill.operators.mixture import DiagonalMixture, Mixture
+from segmill.operators.points import Fitting, Pass, Points, Stopping, cached_points
 
-# A fit ends when the total log-likelihood changes by at most the tolerance, or by under 0.0001 per row.
-MIXTURE_STOPPING = Stopping(max_iterations=100, tolerance=0.01, min_gain=1e-4)
+# A fit ends when the total log-likelihood changes by at most the tolerance.
+MIXTURE_STOPPING = Stopping(max_iterations=100, tolerance=0.01)
 
 # Added to every variance, since one-hot and constant slots would make covariances singular.
 RIDGE = 1e-6
 
 _ROUNDING_NOISE = 1e-12
-_SAMPLE_POINTS_PER_SLOT = 10
 
 # The most numbers in a model that is broadcast for every iteration.
 MOST_COVARIANCE_CELLS = 2**24
@@ -40,7 +41,7 @@ _LEAST_CONFIDENCE = 0.05
 class MixtureFit:
     """A fitted mixture and how it scores the rows that it was fitted on."""
 
-    mixture: Mixture
+    mixture: Mixture | DiagonalMixture
     cluster_rows: tuple[int, ...]
     log_likelihood: float
     mean_top_probability: float
@@ -54,9 +55,7 @@ class MixtureFit:
     @property
     def bic(self) -> float:
         """The Bayesian information criterion; lower is better."""
-        k, width = self.mixture.means.shape
-        free_parameters = k * (1 + width + width * (width + 1) // 2) - 1
-        return float(free_parameters * np.log(self.row_count) - 2 * self.log_likelihood)
+        return float(self.mixture.free_parameters * np.log(self.row_count) - 2 * self.log_likelihood)
 
     @property
     def collapse(self) -> str | None:
@@ -70,7 +69,7 @@ class MixtureFit:
 
 
 def fit_mixture(features: DataFrame, k: int, seed: int, stopping: Stopping = MIXTURE_STOPPING) -> MixtureFit:
-    """Fit ``k`` components to a feature table; fewer only if it has fewer distinct vectors."""
+    """Fit ``k`` components with full covariances; fewer only if the table has fewer distinct vectors."""
     return fit_mixture_runs(features, [(k, seed)], stopping)[0]
 
 
@@ -78,17 +77,30 @@ def fit_mixture_runs(
     features: DataFrame, runs: Sequence[tuple[int, int]], stopping: Stopping = MIXTURE_STOPPING
 ) -> list[MixtureFit]:
     """One fit per pair of k and seed. The runs share every pass over the rows."""
+
+    def fitting(k: int, seed: int) -> Fitting:
+        centres, *_ = yield from seeded_kmeans(points.origin, points.unit, k, seed, KMEANS_STOPPING)
+        steps = partial(_expectation, slots), partial(_maximized, ridge=RIDGE)
+        fit = yield from _iterate(_needles(centres[:, slots]), *steps, stopping)
+        return _with_constant_slots(fit, slots, points.extent.mean)
+
     component_count = sum(k for k, _ in runs)
     with _points(features, component_count) as points:
-        sample = SeedingSample.draw(points, max(k for k, _ in runs))
         slots = np.flatnonzero(points.extent.low < points.extent.high)
-        starts = [_seed_mixture(sample, points.extent.mean, slots, k, seed) for k, seed in runs]
-        fits = points.fit_together(
-            lambda block, components: expectation_sums(block.take(slots, axis=1), components),
-            [_iterate(start, points.extent.rows, stopping, RIDGE) for start in starts],
-            8 * component_count * (len(slots) + 1) ** 2,
-        )
-    return [_with_constant_slots(fit, slots, points.extent.mean) for fit in fits]
+        return points.fit_together([fitting(*run) for run in runs], 4 * component_count * (len(slots) + 2) ** 2)
+
+
+def fit_diagonal_mixture(features: DataFrame, k: int, seed: int, stopping: Stopping = MIXTURE_STOPPING) -> MixtureFit:
+    """Fit ``k`` components whose slots are independent. Every slot takes part, and one-hot slots stay sparse."""
+
+    def fitting() -> Fitting:
+        centres, *_ = yield from seeded_kmeans(points.origin, points.unit, k, seed, KMEANS_STOPPING)
+        weights = np.full(len(centres), 1 / len(centres))
+        needles = DiagonalMixture(weights, centres, np.full_like(centres, RIDGE), points.level_slots)
+        return (yield from _iterate(needles, _diagonal_expectation, _diagonal_maximized, stopping))
+
+    with points_for_centres(features, k) as points:
+        return points.fit_together([fitting()], 8 * k * len(points.origin))[0]
 
 
 def refine_mixture(
@@ -98,9 +110,9 @@ def refine_mixture(
 
     With a ``ridge`` of 0, only a covariance that turns singular is regularised.
     """
+    steps = partial(_expectation, np.arange(start.means.shape[1])), partial(_maximized, ridge=ridge)
     with _points(features, len(start.weights)) as points:
-        fitting = _iterate(start, points.extent.rows, stopping, ridge)
-        return points.fit_together(expectation_sums, [fitting], 8 * start.covariances.size)[0]
+        return points.fit_together([_iterate(start, *steps, stopping)], 4 * start.covariances.size)[0]
 
 
 def _points(features: DataFrame, component_count: int) -> AbstractContextManager[Points]:
@@ -108,30 +120,12 @@ def _points(features: DataFrame, component_count: int) -> AbstractContextManager
     cells = component_count * width**2
     if cells > MOST_COVARIANCE_CELLS:
         raise ValueError(
-            f"{component_count} covariances of {width:,} slots are too large to broadcast; "
-            "set max_levels or principal_components, or use k-means"
+            f"{component_count} full covariances of {width:,} slots are too large to broadcast; "
+            "choose diagonal covariances or k-means, or set max_levels or principal_components"
         )
     return cached_points(features, row_cost=component_count * (width + 8) + cells // 128)
 
 
-def _seed_mixture(sample: SeedingSample, mean: np.ndarray, slots: np.ndarray, k: int, seed: int) -> Mixture:
-    """A starting mixture over ``slots``.
-
-    It begins as the sample's k-means clusters. If the sample is large enough to estimate covariances,
-    the slow early iterations run on it as well, which saves most of the passes over all rows.
-    """
-    start = _needles((sample.centres(k, seed) + mean)[:, slots])
-    if len(sample.points) < _SAMPLE_POINTS_PER_SLOT * k * len(slots):
-        return start
-    points = (sample.points + mean)[:, slots]
-    fitting, sums = _iterate(start, sample.weights.sum(), MIXTURE_STOPPING, RIDGE), None
-    try:
-        while True:
-            sums = expectation_sums(points, fitting.send(sums), sample.weights)
-    except StopIteration as finished:
-        return finished.value.mixture
-
-
 def _needles(centres: np.ndarray) -> Mixture:
     """Components so narrow that the first iteration gives each row wholly to its nearest centre."""
     k, width = centres.shape
@@ -148,18 +142,22 @@ def _with_constant_slots(fit: MixtureFit, fitted_slots: np.ndarray, mean: np.nda
     return replace(fit, mixture=whole, log_likelihood=float(fit.log_likelihood + fit.row_count * per_row))
 
 
-def _iterate(mixture: Mixture, row_count: int, stopping: Stopping, ridge: float) -> Fitting:
-    likelihood, confidence, wins, *moments = yield [tuple(component) for component in mixture.components()]
+def _iterate(mixture: Mixture | DiagonalMixture, expect: Callable, maximize: Callable, stopping: Stopping) -> Fitting:
+    likelihood, confidence, wins, *moments = yield expect(mixture)
     change, iterations = np.inf, 0
     while iterations < stopping.max_iterations:
         settled, earlier = change <= stopping.tolerance, likelihood
-        mixture = _maximized(mixture, *moments, ridge)
+        mixture = maximize(mixture, *moments)
         iterations += 1
-        likelihood, confidence, wins, *moments = yield [tuple(component) for component in mixture.components()]
+        likelihood, confidence, wins, *moments = yield expect(mixture)
         change = abs(likelihood - earlier)
-        if settled or change < stopping.min_gain * row_count:
+        if settled:
             break
-    return MixtureFit(mixture, tuple(map(int, wins)), float(likelihood), float(confidence / row_count), iterations)
+    return MixtureFit(mixture, tuple(map(int, wins)), float(likelihood), float(confidence / wins.sum()), iterations)
+
+
+def _expectation(slots: np.ndarray, mixture: Mixture) -> Pass:
+    return Pass(expectation_sums, (slots, [tuple(component) for component in mixture.components()]))
 
 
 def _maximized(mixture: Mixture, masses: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, ridge: float) -> Mixture:
@@ -167,11 +165,28 @@ def _maximized(mixture: Mixture, masses: np.ndarray, firsts: np.ndarray, seconds
     means, covariances = mixture.means.copy(), mixture.covariances.copy()
     for at in np.flatnonzero(masses):
         step = firsts[at] / masses[at]
-        about_old_mean = seconds[at] / masses[at]
+        about_old_mean = from_triangle(seconds[at] / masses[at], len(step))
         scatter = about_old_mean - np.outer(step, step)
         varying = scatter.diagonal() > _ROUNDING_NOISE * about_old_mean.diagonal()
         scatter *= np.outer(varying, varying)
         added = ridge or (RIDGE if np.linalg.eigvalsh(scatter)[0] < RIDGE**2 else 0)
         means[at] += step
         covariances[at] = scatter + added * np.eye(len(step))
-    return Mixture(np.maximum(masses / masses.sum(), np.finfo(float).tiny), means, covariances, mixture.ids)
+    return Mixture(_weights(masses), means, covariances, mixture.ids)
+
+
+def _diagonal_expectation(mixture: DiagonalMixture) -> Pass:
+    return Pass(diagonal_sums, mixture.factors())
+
+
+def _diagonal_maximized(mixture: DiagonalMixture, masses: np.ndarray, *sums: np.ndarray) -> DiagonalMixture:
+    """Like :func:`_maximized`. A slot that is 1 in a share p of the rows has the variance p (1 - p)."""
+    means, variances, held = mixture.means.copy(), mixture.variances.copy(), np.flatnonzero(masses)
+    shares, steps, squares = (each[held] / masses[held, None] for each in sums)
+    means[held] = np.hstack([shares, means[held, mixture.level_slots :] + steps])
+    variances[held] = np.maximum(np.hstack([shares * (1 - shares), squares - steps**2]), 0) + RIDGE
+    return DiagonalMixture(_weights(masses), means, variances, mixture.level_slots)
+
+
+def _weights(masses: np.ndarray) -> np.ndarray:
+    return np.maximum(masses / masses.sum(), np.finfo(float).tiny)

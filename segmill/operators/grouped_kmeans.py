@@ -1,6 +1,6 @@
 """A separate k-means model for every group of a table, whatever the sizes of the groups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from segmill.functions import sql
-from segmill.functions.lloyd import nearest_centres, weighted_kmeans
-from segmill.operators.kmeans import KMEANS_STOPPING
-from segmill.operators.lookup import Lookup
-from segmill.operators.points import Stopping
-from segmill.operators.ranking import first_distinct
-from segmill.operators.scoring import cluster_label
-from segmill.sources.scratch import materialize
+from segmill.functions.blocks import Block
+from segmill.functions.lloyd import nearest_centres
+from segmill.operators.kmeans import KMEANS_STOPPING, seeded_kmeans
+from segmill.operators.points import Fitting, Stopping, cached_blocks, fit_block, fit_groups
 
-_SEEDING_POINTS = 1000
+# The most numbers in the models of all large groups, which are broadcast together.
+_MOST_SHARED_CELLS = 2**21
 
 
 @dataclass(frozen=True)
@@ -26,7 +24,8 @@ class GroupedKMeans:
     """Clusters every ``group`` by the numeric ``columns``, imputed and scaled within that group.
 
     A group that is counted to have at most ``task_rows`` rows is fitted inside one task. All larger
-    groups stay spread over the cluster and are fitted together, with one aggregation per iteration.
+    groups stay spread over the cluster and are fitted together, in shared passes. It is the same fit
+    either way, so ``task_rows`` changes no cluster.
     """
 
     group: str
@@ -38,101 +37,51 @@ class GroupedKMeans:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` from the model of the row's own group; null is a group like any other."""
-        key = sql.column(self.group)
-        prediction, scales, point, centres = sql.free_names(["prediction", "scales", "point", "centres"], rows.columns)
-        large = self._group_scales(rows).where(F.col("row_count") > self.task_rows)
-        large_count = large.count()
-        if not large_count:
+        prediction, known = sql.free_names(["prediction", "large_group"], rows.columns)
+        most = _MOST_SHARED_CELLS // (self.k * len(self.columns))
+        large = self._group_scales(rows).where(F.col("row_count") > self.task_rows).limit(most + 1).toArrow()
+        if len(large) > most:
+            raise ValueError(f"over {most:,} groups have more than {self.task_rows:,} rows; raise task_rows")
+        if not len(large):
             return self._fit_in_tasks(rows, prediction)
+        numbered = rows.sparkSession.createDataFrame(large.append_column("number", [np.arange(len(large))]))
+        matches = sql.column(self.group).eqNullSafe(F.col(f"{known}.key"))
+        marked = rows.join(F.broadcast(numbered.select(F.struct("*").alias(known))), matches, "left")
+        of_small = self._fit_in_tasks(marked.where(F.col(known).isNull()).drop(known), prediction)
+        return of_small.union(self._fit_spread(marked.where(F.col(known).isNotNull()), known, len(large), prediction))
 
-        large = materialize(large, "large-groups")
-        marked = self._lookup(large, "scales", large_count).attach(rows, key, scales)
-        of_small = marked.where(F.col(scales).isNull()).drop(scales)
-        of_large = marked.where(F.col(scales).isNotNull()).withColumn(point, F.expr(self._standardized(scales)))
-        models = self._fit_spread(of_large.select(key.alias("key"), F.col(point).alias("point")), large, large_count)
-        paired = self._lookup(models, "centres", large_count).attach(of_large, key, centres)
-        assigned = self._with_nearest(paired, point, centres, prediction).drop(scales, point, centres)
-        return self._fit_in_tasks(of_small, prediction).unionByName(assigned)
+    def _fitting(self) -> Fitting:
+        return seeded_kmeans(np.zeros(len(self.columns)), 1.0, self.k, self.seed, self.stopping)
 
     def _fit_in_tasks(self, rows: DataFrame, prediction: str) -> DataFrame:
-        columns, settings = list(self.columns), self._kmeans_settings()
-
         def cluster_group(table: pa.Table) -> pa.Table:
-            raw = np.column_stack([table[name].cast(pa.float64(), safe=False).to_numpy() for name in columns])
-            points, of_row, copies = np.unique(_standardize(raw), axis=0, return_inverse=True, return_counts=True)
-            nearest = nearest_centres(points, weighted_kmeans(points, copies, *settings))
-            return table.append_column(prediction, pa.array(nearest[of_row.ravel()], pa.int32()))
+            raw = np.column_stack([table[name].cast(pa.float64(), safe=False).to_numpy() for name in self.columns])
+            points = _standardize(raw)
+            centres, *_ = fit_block(Block.of_numbers(points), self._fitting())
+            return table.append_column(prediction, pa.array(nearest_centres(points, centres), pa.int32()))
 
         schema = StructType([*rows.schema, StructField(prediction, IntegerType())])
         return rows.groupBy(sql.column(self.group)).applyInArrow(cluster_group, schema)
 
-    def _fit_spread(self, points: DataFrame, groups: DataFrame, group_count: int) -> DataFrame:
-        """A table with the ``centres`` of every ``key``. It is stored after each iteration to cut the lineage."""
-        points.persist()
-        try:
-            models = materialize(self._seeded_models(points, groups), "group-centres")
-            for _ in range(self.stopping.max_iterations):
-                moving = models.where("moving")
-                if moving.isEmpty():
-                    break
-                paired = self._lookup(moving, "centres", group_count).attach(points, F.col("key"), "centres")
-                models = materialize(self._iterated(models, paired.where("centres IS NOT NULL")), "group-centres")
-            return models
-        finally:
-            points.unpersist()
-
-    def _seeded_models(self, points: DataFrame, groups: DataFrame) -> DataFrame:
-        """Starting centres per group, from a bounded sample of its distinct points. Spare centres repeat the first."""
-        k, settings = self.k, self._kmeans_settings()
-
-        def seed_group(table: pa.Table) -> pa.Table:
-            sample = np.array(table.sort_by("place")["point"].to_pylist())
-            centres = weighted_kmeans(sample, np.ones(len(sample)), *settings).tolist()
-            return pa.table({"key": table["key"][:1], "centres": [centres + centres[:1] * (k - len(centres))]})
-
-        drawn = points.withColumn("draw", F.xxhash64(F.col("point").cast("array<float>"), F.lit(self.seed)))
-        schema = points.select("key", F.array("point").alias("centres")).schema.toNullable()
-        return (
-            first_distinct(drawn, "key", ["draw"], _SEEDING_POINTS, "place")
-            .groupBy("key")
-            .applyInArrow(seed_group, schema)
-            .join(groups.selectExpr("key AS sized_key", "row_count"), F.expr("key <=> sized_key"))
-            .selectExpr("key", "row_count", "centres", "CAST(NULL AS DOUBLE) AS error", "true AS moving")
-        )
+    def _fit_spread(self, rows: DataFrame, known: str, group_count: int, prediction: str) -> DataFrame:
+        number, point = F.col(f"{known}.number"), F.expr(self._standardized(f"{known}.scales"))
 
-    def _iterated(self, models: DataFrame, paired: DataFrame) -> DataFrame:
-        """The models after one of Lloyd's iterations over the points of the groups that are still moving."""
-        means = sql.array(f"avg(point[{slot}])" for slot in range(len(self.columns)))
-        steps = (
-            self._with_nearest(paired, "point", "centres", "cluster", distance="gap")
-            .groupBy(F.col("key").alias("moved_key"), "cluster")
-            .agg(F.expr(f"{means} AS mean"), F.expr("sum(gap) AS gaps"))
-            .groupBy("moved_key")
-            .agg(F.expr("map_from_entries(collect_list((cluster, mean))) AS means"), F.expr("sum(gaps) AS new_error"))
-        )
-        shift = "aggregate(zip_with(old, new, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
-        moved = F.expr(f"array_max(zip_with(centres, moved, (old, new) -> {shift}))") > self.stopping.tolerance**2
-        gained = F.expr(f"error IS NULL OR abs(error - new_error) >= {sql.double(self.stopping.min_gain)} * error")
-        return (
-            models.join(steps, F.expr("key <=> moved_key"), "left")
-            .withColumn("moved", F.expr("transform(centres, (centre, at) -> coalesce(means[at], centre))"))
-            .withColumns({"moving": moved & gained, "centres": F.col("moved"), "error": F.col("new_error")})
-            .select(*models.columns)
-        )
+        def split(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
+            return ((group, Block.of_numbers(points)) for group, _, points in _by_group(*batch.columns))
+
+        with cached_blocks(rows.select(number, point.alias("point")), split) as blocks:
+            fittings = [self._fitting() for _ in range(group_count)]
+            fits = fit_groups(blocks, fittings, range(group_count), 8 * group_count * self.k * len(self.columns))
+        models = rows.sparkSession.sparkContext.broadcast([centres for centres, *_ in fits])
+
+        @F.arrow_udf("int")
+        def nearest_of_group(numbers: pa.Array, vectors: pa.Array) -> pa.Array:
+            nearest = np.zeros(len(numbers), np.int32)
+            for group, members, points in _by_group(numbers, vectors):
+                nearest[members] = nearest_centres(points, models.value[group])
+            return pa.array(nearest)
 
-    def _with_nearest(
-        self, rows: DataFrame, point: str, centres: str, cluster: str, distance: str | None = None
-    ) -> DataFrame:
-        distances, slots = sql.free_name("distances", [*rows.columns, cluster]), range(len(self.columns))
-        sums = [
-            " + ".join(f"pow({point}[{slot}] - {centres}[{at}][{slot}], 2)" for slot in slots) for at in range(self.k)
-        ]
-        least = f"array_min({distances})"
-        added = [f"{cluster_label(distances, least, None)} AS {cluster}"]
-        if distance:
-            added.append(f"{least} AS {distance}")
-        measured = rows.withColumn(distances, F.expr(sql.computed_array(sums, 2 * len(slots))))
-        return measured.selectExpr("*", *added).drop(distances)
+        return rows.withColumn(prediction, nearest_of_group(number, point)).drop(known)
 
     def _group_scales(self, rows: DataFrame) -> DataFrame:
         """Per ``key``: its ``row_count``, and ``scales`` with the mean and filled deviation of every column."""
@@ -150,12 +99,13 @@ class GroupedKMeans:
             for at, name in enumerate(self.columns)
         )
 
-    def _lookup(self, per_group: DataFrame, value: str, group_count: int) -> Lookup:
-        entry_bytes = 32 * self.k * len(self.columns)
-        return Lookup(per_group.select("key", value), group_count, entry_bytes, per_group.select("key", "row_count"))
 
-    def _kmeans_settings(self) -> tuple[int, int, int, float]:
-        return self.k, self.seed, self.stopping.max_iterations, self.stopping.tolerance
+def _by_group(numbers: pa.Array, vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Every group of a batch, with the positions of its rows and their points."""
+    groups, points = numbers.to_numpy(), vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    order = np.argsort(groups, kind="stable")
+    for members in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
+        yield int(groups[members[0]]), members, points[members]
 
 
 def _standardize(raw: np.ndarray) -> np.ndarray:

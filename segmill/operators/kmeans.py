@@ -1,7 +1,8 @@
 """Fitting k-means: afresh, for several settings at once, or from given centres.
 
 MLlib's estimator cannot start from given centres, fits one model per series of passes, and gives
-another model when the rows are partitioned differently. Lloyd's iterations therefore run here.
+another model when the rows are partitioned differently. Lloyd's iterations therefore run here, with
+one-hot slots in sparse form at any width.
 """
 
 from collections.abc import Sequence
@@ -9,21 +10,16 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from segmill.functions import sql
-from segmill.functions.lloyd import cluster_sums, moved_centres, nearest_centres, squared_norms
+from segmill.functions.lloyd import assignment_sums, moved_centres, nearest_centres, squared_norms
 from segmill.operators.centres import Centres
 from segmill.operators.manifest import Manifest
-from segmill.operators.points import Fitting, Points, Stopping, cached_points
-from segmill.operators.seeding import SeedingSample
+from segmill.operators.points import Fitting, Pass, Points, Stopping, cached_points
+from segmill.operators.seeding import seeded_centres
 
-# A fit ends when no centre moves farther than the tolerance or an iteration cuts the error by under 0.01%.
-KMEANS_STOPPING = Stopping(max_iterations=20, tolerance=1e-4, min_gain=1e-4)
-
-# Vectors with more one-hot slots than this are fitted in their sparse form.
-DENSE_LEVEL_SLOTS = 256
+# A fit ends when no centre moves farther than the tolerance.
+KMEANS_STOPPING = Stopping(max_iterations=20, tolerance=1e-4)
 
 # The most numbers in a model that is broadcast for every iteration.
 MOST_CENTRE_CELLS = 2**24
@@ -47,39 +43,43 @@ def fit_kmeans(features: DataFrame, k: int, seed: int, stopping: Stopping = KMEA
 def fit_kmeans_runs(
     features: DataFrame, runs: Sequence[tuple[int, int]], stopping: Stopping = KMEANS_STOPPING
 ) -> list[KMeansFit]:
-    """One fit per pair of k and seed. The runs share every pass over the rows.
-
-    Vectors that are mostly one-hot slots would be wasteful as matrices, so MLlib fits those.
-    """
-    manifest = Manifest.of(features)
+    """One fit per pair of k and seed. The runs share every pass over the rows."""
     centre_count = sum(k for k, _ in runs)
-    if manifest.level_slots > DENSE_LEVEL_SLOTS:
-        return [_fit_sparse(features, manifest, k, seed, stopping) for k, seed in runs]
-    with _points(features, centre_count) as points:
-        sample = SeedingSample.draw(points, max(k for k, _ in runs))
-        fittings = [_lloyd(points.extent.mean, sample.centres(k, seed), stopping, sample.points) for k, seed in runs]
-        return points.fit_together(_assignment_sums, fittings, 8 * centre_count * manifest.width)
+    with points_for_centres(features, centre_count) as points:
+        fittings = [seeded_kmeans(points.origin, points.unit, k, seed, stopping) for k, seed in runs]
+        fits = points.fit_together(fittings, 8 * centre_count * len(points.origin))
+    return [KMeansFit(Centres(centres), *rest) for centres, *rest in fits]
 
 
 def refine_centres(features: DataFrame, start: Centres, stopping: Stopping = KMEANS_STOPPING) -> KMeansFit:
     """Run Lloyd's iterations from ``start``. Clusters keep their ids, and a centre without rows stays."""
-    with _points(features, len(start.points)) as points:
-        fitting = _lloyd(points.extent.mean, start.points - points.extent.mean, stopping)
-        (fit,) = points.fit_together(_assignment_sums, [fitting], 8 * start.points.size)
-    return replace(fit, centres=Centres(fit.centres.points, start.ids))
+    with points_for_centres(features, len(start.points)) as points:
+        fitting = _lloyd(points.origin, start.points - points.origin, stopping)
+        ((centres, *rest),) = points.fit_together([fitting], 8 * start.points.size)
+    return KMeansFit(replace(start, points=centres), *rest)
+
+
+def seeded_kmeans(origin: np.ndarray, unit: float, k: int, seed: int, stopping: Stopping) -> Fitting:
+    """A whole fit. It returns the centres as a matrix, followed by the other fields of a :class:`KMeansFit`."""
+    centres, spares = yield from seeded_centres(origin, unit, k, seed)
+    return (yield from _lloyd(origin, centres, stopping, spares))
 
 
-def _points(features: DataFrame, centre_count: int) -> AbstractContextManager[Points]:
-    return cached_points(features, row_cost=3 * Manifest.of(features).width + 4 * centre_count)
+def points_for_centres(features: DataFrame, centre_count: int) -> AbstractContextManager[Points]:
+    """The cached vectors, unless that many centres of their width would be too large to broadcast."""
+    manifest = Manifest.of(features)
+    if centre_count * manifest.width > MOST_CENTRE_CELLS:
+        model = f"{centre_count} centres of {manifest.width:,} slots"
+        raise ValueError(f"{model} are too large to broadcast; set max_levels")
+    return cached_points(features, row_cost=3 * (manifest.width - manifest.level_slots) + 4 * centre_count)
 
 
 def _lloyd(origin: np.ndarray, centres: np.ndarray, stopping: Stopping, spares: np.ndarray | None = None) -> Fitting:
     """Centres are relative to ``origin``. An emptied one restarts at the loneliest of ``spares``."""
-    sizes, sums, error = yield origin, centres
+    sizes, sums, error = yield Pass(assignment_sums, (origin, centres))
     iterations = 0
     while iterations < stopping.max_iterations:
-        before, earlier_error = centres, error
-        centres = moved_centres(before, sizes, sums)
+        before, centres = centres, moved_centres(centres, sizes, sums)
         if spares is not None:
             for emptied in np.flatnonzero(sizes == 0):
                 gaps = squared_norms(spares - centres[nearest_centres(spares, centres)])
@@ -87,24 +87,7 @@ def _lloyd(origin: np.ndarray, centres: np.ndarray, stopping: Stopping, spares:
         iterations += 1
         if np.array_equal(centres, before):
             break
-        sizes, sums, error = yield origin, centres
-        settled = squared_norms(centres - before).max() <= stopping.tolerance**2
-        if settled or (sizes.all() and abs(earlier_error - error) < stopping.min_gain * earlier_error):
+        sizes, sums, error = yield Pass(assignment_sums, (origin, centres))
+        if squared_norms(centres - before).max() <= stopping.tolerance**2:
             break
-    return KMeansFit(Centres(centres + origin), tuple(map(int, sizes)), float(error), iterations)
-
-
-def _assignment_sums(block: np.ndarray, parameters: tuple[np.ndarray, np.ndarray]) -> tuple:
-    origin, centres = parameters
-    centred = block - origin
-    nearest = nearest_centres(centred, centres)
-    return *cluster_sums(centred, nearest, len(centres)), squared_norms(centred - centres[nearest]).sum()
-
-
-def _fit_sparse(features: DataFrame, manifest: Manifest, k: int, seed: int, stopping: Stopping) -> KMeansFit:
-    if k * manifest.width > MOST_CENTRE_CELLS:
-        raise ValueError(f"{k} centres of {manifest.width:,} slots are too large to broadcast; set max_levels")
-    estimator = KMeans(k=k, seed=seed, maxIter=stopping.max_iterations, tol=stopping.tolerance)
-    model = estimator.fit(features.select(sql.column(manifest.vector).alias("features")))
-    points, summary = np.array(model.clusterCenters()), model.summary
-    return KMeansFit(Centres(points), tuple(summary.clusterSizes[: len(points)]), summary.trainingCost, summary.numIter)
+    return centres + origin, tuple(map(int, sizes)), float(error), iterations

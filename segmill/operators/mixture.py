@@ -1,5 +1,8 @@
-"""A Gaussian mixture with full covariances, and the scoring of rows against it."""
+"""Gaussian mixtures with full or diagonal covariances, and the scoring of rows against them."""
 
+import base64
+import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -9,19 +12,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.functions import sql
-from segmill.functions.gaussians import Component, factored, log_scores
+from segmill.functions.blocks import Block
+from segmill.functions.gaussians import Component, diagonal_scores, factored, from_triangle, log_scores
 from segmill.functions.vectors import arrow_input, matrix_rows, to_matrix
 from segmill.operators.scoring import cluster_label, never_null, suits_generated_code, with_slots
-from segmill.runtime import collect_bounded, local_table
+from segmill.runtime import array_table, collect_bounded
 
 PARAMETERS_SCHEMA = "component bigint, slot_i int, slot_j int, weight double, centre double, covariance double"
 
 _MOST_GIVEN_COMPONENTS = 10_000
 
 
+class _Components(ABC):
+    """What all mixtures do with the log scores of their components."""
+
+    weights: np.ndarray
+    ids: tuple[int, ...] | None = None
+
+    def assign(
+        self,
+        rows: DataFrame,
+        vector: str,
+        prediction: str = "prediction",
+        probability: str | None = None,
+        log_density: str | None = None,
+    ) -> DataFrame:
+        """Add the likeliest component and, under the names given, the array of posteriors and the log density.
+
+        Scores are compared relative to a row's highest, so far outliers get true posteriors too.
+        """
+        outputs = [name for name in (prediction, probability, log_density) if name]
+        scores, best, odds, total = sql.free_names(["scores", "best", "odds", "total"], [*rows.columns, *outputs])
+        positions = range(len(self.weights))
+        results = {
+            prediction: cluster_label(scores, best, self.ids),
+            probability: sql.array(f"{odds}[{at}] / {total}" for at in positions),
+            log_density: never_null(f"{best} + ln({total})"),
+        }
+        scored = self._with_scores(rows, vector, scores).selectExpr("*", f"array_max({scores}) AS {best}")
+        if probability or log_density:
+            relative = sql.computed_array([f"exp({scores}[{at}] - {best})" for at in positions])
+            summed = " + ".join(f"{odds}[{at}]" for at in positions)
+            scored = scored.selectExpr("*", f"{relative} AS {odds}").selectExpr("*", f"{summed} AS {total}")
+        added = (f"{results[name]} AS {sql.quoted(name)}" for name in outputs)
+        return scored.selectExpr("*", *added).drop(scores, best, odds, total)
+
+    @abstractmethod
+    def _with_scores(self, rows: DataFrame, vector: str, output: str) -> DataFrame:
+        """Add the logarithms of weight times density of all components as an array."""
+
+
 @dataclass(frozen=True, eq=False)
-class Mixture:
-    """Components count from 0 unless they have ``ids``; the first wins a tie."""
+class Mixture(_Components):
+    """Full covariances. Components count from 0 unless they have ``ids``; the first wins a tie."""
 
     weights: np.ndarray
     means: np.ndarray
@@ -39,15 +82,18 @@ class Mixture:
     @classmethod
     def from_document(cls, document: dict) -> "Mixture":
         """Rebuild a mixture from :meth:`to_document`."""
-        arrays = (np.array(document[name]) for name in ("weights", "means", "covariances"))
-        return cls(*arrays, document["ids"] and tuple(document["ids"]))
+        means = np.array(document["means"])
+        triangles = np.frombuffer(zlib.decompress(base64.b64decode(document["lower_triangles"])), "<f8")
+        covariances = np.array([from_triangle(own, means.shape[1]) for own in triangles.reshape(len(means), -1)])
+        return cls(np.array(document["weights"]), means, covariances, document["ids"] and tuple(document["ids"]))
 
     def to_document(self) -> dict:
-        """The model, ready to be stored as JSON."""
+        """The model, ready to be stored as JSON. Covariances can be large, so they are compressed."""
+        triangles = self.covariances[:, np.tri(self.means.shape[1], dtype=bool)].astype("<f8").tobytes()
         return {
             "weights": self.weights.tolist(),
             "means": self.means.tolist(),
-            "covariances": self.covariances.tolist(),
+            "lower_triangles": base64.b64encode(zlib.compress(triangles, 1)).decode(),
             "ids": self.ids,
         }
 
@@ -56,6 +102,12 @@ class Mixture:
         """What each component is called in a prediction."""
         return self.ids or range(len(self.weights))
 
+    @property
+    def free_parameters(self) -> int:
+        """How many numbers a fit chooses."""
+        k, width = self.means.shape
+        return k * (1 + width + width * (width + 1) // 2) - 1
+
     def components(self) -> list[Component]:
         """The components, factored for scoring."""
         return list(map(factored, self.weights, self.means, self.covariances))
@@ -67,35 +119,9 @@ class Mixture:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The :meth:`parameters` as a table."""
-        return local_table(spark, self.parameters(), PARAMETERS_SCHEMA)
-
-    def assign(
-        self,
-        rows: DataFrame,
-        vector: str,
-        prediction: str = "prediction",
-        probability: str | None = None,
-        log_density: str | None = None,
-    ) -> DataFrame:
-        """Add the likeliest component and, under the names given, the array of posteriors and the log density.
-
-        Scores are compared relative to a row's highest, so far outliers get true posteriors too.
-        """
-        outputs = [name for name in (prediction, probability, log_density) if name]
-        scores, best, odds, total = sql.free_names(["scores", "best", "odds", "total"], [*rows.columns, *outputs])
-        positions = range(len(self.weights))
-        results = {
-            prediction: cluster_label(scores, best, self.ids),
-            probability: sql.array(f"{odds}[{at}] / {total}" for at in positions),
-            log_density: never_null(f"{best} + ln({total})"),
-        }
-        scored = self._with_scores(rows, vector, scores).selectExpr("*", f"array_max({scores}) AS {best}")
-        if probability or log_density:
-            relative = sql.computed_array([f"exp({scores}[{at}] - {best})" for at in positions])
-            summed = " + ".join(f"{odds}[{at}]" for at in positions)
-            scored = scored.selectExpr("*", f"{relative} AS {odds}").selectExpr("*", f"{summed} AS {total}")
-        added = (f"{results[name]} AS {sql.quoted(name)}" for name in outputs)
-        return scored.selectExpr("*", *added).drop(scores, best, odds, total)
+        at, i, j = np.indices(self.covariances.shape, np.int32, sparse=True)
+        columns = np.array(self.labels)[at], i, j, self.weights[at], self.means[at, i], self.covariances
+        return array_table(spark, columns, PARAMETERS_SCHEMA)
 
     def _with_scores(self, rows: DataFrame, vector: str, output: str) -> DataFrame:
         k, width = self.means.shape
@@ -116,6 +142,61 @@ class Mixture:
         return component_scores(arrow_input(vector))
 
 
+@dataclass(frozen=True, eq=False)
+class DiagonalMixture(_Components):
+    """Components whose slots are independent; the first ``level_slots`` are one-hot. The first wins a tie."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+    level_slots: int
+
+    @classmethod
+    def from_document(cls, document: dict) -> "DiagonalMixture":
+        """Rebuild a mixture from :meth:`to_document`."""
+        return cls(*(np.array(document[name]) for name in ("weights", "means", "variances")), document["level_slots"])
+
+    def to_document(self) -> dict:
+        """The model, ready to be stored as JSON."""
+        return {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+
+    @property
+    def free_parameters(self) -> int:
+        """How many numbers a fit chooses."""
+        return self.weights.size + self.means.size + self.variances.size - 1
+
+    def factors(self) -> tuple[np.ndarray, ...]:
+        """The model as the arguments of :func:`diagonal_scores`."""
+        shares, means = np.hsplit(self.means, [self.level_slots])
+        level_precisions, precisions = np.hsplit(1 / self.variances, [self.level_slots])
+        at_zero = np.log(2 * np.pi * self.variances).sum(axis=1) + (shares**2 * level_precisions).sum(axis=1)
+        return np.log(self.weights) - at_zero / 2, (0.5 - shares) * level_precisions, means, precisions
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Per ``component`` and ``slot``: ``weight``, ``centre`` and ``variance``."""
+        at, slot = np.indices(self.means.shape, np.int32, sparse=True)
+        columns = at, slot, self.weights[at], self.means, self.variances
+        return array_table(spark, columns, "component int, slot int, weight double, centre double, variance double")
+
+    def _with_scores(self, rows: DataFrame, vector: str, output: str) -> DataFrame:
+        factors = rows.sparkSession.sparkContext.broadcast(self.factors())
+        width, level_slots = self.means.shape[1], self.level_slots
+
+        @F.arrow_udf("array<double>")
+        def component_scores(vectors: pa.Array) -> pa.Array:
+            return matrix_rows(diagonal_scores(Block.of(vectors, width, level_slots), *factors.value).T)
+
+        return rows.withColumn(output, component_scores(arrow_input(vector)))
+
+
+def mean_log_densities(rows: DataFrame, vector: str, mixtures: Sequence[_Components]) -> list[float | None]:
+    """Each mixture's mean log density over the rows, in one scan; ``None`` if there are no rows."""
+    scored = rows.select(sql.column(vector).alias("vector"))
+    for at, mixture in enumerate(mixtures):
+        scored = mixture.assign(scored, "vector", log_density=f"density_{at}").drop("prediction")
+    return list(scored.agg(*(F.avg(f"density_{at}") for at in range(len(mixtures)))).first())
+
+
 def _score_expression(component: Component, slots: Sequence[str]) -> str:
     """SQL for one component's log score, as a quadratic form in the gaps from its mean."""
     precision = np.diag(component.precisions)

@@ -1,39 +1,66 @@
-"""Feature vectors cached for fits that pass over all rows many times."""
+"""Feature vectors cached for fits that pass over all rows many times.
 
+The cache is an RDD of NumPy blocks, since a pass is arithmetic on whole blocks and needs no planning.
+"""
+
+import math
+import pickle
+from collections import defaultdict
 from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from operator import iadd
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
+from segmill.functions.blocks import Block
 from segmill.functions.lloyd import squared_norms
-from segmill.operators.blocks import aggregate_blocks, to_blocks
+from segmill.functions.vectors import arrow_input
 from segmill.operators.manifest import Manifest
 
+# Partial results are merged in a tree; these bound what any one node of it takes in.
+FAN_IN = 256
+_FAN_IN_BYTES = 128 * 2**20
+
+_BLOCK_CELLS = 2**19
+_LEAST_BLOCK_ROWS = 512
+_INLINE_PARAMETER_BYTES = 2**19
+
 # Fewer tasks return fewer partial results, but enough must remain for a cluster to scale out.
 _TASKS_PER_CORE = 4
 _MOST_SPLITS_PER_TASK = 32
 
 # The numbers that a pass must touch for one more task to pay off.
-_CELLS_PER_TASK = 2**23
+_CELLS_PER_TASK = 2**21
+
+
+def added(left: Sequence, right: Sequence) -> tuple:
+    """The sums of two tuples of numbers and arrays. The arrays of the first are added to in place."""
+    return tuple(map(iadd, left, right))
 
-# A fit in progress: it yields parameters, is sent their sums over all rows, and returns its result.
-Fitting = Generator[Any, Sequence, Any]
+
+class Pass(NamedTuple):
+    """A request for ``kernel(block, *parameters)`` of every block, combined by ``merge``."""
+
+    kernel: Callable
+    parameters: tuple
+    merge: Callable = added
+
+
+# A fit in progress: it yields passes, is sent their results over all rows, and returns its model.
+Fitting = Generator[Pass, Any, Any]
 
 
 @dataclass(frozen=True)
 class Stopping:
-    """When an iterative fit ends.
-
-    ``tolerance`` is absolute. It is hardly ever met on a huge table, so ``min_gain`` also ends a fit
-    once an iteration improves its objective by less than that in relative terms; 0 turns this off.
-    """
+    """An iterative fit ends once it changes by at most the absolute ``tolerance``, or at ``max_iterations``."""
 
     max_iterations: int
     tolerance: float
-    min_gain: float = 0.0
 
 
 class Extent(NamedTuple):
@@ -51,72 +78,133 @@ class Extent(NamedTuple):
 class Points:
     """The cached vectors of a feature table. A pass returns only small sums, so rows are never collected."""
 
-    blocks: DataFrame
-    partitions: int
+    blocks: RDD
+    level_slots: int
     extent: Extent
 
-    def aggregate(self, kernel: Callable, arguments: tuple, merge: Callable, result_bytes: int) -> Any:
-        """One pass over all points; see :func:`aggregate_blocks`."""
-        return aggregate_blocks(self.blocks, self.partitions, kernel, arguments, merge, result_bytes)
-
-    def fit_together(self, kernel: Callable, fittings: Sequence[Fitting], result_bytes: int) -> list:
-        """Advance several fits with one shared pass per iteration, and return their results in order.
+    @property
+    def origin(self) -> np.ndarray:
+        """The mean of the numbers, with one-hot slots of 0. Measuring from there keeps distances accurate."""
+        return np.where(np.arange(len(self.extent.mean)) < self.level_slots, 0, self.extent.mean)
+
+    @property
+    def unit(self) -> float:
+        """The typical distance of a point from the mean."""
+        return math.sqrt(self.extent.squares / self.extent.rows) or 1.0
+
+    def aggregate(self, request: Pass, result_bytes: int) -> Any:
+        """One pass over all points."""
+        return _run_passes(self.blocks, {0: request}, [0], result_bytes)[0]
+
+    def fit_together(self, fittings: Sequence[Fitting], result_bytes: int) -> list:
+        """Advance several fits with one shared pass per iteration, and return their models in order."""
+        return fit_groups(self.blocks, fittings, [0] * len(fittings), result_bytes)
+
+
+def fit_groups(blocks: RDD, fittings: Sequence[Fitting], groups: Sequence[int], result_bytes: int) -> list:
+    """Advance fits in shared passes, each on the blocks of its group. A task returns about ``result_bytes``."""
+    models = [None] * len(fittings)
+    pending = {at: next(fitting) for at, fitting in enumerate(fittings)}
+    while pending:
+        results = _run_passes(blocks, pending, groups, result_bytes)
+        for at in list(pending):
+            try:
+                pending[at] = fittings[at].send(results[at])
+            except StopIteration as finished:
+                models[at] = finished.value
+                del pending[at]
+    return models
+
+
+def fit_block(block: Block, fitting: Fitting) -> Any:
+    """The model of a fit whose rows are all in one block."""
+    request = next(fitting)
+    try:
+        while True:
+            request = fitting.send(request.kernel(block, *request.parameters))
+    except StopIteration as finished:
+        return finished.value
 
-        ``kernel(matrix, parameters)`` returns a tuple of numbers and arrays that add up over matrices.
-        """
 
-        def for_each(block: np.ndarray, *models: Any) -> list:
-            return [kernel(block, parameters) for parameters in models]
+@contextmanager
+def cached_blocks(rows: DataFrame, split: Callable[[pa.RecordBatch], Iterator[tuple[int, Block]]]) -> Iterator[RDD]:
+    """Cache what ``split`` makes of every batch: blocks with their group. Lost ones are rebuilt from the source."""
 
-        def add_each(left: list, right: list) -> list:
-            return [tuple(map(np.add, ours, theirs)) for ours, theirs in zip(left, right)]
+    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"packed": [pickle.dumps((group, tuple(block))) for group, block in split(batch)]})
 
-        results = [None] * len(fittings)
-        pending = {at: next(fitting) for at, fitting in enumerate(fittings)}
-        while pending:
-            totals = self.aggregate(for_each, tuple(pending.values()), add_each, result_bytes)
-            for at, sums in zip(list(pending), totals):
-                try:
-                    pending[at] = fittings[at].send(sums)
-                except StopIteration as finished:
-                    results[at] = finished.value
-                    del pending[at]
-        return results
+    blocks = rows.mapInArrow(pack_blocks, "packed binary").rdd.map(lambda row: pickle.loads(row.packed))
+    splits, cores = blocks.getNumPartitions(), blocks.context.defaultParallelism
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks.coalesce(max(_TASKS_PER_CORE * cores, splits // _MOST_SPLITS_PER_TASK))
+    finally:
+        blocks.unpersist()
 
 
 @contextmanager
 def cached_points(features: DataFrame, row_cost: int = 0) -> Iterator[Points]:
-    """Cache the vectors as compressed matrices. Those lost with an executor are rebuilt from the source.
+    """Cache the vectors of a feature table.
 
     ``row_cost`` estimates how many numbers a pass touches per row. If the source has fewer splits
     than there are cores, it decides over how many of them the blocks are worth spreading.
     """
     manifest = Manifest.of(features)
-    if not manifest.width:
+    width, level_slots = manifest.width, manifest.level_slots
+    if not width:
         raise ValueError("the table has no column that gives a feature")
-    cores = features.sparkSession.sparkContext.defaultParallelism
+    step = max(_LEAST_BLOCK_ROWS, _BLOCK_CELLS // max(row_cost, width - level_slots, 1))
+
+    def split(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
+        return ((0, Block.of(batch[0].slice(at, step), width, level_slots)) for at in range(0, batch.num_rows, step))
+
     with ExitStack() as caches:
-        blocks = to_blocks(features, manifest.vector, manifest.width).persist()
-        caches.callback(blocks.unpersist)
-        splits = blocks.rdd.getNumPartitions()
-        partitions = min(splits, max(_TASKS_PER_CORE * cores, splits // _MOST_SPLITS_PER_TASK))
-        if partitions < splits:
-            blocks = blocks.coalesce(partitions)
-        extent = aggregate_blocks(blocks, partitions, _extent_of, (), _joint_extent, 24 * manifest.width)
-        if extent is None:
+        blocks = caches.enter_context(cached_blocks(features.select(arrow_input(manifest.vector).alias("v")), split))
+        measured = _run_passes(blocks, {0: Pass(_extent_of, (), _joint_extent)}, [0], 24 * width)
+        if not measured:
             raise ValueError("there are no rows to fit")
-        extent = Extent(*extent)
-        worthwhile = min(cores, extent.blocks, extent.rows * row_cost // _CELLS_PER_TASK)
-        if worthwhile > partitions:
-            blocks, partitions = blocks.repartition(worthwhile).persist(), worthwhile
+        extent = Extent(*measured[0])
+        worthwhile = min(blocks.context.defaultParallelism, extent.blocks, extent.rows * row_cost // _CELLS_PER_TASK)
+        if worthwhile > blocks.getNumPartitions():
+            dealt = blocks.mapPartitionsWithIndex(lambda task, own: enumerate(own, task)).partitionBy(worthwhile)
+            blocks = dealt.values().persist(StorageLevel.MEMORY_AND_DISK)
             caches.callback(blocks.unpersist)
-        yield Points(blocks, partitions, extent)
+        yield Points(blocks, level_slots, extent)
+
+
+def _run_passes(blocks: RDD, requests: dict[int, Pass], groups: Sequence[int], result_bytes: int) -> dict[int, Any]:
+    """The result of every request whose group has a block."""
+    steps, parameters = {at: (each.kernel, each.merge) for at, each in requests.items()}, defaultdict(dict)
+    for at, request in requests.items():
+        parameters[groups[at]][at] = request.parameters
+    shared = blocks.context.broadcast(parameters) if result_bytes > _INLINE_PARAMETER_BYTES else None
+    inline = None if shared else parameters
+
+    def merge_all(totals: dict, parts: dict) -> dict:
+        for at, part in parts.items():
+            totals[at] = steps[at][1](totals[at], part) if at in totals else part
+        return totals
+
+    def add_block(totals: dict, item: tuple) -> dict:
+        asked = (shared.value if shared else inline).get(item[0], {})
+        return merge_all(totals, {at: steps[at][0](Block(*item[1]), *given) for at, given in asked.items()})
+
+    tasks, fan_in = blocks.getNumPartitions(), max(2, min(FAN_IN, _FAN_IN_BYTES // result_bytes))
+    try:
+        return blocks.treeAggregate({}, add_block, merge_all, 1 + int(math.log(tasks, fan_in))) if tasks else {}
+    finally:
+        if shared:
+            shared.destroy()
 
 
-def _extent_of(block: np.ndarray) -> tuple:
+def _extent_of(block: Block) -> tuple:
     """The fields of an :class:`Extent`, as a plain tuple that executors can send without this package."""
-    mean = block.mean(axis=0)
-    return len(block), 1, mean, squared_norms(block - mean).sum(), block.min(axis=0), block.max(axis=0)
+    numbers, rows = block.numbers, len(block.numbers)
+    shares, mean = block.level_sums(np.ones((1, rows)))[0] / rows, numbers.mean(axis=0)
+    squares = squared_norms(numbers - mean).sum() + rows * shares @ (1 - shares)
+    low, high = np.append(np.floor(shares), numbers.min(axis=0)), np.append(np.ceil(shares), numbers.max(axis=0))
+    return rows, 1, np.append(shares, mean), squares, low, high
 
 
 def _joint_extent(first: tuple, second: tuple) -> tuple:

@@ -1,16 +1,21 @@
 """Ordering rows within groups when one group may hold a large share of the table."""
 
 from collections.abc import Sequence
+from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmill.functions import sql
-from segmill.sources.scratch import materialize
+from segmill.sources.scratch import materialize, working_tables
 
 # The most rows of one group that a single task is asked to sort.
 WINDOW_ROWS = 2_000_000
 
+# A quantile sketch errs by at most the inverse of this, as a share of the rows.
+_SKETCH_ACCURACY = 10_000
+
 
 def rank_within(rows: DataFrame, group: str, order: Sequence[Column], output: str, largest_group: int) -> DataFrame:
     """Add each row's place in its group, from 0, for a few groups of up to ``largest_group`` rows each.
@@ -35,6 +40,17 @@ def rank_within(rows: DataFrame, group: str, order: Sequence[Column], output: st
     )
 
 
+def value_at_share(values: DataFrame, share: float) -> float | None:
+    """The exact ceil(share * n)-th lowest of the n numbers in a table of one column; only a tail is sorted."""
+    with working_tables(values.sparkSession, "quantile") as store:
+        stored, bound = store(values.toDF("value")), min(1.0, share + 2 / _SKETCH_ACCURACY)
+        count, ceiling = stored.agg(F.count("value"), F.percentile_approx("value", bound, _SKETCH_ACCURACY)).first()
+        tail = stored.where(F.col("value") < ceiling).withColumn("tail", F.lit(0))
+        ranked = rank_within(tail, "tail", [F.col("value")], "place", ceil(bound * count))
+        found = ranked.where(F.col("place") == ceil(Fraction(str(share)) * count) - 1).first()
+        return found.value if found else ceiling
+
+
 def first_distinct(rows: DataFrame, group: str, order: Sequence[str], count: int, output: str) -> DataFrame:
     """The first ``count`` distinct rows of every group, with their place from 1; ``order`` identifies a row.
 

@@ -1,6 +1,5 @@
-"""Narrowing wide feature vectors: to their principal components, or to the slots that many rows use."""
+"""Narrowing wide feature vectors to their principal components."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -9,22 +8,13 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmill.functions.vectors import (
-    arrow_input,
-    dense_vectors,
-    nonzero_slots,
-    sparse_vectors,
-    stored_entries,
-    to_matrix,
-)
+from segmill.functions.blocks import Block
+from segmill.functions.vectors import arrow_input, dense_vectors, to_matrix
 from segmill.operators.manifest import Manifest
-from segmill.operators.points import cached_points
+from segmill.operators.points import Pass, cached_points
 
 MOST_SCATTER_SLOTS = 4096
 
-# A level is common if it holds this share of the rows, which at most a thousand levels of a column can.
-COMMON_SHARE = 0.001
-
 
 @dataclass(frozen=True, eq=False)
 class PrincipalAxes:
@@ -40,8 +30,8 @@ class PrincipalAxes:
         manifest = Manifest.of(features)
         if manifest.width > MOST_SCATTER_SLOTS:
             raise ValueError(f"a scatter matrix of {manifest.width:,} slots is too large; set max_levels")
-        with cached_points(features) as points:
-            scatter = points.aggregate(_scatter, (points.extent.mean,), np.add, 8 * manifest.width**2)
+        with cached_points(features, row_cost=manifest.width) as points:
+            (scatter,) = points.aggregate(Pass(_scatter, (points.extent.mean,)), 8 * manifest.width**2)
         variances, directions = np.linalg.eigh(scatter)
         axes = directions.T[::-1][:components]
         signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
@@ -61,46 +51,15 @@ class PrincipalAxes:
         """The feature table with each vector replaced by its centred, unscaled projection."""
         mean, axes = self.mean, self.axes
 
+        @F.arrow_udf(VectorUDT())
         def projections(vectors: pa.Array) -> pa.Array:
             return dense_vectors((to_matrix(vectors, len(mean)) - mean) @ axes.T)
 
-        return _narrowed(features, projections, len(axes))
-
-
-@dataclass(frozen=True)
-class CommonSlots:
-    """The ascending slots of all numbers and of the common levels."""
-
-    slots: tuple[int, ...]
-
-    @classmethod
-    def fit(cls, features: DataFrame) -> "CommonSlots":
-        """Count the rows of every level in one scan."""
-        manifest = Manifest.of(features)
-        usage = nonzero_slots(features, manifest.vector).groupBy("slot").count()
-        common = usage.where(f"slot < {manifest.level_slots} AND count >= {COMMON_SHARE * features.count()}")
-        return cls((*sorted(row.slot for row in common.collect()), *range(manifest.level_slots, manifest.width)))
-
-    def project(self, features: DataFrame) -> DataFrame:
-        """The feature table with only these slots in its vectors."""
-        kept = np.array(self.slots)
-
-        def common_slots(vectors: pa.Array) -> pa.Array:
-            rows, slots, values = stored_entries(vectors)
-            wanted = np.isin(slots, kept)
-            lengths = np.bincount(rows[wanted], minlength=len(vectors))
-            return sparse_vectors(lengths, np.searchsorted(kept, slots[wanted]), values[wanted], len(kept))
-
-        level_slots = int(np.searchsorted(kept, Manifest.of(features).level_slots))
-        return _narrowed(features, common_slots, len(kept), level_slots)
-
-
-def _narrowed(features: DataFrame, narrow: Callable, width: int, level_slots: int = 0) -> DataFrame:
-    manifest = replace(Manifest.of(features), width=width, level_slots=level_slots)
-    vectors = F.arrow_udf(narrow, VectorUDT())(arrow_input(manifest.vector))
-    return features.withColumn(manifest.vector, vectors).withMetadata(manifest.vector, manifest.metadata())
+        manifest = replace(Manifest.of(features), width=len(axes), level_slots=0)
+        projected = features.withColumn(manifest.vector, projections(arrow_input(manifest.vector)))
+        return projected.withMetadata(manifest.vector, manifest.metadata())
 
 
-def _scatter(block: np.ndarray, mean: np.ndarray) -> np.ndarray:
-    centred = block - mean
-    return centred.T @ centred
+def _scatter(block: Block, mean: np.ndarray) -> tuple[np.ndarray]:
+    centred = block.dense() - mean
+    return (centred.T @ centred,)

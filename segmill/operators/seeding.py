@@ -1,67 +1,64 @@
-"""Choosing where a fit starts, from a bounded sample. The fit itself always runs on all rows."""
-
-from dataclasses import dataclass
+"""Choosing where a fit starts, from all rows, by k-means|| (Bahmani et al., 2012)."""
 
 import numpy as np
 import pandas as pd
 
-from segmill.functions.lloyd import squared_norms, weighted_kmeans
-from segmill.operators.points import Points
+from segmill.functions.blocks import Block
+from segmill.functions.lloyd import assignment_sums, moved_centres, nearest_and_gaps, weighted_kmeans
+from segmill.operators.points import Fitting, Pass
 
-_LEAST_POINTS = 2048
-_POINTS_PER_CLUSTER = 16
-_MOST_CELLS = 2**25
+_DRAWS = 2
+_POINTS_PER_CLUSTER = 2
 _ITERATIONS = 30
 
+# Points are hashed on a grid this much finer than their spread, which keeps rounding noise out of the hash.
+_GRID = 2**24
 
-@dataclass(frozen=True, eq=False)
-class SeedingSample:
-    """Distinct ``points``, relative to the mean of all rows, and the number of rows that each stands for."""
 
-    points: np.ndarray
-    weights: np.ndarray
+def seeded_centres(origin: np.ndarray, unit: float, k: int, seed: int) -> Fitting:
+    """Returns up to ``k`` starting centres and the points that were drawn for them, relative to ``origin``.
 
-    @classmethod
-    def draw(cls, points: Points, k: int) -> "SeedingSample":
-        """Draw enough points for ``k`` clusters, by priority sampling (Duffield, Lund and Thorup, 2007).
+    After a first point, each pass draws 2k distinct ones with odds in proportion to their squared
+    distance from those drawn before. A hash of its values draws a point, so the layout of the rows
+    plays no part. A last pass sums the rows nearest each point, and those groups are clustered.
+    """
+    points = np.zeros((0, len(origin)))
+    for number, size in enumerate([1, *[_POINTS_PER_CLUSTER * k] * _DRAWS]):
+        _, drawn, _ = yield Pass(_draw, (origin, unit, points, (seed % 2**64, number), size), _joint_draw)
+        points = np.vstack([points, drawn])
+    sizes, sums, _ = yield Pass(_shares, (origin, unit, points))
+    return weighted_kmeans(moved_centres(points, sizes, sums), sizes, k, seed, _ITERATIONS, tolerance=0), points
 
-        Far points are favoured, as in a lightweight coreset (Bachem, Lucic and Krause, 2018). A hash
-        of its values draws each point, so the sample does not depend on how the rows are laid out.
-        """
-        extent, width = points.extent, len(points.extent.mean)
-        size = min(max(_LEAST_POINTS, _POINTS_PER_CLUSTER * k), extent.rows)
-        if size * width > _MOST_CELLS:
-            raise ValueError(f"k={k} is too large for vectors of {width} slots")
-        spread = extent.squares / extent.rows or 1.0
 
-        def keep_lowest(left: tuple, right: tuple) -> tuple:
-            return _lowest_priorities(*map(np.concatenate, zip(left, right)), size + 1)
+def _draw(block: Block, origin: np.ndarray, unit: float, earlier: np.ndarray, salt: tuple, size: int) -> tuple:
+    """A block's ``size`` points of lowest priority (Efraimidis and Spirakis, 2006), after those priorities."""
+    centred = block.about(origin)
+    gaps = nearest_and_gaps(centred, earlier)[1] if len(earlier) else np.ones(len(block.numbers))
+    far = np.flatnonzero(gaps > 0)
+    hashes = _hashes(centred, unit, salt)[far]
+    priorities = np.rec.fromarrays([-np.log((hashes + 1.0) / 2.0**64) / gaps[far], hashes], names="priority,hash")
+    chosen = _lowest(priorities, size)
+    return priorities[chosen], centred.take(far[chosen]).dense(), size
 
-        priorities, copies, drawn = points.aggregate(
-            _candidates, (extent.mean, spread, size + 1), keep_lowest, 8 * size * width
-        )
-        threshold = priorities[size] if len(priorities) > size else np.inf
-        chances = np.minimum(1, threshold * _importance(drawn[:size], spread))
-        return cls(drawn[:size], copies[:size] / chances)
 
-    def centres(self, k: int, seed: int) -> np.ndarray:
-        """Starting centres, in the sample's coordinates."""
-        return weighted_kmeans(self.points, self.weights, k, seed, _ITERATIONS, tolerance=0)
+def _shares(block: Block, origin: np.ndarray, unit: float, points: np.ndarray) -> tuple:
+    """Rows of many rare levels are equally far from most points, and must not all go to the first of them."""
+    return assignment_sums(block, origin, points, _hashes(block.about(origin), unit, ()).view(np.int64))
 
 
-def _importance(centred: np.ndarray, spread: float) -> np.ndarray:
-    return 1 + squared_norms(centred) / spread
+def _hashes(centred: Block, unit: float, salt: tuple) -> np.ndarray:
+    mixers = np.random.default_rng(salt).integers(2**62, size=centred.numbers.shape[1] + 1) | 1
+    levels = sum(pd.util.hash_array(slots + 1).view(np.int64) * (slots < centred.level_slots) for slots in centred.hot)
+    grid = np.rint(centred.numbers * (_GRID / unit)).astype(np.int64)
+    return pd.util.hash_array(grid @ mixers[1:] + levels + mixers[0])
 
 
-def _candidates(block: np.ndarray, mean: np.ndarray, spread: float, size: int) -> tuple:
-    """A block's points of lowest priority. A grid keeps rounding noise out of the hash."""
-    centred = block - mean
-    grid = np.rint(centred * (2**24 / np.sqrt(spread))).astype(np.int64)
-    mixers = np.random.default_rng(0).integers(2**62, size=block.shape[1]) | 1
-    uniform = pd.util.hash_array(grid @ mixers) / 2.0**64
-    return _lowest_priorities(uniform / _importance(centred, spread), np.ones(len(block)), centred, size)
+def _joint_draw(left: tuple, right: tuple) -> tuple:
+    priorities, points = np.concatenate([left[0], right[0]]), np.vstack([left[1], right[1]])
+    chosen = _lowest(priorities, left[2])
+    return priorities[chosen], points[chosen], left[2]
 
 
-def _lowest_priorities(priorities: np.ndarray, copies: np.ndarray, points: np.ndarray, size: int) -> tuple:
-    distinct, first, group = np.unique(priorities, return_index=True, return_inverse=True)
-    return distinct[:size], np.bincount(group, copies)[:size], points[first[:size]]
+def _lowest(priorities: np.ndarray, size: int) -> np.ndarray:
+    distinct = np.unique(priorities["hash"], return_index=True)[1]
+    return distinct[np.argsort(priorities["priority"][distinct])[:size]]

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from segmill.operators.agreement import steadiest_naming
 from segmill.operators.centres import Centres
 from segmill.operators.clustering import ClusterModel, ModelSettings, cluster_features, cluster_table
-from segmill.operators.coding import featurize
+from segmill.operators.coding import FeatureSettings, featurize
 from segmill.operators.grouped_kmeans import GroupedKMeans
-from segmill.operators.kmeans import KMEANS_STOPPING, fit_kmeans, fit_kmeans_runs, refine_centres
+from segmill.operators.histories import newest_versions, owner_histories
+from segmill.operators.kmeans import fit_kmeans, fit_kmeans_runs, refine_centres
 from segmill.operators.levels import LevelGate
 from segmill.operators.manifest import Manifest
+from segmill.operators.roles import ALL_NUMBER_TYPES
 from segmill.operators.segmenter import DISTANCE, SEGMENT, Segmenter
 from segmill.queries.common import (
     SETTINGS,
@@ -36,6 +38,19 @@ def segment_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cluster_table(load_table(spark, sf_dir, "customer"), ModelSettings("KMeans", k=5), SETTINGS["customer"])
 
 
+def segment_prospects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every person with a summary of their old, new and corrected contacts, and one of six segments by it."""
+    measures = ["age", "balance", "duration_s", "yearly_spend"]
+    deliveries = [
+        load_table(spark, sf_dir, table).select("contact_id", "prospect_id", "contacted_at", *measures)
+        for table in ("campaign_contacts", "new_contacts")
+    ]
+    people = owner_histories(newest_versions(deliveries, "contact_id"), "prospect_id", "contacted_at", measures)
+    features = FeatureSettings(passthrough=("prospect_id",), number_types=ALL_NUMBER_TYPES)
+    segmenter = Segmenter.fit(people, ModelSettings("KMeans", k=6), features)
+    return segmenter.predict(people).withColumnRenamed("event_count", "contact_count")
+
+
 def cluster_digits_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every image with one of ten clusters; its label is carried along unused."""
     features = image_vectors(spark, sf_dir)
@@ -104,7 +119,7 @@ def kmeans_warm_start(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every contact's segment after k-means has refined the personas until they rest, or for 20 iterations."""
     contacts, personas = contacts_and_personas(spark, sf_dir)
     features = personas.coding.encode(contacts, skip_unseen=False)
-    fit = refine_centres(features, personas.centres, replace(KMEANS_STOPPING, min_gain=0))
+    fit = refine_centres(features, personas.centres)
     return personas.with_centres(fit.centres).nearest(contacts).select("contact_id", SEGMENT, DISTANCE)
 
 

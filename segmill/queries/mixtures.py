@@ -1,28 +1,25 @@
 """Fitting Gaussian mixtures, and scoring rows against a given one."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmill.operators.agreement import agreement_scores
 from segmill.operators.clustering import ClusterModel, ModelSettings, warn_of_collapse
 from segmill.operators.coding import FeatureCoding
-from segmill.operators.em import MIXTURE_STOPPING, fit_mixture, fit_mixture_runs, refine_mixture
-from segmill.operators.mixture import PARAMETERS_SCHEMA, Mixture
+from segmill.operators.em import fit_mixture, fit_mixture_runs, refine_mixture
+from segmill.operators.mixture import PARAMETERS_SCHEMA, Mixture, mean_log_densities
+from segmill.operators.segmenter import Segmenter
 from segmill.queries.common import SETTINGS, feature_table, image_vectors
 from segmill.runtime import concurrently, local_table
-from segmill.sources.tables import load_table
+from segmill.sources.scratch import scratch_folder
+from segmill.sources.tables import load_table, replace_table
 
 _SEED = ModelSettings.seed
 
-# For fits whose parameters are the result: only the absolute tolerance ends them early.
-_UNTIL_SETTLED = replace(MIXTURE_STOPPING, min_gain=0)
-
 
 def gmm_fit_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weights, means and full covariances of three components of the flowers, in scaled units."""
-    fit = fit_mixture(feature_table(spark, sf_dir, "flower_samples"), 3, _SEED, _UNTIL_SETTLED)
+    fit = fit_mixture(feature_table(spark, sf_dir, "flower_samples"), 3, _SEED)
     return fit.mixture.table(spark).withColumn("component", F.col("component").cast("int"))
 
 
@@ -48,10 +45,37 @@ def gmm_k_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return local_table(spark, records, schema).withColumn("component", F.col("component").cast("int"))
 
 
+def gmm_heldout_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mixtures of four fifths of the flowers for k from 2 to 6; the best gives the other fifth the highest density."""
+    flowers, ks = load_table(spark, sf_dir, "flower_samples"), range(2, 7)
+    held_out = F.expr("crc32(CAST(sample_id AS STRING)) % 5 = 0")
+    coding = FeatureCoding.fit(flowers.where(~held_out), SETTINGS["flower_samples"])
+    fits = fit_mixture_runs(coding.encode(flowers.where(~held_out)), [(k, _SEED) for k in ks])
+    scores = mean_log_densities(coding.encode(flowers.where(held_out)), "features", [fit.mixture for fit in fits])
+    best = ks[0] if None in scores else ks[scores.index(max(scores))]
+    records = [
+        (k, *parameters, fit.log_likelihood / fit.row_count, score, k == best)
+        for k, fit, score in zip(ks, fits, scores)
+        for parameters in fit.mixture.parameters()
+    ]
+    schema = f"k int, {PARAMETERS_SCHEMA}, train_score double, heldout_score double, is_best boolean"
+    return local_table(spark, records, schema).withColumn("component", F.col("component").cast("int"))
+
+
+def gmm_huge_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every member's cluster under ten diagonal components over all slots, and describe the components."""
+    members = load_table(spark, sf_dir, "member_profiles")
+    fitted = Segmenter.fit(members, ModelSettings(covariance="diagonal"), SETTINGS["member_profiles"])
+    replace_table(fitted.predict(members).select("member_id", "prediction"), scratch_folder(spark, "result"))
+    sizes = F.get(F.lit(list(fitted.model.cluster_rows)), "component").cast("bigint").alias("cluster_rows")
+    named = fitted.model.clusters.table(spark).join(fitted.coding.layout(spark), "slot")
+    return named.select("component", "column_name", "level_text", "weight", "centre", "variance", sizes)
+
+
 def gmm_warm_start(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hand-made mixture of the flowers after unregularised expectation-maximisation, in centimetres."""
     points, guess = _flowers_and_guess(spark, sf_dir)
-    fit = refine_mixture(points, guess, _UNTIL_SETTLED, ridge=0)
+    fit = refine_mixture(points, guess, ridge=0)
     return fit.mixture.table(spark).withColumnRenamed("component", "component_id")
 
 

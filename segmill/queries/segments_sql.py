@@ -86,3 +86,13 @@ FROM delivered WHERE NOT unseen
 UNION ALL
 SELECT DISTINCT contact_id, segment_id, squared_distance, 'original'
 FROM assigned WHERE contact_id NOT IN (SELECT contact_id FROM delivered WHERE NOT unseen)"""
+
+PROSPECT_HISTORIES = """
+WITH merged AS (
+    FROM campaign_contacts ANTI JOIN new_contacts USING (contact_id) UNION FROM new_contacts
+)
+SELECT prospect_id, count(*) AS contact_count,
+    (max(max(contacted_at)::DATE) OVER () - max(contacted_at)::DATE)::INT AS idle_days,
+    avg(age) AS mean_age, avg(balance) FILTER (NOT isnan(balance)) AS mean_balance, avg(duration_s) AS mean_duration_s,
+    avg(yearly_spend) FILTER (NOT isnan(yearly_spend)) AS mean_yearly_spend
+FROM merged WHERE prospect_id IS NOT NULL GROUP BY prospect_id"""

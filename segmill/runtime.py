@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -36,6 +37,13 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def array_table(spark: SparkSession, columns: Sequence[np.ndarray], schema: str) -> DataFrame:
+    """Like :func:`local_table`, with a row for every cell of some arrays that broadcast to one shape."""
+    fields = StructType.fromDDL(schema)
+    cells = [column.ravel() for column in np.broadcast_arrays(*columns)]
+    return spark.createDataFrame(pa.table(cells, names=fields.names), fields)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. A larger one is refused, never cut short."""
     found = rows.limit(limit + 1).collect()

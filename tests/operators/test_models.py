@@ -5,12 +5,12 @@ import pytest
 from pyspark.ml.clustering import GaussianMixture, KMeans
 
 from segmill import ClusterModel, FeatureSettings, ModelSettings, cluster_table, featurize
-from segmill.operators import assembly, blocks, em, kmeans, points, scoring
+from segmill.operators import assembly, em, kmeans, points, scoring
 from segmill.operators.centres import Centres
-from segmill.operators.clustering import CollapseWarning, RareLevelsWarning
+from segmill.operators.clustering import CollapseWarning
 from segmill.operators.mixture import Mixture
 from segmill.operators.reduction import PrincipalAxes
-from segmill.operators.seeding import SeedingSample
+from segmill.operators.seeding import seeded_centres
 from tests.support import (
     adjusted_rand,
     assert_settled_clusters,
@@ -59,7 +59,7 @@ def test_a_seed_gives_the_same_fit_in_any_layout_and_merge_tree(spark, monkeypat
         return kmeans.fit_kmeans(features, 4, -5, stopping).centres, em.fit_mixture(features, 3, 3, stopping).mixture
 
     centres, mixture = fitted(1)
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    monkeypatch.setattr(points, "FAN_IN", 3)
     other_centres, other_mixture = fitted(5 * spark.sparkContext.defaultParallelism)
     np.testing.assert_allclose(other_centres.points, centres.points)
     np.testing.assert_allclose(other_mixture.covariances, mixture.covariances)
@@ -72,13 +72,26 @@ def test_runs_that_share_passes_equal_separate_fits(spark):
         np.testing.assert_allclose(shared.centres.points, kmeans.fit_kmeans(features, k, seed).centres.points)
 
 
-def test_the_seeding_sample_is_bounded_and_stands_for_all_rows(spark):
-    cloud = np.vstack([np.random.default_rng(0).normal(size=(20_000, 2)), [[500, 500]]])
+def test_seeding_finds_one_far_row_among_all(spark):
+    cloud = np.vstack([np.random.default_rng(0).normal(size=(20_000, 2)), [[5000, 5000]]])
     with points.cached_points(unscaled_features(spark, cloud)) as cached:
-        sample = SeedingSample.draw(cached, 3)
-    assert len(sample.points) == 2048 and sample.points.max() > 499
-    assert sample.weights[sample.points[:, 0].argmax()] == 1
-    assert sample.weights.sum() == pytest.approx(len(cloud), rel=0.1)
+        ((centres, drawn),) = cached.fit_together([seeded_centres(cached.origin, cached.unit, 3, 3)], 64)
+    assert len(centres) == 3 and len(drawn) == 13
+    np.testing.assert_allclose((centres + cached.origin).max(axis=0), 5000)
+
+
+def test_fits_end_only_by_their_tolerance_or_their_limit(spark):
+    features = unscaled_features(spark, np.random.default_rng(1).normal(size=(20_000, 3)), partitions=1)
+    assert kmeans.fit_kmeans(features, 6, 3).iterations == kmeans.KMEANS_STOPPING.max_iterations
+    assert em.fit_mixture(features, 4, 3, points.Stopping(30, 0.01)).iterations == 30
+    ended = kmeans.fit_kmeans(features, 6, 3, points.Stopping(20, 0.05))
+    steps = [kmeans.fit_kmeans(features, 6, 3, points.Stopping(ended.iterations - back, 0)) for back in (2, 1, 0)]
+    before, last = np.linalg.norm(np.diff([fit.centres.points for fit in steps], axis=0), axis=2).max(axis=1)
+    assert before > 0.05 >= last
+    ended = em.fit_mixture(features, 4, 3, points.Stopping(30, 20))
+    steps = [em.fit_mixture(features, 4, 3, points.Stopping(ended.iterations - back, 0)) for back in (3, 2, 1)]
+    before, last = np.diff([fit.log_likelihood for fit in steps])
+    assert before > 20 >= last
 
 
 def test_a_fit_leaves_nothing_cached(spark):
@@ -91,7 +104,8 @@ def test_lost_blocks_are_rebuilt_from_the_source(spark):
     with points.cached_points(unscaled_features(spark, cloud)) as cached:
         for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
             stored.unpersist(True)
-        np.testing.assert_allclose(cached.aggregate(np.sum, (0,), np.add, 16), cloud.sum(axis=0))
+        (total,) = cached.aggregate(points.Pass(lambda block: (block.numbers.sum(axis=0),), ()), 16)
+    np.testing.assert_allclose(total, cloud.sum(axis=0))
 
 
 def test_fits_are_as_good_as_those_of_mllib(spark):
@@ -127,16 +141,46 @@ def test_large_vocabularies_are_fitted_in_sparse_form(spark):
     assert_settled_clusters(feature_matrix(rows.toArrow()), predictions(result), 3)
 
 
-def test_a_mixture_over_too_many_levels_uses_the_common_ones_and_says_so(spark):
-    code = "CASE id % 4 WHEN 0 THEN 'common' ELSE STRING(id % 4000) END AS code"
-    features = featurize(spark.range(40_000).selectExpr("id", code, "sin(id) AS x"))
-    with pytest.warns(RareLevelsWarning, match="3,001 slots"):
-        fitted = ClusterModel.fit(features, ModelSettings(k=2))
-    model = ClusterModel.from_document(fitted.to_document())
-    assert model.common.slots == (0, 3000)
-    ids = np.arange(40_000)
-    kept = np.column_stack([ids % 4 == 0, np.sin(ids) / np.sin(ids).std(ddof=1)])
-    assert predictions(model.assign(features)) == list(true_scores(kept, model.clusters)[0].argmax(axis=1))
+def test_wide_vectors_give_the_same_centres_sparse_or_dense_and_in_any_layout(spark):
+    rows = spark.range(4000).selectExpr("id", "STRING(id * id % 601) AS code", "STRING(id % 5) AS tag", "sin(id) AS x")
+    fit, cloud = kmeans.fit_kmeans(featurize(rows.coalesce(1)), 4, 3), feature_matrix(rows.toArrow())
+    assert cloud.shape[1] > 256
+    shuffled = kmeans.fit_kmeans(featurize(rows.repartition(7)), 4, 3)
+    np.testing.assert_allclose(shuffled.centres.points, fit.centres.points, atol=1e-12)
+    start = Centres(cloud[:4])
+    sparse, dense = (kmeans.refine_centres(each, start) for each in (featurize(rows), unscaled_features(spark, cloud)))
+    assert sparse.cluster_rows == dense.cluster_rows and sparse.squared_error == pytest.approx(dense.squared_error)
+    np.testing.assert_allclose(sparse.centres.points, dense.centres.points, atol=1e-12)
+
+
+def test_the_layout_of_the_vectors_does_not_change_a_fresh_fit(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("STRING(id * id % 13) AS code", "sin(id) AS x")
+    dense = kmeans.fit_kmeans(featurize(rows), 4, 3)
+    monkeypatch.setattr(assembly, "DENSE_SLOTS", 0)
+    np.testing.assert_allclose(kmeans.fit_kmeans(featurize(rows), 4, 3).centres.points, dense.centres.points)
+
+
+def test_a_diagonal_mixture_recovers_groups_that_differ_only_in_rare_levels(spark):
+    codes = (f"concat(id % 2, '-', pmod(xxhash64(id, {at}), 1500)) AS code_{at}" for at in range(4))
+    rows = spark.range(40_000).selectExpr("id", *codes)
+    assert rows.groupBy("code_0").count().toPandas()["count"].max() < 0.001 * 40_000
+    features = featurize(rows)
+    model = ClusterModel.fit(features, ModelSettings(k=2, covariance="diagonal"))
+    assert model.clusters.means.shape == (2, 4 * 2999)
+    found = predictions(ClusterModel.from_document(model.to_document()).assign(features).select("id", "prediction"))
+    assert adjusted_rand(found, np.arange(40_000) % 2) > 0.99
+
+
+def test_a_diagonal_mixture_is_a_fixed_point_of_dense_arithmetic(spark):
+    columns = "id", "STRING(id * id % 7) AS code", "1e9 + id % 3 * 4 + sin(id) AS x", "2D AS fixed"
+    features = featurize(spark.range(600).selectExpr(*columns))
+    fit, cloud = em.fit_diagonal_mixture(features, 3, 3), vectors_of(features)
+    weights, means, variances = fit.mixture.weights, fit.mixture.means, fit.mixture.variances
+    posteriors, densities = posteriors_and_densities(cloud, weights, means, map(np.diag, variances))
+    assert fit.log_likelihood == pytest.approx(densities.sum())
+    for shares, mean, variance in zip(posteriors.T, means, variances):
+        np.testing.assert_allclose(mean, np.average(cloud, 0, shares), rtol=0, atol=0.01)
+        np.testing.assert_allclose(variance, np.average((cloud - mean) ** 2, 0, shares) + em.RIDGE, rtol=0.01)
 
 
 def test_given_centres_keep_their_ids_win_ties_in_order_and_may_stay_empty(spark):
@@ -223,15 +267,16 @@ def test_an_input_named_prediction_is_an_ordinary_feature(spark):
     assert result.drop("prediction_").collect() == rows.collect()
 
 
-def test_a_sample_too_small_for_k_gives_way_to_all_rows(spark):
+def test_a_sample_too_small_for_k_is_refused(spark):
     rows = points_table(spark, np.arange(6.0)[:, None])
-    result = cluster_table(rows, ModelSettings("KMeans", k=5, sample_share=0.01), FeatureSettings("id"))
-    assert len(set(predictions(result))) == 5
+    with pytest.raises(ValueError, match="leaves fewer than 5 rows"):
+        cluster_table(rows, ModelSettings("KMeans", k=5, sample_share=0.01), FeatureSettings("id"))
 
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"algorithm": "kmeans"}, {"k": 1}, {"k": "3"}, {"seed": 2**63}, {"sample_share": 0}, {"principal_components": 0}],
+    [{"algorithm": "kmeans"}, {"k": 1}, {"k": "3"}, {"seed": 2**63}]
+    + [{"sample_share": 0}, {"principal_components": 0}, {"covariance": "tied"}],
 )
 def test_bad_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
@@ -244,4 +289,4 @@ def test_tables_that_cannot_be_fitted_are_refused(spark):
     with pytest.raises(ValueError, match="no rows"):
         kmeans.fit_kmeans(unscaled_features(spark, [[1], [2]]).limit(0), 2, 3)
     with pytest.raises(ValueError, match="too large to broadcast"):
-        em.fit_mixture(featurize(spark.range(30_000).selectExpr("STRING(id % 3000)")), 10, 3)
+        cluster_table(spark.range(30_000).selectExpr("STRING(id % 3000)"))

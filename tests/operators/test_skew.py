@@ -101,3 +101,16 @@ def test_every_group_is_clustered_in_its_own_units(spark, task_rows):
             assert_settled_clusters(points, members.prediction, 3)
         else:
             assert members.prediction.nunique() == distinct
+
+
+def test_a_group_gets_the_same_clusters_in_one_task_as_spread_over_many(spark):
+    team = "CASE WHEN id % 3 = 0 THEN 0 ELSE nullif(id % 17, 5) END AS team"
+    rows = spark.range(0, 6000, 1, 4).selectExpr("id", team, "sin(id) * 1e3 AS x", "INT(nullif(id * id % 23, 1)) AS y")
+    spread, whole = (GroupedKMeans("team", ["x", "y"], 5, 3, task_rows=size).assign(rows) for size in (100, 10**6))
+    assert sorted(spread.collect()) == sorted(whole.collect())
+
+
+@pytest.mark.parametrize("values", [[], [4.0], [1.0] * 50 + [2.0] * 950, np.linspace(9, 0, 30_001).tolist()])
+def test_the_value_at_a_share_is_exact(spark, values):
+    found = ranking.value_at_share(local_table(spark, zip(values), "x double"), 0.01)
+    assert found == (sorted(values)[-(-len(values) // 100) - 1] if values else None)

@@ -1,10 +1,13 @@
 """The mixture analyses, checked against densities computed without Spark."""
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from segmill.queries import mixtures, steps
+from segmill.queries.common import fitted_coding
 from tests.support import (
     adjusted_rand,
     assert_equal_points_agree,
@@ -105,6 +108,42 @@ def test_sweep_picks_the_lowest_bic(spark, tables, scaled):
     assert set(cells.k[cells.is_best]) == {criteria.idxmin()}
 
 
+def test_held_out_rows_choose_k_and_shape_neither_coding_nor_mixture(spark, tables, flowers):
+    held_out = np.array([zlib.crc32(str(key).encode()) % 5 == 0 for key in flowers["sample_id"].to_pylist()])
+    points = feature_matrix(flowers, ["species"], fitted=flowers.filter(~held_out))
+    cells = mixtures.gmm_heldout_k(spark, tables).toPandas()
+    for _, run in cells.groupby("k"):
+        _, densities = assert_maximum_likelihood(points[~held_out], *parameters_of(run))
+        np.testing.assert_allclose(run.train_score, densities.mean())
+        _, densities = posteriors_and_densities(points[held_out], *parameters_of(run))
+        np.testing.assert_allclose(run.heldout_score, densities.mean())
+    scores = cells.groupby("k").heldout_score.first()
+    assert list(scores.index) == [2, 3, 4, 5, 6] and set(cells.k[cells.is_best]) == {scores.idxmax()}
+
+
+@pytest.mark.filterwarnings("ignore::segmill.operators.coding.ColumnLeftOutWarning")
+def test_a_diagonal_mixture_of_the_members_uses_every_slot(spark, tables):
+    def densities_and_next(weights, means, variances):
+        posteriors, densities = posteriors_and_densities(points, weights, means, map(np.diag, variances))
+        weights, means, covariances = estimated_mixture(points, posteriors)
+        return posteriors, densities.mean(), (weights, means, covariances.diagonal(0, 1, 2) + 1e-6)
+
+    members = read_arrow(tables, "member_profiles")
+    points, layout = feature_matrix(members), fitted_coding(spark, tables, "member_profiles").layout(spark).toPandas()
+    cells = mixtures.gmm_huge_vocabulary(spark, tables).toPandas().merge(layout, on=["column_name", "level_text"])
+    weights, means, variances, sizes = (
+        cells.pivot(index="component", columns="slot", values=name).to_numpy()
+        for name in ("weight", "centre", "variance", "cluster_rows")
+    )
+    assert means.shape == (10, points.shape[1]) and weights[:, 0].sum() == pytest.approx(1)
+    np.testing.assert_allclose(weights[:, 0] @ means, points.mean(axis=0))
+    posteriors, density, following = densities_and_next(weights[:, 0], means, variances)
+    assert list(sizes[:, 0]) == list(np.bincount(posteriors.argmax(axis=1), minlength=10))
+    assert sizes.any(axis=1).sum() >= 5
+    assert densities_and_next(*following)[1] < density + 0.01
+    assert density > densities_and_next([1], [points.mean(axis=0)], [points.var(axis=0) + 1e-6])[1] + 0.1
+
+
 def test_warm_start_equals_plain_expectation_maximisation(spark, tables, centimetres, guess):
     _, expected = guess
     earlier = -np.inf
