@@ -49,7 +49,7 @@ def stream_assign_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_daily_segment_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """New contacts and their mean distance per day and segment, despite late and repeated rows."""
-    daily = DailySegmentCounts(scratch_folder(spark, "daily"), "contact_id", "contacted_at", arrived="received_at")
+    daily = DailySegmentCounts(scratch_folder(spark, "daily"), "contact_id", "contacted_at")
     start = partial(daily.start, model_path=_saved_personas(spark, sf_dir))
     replay(load_table(spark, sf_dir, "new_contacts"), "received_at", start)
     return daily.read(spark).withColumnsRenamed({"day": "contact_day", "row_count": "contact_count"})

@@ -12,10 +12,19 @@ from segmill.streaming.sinks import append_to_table, merge_batches
 
 
 def start_csv_ingest(
-    spark: SparkSession, inbox: str, schema: StructType, staged_path: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    staged_path: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append every record of the CSV files that arrive in ``inbox`` to the staged table, exactly once."""
-    return append_to_table(read_declared_csv(spark, inbox, schema, streaming=True), staged_path, interval)
+    """Append every record of the CSV files that arrive in ``inbox`` to the staged table, exactly once.
+
+    With ``files_per_batch``, a backlog is taken in several batches, each of which is committed by itself.
+    """
+    pace = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    return append_to_table(read_declared_csv(spark, inbox, schema, streaming=True, **pace), staged_path, interval)
 
 
 def start_statistics(

@@ -31,27 +31,19 @@ class DailySegmentCounts:
     """A table of rows and their mean squared distance per segment and day of ``happened``.
 
     A row counts on the day it happened, however late it arrives, and each ``row_id`` counts once.
-    Ids are remembered for good unless the stream is ordered by a column ``arrived``. Then they are
-    kept for ``resend_window`` of arrival time, which bounds the state; a row that breaks the order
-    by more than that is dropped.
+    There is no watermark, so no row is ever too late. The price is that ids are remembered for good,
+    on disk, in ``state_partitions`` parts or else in as many as the session has shuffle partitions.
     """
 
     path: str
     row_id: str
     happened: str
-    arrived: str | None = None
-    resend_window: str = "30 days"
     state_partitions: int | None = None
 
     def start(self, stream: DataFrame, model_path: str, interval: str | None = None) -> StreamingQuery:
         """Bring the table up to date after every batch."""
-        times = [self.happened, self.arrived] if self.arrived else [self.happened]
-        scored = _scored(stream.where(sql.column(self.happened).isNotNull()), model_path, [self.row_id, *times])
-        if self.arrived:
-            timed = scored.withColumn(self.arrived, sql.column(self.arrived).cast("timestamp"))
-            once = timed.withWatermark(self.arrived, self.resend_window).dropDuplicatesWithinWatermark([self.row_id])
-        else:
-            once = scored.dropDuplicates([self.row_id])
+        dated = stream.where(sql.column(self.happened).isNotNull())
+        once = _scored(dated, model_path, [self.row_id, self.happened]).dropDuplicates([self.row_id])
         with state_settings(stream.sparkSession, self.state_partitions):
             return merge_batches(once, self.path, self._merge, interval)
 

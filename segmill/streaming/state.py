@@ -20,13 +20,14 @@ _ONE_AT_A_TIME = Lock()
 def state_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
     """Let a stream started inside keep its state off the heap, unless the session says otherwise.
 
-    Spark commits every state partition in every batch, so by default there is one per core. A
-    stream copies the settings as it starts, and the session gets its own back afterwards.
+    The state has the session's number of shuffle partitions unless ``partitions`` is given. A stream
+    copies the settings as it starts, and the session gets its own back afterwards.
     """
     with _ONE_AT_A_TIME:
         given = spark.conf.getAll
         changes = {name: value for name, value in _DEFAULTS.items() if name not in given}
-        changes["spark.sql.shuffle.partitions"] = str(partitions or spark.sparkContext.defaultParallelism)
+        if partitions:
+            changes["spark.sql.shuffle.partitions"] = str(partitions)
         for name, value in changes.items():
             spark.conf.set(name, value)
         try:

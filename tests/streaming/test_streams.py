@@ -1,6 +1,6 @@
 """The streaming jobs under late rows, copies, and restarts that repeat a batch."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -61,9 +61,9 @@ def run_with_crash(start, output):
 def feed(spark, tmp_path, output):
     """Deliver the batches to a job one by one, yielding after each."""
 
-    def deliver(start):
+    def deliver(start, batches=BATCHES):
         inbox = str(tmp_path / "inbox")
-        for batch in BATCHES:
+        for batch in batches:
             local_table(spark, batch, SCHEMA).write.mode("append").parquet(inbox)
             yield run_with_crash(partial(start, spark.readStream.schema(SCHEMA).parquet(inbox)), output)
 
@@ -95,9 +95,8 @@ def test_statistics_are_current_after_each_batch(spark, feed, output):
         assert coding.scales[0].deviation == pytest.approx(np.std(values, ddof=1))
 
 
-@pytest.mark.parametrize("arrived", [None, "arrived"])
-def test_daily_counts_take_late_rows_and_count_copies_once(spark, feed, model_path, output, arrived):
-    daily, settings = DailySegmentCounts(output, "id", "happened", arrived, state_partitions=2), spark.conf.getAll
+def test_daily_counts_take_late_rows_and_count_copies_once(spark, feed, model_path, output):
+    daily, settings = DailySegmentCounts(output, "id", "happened", state_partitions=2), spark.conf.getAll
     monday = (date(2025, 1, 6), 1, 2, 0.5)
     expected = [[monday], [(OLD.date(), 2, 1, 0), monday, (date(2025, 1, 6), 2, 1, 4), (date(2025, 1, 7), 1, 1, 0)]]
     assert [sorted(daily.read(spark).collect()) for _ in feed(partial(daily.start, model_path=model_path))] == expected
@@ -105,6 +104,26 @@ def test_daily_counts_take_late_rows_and_count_copies_once(spark, feed, model_pa
     assert spark.conf.getAll == settings
 
 
+def test_no_row_is_too_late_for_the_daily_counts_and_no_copy_too_old(spark, feed, model_path, output):
+    later, ancient = MONDAY + timedelta(days=60), datetime(1969, 7, 20)
+    times = [[(1, MONDAY, MONDAY), (2, later, later)], [(1, MONDAY, later), (3, MONDAY, MONDAY), (4, ancient, ancient)]]
+    batches = [[(key, 7, happened, arrived, "a", 0.0) for key, happened, arrived in batch] for batch in times]
+    daily = DailySegmentCounts(output, "id", "happened")
+    list(feed(partial(daily.start, model_path=model_path), batches))
+    counts = [(ancient, 1), (MONDAY, 2), (later, 1)]
+    assert sorted(daily.read(spark).collect()) == [(day.date(), 1, count, 0) for day, count in counts]
+    parts = len(list(Path(output).glob("_checkpoint/state/0/[0-9]*")))
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_backlog_of_files_can_be_taken_in_several_batches(spark, tmp_path, output):
+    spark.range(0, 6, 1, 3).write.csv(str(tmp_path / "inbox"), header=True)
+    schema = StructType.fromDDL("id int")
+    start_csv_ingest(spark, str(tmp_path / "inbox"), schema, output, files_per_batch=1).awaitTermination()
+    assert len(list(Path(output).glob("_checkpoint/commits/[0-9]*"))) == 3
+    assert spark.read.parquet(output).count() == 6
+
+
 def test_a_late_row_never_replaces_a_newer_one(spark, feed, model_path, output):
     current = CurrentSegments(output, "owner", "id", "happened")
     states = [sorted(current.read(spark).collect()) for _ in feed(partial(current.start, model_path=model_path))]
