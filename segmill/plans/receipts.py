@@ -1,21 +1,25 @@
 """The receipt that marks a stage's output complete and says what it was made from."""
 
-import hashlib
 import json
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from segmill.sources.files import Folder
+from segmill.sources.files import COMMIT_MARKER, Folder
 
 log = logging.getLogger(__name__)
 
 # Spark's readers pass over names that begin with an underscore.
 RECEIPT = "_receipt.json"
-_COMMIT_MARKER = "_SUCCESS"
+
+
+class UnfinishedError(FileNotFoundError):
+    """A folder is missing, or the stage that writes it has not finished."""
 
 
 @dataclass(frozen=True)
@@ -37,15 +41,15 @@ def run_stage(
     source, output = Folder(spark, source_path), Folder(spark, output_path)
     require_apart(spark, source_path, output_path)
     recipe = {"source": source.qualified(), "settings": json.dumps(settings, sort_keys=True, default=repr)}
-    version = _version(source)
+    version = _version(spark, source)
     earlier = read_receipt(output) if reuse else None
     if earlier and earlier["recipe"] == recipe and version in (None, earlier["source_version"]):
         log.info("%s is complete and current", output_path)
         return StageReport(False, earlier["facts"])
     started = time.monotonic()
     facts = work()
-    receipt = {"recipe": recipe, "source_version": version, "has_marker": output.has(_COMMIT_MARKER), "facts": facts}
-    output.create_json(RECEIPT, receipt)
+    receipt = {"recipe": recipe, "source_version": version, "has_marker": output.has(COMMIT_MARKER), "facts": facts}
+    output.create_json(RECEIPT, receipt | {"run_id": uuid.uuid4().hex})
     log.info("wrote %s in %.1f s", output_path, time.monotonic() - started)
     return StageReport(True, facts)
 
@@ -53,7 +57,15 @@ def run_stage(
 def read_receipt(folder: Folder) -> dict | None:
     """The receipt of a complete folder. Taking away Spark's own marker voids it, which forces a rerun."""
     receipt = folder.read_json(RECEIPT) if folder.has(RECEIPT) else None
-    return receipt if receipt and receipt["has_marker"] == folder.has(_COMMIT_MARKER) else None
+    return receipt if receipt and receipt["has_marker"] == folder.has(COMMIT_MARKER) else None
+
+
+def require_receipt(spark: SparkSession, path: str) -> dict:
+    """The receipt of a stage's output, which is refused unless it is complete."""
+    receipt = read_receipt(Folder(spark, path))
+    if receipt is None:
+        raise UnfinishedError(f"{path} holds no finished output; run the stage that writes it")
+    return receipt
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
@@ -64,7 +76,15 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"the folders {outer} and {inner} overlap")
 
 
-def _version(source: Folder) -> str | None:
-    """Changes whenever the input does: the digest of its own receipt, or else of its file listing."""
-    state = read_receipt(source) or source.listing_summary()
-    return state and hashlib.sha256(json.dumps(state, sort_keys=True).encode()).hexdigest()
+def _version(spark: SparkSession, source: Folder) -> str | None:
+    """Changes whenever the input does: the run that made it, or a digest of every file's path, size and time."""
+    if receipt := read_receipt(source):
+        return receipt["run_id"]
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source.path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count} files, {digest}" if count else None

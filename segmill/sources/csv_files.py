@@ -1,10 +1,12 @@
 """Folders of CSV files with a header line, double quotes and backslash escapes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from segmill.functions import csv_fields, sql
+from segmill.runtime import local_table
+from segmill.sources.files import COMMIT_MARKER, Folder
 
 # Control characters and the space. The writer's own trimming is off, as it would change column names too.
 _TRIMMED = "".join(map(chr, range(0x21)))
@@ -15,6 +17,7 @@ _EXPORT_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -54,18 +57,81 @@ def read_declared_csv(
 def replace_csv(rows: DataFrame, path: str, *, single_file: bool = False, **options: str) -> None:
     """Replace the folder by headed CSV. Strings are trimmed, and null becomes an empty field.
 
-    Every task writes its own file unless ``single_file`` is set. Even then the rows are computed in
-    parallel, and only the writing falls to one task.
+    Every task writes its own file unless ``single_file`` is set. Even then all tasks format their
+    rows, and the file system joins the parts. Where it cannot, one task copies the finished lines.
     """
     strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     trimmed = sql.rewritten(rows, {name: f"btrim({sql.quoted(name)}, {sql.string(_TRIMMED)})" for name in strings})
-    writer = trimmed.repartition(1).write.option("maxRecordsPerFile", 0) if single_file else trimmed.write
-    writer.mode("overwrite").options(**_EXPORT_OPTIONS | options).csv(path)
+    options = _EXPORT_OPTIONS | options
+    if not single_file:
+        trimmed.write.mode("overwrite").options(**options).csv(path)
+        return
+    folder = Folder(rows.sparkSession, path)
+    write = _write_joined_parts if folder.can_concatenate() else _write_copied_lines
+    write(trimmed, folder, options | _WITHOUT_MARKER)
+    folder.create_empty(COMMIT_MARKER)
+
+
+def has_line_break(rows: DataFrame) -> Column:
+    """An aggregate that says whether any string of the rows holds a line break."""
+    strings = [sql.quoted(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
+    return F.bool_or(F.expr(" OR ".join(["false", *(f"contains({name}, chr(10))" for name in strings)])))
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:
     """Read what :func:`replace_csv` wrote.
 
     Turn ``line_breaks`` off if no string holds one: Spark can then split a large file among tasks.
+    With line breaks, a task reads a whole file; if there is only one, its lines are shuffled instead.
     """
-    return spark.read.schema(schema).options(header=True, multiLine=line_breaks, lineSep="\n").csv(path)
+    rows = spark.read.schema(schema).options(header=True, multiLine=line_breaks, lineSep="\n").csv(path)
+    if not line_breaks or len(rows.inputFiles()) > 1:
+        return rows
+    return _records_of_one_file(spark, path).select(F.from_csv("record", schema.toDDL()).alias("row")).select("row.*")
+
+
+def _records_of_one_file(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``record`` below the header. A line with an odd number of quotes opens or closes one that has several."""
+    quotes = F.regexp_count(F.regexp_replace("value", r"(?s)\\.", ""), F.lit('"'))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+        (quotes % 2).alias("odd"),
+    )
+    earlier = F.sum("total").over(Window.orderBy("split")) - F.col("total")
+    splits = lines.groupBy("split").agg(F.sum("odd").alias("total")).select("split", earlier.alias("earlier"))
+    in_split = Window.partitionBy("split").orderBy("place")
+    counted = lines.join(splits, "split").select(
+        "*",
+        (F.col("earlier") + F.sum("odd").over(in_split)).alias("so_far"),
+        ((F.col("split") == 0) & (F.row_number().over(in_split) == 1)).alias("is_header"),
+    )
+    is_whole = F.expr("odd = 0 AND so_far % 2 = 0")
+    joined = counted.where(~is_whole).groupBy(F.expr("(so_far + 1) DIV 2")).agg(
+        F.expr("listagg(line, chr(10)) WITHIN GROUP (ORDER BY split, place)").alias("record"),
+        F.bool_or("is_header").alias("is_header"),
+    )
+    records = joined.select("record", "is_header").union(counted.where(is_whole).select("line", "is_header"))
+    return records.where("NOT is_header AND record <> ''")
+
+
+def _write_joined_parts(rows: DataFrame, folder: Folder, options: dict) -> None:
+    names = ", ".join(f"{sql.quoted(name)} string" for name in rows.columns)
+    local_table(rows.sparkSession, [], names).write.mode("overwrite").options(**options).csv(folder.path)
+    (header,) = folder.data_files()
+    with folder.temporary("_parts") as parts:
+        rows.write.mode("append").options(**options | {"header": False}).csv(parts)
+        Folder(rows.sparkSession, parts).append_files_to(f"../{header}")
+
+
+def _write_copied_lines(rows: DataFrame, folder: Folder, options: dict) -> None:
+    def lines(table: DataFrame, is_record: bool) -> DataFrame:
+        line = F.to_csv(F.struct("*"), {name: str(value) for name, value in options.items()})
+        return table.select(line.alias("line"), F.lit(is_record).alias("is_record"))
+
+    header = lines(rows.sparkSession.range(1).select(*map(F.lit, rows.columns)), is_record=False)
+    ordered = header.union(lines(rows, is_record=True)).repartition(1).sortWithinPartitions("is_record")
+    ordered.select("line").write.mode("overwrite").options(maxRecordsPerFile=0, **options).text(folder.path)
+    (name,) = folder.data_files()
+    folder.rename(name, name.replace(".txt", ".csv"))

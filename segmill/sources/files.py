@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The file by which Spark marks a folder that it has written completely.
+COMMIT_MARKER = "_SUCCESS"
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -19,6 +22,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._gateway = spark.sparkContext._gateway
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -35,17 +39,34 @@ class Folder:
         """The bytes stored below an entry."""
         return self._system.getContentSummary(self._child(name)).getLength()
 
-    def listing_summary(self) -> list[int] | None:
-        """File count, bytes and change time of what the path or pattern matches; ``None`` for nothing."""
-        matches = list(self._system.globStatus(self._root) or [])
-        if not matches:
-            return None
-        contents = [self._system.getContentSummary(match.getPath()) for match in matches]
-        return [
-            sum(content.getFileCount() for content in contents),
-            sum(content.getLength() for content in contents),
-            max(match.getModificationTime() for match in matches),
-        ]
+    def data_files(self) -> list[str]:
+        """The names of the folder's files that hold data."""
+        names = (status.getPath().getName() for status in self._system.listStatus(self._root) if status.getLen())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files by itself."""
+        return self._unchecked().hasPathCapability(self._root, "fs.capability.paths.concat")
+
+    def append_files_to(self, target: str) -> None:
+        """Have the file system append the folder's data files, which it may use up, to the file at a relative path."""
+        names, joined = ["_first", *self.data_files()], self._child("_joined")
+        sources = self._gateway.new_array(self._hadoop_path, len(names))
+        for at, name in enumerate(names):
+            sources[at] = self._child(name)
+        self.rename(target, "_first")
+        self._unchecked().createNewFile(joined)
+        self._unchecked().concat(joined, sources)
+        self.rename("_joined", target)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name."""
+        if not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {join(self.path, name)}")
+
+    def create_empty(self, name: str) -> None:
+        """Store a file without content."""
+        self._system.createNewFile(self._child(name))
 
     def read_json(self, name: str) -> Any:
         """The document stored under ``name``."""
@@ -84,5 +105,9 @@ class Folder:
             self._system.delete(self._hadoop_path(made), True)
             self._system.cancelDeleteOnExit(self._hadoop_path(made))
 
+    def _unchecked(self):
+        """The file system without the checksum files that Hadoop adds to a local one."""
+        return self._system.getRawFileSystem() if self._system.getUri().getScheme() == "file" else self._system
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -10,20 +10,31 @@ from pyspark.sql.types import StructType
 from segmill.runtime import local_table
 from segmill.sources import uploads
 from segmill.sources.csv_files import read_csv, read_declared_csv, read_exported_csv, replace_csv
+from segmill.sources.files import Folder
 from tests.support import assert_same_rows, lines_table
 
 
-def test_every_mix_of_special_characters_survives_an_export(spark, tmp_path):
+@pytest.fixture(params=["joined by the file system", "copied by a task"])
+def any_joining(request, monkeypatch):
+    if request.param == "copied by a task":
+        monkeypatch.setattr(Folder, "can_concatenate", lambda _: False)
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_every_mix_of_special_characters_survives_an_export(spark, tmp_path, any_joining, single_file):
     texts = ["".join(letters) for length in range(1, 5) for letters in product('a,"\\\n\r #', repeat=length)]
     texts += ["", "NA", "\U0001f642 ", "x" * 20_000]
     schema = "first string, id bigint, last string"
-    replace_csv(local_table(spark, [(text, at, text) for at, text in enumerate(texts)], schema), str(tmp_path))
+    rows = local_table(spark, [(text, at, text) for at, text in enumerate(texts)], schema)
+    replace_csv(rows, str(tmp_path), single_file=single_file)
     trimmed = [text.strip(" \r\n") or None for text in texts]
     expected = local_table(spark, [(text, at, text) for at, text in enumerate(trimmed)], schema)
-    assert_same_rows(read_exported_csv(spark, str(tmp_path), expected.schema).toArrow(), expected.toArrow())
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    assert_same_rows(read_exported_csv(finely_split, str(tmp_path), expected.schema).toArrow(), expected.toArrow())
 
 
-def test_one_file_on_request_replaces_many(spark, tmp_path):
+def test_one_file_on_request_replaces_many(spark, tmp_path, any_joining):
     values = [(1, 0.1 + 0.2, " a "), (2, nan, " "), (3, None, None)]
     rows = local_table(spark, values, "id int, x double, `text ` string")
     replace_csv(rows, str(tmp_path))
@@ -36,6 +47,18 @@ def test_one_file_on_request_replaces_many(spark, tmp_path):
     assert (tmp_path / "_SUCCESS").exists()
 
 
+@pytest.mark.parametrize("row_count", [0, 100])
+def test_one_file_is_formatted_by_all_tasks_without_a_shuffle(spark, tmp_path, row_count):
+    tracker, group = spark.sparkContext.statusTracker(), f"export of {row_count}"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    replace_csv(spark.range(0, 100, 1, 5).where(f"id < {row_count}"), str(tmp_path), single_file=True)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds
+    assert tracker.getStageInfo(stage).numTasks == 5
+    marker, only = sorted(path for path in tmp_path.iterdir() if not path.name.startswith("."))
+    assert marker.name == "_SUCCESS" and only.read_text().split() == ["id", *map(str, range(row_count))]
+
+
 def test_uploads_become_files_with_exactly_their_records(spark):
     files = {
         ("d", 7): ["p,q", "3,c,surplus", "", "4"],
