@@ -29,7 +29,7 @@ _SPELLINGS = (
 )
 
 # Type ranks. Up to _RANK_DOUBLE each type holds every value of the ranks below it, and a decimal's
-# rank is its number of digits. The higher types hold only their own values.
+# rank is its number of digits. Of the higher types only a timestamp holds another, a date.
 _RANK_INT, _RANK_BIGINT, _RANK_WIDEST_DECIMAL, _RANK_DOUBLE = 1, 2, 38, 39
 _RANK_DATE, _RANK_TIMESTAMP, _RANK_BOOLEAN, _RANK_STRING = 40, 41, 42, 43
 
@@ -98,9 +98,9 @@ def type_name(lowest: Column, highest: Column) -> Column:
         .when(highest == _RANK_BIGINT, "bigint")
         .when(highest <= _RANK_WIDEST_DECIMAL, F.format_string("decimal(%d,0)", highest))
         .when(highest == _RANK_DOUBLE, "double")
+        .when((lowest >= _RANK_DATE) & (highest == _RANK_TIMESTAMP), "timestamp")
         .when(lowest != highest, "string")
         .when(highest == _RANK_DATE, "date")
-        .when(highest == _RANK_TIMESTAMP, "timestamp")
         .when(highest == _RANK_BOOLEAN, "boolean")
         .otherwise("string")
     )

@@ -53,7 +53,9 @@ _DIGITS = "max(length(regexp_replace(cell, '^[+-]?0*', '')))"
 _TYPE_OF_CELLS = f"""CASE {_if_all_fit("int", "bigint")}
     WHEN bool_and(regexp_full_match(cell, '{_SPELLINGS["int"]}')) AND {_DIGITS} <= 38
         THEN 'decimal(' || {_DIGITS} || ',0)'
-    {_if_all_fit("double", "date", "timestamp", "boolean")} ELSE 'string' END"""
+    {_if_all_fit("double", "date", "boolean")}
+    WHEN bool_and(coalesce({_as_type("cell", "timestamp")}, {_as_type("cell", "date")}) IS NOT NULL) THEN 'timestamp'
+    ELSE 'string' END"""
 
 INGEST_CSV_TO_PARQUET = typed_records("passengers", PASSENGER_FIELDS)
 

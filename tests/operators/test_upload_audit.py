@@ -15,6 +15,7 @@ COLUMNS_BY_TYPE = [
     ("double", ["1e5", "-.5", '"2.5"']),
     ("date", ["2024-02-29", "", "1999-01-01"]),
     ("timestamp", ["2024-02-29 23:59:59", "", ""]),
+    ("timestamp", ["2024-01-01", "2024-01-01 12:00:00", ""]),
     ("boolean", ["TRUE", "false", ""]),
     ("string", ["1", "NA", "2"]),
     ("string", ["2023-02-30", "", ""]),
@@ -33,12 +34,6 @@ def test_types_are_the_narrowest_that_fit_and_agree_with_ingest(spark):
     assert [kind for _, kind in read_csv(spark, uploads.as_csv_folder(lines, "d")).dtypes] == expected
 
 
-def test_dates_among_timestamps_are_reported_as_text_although_ingest_widens_them(spark):
-    lines = lines_table(spark, {("d", 1): ["at", "2024-01-01", "2024-01-01 12:00:00"]})
-    assert upload_audit.column_types(lines).first().data_type == "string"
-    assert read_csv(spark, uploads.as_csv_folder(lines, "d")).dtypes == [("at", "timestamp")]
-
-
 def test_names_come_from_the_first_file_and_drift_is_found_per_file(spark):
     lines = lines_table(
         spark,
