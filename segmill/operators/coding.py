@@ -3,7 +3,7 @@
 import logging
 import math
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from segmill.functions import sql
 from segmill.operators.assembly import Scale, assemble
-from segmill.operators.levels import LevelGate
+from segmill.operators.levels import LevelGate, estimated_gate_report
 from segmill.operators.manifest import Manifest
 from segmill.operators.moments import Moments, column_moments, impute
 from segmill.operators.roles import DEFAULT_NUMBER_TYPES, UNKNOWN, ColumnRoles, cast_ints, fill_gaps
@@ -60,12 +60,7 @@ class FeatureCoding:
             ],
         )
         coding = cls.from_statistics(roles, moments, vocabulary)
-        if coding.unencoded:
-            notice = f"not encoded, since a column must have {settings.gate}: {', '.join(coding.unencoded)}"
-            if settings.gate.max_levels is None:
-                log.info(notice)
-            else:
-                warnings.warn(notice, ColumnLeftOutWarning, stacklevel=2)
+        _report_unencoded(rows, coding.unencoded, settings)
         return coding
 
     @classmethod
@@ -135,6 +130,12 @@ class FeatureCoding:
         )
         return levels.unionByName(numbers, allowMissingColumns=True)
 
+    def slot_names(self) -> Iterator[tuple[int, str]]:
+        """The slots of all numbers and short lists of levels, with names. :meth:`layout` has the long lists too."""
+        for block, offset in zip(self.vocabulary.blocks, self.vocabulary.offsets):
+            yield from enumerate((f"{block.column}={level}" for level in list(block.levels or ())[:-1]), offset)
+        yield from enumerate((scale.column for scale in self.scales), self.vocabulary.width)
+
     def decode(self, cells: DataFrame, value: str) -> DataFrame:
         """Name the ``slot`` of every row, and turn ``value`` back into its column's units or a level's share."""
         coded = sql.quoted(value)
@@ -164,3 +165,16 @@ def featurize(
 ) -> DataFrame:
     """Fit a coding on ``rows`` and return their feature table. No row is dropped."""
     return FeatureCoding.fit(rows, settings).transform(rows, skip_unseen=False, keep_intermediate=keep_intermediate)
+
+
+def _report_unencoded(rows: DataFrame, columns: list[str], settings: FeatureSettings) -> None:
+    """Log the columns with too large a share of levels, and warn of those that only ``max_levels`` keeps out."""
+    by_share, limited = replace(settings.gate, max_levels=None), []
+    if columns and settings.gate.max_levels is not None:
+        verdicts = estimated_gate_report(rows, columns, by_share, settings.fill_value).collect()
+        limited = [verdict.column_name for verdict in verdicts if verdict.kept]
+    if rejected := [name for name in columns if name not in limited]:
+        log.info("not encoded, since a column must have %s: %s", by_share, ", ".join(rejected))
+    if limited:
+        notice = f"left out by the limit of {settings.gate.max_levels} levels: {', '.join(limited)}"
+        warnings.warn(notice, ColumnLeftOutWarning, stacklevel=3)

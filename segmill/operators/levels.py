@@ -1,7 +1,7 @@
 """Counting the levels of string columns, and the gate that keeps near-unique columns out of the features."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -17,6 +17,8 @@ from segmill.runtime import local_table
 _SKETCH_BITS = 16
 ESTIMATE_MARGIN = 0.1
 
+_DIGEST_BYTES = 32
+
 
 @dataclass(frozen=True)
 class LevelGate:
@@ -65,22 +67,35 @@ def level_counts(
 
 
 def count_levels(rows: DataFrame, columns: Sequence[str], fill_value: str = UNKNOWN) -> LevelCensus:
-    """The number of rows and the exact number of levels of every column."""
+    """The number of rows and the exact number of levels of every column. Long texts are shuffled as SHA-256."""
     if not columns:
         return LevelCensus(rows.count(), {})
-    return _census_of_counts(level_counts(rows, columns, fill_value), columns, "count(*)")
+    levels = sql.array(sql.filled_level(name, fill_value) for name in columns)
+    key = f"IF(octet_length(level) < {_DIGEST_BYTES}, CAST(level AS BINARY), unhex(sha2(level, 256)))"
+    counts = rows.selectExpr(f"posexplode({levels}) AS (position, level)").groupBy("position", F.expr(key)).count()
+    found = counts.groupBy("position").agg(F.count("*"), F.sum("count")).collect()
+    row_count = max((total for _, _, total in found), default=0)
+    return LevelCensus(row_count, dict.fromkeys(columns, 0) | {columns[at]: distinct for at, distinct, _ in found})
 
 
 def estimate_levels(rows: DataFrame, columns: Sequence[str], fill_value: str = UNKNOWN) -> LevelCensus:
     """Like :func:`count_levels` with estimated levels, shuffling one small sketch per task and no text."""
-    sketches = (_distinct_estimate(sql.filled_level(name, fill_value)) for name in columns)
+    sketches = (f"hll_sketch_estimate({_sketch(name, fill_value)})" for name in columns)
     ((row_count, *estimates),) = rows.selectExpr("count(*)", *sketches).collect()
     return LevelCensus(row_count, dict(zip(columns, estimates)))
 
 
-def estimate_counted_levels(counts: DataFrame, columns: Sequence[str]) -> LevelCensus:
-    """Like :func:`estimate_levels`, from the stacked :func:`level_counts` of several deliveries."""
-    return _census_of_counts(counts, columns, _distinct_estimate("level_text"))
+def extend_sketches(
+    rows: DataFrame, columns: Sequence[str], earlier: Mapping[str, dict], fill_value: str = UNKNOWN
+) -> dict[str, dict]:
+    """Per column, a ``sketch`` of the levels of ``rows`` and of the ``earlier`` one, and its ``estimate``."""
+    sketches = []
+    for name in columns:
+        new = _sketch(name, fill_value)
+        sketches.append(f"hll_union({new}, X'{bytes.fromhex(earlier[name]['sketch']).hex()}')" if earlier else new)
+    described = "sketch -> named_struct('sketch', hex(sketch), 'estimate', hll_sketch_estimate(sketch))"
+    ((found,),) = rows.agg(F.expr(f"transform(CAST({sql.array(sketches)} AS ARRAY<BINARY>), {described})")).collect()
+    return {name: entry.asDict() for name, entry in zip(columns, found)}
 
 
 def gate_report(
@@ -123,14 +138,8 @@ def frequent_levels(
     )
 
 
-def _distinct_estimate(level: str) -> str:
-    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({level}), {_SKETCH_BITS}))"
-
-
-def _census_of_counts(counts: DataFrame, columns: Sequence[str], distinct: str) -> LevelCensus:
-    found = counts.groupBy("column_name").agg(F.expr(distinct), F.sum("row_count")).collect()
-    row_count = max((total for _, _, total in found), default=0)
-    return LevelCensus(row_count, dict.fromkeys(columns, 0) | {name: levels for name, levels, _ in found})
+def _sketch(column: str, fill_value: str) -> str:
+    return f"hll_sketch_agg(xxhash64({sql.filled_level(column, fill_value)}), {_SKETCH_BITS})"
 
 
 def _verdicts(rows: DataFrame, census: LevelCensus, gate: LevelGate, measure: str) -> DataFrame:

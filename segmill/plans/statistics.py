@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.operators.coding import FeatureCoding, FeatureSettings
-from segmill.operators.levels import estimate_counted_levels, level_counts
+from segmill.operators.levels import LevelCensus, extend_sketches, level_counts
 from segmill.operators.moments import Moments, column_moments
 from segmill.operators.roles import ColumnRoles
 from segmill.operators.vocabulary import Vocabulary
@@ -17,34 +17,40 @@ class FeatureStatistics:
     """Gives the coding of a full refit on all deliveries so far, without reading any of them twice.
 
     Levels are counted for rejected columns too, because the gate's verdict can change as rows are added.
+    Every column's counts lie in files of their own, and a stored sketch says which of them are worth reading.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: FeatureSettings = FeatureSettings()):
         self._settings = settings
-        self._table = IncrementalTable(spark, path, _added_counts)
+        self._table = IncrementalTable(spark, path, _added_counts, partition_by=["column_name"])
 
     def add(self, delivery: Delivery, rows: DataFrame) -> bool:
         """Merge in the statistics of ``rows``. Returns false, and reads nothing, for a repeated delivery."""
         if self._table.has(delivery):
             return False
         roles = self._settings.roles(rows.schema)
-        moments = column_moments(rows, roles.numeric)
+        moments, earlier = column_moments(rows, roles.numeric), self._table.summary or {"row_count": 0, "sketches": {}}
         if self._table.summary:
             stored_roles, stored_moments = self._stored()
             if roles != stored_roles:
                 raise ValueError(f"delivery {delivery.source!r} has other feature columns than the stored statistics")
             moments = {name: stored_moments[name] + column for name, column in moments.items()}
-        summary = {"roles": asdict(roles), "moments": {name: astuple(column) for name, column in moments.items()}}
+        summary = {
+            "roles": asdict(roles),
+            "moments": {name: astuple(column) for name, column in moments.items()},
+            "row_count": earlier["row_count"] + rows.count(),
+            "sketches": extend_sketches(rows, roles.categorical, earlier["sketches"], self._settings.fill_value),
+        }
         return self._table.merge(delivery, level_counts(rows, roles.categorical, self._settings.fill_value), summary)
 
     def coding(self) -> FeatureCoding:
         """The coding that a fit on all added rows would give."""
-        counts = self._table.read()
+        counts, summary = self._table.read(), self._table.summary
         roles, moments = self._stored()
         vocabulary = Vocabulary.from_counts(
             lambda names: counts.where(F.col("column_name").isin(names)),
             roles.categorical,
-            estimate_counted_levels(self._table.read_uncombined(), roles.categorical),
+            LevelCensus(summary["row_count"], {name: each["estimate"] for name, each in summary["sketches"].items()}),
             self._settings.gate,
             self._settings.fill_value,
         )

@@ -1,12 +1,14 @@
 """A Parquet table that takes deliveries one at a time, each exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from segmill.functions import sql
 from segmill.sources.files import join
 from segmill.sources.journal import Journal
 
@@ -25,15 +27,22 @@ class IncrementalTable:
     ``combine`` reduces rows to one per key and must be associative, like a sum or a maximum. Each
     delivery is stored as one part, and readers combine the parts. Once there are ``max_parts``, the
     newest parts of similar size are combined on writing, so a large old part is seldom rewritten.
+    Within a part, every value of the ``partition_by`` columns has its own files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        max_parts: int = 8,
+        partition_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
         self._combine = combine
         self._max_parts = max_parts
+        self._partition_by = list(partition_by)
         self._journal = Journal(spark, path)
         self._state = self._journal.latest() or {"parts": [], "merged": {}, "summary": None}
 
@@ -54,7 +63,7 @@ class IncrementalTable:
         if absorbed:
             rows = self._combine(self._scan(absorbed).unionByName(rows))
         name = self._journal.new_data_name()
-        rows.write.parquet(join(self._path, name))
+        rows.write.partitionBy(self._partition_by).parquet(join(self._path, name))
         state = {
             "schema": rows.schema.jsonValue(),
             "parts": [*kept, {"name": name, "bytes": self._journal.folder.size_of(name)}],
@@ -67,14 +76,10 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""
-        rows = self.read_uncombined()
-        return rows if len(self._state["parts"]) == 1 else self._combine(rows)
-
-    def read_uncombined(self) -> DataFrame:
-        """The rows of all parts, without a shuffle; a key may occur once in each."""
         if not self._state["parts"]:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        return self._scan(self._state["parts"])
+        rows = self._scan(self._state["parts"])
+        return rows if len(self._state["parts"]) == 1 else self._combine(rows)
 
     def _split_parts(self) -> tuple[list[dict], list[dict]]:
         """The parts that the next merge leaves alone, and those that it absorbs."""
@@ -85,5 +90,6 @@ class IncrementalTable:
         return kept, absorbed
 
     def _scan(self, parts: list[dict]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._state["schema"]))
-        return reader.parquet(*(join(self._path, part["name"]) for part in parts))
+        schema = StructType.fromJson(self._state["schema"])
+        scans = (self._spark.read.schema(schema).parquet(join(self._path, part["name"])) for part in parts)
+        return reduce(DataFrame.union, (scan.select(*map(sql.quoted, schema.names)) for scan in scans))

@@ -28,6 +28,16 @@ def test_merged_statistics_equal_a_refit_even_where_the_gate_flips(spark, tmp_pa
         statistics.add(Delivery("narrower"), rows.drop("filled_later"))
 
 
+def test_the_coding_reads_no_counts_of_a_rejected_column(spark, tmp_path):
+    rows = spark.range(400).selectExpr("STRING(id % 3) AS `a/b=c`", "STRING(id) AS note")
+    for name in ("first", "second"):
+        FeatureStatistics(spark, str(tmp_path)).add(Delivery(name), rows)
+    files = list(tmp_path.glob("*/column_name=note/*.parquet"))
+    for file in files:
+        file.write_text("deliberately corrupted for this test")
+    assert files and FeatureStatistics(spark, str(tmp_path)).coding().vocabulary.columns == ["a/b=c"]
+
+
 def test_later_deliveries_correct_and_add_but_skip_unseen_levels(spark, tmp_path):
     def contacts(*rows):
         return local_table(spark, rows, "id bigint, job string, x double")

@@ -9,16 +9,19 @@ import pytest
 
 from segmill.operators.coding import ColumnLeftOutWarning
 from segmill.queries import kmeans, segments, steps, streams
+from segmill.queries.segments_sql import PROSPECT_HISTORIES
 from segmill.sources.tables import load_table
 from segmill.streaming.replay import in_arrival_order
 from tests.support import (
     assert_equal_points_agree,
+    assert_same_rows,
     assert_settled_clusters,
     cluster_means,
     feature_matrix,
     imputed_matrix,
     lloyd_gain,
     read_arrow,
+    run_sql,
     squared_distances,
     within_squares,
 )
@@ -68,6 +71,13 @@ def test_customers_are_segmented_from_the_schema_alone(spark, tables):
     assert_settled_clusters(feature_matrix(customers), result.prediction, 5)
 
 
+def test_people_are_segmented_by_their_merged_histories(spark, tables):
+    result = kmeans.segment_prospects(spark, tables).toArrow()
+    assert_same_rows(result.drop_columns("prediction"), run_sql(tables, PROSPECT_HISTORIES))
+    figures = pa.table({name: result[name].cast(pa.float64()) for name in result.column_names[1:-1]})
+    assert_settled_clusters(feature_matrix(figures), result["prediction"], 6)
+
+
 def test_images_are_clustered_without_their_label(spark, tables):
     images = read_arrow(tables, "digit_images").sort_by("image_id")
     result = by_id(kmeans.cluster_digits_kmeans(spark, tables), "image_id")
@@ -79,7 +89,7 @@ def test_level_limit_narrows_the_vectors_and_says_so(spark, tables):
     points = feature_matrix(read_arrow(tables, "member_profiles").sort_by("member_id"), max_levels=50)
     with pytest.warns(ColumnLeftOutWarning) as caught:
         result = by_id(kmeans.cluster_with_level_limit(spark, tables), "member_id")
-    assert any("referral_code" in str(warning.message) for warning in caught)
+    assert "left out by the limit of 50 levels: postcode" in [str(warning.message) for warning in caught]
     assert set(result.width) == {points.shape[1]}
     assert_settled_clusters(points, result.prediction, 6)
 
