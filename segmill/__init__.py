@@ -10,6 +10,8 @@ from segmill.operators.levels import LevelGate
 from segmill.operators.points import Stopping
 from segmill.operators.segmenter import Segmenter
 from segmill.plans.job import JobPaths, run_job
+from segmill.plans.receipts import UnfinishedError
+from segmill.plans.scoring import explain_result, load_trained, score_stage
 from segmill.plans.stages import feature_stage, ingest_stage, read_result, train_stage
 from segmill.sources.saved import load_coding, load_segmenter, save_coding, save_segmenter
 
@@ -25,16 +27,20 @@ __all__ = [
     "ModelSettings",
     "Segmenter",
     "Stopping",
+    "UnfinishedError",
     "cluster_features",
     "cluster_table",
+    "explain_result",
     "feature_stage",
     "featurize",
     "ingest_stage",
     "load_coding",
     "load_segmenter",
+    "load_trained",
     "read_result",
     "run_job",
     "save_coding",
     "save_segmenter",
+    "score_stage",
     "train_stage",
 ]

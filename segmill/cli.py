@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from segmill.operators.clustering import ALGORITHMS, ModelSettings
+from segmill.operators.clustering import ALGORITHMS, COVARIANCES, ModelSettings
 from segmill.operators.coding import FeatureSettings
 from segmill.operators.levels import LevelGate
 from segmill.operators.roles import ALL_NUMBER_TYPES, DEFAULT_NUMBER_TYPES
 from segmill.plans.job import DEFAULT_TARGET, JobPaths, run_job
+from segmill.plans.scoring import score_stage
 from segmill.plans.stages import feature_stage, ingest_stage, train_stage
 from segmill.runtime import session_builder
 
@@ -23,9 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = parser.parse_args(argv)
     if "algorithm" in given:
         try:
-            given.model = ModelSettings(
-                given.algorithm, given.k, given.seed, given.principal_components, given.sample_share
-            )
+            chosen = given.algorithm, given.k, given.seed, given.principal_components, given.sample_share
+            given.model = ModelSettings(*chosen, covariance=given.covariance)
         except ValueError as mistake:
             parser.error(str(mistake))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -71,11 +71,18 @@ def _train(spark: SparkSession, given: Namespace) -> dict:
         given.model,
         target=given.target,
         single_file=given.single_file,
+        unlikely_share=given.unlikely_share,
         reuse=given.resume,
     )
     return {"ran": report.ran}
 
 
+def _score(spark: SparkSession, given: Namespace) -> dict:
+    """Give a later delivery its clusters, from the folders of a finished job."""
+    paths = given.feature_path, given.result_path, given.delivery_path, given.scored_path
+    return {"ran": score_stage(spark, *paths, staged=given.staged, reuse=given.resume).ran}
+
+
 def _feature_settings(given: Namespace) -> FeatureSettings:
     number_types = ALL_NUMBER_TYPES if given.all_number_types else DEFAULT_NUMBER_TYPES
     gate = LevelGate(given.max_level_share, given.max_levels)
@@ -94,6 +101,7 @@ def _parser() -> ArgumentParser:
     model.add_argument("--algorithm", choices=ALGORITHMS, default=ModelSettings.algorithm)
     model.add_argument("--k", type=int, default=ModelSettings.k, help="number of clusters")
     model.add_argument("--seed", type=int, default=ModelSettings.seed)
+    model.add_argument("--covariance", choices=COVARIANCES, default=ModelSettings.covariance, help="of a mixture")
     model.add_argument("--principal-components", type=int, help="fit on this many leading components")
     model.add_argument("--sample-share", type=float, default=1.0, help="fit on a random share of the rows")
     model.add_argument("--single-file", action="store_true", help="write the result as one file")
@@ -116,4 +124,7 @@ def _parser() -> ArgumentParser:
     features.add_argument("--keep-intermediate", action="store_true", help="store the result of every step")
     train = command("train", _train, "feature result", model)
     train.add_argument("--target", help="column to export beside the clusters")
+    train.add_argument("--unlikely-share", type=float, help="let scoring flag rows as rare as this share")
+    score = command("score", _score, "feature result delivery scored")
+    score.add_argument("--staged", action="store_true", help="the delivery is a Parquet table, not CSV files")
     return parser

@@ -5,6 +5,7 @@ get separated or be overwritten by those of another table.
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,10 @@ class Manifest:
                 return cls(field.name, stored["width"], stored["level_slots"], roles)
         raise ValueError("not a feature table: no column carries the lists of feature columns")
 
-    def metadata(self) -> dict:
-        """Column metadata. The width is also stored where MLlib looks for it."""
-        return {_KEY: json.dumps(asdict(self)), "ml_attr": {"num_attrs": self.width}}
+    def metadata(self, slot_names: Iterable[tuple[int, str]] = ()) -> dict:
+        """Column metadata. The width and any names of slots are stored where MLlib looks for them."""
+        described = {"num_attrs": self.width}
+        for slot, name in slot_names:
+            kind = "binary" if slot < self.level_slots else "numeric"
+            described.setdefault("attrs", {}).setdefault(kind, []).append({"idx": slot, "name": name})
+        return {_KEY: json.dumps(asdict(self)), "ml_attr": described}

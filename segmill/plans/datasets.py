@@ -13,8 +13,6 @@ from segmill.sources import uploads
 from segmill.sources.files import join
 from segmill.sources.tables import read_table
 
-_MOST_DATASETS = 100_000
-
 
 def staged_path(folder: str, dataset: str) -> str:
     """Where a dataset is staged. Its name is escaped, so it cannot lead out of ``folder``."""
@@ -23,18 +21,21 @@ def staged_path(folder: str, dataset: str) -> str:
 
 def stage_datasets(lines: DataFrame, folder: str) -> DataFrame:
     """Replace one table per dataset below ``folder``, and report its files, columns, records and null cells."""
-    spark = lines.sparkSession
+    spark, csv_paths = lines.sparkSession, uploads.as_csv_folders(lines)
 
     def stage(dataset: str, file_count: int) -> tuple:
+        if dataset not in csv_paths:
+            raise ValueError(f"dataset {dataset!r} has no file with a header line")
         path = staged_path(folder, dataset)
-        report = ingest_stage(spark, uploads.as_csv_folder(lines, dataset), path)
+        report = ingest_stage(spark, csv_paths[dataset], path)
         staged = read_table(spark, path)
         gaps = sql.array(f"{sql.quoted(name)} IS NULL" for name in staged.columns)
         per_record = staged.selectExpr(f"size(array_remove({gaps}, false)) AS gaps")
         ((null_count,),) = per_record.agg(F.sum("gaps")).collect()
         return dataset, file_count, len(staged.columns), report.facts["record_count"], null_count or 0
 
-    datasets = collect_bounded(lines.groupBy("dataset").agg(F.count_distinct("file_id")), _MOST_DATASETS, "datasets")
+    file_counts = lines.groupBy("dataset").agg(F.count_distinct("file_id"))
+    datasets = collect_bounded(file_counts, uploads.MOST_DATASETS, "datasets")
     return local_table(
         spark,
         concurrently(spark, [partial(stage, *dataset) for dataset in datasets]),

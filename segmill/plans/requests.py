@@ -4,6 +4,7 @@ A request has ``request_id`` and the text columns of ``DEFAULTS``, in which null
 """
 
 import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -54,36 +55,44 @@ def check_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def run_requests(requests: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def run_requests(
+    requests: DataFrame, lines: DataFrame, folder: str, ids: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Run the job for every runnable request, a few at a time, in ``<folder>/request-<request_id>``.
 
-    Returns a row per request whose ``status`` is ``done``, ``refused`` or ``failed``, with the
-    ``reason`` for the last two. A run that fails is logged and stops no other.
+    ``ids`` names, per dataset, the columns that are carried along and never become features. Returns
+    a row per request whose ``status`` is ``refused`` or ``failed`` with a ``reason``, or ``done``
+    with the ``result_path`` and the ``cluster_rows``. A run that fails is logged and stops no other.
     """
     spark = lines.sparkSession
     checked = sorted(collect_bounded(check_requests(requests, lines), _MOST_REQUESTS, "requests"))
+    wanted = {request.dataset for request in checked if request.runnable}
+    csv_paths = uploads.as_csv_folders(lines.where(F.col("dataset").isin(wanted)))
 
     def run(request: Row) -> tuple:
-        asked = request.request_id, request.dataset, request.algorithm
+        asked, nothing = (request.request_id, request.dataset, request.algorithm), [None] * 4
         if not request.runnable:
             wrong = [name.removesuffix("_ok") for name in CHECKS if not request[name]]
-            return *asked, "refused", f"bad {', '.join(wrong)}", None, None
+            return *asked, "refused", f"bad {', '.join(wrong)}", *nothing
+        if request.dataset not in csv_paths:
+            return *asked, "failed", "the dataset has no file with a header line", *nothing
+        paths = JobPaths.under(join(folder, f"request-{request.request_id}"), csv_paths[request.dataset])
         try:
-            csv_path = uploads.as_csv_folder(lines, request.dataset)
             report = run_job(
                 spark,
-                JobPaths.under(join(folder, f"request-{request.request_id}"), csv_path),
+                paths,
                 ModelSettings(request.algorithm, int(request.k), int(request.random_state)),
-                FeatureSettings(target=request.target_column),
+                FeatureSettings(request.target_column, (ids or {}).get(request.dataset, ())),
             )
         except Exception as error:
             log.exception("request %s failed", request.request_id)
-            return *asked, "failed", str(error).strip().partition("\n")[0], None, None
-        return *asked, "done", None, report.record_count, report.features.facts["width"]
+            return *asked, "failed", str(error).strip().partition("\n")[0], *nothing
+        sizes = report.record_count, report.features.facts["width"]
+        return *asked, "done", None, *sizes, paths.result, report.train.facts["cluster_rows"]
 
     return local_table(
         spark,
         concurrently(spark, [partial(run, request) for request in checked]),
         "request_id bigint, dataset string, algorithm string, status string, reason string, "
-        "record_count bigint, width int",
+        "record_count bigint, width int, result_path string, cluster_rows array<bigint>",
     )

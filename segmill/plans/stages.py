@@ -1,27 +1,39 @@
 """The three stages of the clustering job. They share nothing but their folders.
 
 Every stage replaces its output and marks it complete when it is whole. With ``reuse`` it leaves a
-complete output alone unless its input or its settings have changed.
+complete output alone unless its input or its settings have changed. A stage refuses input that the
+one before did not finish, and then leaves its own output as it was.
 """
 
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from segmill.functions import sql
+from segmill.operators.centres import Centres
 from segmill.operators.clustering import ClusterModel, ModelSettings
-from segmill.operators.coding import FeatureSettings, featurize
+from segmill.operators.coding import FeatureCoding, FeatureSettings
 from segmill.operators.manifest import Manifest
+from segmill.operators.ranking import value_at_share
 from segmill.operators.roles import ColumnRoles
-from segmill.plans.receipts import StageReport, read_receipt, run_stage
-from segmill.sources.csv_files import read_csv, read_declared_csv, read_exported_csv, replace_csv
-from segmill.sources.files import Folder
+from segmill.plans.receipts import StageReport, UnfinishedError, require_receipt, run_stage
+from segmill.sources.csv_files import has_line_break, read_csv, read_declared_csv, read_exported_csv, replace_csv
+from segmill.sources.files import Folder, join
+from segmill.sources.saved import save_coding
 from segmill.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
+# Where the feature folder keeps its coding and the result folder its model; Spark's readers pass over both.
+CODING = "_coding"
+MODEL = "_model.json"
+
+# Column metadata that tells a table which ingest began from a plain one, which has no receipt either.
+_INGESTED_INTO = "segmill.ingested_into"
+
 
 def ingest_stage(
     spark: SparkSession,
@@ -44,7 +56,9 @@ def ingest_stage(
             records = read_csv(spark, csv_path, **options)
         else:
             records = read_declared_csv(spark, csv_path, schema, misfits=misfits, **options)
-        record_count = replace_table(records, staged_path).count()
+        first, mark = records.columns[0], {_INGESTED_INTO: Folder(spark, staged_path).qualified()}
+        marked = records.withColumn(first, sql.column(first).alias(first, metadata=mark))
+        record_count = replace_table(marked, staged_path).count()
         log.info("staged %d records of %s", record_count, csv_path)
         return {"record_count": record_count}
 
@@ -61,11 +75,19 @@ def feature_stage(
     keep_intermediate: bool = False,
     reuse: bool = False,
 ) -> StageReport:
-    """Store every staged row with its feature vector and the ordered column lists, and report the ``width``."""
+    """Store every staged row with its feature vector, and report the ``width``.
+
+    The folder also keeps the ordered column lists, the input's column types and the fitted coding.
+    """
 
     def work() -> dict:
-        features = featurize(read_table(spark, staged_path), settings, keep_intermediate=keep_intermediate)
-        return asdict(Manifest.of(replace_table(features, feature_path)))
+        rows = read_staged(spark, staged_path)
+        coding = FeatureCoding.fit(rows, settings)
+        features = coding.transform(rows, skip_unseen=False, keep_intermediate=keep_intermediate)
+        manifest = Manifest.of(features)
+        replace_table(features.withMetadata(manifest.vector, manifest.metadata(coding.slot_names())), feature_path)
+        save_coding(spark, coding, join(feature_path, CODING))
+        return asdict(manifest) | {"input_schema": rows.schema.jsonValue()}
 
     recipe = asdict(settings) | {"keep_intermediate": keep_intermediate}
     return run_stage(spark, staged_path, feature_path, recipe, work, reuse)
@@ -79,31 +101,65 @@ def train_stage(
     *,
     target: str | None = None,
     single_file: bool = False,
+    unlikely_share: float | None = None,
     reuse: bool = False,
 ) -> StageReport:
     """Fit a stored feature table and export its readable rows, each with its cluster, as CSV.
 
-    ``target`` is the column to export beside the clusters; by default that of the feature table.
+    ``target`` is the column to export beside the clusters; by default that of the feature table. The
+    folder also keeps the model and, for a mixture with an ``unlikely_share``, the log density below
+    which that share of the rows lies. The report has the ``cluster_rows``.
     """
 
     def work() -> dict:
+        require_receipt(spark, feature_path)
         features = read_table(spark, feature_path)
         roles = _with_target(Manifest.of(features).roles, target, features.columns)
-        result = ClusterModel.fit(features, settings).result(features, roles)
-        replace_csv(result, result_path, single_file=single_file)
-        return {"schema": result.schema.jsonValue()}
+        model = ClusterModel.fit(features, settings)
+        cutoff = _density_cutoff(features, model, unlikely_share)
+        facts = export_result(model.result(features, roles), result_path, single_file)
+        Folder(spark, result_path).create_json(MODEL, model.to_document())
+        return facts | {"cluster_rows": list(model.cluster_rows), "density_cutoff": cutoff}
 
-    recipe = asdict(settings) | {"target": target, "single_file": single_file}
+    recipe = asdict(settings) | {"target": target, "single_file": single_file, "unlikely_share": unlikely_share}
     return run_stage(spark, feature_path, result_path, recipe, work, reuse)
 
 
-def read_result(spark: SparkSession, result_path: str, *, line_breaks: bool = True) -> DataFrame:
-    """The rows of a complete result folder, with the types that they were exported with."""
-    receipt = read_receipt(Folder(spark, result_path))
-    if receipt is None:
-        raise FileNotFoundError(f"{result_path} holds no complete result")
-    schema = StructType.fromJson(receipt["facts"]["schema"])
-    return read_exported_csv(spark, result_path, schema, line_breaks=line_breaks)
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet table, unless ingest or another Spark job began to write it and did not finish."""
+    folder = Folder(spark, path)
+    if folder.has("_temporary"):
+        raise UnfinishedError(f"{path} is being written, or its writer was stopped")
+    rows = read_table(spark, path)
+    if rows.schema[0].metadata.get(_INGESTED_INTO) == folder.qualified():
+        require_receipt(spark, path)
+    return rows
+
+
+def export_result(result: DataFrame, path: str, single_file: bool = False) -> dict:
+    """Replace a folder by CSV, and return the facts that :func:`read_result` needs."""
+    seen = Observation()
+    replace_csv(result.observe(seen, has_line_break(result).alias("line_breaks")), path, single_file=single_file)
+    return {"schema": result.schema.jsonValue(), "line_breaks": bool(seen.get["line_breaks"])}
+
+
+def read_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The rows of a complete result folder, with their types. Files without a line break in a field can be split."""
+    facts = require_receipt(spark, result_path)["facts"]
+    return read_exported_csv(spark, result_path, StructType.fromJson(facts["schema"]), line_breaks=facts["line_breaks"])
+
+
+def steady_density(column: str) -> str:
+    """SQL for a log density to six decimals, so that rounding cannot put equal rows on both sides of a cutoff."""
+    return f"rint({column} * 1e6) / 1e6"
+
+
+def _density_cutoff(features: DataFrame, model: ClusterModel, share: float | None) -> float | None:
+    if share is None or isinstance(model.clusters, Centres):
+        return None
+    prediction, density = sql.free_names(["prediction", "log_density"], features.columns)
+    scored = model.assign(features, prediction, log_density=density)
+    return value_at_share(scored.selectExpr(steady_density(density)), share)
 
 
 def _with_target(roles: ColumnRoles, target: str | None, columns: list[str]) -> ColumnRoles:

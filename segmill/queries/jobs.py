@@ -9,6 +9,7 @@ from segmill.operators.manifest import Manifest
 from segmill.operators.roles import cast_ints, fill_gaps
 from segmill.plans.job import DEFAULT_TARGET, JobPaths, run_job
 from segmill.plans.requests import CHECKS, check_requests, run_requests
+from segmill.plans.scoring import explain_result, score_stage
 from segmill.plans.stages import feature_stage, ingest_stage, read_result, train_stage
 from segmill.queries.common import (
     SETTINGS,
@@ -21,10 +22,19 @@ from segmill.queries.common import (
 from segmill.runtime import local_table
 from segmill.sources.csv_files import read_exported_csv, replace_csv
 from segmill.sources.scratch import scratch_folder
-from segmill.sources.tables import load_table, read_table
+from segmill.sources.tables import load_table, read_table, table_path
 
 MARKETING = FeatureSettings("subscribed", ("contact_id",))
 
+# The ids in the uploaded datasets. Most fit 32 bits, and by their type would become features.
+_DATASET_IDS = {
+    "accounts": ["account_id"],
+    "digits": ["image_id"],
+    "flowers": ["SampleId"],
+    "marketing": ["contact_id"],
+    "passengers": ["PassengerId"],
+}
+
 # Exported columns of the uploaded datasets, with the names and types under which they are reported.
 MARKETING_RESULT = {
     "contact_id": "contact_id bigint",
@@ -47,7 +57,7 @@ _PASSENGER_RESULT = {
     "Survived": "survived double",
     "prediction": "prediction int",
 }
-_FLOWER_RESULT = {
+FLOWER_RESULT = {
     "SampleId": "sample_id bigint",
     "Sepal.Length": "sepal_length double",
     "Sepal.Width": "sepal_width double",
@@ -67,7 +77,7 @@ def cluster_csv_one_shot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Uploaded passenger lists into three mixture components, in one call that ends in one result file."""
     paths = job_paths(spark, sf_dir, "passengers")
     run_job(spark, paths, ModelSettings("GMM", k=3), FeatureSettings("Survived", ("PassengerId",)), single_file=True)
-    return renamed(read_result(spark, paths.result, line_breaks=False), _PASSENGER_RESULT)
+    return renamed(read_result(spark, paths.result), _PASSENGER_RESULT)
 
 
 def cluster_csv_separate_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +86,7 @@ def cluster_csv_separate_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
     ingest_stage(spark, paths.csv, paths.staged)
     feature_stage(spark, paths.staged, paths.features, MARKETING)
     train_stage(spark, paths.features, paths.result, ModelSettings("GMM", k=6), target=MARKETING.target)
-    return renamed(read_result(spark, paths.result, line_breaks=False), MARKETING_RESULT)
+    return renamed(read_result(spark, paths.result), MARKETING_RESULT)
 
 
 def cluster_csv_task_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +94,7 @@ def cluster_csv_task_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
     paths = job_paths(spark, sf_dir, "flowers")
     for _ in range(2):
         run_job(spark, paths, ModelSettings("GMM", k=3), FeatureSettings("Species", ("SampleId",)), resume=True)
-    return renamed(read_result(spark, paths.result, line_breaks=False), _FLOWER_RESULT)
+    return renamed(read_result(spark, paths.result), FLOWER_RESULT)
 
 
 def cluster_csv_default_digits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +102,32 @@ def cluster_csv_default_digits(spark: SparkSession, sf_dir: str) -> DataFrame:
     paths = job_paths(spark, sf_dir, "digits")
     run_job(spark, paths, features=FeatureSettings(DEFAULT_TARGET, ("image_id",)))
     reported = {"image_id": "image_id bigint", "label": "label double", "prediction": "prediction int"}
-    return renamed(read_result(spark, paths.result, line_breaks=False), reported)
+    return renamed(read_result(spark, paths.result), reported)
+
+
+def explain_csv_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Uploaded marketing contacts in six clusters, each with its next best and the feature that decides against it."""
+    paths = job_paths(spark, sf_dir, "marketing")
+    run_job(spark, paths, ModelSettings("KMeans", k=6), MARKETING)
+    return explain_result(spark, paths.features, paths.result).selectExpr(
+        "BIGINT(contact_id) AS contact_id", "prediction", "runner_up", "column_name", "level_text"
+    )
+
+
+def score_with_saved_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Old and new contacts scored from a job's stored folders; those below the old ones' lowest 1% are unlikely."""
+    settings = ModelSettings("GMM", k=6)
+    feature_path, result_path = stored_features(spark, sf_dir, "campaign_contacts"), scratch_folder(spark, "result")
+    train_stage(spark, feature_path, result_path, settings, unlikely_share=0.01)
+
+    def scored(table: str) -> DataFrame:
+        path = scratch_folder(spark, "scored")
+        score_stage(spark, feature_path, result_path, table_path(sf_dir, table), path, staged=True)
+        rows, names = read_result(spark, path), [f"probability_{at}" for at in range(settings.k)]
+        shares = (name if name in rows.columns else f"0D AS {name}" for name in names)
+        return rows.selectExpr("contact_id", *shares, "prediction", "log_density", "is_unlikely")
+
+    return for_each_table(spark, ["campaign_contacts", "new_contacts"], scored)
 
 
 def build_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -155,7 +190,7 @@ def validate_job_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_job_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the job for every acceptable request, each in its own folders, and report how each request ended."""
     requests, lines = load_table(spark, sf_dir, "job_settings"), load_table(spark, sf_dir, "csv_lines")
-    return run_requests(requests, lines, scratch_folder(spark, "requests"))
+    return run_requests(requests, lines, scratch_folder(spark, "requests"), _DATASET_IDS)
 
 
 def _trained(spark: SparkSession, sf_dir: str, table: str, *runs: ModelSettings) -> DataFrame:

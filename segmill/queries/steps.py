@@ -213,4 +213,4 @@ def cluster_account_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The uploaded accounts in four k-means clusters, from file to file; dates and long numbers are ignored."""
     paths = JobPaths.under(scratch_folder(spark, "job"), uploaded_files(spark, sf_dir, "accounts"))
     run_job(spark, paths, ModelSettings("KMeans", k=4), FeatureSettings("is_active", ("account_id",)))
-    return read_result(spark, paths.result, line_breaks=False).select("account_id", "is_active", "prediction")
+    return read_result(spark, paths.result).select("account_id", "is_active", "prediction")

@@ -3,10 +3,15 @@
 The table has ``dataset``, ``file_id``, ``line_no`` (from 1, the header) and ``line_text``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions import csv_fields
+from segmill.runtime import collect_bounded, local_table
+from segmill.sources.files import join
 from segmill.sources.scratch import scratch_folder
 
 # Writer options that pass one column through verbatim: every special character is one that no line holds.
@@ -19,6 +24,8 @@ _VERBATIM = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+MOST_DATASETS = 100_000
+
 
 def of_dataset(lines: DataFrame, dataset: str) -> DataFrame:
     """The lines of one dataset."""
@@ -27,7 +34,7 @@ def of_dataset(lines: DataFrame, dataset: str) -> DataFrame:
 
 def records(lines: DataFrame) -> DataFrame:
     """The lines that are neither headers nor blank."""
-    return lines.where((F.col("line_no") != 1) & ~csv_fields.is_blank(F.col("line_text")))
+    return lines.where(_is_record())
 
 
 def dataset_headers(lines: DataFrame) -> DataFrame:
@@ -63,3 +70,28 @@ def as_csv_folder(lines: DataFrame, dataset: str) -> str:
     folder = scratch_folder(lines.sparkSession, "uploads")
     add_csv_files(of_dataset(lines, dataset), folder)
     return folder
+
+
+def as_csv_folders(lines: DataFrame) -> dict[str, str]:
+    """Like :func:`as_csv_folder` for every dataset that has a header, in two scans however many there are."""
+    spark, folder = lines.sparkSession, scratch_folder(lines.sparkSession, "uploads")
+    found = collect_bounded(dataset_headers(lines).select("dataset", "header"), MOST_DATASETS, "datasets")
+    numbers = local_table(spark, [(row.dataset, at) for at, row in enumerate(found)], "dataset string, number int")
+    headers = spark.sparkContext.broadcast([row.header for row in found])
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            new = sorted(set(batch["number"].unique().to_pylist()) - begun)
+            begun.update(new)
+            yield pa.record_batch([new, [False] * len(new), [headers.value[at] for at in new]], batch.schema)
+            yield batch.filter(batch["is_record"])
+
+    marked = lines.join(F.broadcast(numbers), "dataset").select("number", _is_record().alias("is_record"), "line_text")
+    headed = marked.mapInArrow(with_headers, marked.schema).sortWithinPartitions("number", "is_record")
+    headed.drop("is_record").write.mode("append").option("maxRecordsPerFile", 0).partitionBy("number").text(folder)
+    return {row.dataset: join(folder, f"number={at}") for at, row in enumerate(found)}
+
+
+def _is_record() -> Column:
+    return (F.col("line_no") != 1) & ~csv_fields.is_blank(F.col("line_text"))

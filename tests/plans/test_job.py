@@ -7,8 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from segmill import FeatureSettings, JobPaths, ModelSettings, featurize, read_result, run_job, train_stage
+from segmill import (
+    FeatureSettings,
+    JobPaths,
+    ModelSettings,
+    UnfinishedError,
+    feature_stage,
+    read_result,
+    run_job,
+    train_stage,
+)
 from segmill.plans import stages
+from segmill.sources.tables import replace_table
 
 MODEL = ModelSettings("KMeans", k=2)
 FEATURES = FeatureSettings("label", ("id",))
@@ -56,11 +66,12 @@ def test_only_the_stages_behind_a_change_run_again(spark, paths, resume):
 
 
 def test_a_restart_redoes_the_broken_stage_and_needs_no_csv(spark, paths, resume, monkeypatch):
-    def failing(*arguments, **options):
-        return featurize(*arguments, **options).withColumn("fault", F.assert_true(F.col("id") < 30, "disk full"))
+    def failing(rows, path):
+        return replace_table(rows.where(F.assert_true(F.col("id") < 30, "disk full").isNull()), path)
 
+    stages.ingest_stage(spark, paths.csv, paths.staged)
     with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
-        patched.setattr(stages, "featurize", failing)
+        patched.setattr(stages, "replace_table", failing)
         resume()
     with pytest.raises(FileNotFoundError):
         read_result(spark, paths.result)
@@ -71,8 +82,47 @@ def test_a_restart_redoes_the_broken_stage_and_needs_no_csv(spark, paths, resume
     assert sorted(row.id for row in read_result(spark, paths.result).collect()) == list(range(40))
 
 
+def test_an_edit_that_keeps_name_and_length_reruns_every_stage(spark, paths, resume):
+    resume()
+    upload = Path(paths.csv, "first.csv")
+    upload.write_text(upload.read_text().replace("30.5", "77.5"))
+    assert resume().stages_run == ["ingest", "features", "train"]
+    assert read_result(spark, paths.result).where("id = 3").first()[1] == 77.5
+    assert resume().stages_run == []
+
+
+@pytest.mark.parametrize("lost", ["_SUCCESS", "_receipt.json"])
+def test_a_stage_started_alone_refuses_unfinished_input_and_keeps_its_output(spark, paths, resume, lost):
+    resume()
+    for stage, source, output, settings in [
+        (feature_stage, paths.staged, paths.features, FEATURES),
+        (train_stage, paths.features, paths.result, MODEL),
+    ]:
+        Path(source, lost).unlink()
+        before = snapshot(output)
+        with pytest.raises(UnfinishedError):
+            stage(spark, source, output, settings, reuse=True)
+        assert snapshot(output) == before
+
+
+def test_features_are_made_from_a_plain_table_even_if_it_is_a_copy_of_a_staged_one(spark, paths, resume, tmp_path):
+    resume()
+    spark.read.parquet(paths.staged).write.parquet(str(tmp_path / "plain"))
+    (tmp_path / "plain" / "_SUCCESS").unlink()
+    assert feature_stage(spark, str(tmp_path / "plain"), paths.features, FEATURES).facts["width"] == 2
+
+
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+def test_the_receipt_says_whether_the_result_has_line_breaks(spark, paths, note):
+    spark.range(9).select((F.col("id") / 2).alias("x"), F.lit(note).alias("note")).write.parquet(paths.staged)
+    feature_stage(spark, paths.staged, paths.features)
+    report = train_stage(spark, paths.features, paths.result, MODEL, single_file=True)
+    assert report.facts["line_breaks"] == ("\n" in note)
+    assert [row.note for row in read_result(spark, paths.result).collect()] == [note] * 9
+
+
 def test_a_table_without_column_lists_is_no_feature_table(spark, paths, resume):
-    spark.range(3).write.parquet(paths.features)
+    stages.ingest_stage(spark, paths.csv, paths.features)
     with pytest.raises(ValueError, match="not a feature table"):
         train_stage(spark, paths.features, paths.result, MODEL)
     assert "features" in resume().stages_run

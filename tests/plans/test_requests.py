@@ -1,5 +1,7 @@
 """Checking and running requests, and staging all datasets."""
 
+from pyspark.sql import functions as F
+
 from segmill import read_result
 from segmill.plans.datasets import stage_datasets, staged_path
 from segmill.plans.requests import CHECKS, check_requests, run_requests
@@ -28,17 +30,20 @@ def test_each_mistake_fails_its_own_check(spark):
 
 
 def test_a_failing_run_spoils_no_other(spark, tmp_path):
-    lines = lines_table(spark, {("good", 1): ["x,y", "1,5", "2,6", "9,7"], ("featureless", 2): ["flag", "true"]})
+    good = ["x,y,id", "1,5,1", "2,6,90", "9,9,2"]
+    lines = lines_table(spark, {("good", 1): good, ("featureless", 2): ["flag", "true"]})
     asked = [(1, "good", "y"), (2, "featureless", ""), (3, "good", "z"), (4, "good", "x")]
     requests = local_table(spark, [(at, name, "KMeans", "2", None, target) for at, name, target in asked], REQUEST)
-    assert [row[3:] for row in run_requests(requests, lines, str(tmp_path)).collect()] == [
+    runs = run_requests(requests, lines, str(tmp_path), ids={"good": ["id"]}).collect()
+    assert [row[3:7] for row in runs] == [
         ("done", None, 3, 1),
         ("failed", "the table has no column that gives a feature", None, None),
         ("refused", "bad target", None, None),
         ("done", None, 3, 1),
     ]
-    assert read_result(spark, f"{tmp_path}/request-1/result").columns == ["x", "y", "prediction"]
-    assert read_result(spark, f"{tmp_path}/request-4/result").columns == ["y", "x", "prediction"]
+    assert [sorted(row.cluster_rows or []) for row in runs] == [[1, 2], [], [], [1, 2]]
+    assert read_result(spark, runs[0].result_path).columns == ["id", "x", "y", "prediction"]
+    assert read_result(spark, runs[3].result_path).columns == ["id", "y", "x", "prediction"]
 
 
 def test_any_dataset_name_is_staged_inside_the_folder(spark, tmp_path):
@@ -46,3 +51,14 @@ def test_any_dataset_name_is_staged_inside_the_folder(spark, tmp_path):
     assert sorted(stage_datasets(lines, str(tmp_path)).collect()) == [("", 1, 1, 0, 0), ("../up *", 2, 2, 3, 3)]
     assert len(list(tmp_path.iterdir())) == 2
     assert spark.read.parquet(staged_path(str(tmp_path), "../up *")).count() == 3
+
+
+def test_the_scans_of_the_lines_do_not_grow_with_the_datasets(spark, tmp_path):
+    def scans(dataset_count):
+        read = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+        lines = lines_table(spark, {(f"set {at}", at): ["a,b", "1,2"] for at in range(dataset_count)})
+        assert stage_datasets(lines.where(counted()), str(tmp_path)).count() == dataset_count
+        return read.value / (2 * dataset_count)
+
+    assert scans(1) == scans(5) == 3

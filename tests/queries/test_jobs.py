@@ -1,19 +1,26 @@
 """The file-to-file analyses: every record comes back in readable form, in a meaningful cluster."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from segmill import read_result
 from segmill.queries import jobs, steps
 from segmill.queries.jobs_sql import VALIDATE_JOB_SETTINGS
-from segmill.queries.uploads import ACCOUNT_FIELDS, FLOWER_FIELDS, MARKETING_FIELDS, PASSENGER_FIELDS
-from segmill.queries.uploads_sql import INGEST_ALL_DATASETS, typed_records
+from segmill.queries.uploads import FLOWER_FIELDS, MARKETING_FIELDS, PASSENGER_FIELDS
+from segmill.queries.uploads_sql import INFER_CSV_SCHEMA, INGEST_ALL_DATASETS, typed_records
 from tests.support import (
     assert_equal_points_agree,
     assert_informative_components,
     assert_settled_clusters,
+    cluster_means,
+    estimated_mixture,
     exported_points_and_labels,
+    feature_matrix,
+    posteriors_and_densities,
     read_arrow,
     run_sql,
+    squared_distances,
     total_explained_share,
 )
 
@@ -61,10 +68,12 @@ def test_stored_features_are_exported_with_six_centres(spark, tables, analysis,
 
 
 def test_accounts_keep_their_boolean_target(spark, tables):
-    records = run_sql(tables, typed_records("accounts", ACCOUNT_FIELDS))
+    columns = run_sql(tables, f"FROM ({INFER_CSV_SCHEMA}) WHERE dataset = 'accounts' ORDER BY field_no").to_pylist()
+    kinds = {row["column_name"].strip(): row["data_type"] for row in columns} | {"contract_no": "bigint"}
+    records = run_sql(tables, typed_records("accounts", ", ".join(map(" ".join, kinds.items()))))
     result = steps.cluster_account_files(spark, tables)
     assert result.toArrow().schema.field("is_active").type == pa.bool_()
-    assert set(exported_points_and_labels(result, records, "is_active")[1]) == set(range(4))
+    assert_settled_clusters(*exported_points_and_labels(result, records, "is_active"), 4)
 
 
 def test_exactly_the_runnable_requests_are_run(spark, tables):
@@ -74,4 +83,44 @@ def test_exactly_the_runnable_requests_are_run(spark, tables):
     assert {run.request_id: run.status for run in runs} == {
         request: "done" if is_runnable else "refused" for request, is_runnable in runnable.items()
     }
-    assert all(run.record_count == records[run.dataset] for run in runs if run.status == "done")
+    for run in (run for run in runs if run.status == "done"):
+        assert run.record_count == records[run.dataset] == sum(run.cluster_rows)
+        clusters = read_result(spark, run.result_path).select("prediction").toPandas().prediction
+        assert list(np.bincount(clusters, minlength=len(run.cluster_rows))) == run.cluster_rows
+
+
+def test_every_record_is_explained_by_its_most_telling_feature(spark, tables):
+    records = run_sql(tables, typed_records("marketing", MARKETING_FIELDS))
+    explained = jobs.explain_csv_assignments(spark, tables).toArrow().sort_by("contact_id").to_pandas()
+    order = np.argsort(records["contact_id"].to_numpy())
+    points, ids = feature_matrix(records, ["subscribed"])[order], records["contact_id"].to_numpy()[order]
+    np.testing.assert_array_equal(explained.contact_id, ids)
+    means, own = cluster_means(points, explained.prediction.to_numpy()), explained.prediction.to_numpy()
+    distances = squared_distances(points, means) + 1e9 * np.eye(6)[own]
+    assert (explained.runner_up == distances.argmin(axis=1)).mean() > 0.99
+    slots = ((points - means[explained.runner_up]) ** 2 - (points - means[own]) ** 2).argmax(axis=1)
+    numbers = ["balance", "yearly_spend", "age", "duration_s", "earlier_contacts"]
+    for (name, level), rows in explained.groupby(["column_name", "level_text"], dropna=False):
+        (slot,) = set(slots[rows.index])
+        if name in numbers:
+            assert slot == points.shape[1] - 5 + numbers.index(name) and rows.level_text.isna().all()
+        else:
+            texts = records[name].take(order).to_pylist()
+            assert list(points[:, slot]) == [(text or "unknown") == level for text in texts]
+
+
+def test_a_stored_mixture_scores_old_and_new_contacts_alike(spark, tables):
+    both = jobs.score_with_saved_mixture(spark, tables).toPandas()
+    scored = dict(list(both.sort_values("contact_id").groupby("table_name")))
+    old, contacts = scored["campaign_contacts"], read_arrow(tables, "campaign_contacts").sort_by("contact_id")
+    fitted = feature_matrix(contacts, ["subscribed"])
+    weights, means, covariances = estimated_mixture(fitted, old.filter(like="prob").to_numpy())
+    covariances += 1e-6 * np.eye(fitted.shape[1])
+    cutoff = np.sort(old.log_density)[-(-len(old) // 100) - 1]
+    for table, rows in scored.items():
+        given = read_arrow(tables, table).sort_by("contact_id")
+        points = feature_matrix(given.filter(np.isin(given["contact_id"], rows.contact_id)), ["subscribed"], contacts)
+        posteriors, densities = posteriors_and_densities(points, weights, means, covariances)
+        assert (np.abs(posteriors - rows.filter(like="prob")).max(axis=1) < 0.05).mean() > 0.95
+        assert (np.abs(densities - rows.log_density) < 0.1).mean() > 0.95
+        assert list(rows.is_unlikely) == list(rows.log_density < cutoff)
