@@ -37,7 +37,7 @@ class PivotSpace(NamedTuple):
         return distances.argmin(axis=1), distances.min(axis=1)
 
     def gaps(self, queries: np.ndarray, annuli: Annuli) -> tuple[np.ndarray, np.ndarray]:
-        """Per query and annulus: the distance to the pivot, and the least that the triangle inequality allows to a member."""
+        """Per query and annulus: the distance to the pivot, and the least possible distance to a member."""
         to_pivot = self._distances(np.pad(queries, ((0, 0), (0, 1))))[:, annuli.pivot]
         return to_pivot, np.maximum(0, np.maximum(to_pivot - annuli.outer, annuli.inner - to_pivot))
 
@@ -59,7 +59,9 @@ def lifted(vectors: np.ndarray, reach: float) -> np.ndarray:
 class Shard:
     """Vectors in the order of their keys, cut into annuli."""
 
-    def __init__(self, space: PivotSpace, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, distances: np.ndarray):
+    def __init__(
+        self, space: PivotSpace, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, distances: np.ndarray
+    ):
         self._space, self._ids, self._vectors = space, ids, vectors
         starts = run_starts(pivots, (np.arange(len(pivots)) - np.searchsorted(pivots, pivots)) // _ANNULUS_ROWS)
         self._bounds = np.append(starts, len(ids))
@@ -81,7 +83,8 @@ class Shard:
             members = slice(*self._bounds[annulus : annulus + 2])
             products = queries[visitors] @ self._vectors[members].T
             self.scored += products.size
-            rows, columns = np.nonzero((products >= floors[visitors, None]) & (ids[visitors, None] != self._ids[members]))
+            is_other = ids[visitors, None] != self._ids[members]
+            rows, columns = np.nonzero((products >= floors[visitors, None]) & is_other)
             askers, found = np.append(askers, visitors[rows]), np.append(found, self._ids[members][columns])
             scores = np.append(scores, products[rows, columns])
             order, counts = np.lexsort((found, -scores, askers)), np.bincount(askers)

@@ -17,7 +17,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def minimize(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float) -> None:
+def minimize(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence], steps: int, rate: float) -> None:
     """Change ``parameters`` in place by Adam (Kingma and Ba, 2015), with a rate that falls to 0."""
     means, squares = [np.zeros_like(each) for each in parameters], [np.zeros_like(each) for each in parameters]
     for step in range(1, steps + 1):

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A ``text`` that shows the licence ``label``. All ``key_phrases`` are mandatory; without any, the whole text is."""
+    """A ``text`` that shows the licence ``label``. Its ``key_phrases``, or else all of it, are mandatory."""
 
     label: str
     text: str

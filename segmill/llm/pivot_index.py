@@ -121,7 +121,8 @@ class PivotIndex:
             shards, *annuli = directory.value
             for some in _portions(batches, _BOUNDS_AT_ONCE // len(shards)):
                 away = np.abs(shards - some["home"].to_numpy()[:, None])
-                promising = space.ceilings(_matrix(some["vector"]), Annuli(*annuli)) >= some["floor"].to_numpy()[:, None]
+                ceilings = space.ceilings(_matrix(some["vector"]), Annuli(*annuli))
+                promising = ceilings >= some["floor"].to_numpy()[:, None]
                 askers, listed = np.nonzero(promising & (away >= steps.start) & (away < steps.stop))
                 distinct = run_starts(askers, shards[listed])
                 for first in range(0, len(distinct), _QUERIES_AT_ONCE):
@@ -145,7 +146,8 @@ class PivotIndex:
                     keys = whole["pivot"].to_numpy(), whole["distance"].to_numpy()
                     shard = Shard(space, whole["vec_id"].to_numpy(), _matrix(whole["vector"]), *keys)
                 for some in _portions([run], _QUERIES_AT_ONCE):
-                    found = shard.search(some["vec_id"].to_numpy(), _matrix(some["vector"]), some["floor"].to_numpy(), k)
+                    ids, floors = some["vec_id"].to_numpy(), some["floor"].to_numpy()
+                    found = shard.search(ids, _matrix(some["vector"]), floors, k)
                     yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
 
         together = self.entries.unionByName(visits, allowMissingColumns=True).repartitionById(self.shards, "shard")

@@ -77,7 +77,8 @@ class Network:
             hidden = np.maximum(inputs[batch] @ first + first_bias, 0)
             errors = (sigmoid(hidden @ second + second_bias) - labels[batch]) / _BATCH_ROWS
             blame = np.outer(errors, second) * (hidden > 0)
-            return inputs[batch].T @ blame + decay * first, blame.sum(axis=0), errors @ hidden + decay * second, errors.sum()
+            of_first, of_second = inputs[batch].T @ blame + decay * first, errors @ hidden + decay * second
+            return of_first, blame.sum(axis=0), of_second, errors.sum()
 
         minimize([first, first_bias, second, second_bias], gradients, _STEPS, _RATE)
         return cls(first / scale[:, None], first_bias - mean / scale @ first, second, second_bias)
@@ -91,7 +92,9 @@ class QualityClassifier:
     network: Network
 
     @classmethod
-    def fit(cls, rows: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> "QualityClassifier":
+    def fit(
+        cls, rows: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+    ) -> "QualityClassifier":
         """Learn from a corpus and a table of ``doc_id`` and ``quality``.
 
         Labels other than 0 and 1, and those of unknown documents, are ignored. Of several labels for

@@ -115,7 +115,8 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
         return f"array_join(array_sort(array_distinct({matches}.label)), ',')"
 
     scanned = scan_licenses(_documents(spark, sf_dir), LICENSE_NAMES + LICENSE_NOTICES)
-    return scanned.selectExpr("*", f"filter(matches, found -> found.template < {len(LICENSE_NAMES)}) AS names").selectExpr(
+    names = f"filter(matches, found -> found.template < {len(LICENSE_NAMES)}) AS names"
+    return scanned.selectExpr("*", names).selectExpr(
         "doc_id",
         "n_words",
         "BIGINT(size(names)) AS n_base",

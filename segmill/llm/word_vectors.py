@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmill.functions.vectors import matrix_rows
 from segmill.llm.arrays import Ragged, mixed, run_starts
 from segmill.llm.corpus import documents
 from segmill.llm.tasks import text_blocks, text_slices
@@ -74,7 +75,8 @@ def _looked_up(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
     hashes, (data, bounds) = words.hashed(), words.spellings
     lengths = np.minimum(words.spellings.lengths, _LONGEST_SHAPE).view(np.uint64)
     shapes = mixed(_KINDS[data[bounds[:-1]]] << 16 | _KINDS[data[bounds[1:] - 1]] << 8 | lengths)
-    return hashes, (mixed(hashes.values) % _WORD_ROWS).view(np.int64), (_WORD_ROWS + shapes % _SHAPE_ROWS).view(np.int64)
+    word_rows, shape_rows = mixed(hashes.values) % _WORD_ROWS, _WORD_ROWS + shapes % _SHAPE_ROWS
+    return hashes, word_rows.view(np.int64), shape_rows.view(np.int64)
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,7 @@ def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 np.add.at(sums, np.repeat(rows[words] * DIMENSIONS, _INDEX_ENTRIES) + dimensions, signs)
     sums = sums.reshape(_ROWS, DIMENSIONS)
     used = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"row": used, "sums": Ragged(sums[used].ravel(), DIMENSIONS * np.arange(len(used) + 1)).to_lists()})
+    yield pa.record_batch({"row": used, "sums": matrix_rows(sums[used])})
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 import re
 
 from segmill.runtime import local_table
+from tests.support import read_arrow
 
 SYLLABLES = "ka lo mi ren tu sa vel dor in ep ul ost é ñu".split()
 
@@ -64,6 +65,10 @@ def odd_corpus(spark, texts=()):
     return with_clashes(corpus(spark, rows)), documents
 
 
+def given_texts(tables):
+    return dict(sorted((row["doc_id"], row["text"] or "") for row in read_arrow(tables, "documents").to_pylist()))
+
+
 def by_id(rows):
     found = rows.collect()
     assert len({row.doc_id for row in found}) == len(found)

@@ -9,7 +9,7 @@ import pytest
 from segmill.llm import queries
 from segmill.llm.decontamination import MatchSettings, drop_contaminated, find_benchmark_items
 from segmill.llm.simhash import HammingIndex, fingerprint, window_fingerprints
-from tests.llm.support import by_id, corpus, edited, odd_corpus, prose
+from tests.llm.support import by_id, corpus, edited, given_texts, odd_corpus, prose
 from tests.support import read_arrow
 
 # Made-up benchmark items.
@@ -43,7 +43,8 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
 @pytest.mark.parametrize("settings", [MatchSettings(), MatchSettings(size_bits=64, index_bytes=12_000)])
 def test_items_are_found_anywhere_and_in_any_case_among_odd_rows(spark, settings):
     texts = [f"{prose(at, 20 * at)} {item} {prose(-at, 50)}" for at, item in enumerate(ITEMS)]
-    texts += [ITEMS[1], f"{prose(7, 20_000)} " + ITEMS[2].upper().replace(" ", ",\n"), f"{ITEMS[3]} {ITEMS[0]} {ITEMS[3]}"]
+    texts += [ITEMS[1], f"{prose(7, 20_000)} " + ITEMS[2].upper().replace(" ", ",\n")]
+    texts += [f"{ITEMS[3]} {ITEMS[0]} {ITEMS[3]}"]
     halves = ITEMS[4].split()
     rows, documents = odd_corpus(spark, [*texts, " ".join(halves[:30]), " ".join(halves[30:])])
     items = benchmark(spark, [*ITEMS, None, "", "...", (0, ITEMS[0]), (None, documents[1008])])
@@ -79,7 +80,7 @@ def test_empty_tables_and_texts_give_no_matches(spark, texts, items):
 def test_the_query_flags_the_documents_that_quote_an_item(spark, tables):
     items = read_arrow(tables, "benchmark")["text"].to_pylist()
     found = by_id(queries.benchmark_contamination(spark, tables))
-    quoting = {row["doc_id"]: any(item in (row["text"] or "") for item in items) for row in read_arrow(tables, "documents").to_pylist()}
+    quoting = {doc_id: any(item in text for item in items) for doc_id, text in given_texts(tables).items()}
     assert any(quoting.values()) and found.keys() == quoting.keys()
     assert all(found[doc_id].similarity == 1 for doc_id in found if quoting[doc_id])
     assert sum(found[doc_id].contaminated for doc_id in found if not quoting[doc_id]) <= sum(quoting.values())

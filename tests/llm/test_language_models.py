@@ -10,8 +10,7 @@ import pytest
 from segmill.llm import queries
 from segmill.llm.lattice import SubwordModel
 from segmill.llm.word_counts import WordCounts
-from tests.llm.support import by_id, corpus, lower_words, odd_corpus, prose
-from tests.support import read_arrow
+from tests.llm.support import by_id, corpus, given_texts, lower_words, odd_corpus, prose
 
 MODEL = SubwordModel.from_scores(
     {b" ": -2, b"a": -1, b"b": -1.5, b" a": -2.5, b"ab": -2, b"ba": -3, b"aba": -3.5, b" abab": -4, b"zz": -3, b"": -2}
@@ -64,7 +63,8 @@ def test_one_iteration_counts_pieces_by_their_posteriors(spark):
             for piece in pieces:
                 expected[piece] += weight / sum(other for other, _ in ways)
     adapted = MODEL.adapted(WordCounts.of(corpus(spark, texts)), iterations=1, prior_pieces=2)
-    np.testing.assert_allclose(np.exp(adapted.log_probabilities), [expected[p] / expected.total() for p in MODEL.pieces])
+    shares = [expected[piece] / expected.total() for piece in MODEL.pieces]
+    np.testing.assert_allclose(np.exp(adapted.log_probabilities), shares)
 
 
 def test_odd_rows_are_scored_whole_by_both_models(spark):
@@ -89,7 +89,7 @@ def test_an_empty_corpus_teaches_nothing_and_has_no_scores(spark):
 
 
 def test_adapting_a_vocabulary_raises_the_likelihood_of_held_out_documents(spark, tables, vocabularies):
-    texts = {row["doc_id"]: row["text"] or "" for row in read_arrow(tables, "documents").to_pylist()}
+    texts = given_texts(tables)
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     found = by_id(queries.lattice_scores(spark, tables))
     assert {doc_id for doc_id, row in found.items() if row.held_out} == held_out

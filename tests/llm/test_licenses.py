@@ -1,6 +1,7 @@
 """The licence scan against a plain search for its phrases."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -33,7 +34,8 @@ def test_names_are_found_wherever_their_words_stand_in_a_row(spark):
     phrases = [words_of(name.text) for name in LICENSE_NAMES]
     for doc_id, text in texts.items():
         words = words_of(text)
-        places = [(at, n) for at in range(len(words)) for n, own in enumerate(phrases) if words[at : at + len(own)] == own]
+        tried = product(range(len(words)), enumerate(phrases))
+        places = [(at, number) for at, (number, phrase) in tried if words[at : at + len(phrase)] == phrase]
         assert found[doc_id].n_words == len(words)
         assert found[doc_id].matches == [(at, number, LICENSE_NAMES[number].label, 1.0) for at, number in places]
 

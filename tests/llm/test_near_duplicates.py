@@ -34,7 +34,8 @@ def all_pairs(texts):
 
 def hard_texts():
     """A large group with outliers, a chain, a common passage, exact copies, and pairs about the threshold."""
-    base, passage, long, edge = prose("base", 100), prose("passage", 60), prose("chain", 400).split(), prose("edge", 44).split()
+    base, passage = prose("base", 100), prose("passage", 60)
+    long, edge = prose("chain", 400).split(), prose("edge", 44).split()
     texts = [edited(base, seed, 1 + seed % 4) for seed in range(150)]
     texts += [" ".join(long[start : start + 100]) for start in range(0, 300, 10)]
     texts += [f"{passage} {prose(seed, 4 + seed % 20)}" for seed in range(60)]

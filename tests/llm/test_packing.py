@@ -10,8 +10,7 @@ from hypothesis import strategies as st
 
 from segmill.llm import queries
 from segmill.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_packing
-from tests.llm.support import corpus, odd_corpus, prose
-from tests.support import read_arrow
+from tests.llm.support import corpus, given_texts, odd_corpus, prose
 
 
 def piece_by_piece(lengths, capacity):
@@ -30,7 +29,7 @@ def piece_by_piece(lengths, capacity):
 
 
 def filled_sequences(pieces, capacity):
-    """The size of every sequence, after checking that it has no gap, no overlap and at most two large pieces."""
+    """The size of every sequence, after checking that it has neither gap nor overlap and is not overfull."""
     sequences = defaultdict(list)
     for sequence, offset, length in sorted(pieces):
         assert offset == sum(sequences[sequence])
@@ -45,9 +44,9 @@ def filled_sequences(pieces, capacity):
 def test_the_plan_fills_sequences_like_matching_and_best_fit_on_single_pieces(case):
     capacity, lengths = case
     placed = {
-        each.first_rank + nth: (each.first_sequence + nth // each.each, each.offset + nth % each.each * each.length, each.length)
-        for each in plan_packing(Counter(lengths), capacity)
-        for nth in range(each.pieces)
+        rank + nth: (sequence + nth // each, offset + nth % each * length, length)
+        for length, rank, pieces, sequence, each, offset in plan_packing(Counter(lengths), capacity)
+        for nth in range(pieces)
     }
     assert [placed[rank][2] for rank in range(len(lengths))] == sorted(lengths, reverse=True)
     assert filled_sequences(placed.values(), capacity) == piece_by_piece(lengths, capacity)
@@ -81,7 +80,7 @@ def test_no_documents_give_no_pieces_and_overlong_pieces_are_refused(spark, toke
 
 def test_the_query_packs_all_documents_almost_without_waste(spark, tables, ids_of):
     packed = queries.packed_documents(spark, tables)
-    whole = {row["doc_id"]: np.array([*ids_of(row["text"]), 0], "<u4") for row in read_arrow(tables, "documents").to_pylist()}
+    whole = {doc_id: np.array([*ids_of(text), 0], "<u4") for doc_id, text in given_texts(tables).items()}
     assert sorted(packed.drop("sequence_id", "offset").collect()) == [
         (doc_id, at // 2048, at, len(ids[at : at + 2048]), zlib.crc32(ids[at : at + 2048]))
         for doc_id, ids in sorted(whole.items())

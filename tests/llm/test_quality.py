@@ -25,7 +25,9 @@ def good_or_spoiled(seed):
     words = prose(seed, 40 + seed % 90).split()
     if seed % 3:
         return " ".join(words)
-    return " ".join(f"{word.upper()}!!" for word in words) if seed % 2 else "".join(f"{word} " * 12 for word in words[:9])
+    if seed % 2:
+        return " ".join(f"{word.upper()}!!" for word in words)
+    return "".join(f"{word} " * 12 for word in words[:9])
 
 
 def test_words_with_the_same_neighbours_get_like_vectors_in_any_partitioning(spark):
@@ -63,7 +65,8 @@ def test_the_network_learns_a_curved_boundary_and_its_temperature_lowers_the_los
 def test_unlabelled_texts_are_told_apart_among_odd_rows_and_labels(spark):
     rows, texts = odd_corpus(spark, [*map(good_or_spoiled, range(400)), good_or_spoiled(1)])
     known = [(key, int(key % 3 > 0)) for key in range(250)]
-    classifier = QualityClassifier.fit(rows, label_table(spark, [*known, *known[:9], (300, None), (None, 0), (5000, 0)]))
+    labels = label_table(spark, [*known, *known[:9], (300, None), (None, 0), (5000, 0)])
+    classifier = QualityClassifier.fit(rows, labels)
     scores = {key: row.score for key, row in by_id(classifier.score(rows)).items()}
     assert scores.keys() == texts.keys() and all(0 <= score <= 1 for score in scores.values())
     assert sum((scores[key] >= 0.7) == (key % 3 > 0) for key in range(250, 400)) >= 147

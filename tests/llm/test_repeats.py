@@ -15,8 +15,7 @@ from segmill.llm import queries
 from segmill.llm.arrays import Ragged
 from segmill.llm.repeats import cut_repeats, remove_repeats
 from segmill.llm.suffix_sort import deep_shallow_sort
-from tests.llm.support import by_id, corpus, edited, odd_corpus, prose
-from tests.support import read_arrow
+from tests.llm.support import by_id, corpus, edited, given_texts, odd_corpus, prose
 
 STRINGS = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"a" * 9, b"ab" * 8]), max_size=7).map(b"".join)
 
@@ -37,7 +36,8 @@ def every_window(texts, size):
 
 def hard_texts(size):
     """Near copies, passages of about the limit in many places, repeats within a text, and texts of few letters."""
-    chance, base, passage = random.Random(size), prose("base", size), prose("passage", size).encode("ascii", "ignore").decode()
+    chance, base = random.Random(size), prose("base", size)
+    passage = prose("passage", size).encode("ascii", "ignore").decode()
     texts = [edited(base, seed, seed % 7) for seed in range(25)]
     texts += [f"{prose(seed, seed)}{passage[: size - 12 + seed % 20]}{prose(-seed, seed % 5)}" for seed in range(1, 90)]
     texts += ["".join(chance.choices("ab", [30, 1], k=3 * size)) for _ in range(8)]
@@ -78,8 +78,7 @@ def test_an_empty_corpus_has_no_repeats(spark):
 
 
 def test_the_query_digests_what_is_left_of_every_document(spark, tables):
-    texts = {row["doc_id"]: row["text"] for row in read_arrow(tables, "documents").to_pylist()}
     assert sorted(queries.repeated_passages(spark, tables).collect()) == [
         (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for key, size, spans, kept in every_window(texts, 400)
+        for key, size, spans, kept in every_window(given_texts(tables), 400)
     ]

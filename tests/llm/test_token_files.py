@@ -8,8 +8,8 @@ from pyarrow import orc
 
 from segmill.llm import queries
 from segmill.llm.token_files import StripeLayout, read_token_files, write_token_files
-from tests.llm.support import corpus, odd_corpus, prose
-from tests.support import plan_of, read_arrow
+from tests.llm.support import corpus, given_texts, odd_corpus, prose
+from tests.support import plan_of
 
 
 def stream(ids_of, texts):
@@ -35,7 +35,8 @@ def test_stripes_have_run_lengths_indexes_and_bloom_filters_that_prune(spark, tm
     def rows_scanned(doc_id):
         lookup = spark.read.orc(str(file)).where(f"doc_id = {doc_id}")
         lookup.collect()
-        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     rows = corpus(spark, [(2 * seed, prose(seed, 20)) for seed in range(4000)], partitions=1)
     write_token_files(rows, str(tmp_path / "ids"), tokenizer_file, 1, StripeLayout(2**16, 1000, 1e-6))
@@ -53,6 +54,5 @@ def test_stripes_have_run_lengths_indexes_and_bloom_filters_that_prune(spark, tm
 
 
 def test_the_query_reads_back_every_document(spark, tables, ids_of):
-    texts = dict(sorted((row["doc_id"], row["text"]) for row in read_arrow(tables, "documents").to_pylist()))
-    expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in stream(ids_of, texts)]
+    expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in stream(ids_of, given_texts(tables))]
     assert sorted(queries.stored_token_ids(spark, tables).collect()) == expected
