@@ -27,7 +27,7 @@ FAN_IN = 256
 _FAN_IN_BYTES = 128 * 2**20
 
 _BLOCK_CELLS = 2**19
-_LEAST_BLOCK_ROWS = 512
+_LEAST_BLOCK_ROWS = 1024
 _INLINE_PARAMETER_BYTES = 2**19
 
 # Fewer tasks return fewer partial results, but enough must remain for a cluster to scale out.
@@ -64,10 +64,9 @@ class Stopping:
 
 
 class Extent(NamedTuple):
-    """How many points there are, in how many blocks, with their mean, summed squared spread and range."""
+    """How many points there are, with their mean, summed squared spread and range."""
 
     rows: int
-    blocks: int
     mean: np.ndarray
     squares: float
     low: np.ndarray
@@ -148,7 +147,7 @@ def cached_points(features: DataFrame, row_cost: int = 0) -> Iterator[Points]:
     """Cache the vectors of a feature table.
 
     ``row_cost`` estimates how many numbers a pass touches per row. If the source has fewer splits
-    than there are cores, it decides over how many of them the blocks are worth spreading.
+    than there are cores, it decides over how many of them the rows are worth spreading.
     """
     manifest = Manifest.of(features)
     width, level_slots = manifest.width, manifest.level_slots
@@ -159,17 +158,16 @@ def cached_points(features: DataFrame, row_cost: int = 0) -> Iterator[Points]:
     def split(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
         return ((0, Block.of(batch[0].slice(at, step), width, level_slots)) for at in range(0, batch.num_rows, step))
 
+    vectors = features.select(arrow_input(manifest.vector).alias("vector"))
     with ExitStack() as caches:
-        blocks = caches.enter_context(cached_blocks(features.select(arrow_input(manifest.vector).alias("v")), split))
+        blocks = caches.enter_context(cached_blocks(vectors, split))
         measured = _run_passes(blocks, {0: Pass(_extent_of, (), _joint_extent)}, [0], 24 * width)
         if not measured:
             raise ValueError("there are no rows to fit")
         extent = Extent(*measured[0])
-        worthwhile = min(blocks.context.defaultParallelism, extent.blocks, extent.rows * row_cost // _CELLS_PER_TASK)
+        worthwhile = min(blocks.context.defaultParallelism, extent.rows * row_cost // _CELLS_PER_TASK)
         if worthwhile > blocks.getNumPartitions():
-            dealt = blocks.mapPartitionsWithIndex(lambda task, own: enumerate(own, task)).partitionBy(worthwhile)
-            blocks = dealt.values().persist(StorageLevel.MEMORY_AND_DISK)
-            caches.callback(blocks.unpersist)
+            blocks = caches.enter_context(cached_blocks(vectors.repartition(worthwhile), split))
         yield Points(blocks, level_slots, extent)
 
 
@@ -204,7 +202,7 @@ def _extent_of(block: Block) -> tuple:
     shares, mean = block.level_sums(np.ones((1, rows)))[0] / rows, numbers.mean(axis=0)
     squares = squared_norms(numbers - mean).sum() + rows * shares @ (1 - shares)
     low, high = np.append(np.floor(shares), numbers.min(axis=0)), np.append(np.ceil(shares), numbers.max(axis=0))
-    return rows, 1, np.append(shares, mean), squares, low, high
+    return rows, np.append(shares, mean), squares, low, high
 
 
 def _joint_extent(first: tuple, second: tuple) -> tuple:
@@ -212,7 +210,6 @@ def _joint_extent(first: tuple, second: tuple) -> tuple:
     gap, share = right.mean - left.mean, right.rows / (left.rows + right.rows)
     return (
         left.rows + right.rows,
-        left.blocks + right.blocks,
         left.mean + gap * share,
         left.squares + right.squares + gap @ gap * left.rows * share,
         np.minimum(left.low, right.low),
