@@ -11,6 +11,15 @@ from pyspark.sql import SparkSession
 # The file by which Spark marks a folder that it has written completely.
 COMMIT_MARKER = "_SUCCESS"
 
+# The unique names that this process has coined for subfolders. Nothing else is ever removed.
+_OWN_NAMES: set[str] = set()
+
+
+def new_name(prefix: str) -> str:
+    """An unused name for a subfolder that this process is about to make."""
+    _OWN_NAMES.add(name := f"{prefix}-{uuid.uuid4().hex}")
+    return name
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -89,7 +98,7 @@ class Folder:
 
     def make_temporary(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = new_name(prefix)
         made = self._child(name)
         self._system.mkdirs(made)
         self._system.deleteOnExit(made)
@@ -102,8 +111,14 @@ class Folder:
         try:
             yield made
         finally:
-            self._system.delete(self._hadoop_path(made), True)
-            self._system.cancelDeleteOnExit(self._hadoop_path(made))
+            self.remove_own(made.rpartition("/")[2])
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder if this process made it under a :func:`new_name`, and else leave it."""
+        if name in _OWN_NAMES:
+            _OWN_NAMES.remove(name)
+            self._system.delete(self._child(name), True)
+            self._system.cancelDeleteOnExit(self._child(name))
 
     def _unchecked(self):
         """The file system without the checksum files that Hadoop adds to a local one."""

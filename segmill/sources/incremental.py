@@ -27,7 +27,8 @@ class IncrementalTable:
     ``combine`` reduces rows to one per key and must be associative, like a sum or a maximum. Each
     delivery is stored as one part, and readers combine the parts. Once there are ``max_parts``, the
     newest parts of similar size are combined on writing, so a large old part is seldom rewritten.
-    Within a part, every value of the ``partition_by`` columns has its own files.
+    Within a part, every value of the ``partition_by`` columns has its own files. Parts that were
+    combined stay for running readers until the next such merge, which removes those that this process wrote.
     """
 
     def __init__(
@@ -44,7 +45,7 @@ class IncrementalTable:
         self._max_parts = max_parts
         self._partition_by = list(partition_by)
         self._journal = Journal(spark, path)
-        self._state = self._journal.latest() or {"parts": [], "merged": {}, "summary": None}
+        self._state = self._journal.latest() or {"parts": [], "superseded": [], "merged": {}, "summary": None}
 
     @property
     def summary(self) -> Any:
@@ -64,14 +65,18 @@ class IncrementalTable:
             rows = self._combine(self._scan(absorbed).unionByName(rows))
         name = self._journal.new_data_name()
         rows.write.partitionBy(self._partition_by).parquet(join(self._path, name))
+        expired = self._state["superseded"] if absorbed else []
         state = {
             "schema": rows.schema.jsonValue(),
             "parts": [*kept, {"name": name, "bytes": self._journal.folder.size_of(name)}],
+            "superseded": absorbed or self._state["superseded"],
             "merged": self._state["merged"] | {delivery.source: delivery.number},
             "summary": summary,
         }
         self._journal.append(state)
         self._state = state
+        for part in expired:
+            self._journal.folder.remove_own(part["name"])
         return True
 
     def read(self) -> DataFrame:

@@ -1,11 +1,10 @@
 """A folder of numbered JSON documents, of which the highest is the current one."""
 
-import uuid
 from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
-from segmill.sources.files import Folder
+from segmill.sources.files import Folder, new_name
 
 
 class Journal:
@@ -31,7 +30,7 @@ class Journal:
     @staticmethod
     def new_data_name() -> str:
         """An unused subfolder name for data that the next entry will name."""
-        return f"data-{uuid.uuid4().hex}"
+        return new_name("data")
 
     def _count_entries(self) -> int:
         """Entries are numbered without gaps, so a binary search finds the end without a listing."""

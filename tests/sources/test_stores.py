@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmill import FeatureCoding, ModelSettings, Segmenter, load_coding, load_segmenter, save_coding, save_segmenter
+from segmill.sources.files import Folder
 from segmill.sources.incremental import Delivery, IncrementalTable
 from segmill.sources.journal import Journal
-from segmill.sources.scratch import scratch_folder
+from segmill.sources.scratch import scratch_folder, working_tables
 
 
 def summed(rows):
@@ -46,6 +47,7 @@ def test_small_deliveries_are_compacted_without_rewriting_the_large_part(spark,
     assert dict(stored.groupBy("n").count().collect()) == {7: 2, 1: 49_998}
     assert base_files < set(stored.inputFiles())
     assert len({Path(name).parent for name in stored.inputFiles()}) <= 3
+    assert len(list(tmp_path.glob("data-*"))) <= 5
 
 
 def test_a_merge_stopped_after_writing_its_data_changes_nothing(spark, tmp_path, monkeypatch):
@@ -92,6 +94,16 @@ def test_saving_again_replaces_what_is_loaded(spark, tmp_path):
         load_segmenter(spark, str(tmp_path))
 
 
+def test_working_tables_go_with_their_block_and_foreign_folders_never(spark, tmp_path):
+    with working_tables(spark, "test") as store:
+        (file,) = store(ones(spark, 3)).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists()
+    (tmp_path / "data-foreign").mkdir()
+    Folder(spark, str(tmp_path)).remove_own("data-foreign")
+    assert (tmp_path / "data-foreign").exists()
+
+
 def test_scratch_folders_are_new_and_never_machine_local_on_a_cluster(spark):
     assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
