@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from segmill.functions import sql
 from segmill.llm.arrays import offsets_of
+from segmill.llm.tasks import prefer_small_batches
 from segmill.runtime import collect_bounded, local_table
 from segmill.sources.scratch import Store
 
@@ -33,6 +34,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 def documents(rows: DataFrame) -> DataFrame:
     """One ``doc_id`` and one non-null ``text`` per document, by the rules in :mod:`segmill.llm`."""
+    prefer_small_batches(rows.sparkSession)
     return one_per_id(rows.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "ifnull(CAST(text AS STRING), '') AS text"))
 
 

@@ -18,6 +18,18 @@ BLOCK_BYTES = 2**19
 # What a row costs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python workers 4 MB at a time, unless the session has chosen a size.
+
+    With the default of 64 MB, every worker and its feeder in the JVM hold on to several times that.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts with about ``size`` bytes, which bounds a task's working arrays."""
