@@ -41,7 +41,7 @@ def scan_licenses(rows: DataFrame, templates: Sequence[Template] = LICENSE_NAMES
     words, weighted by inverse document frequency, that stand around there.
 
     A null or empty text has no words and no matches. Rows without an id are left out, a repeated id
-    gives one row, other columns are ignored, and an empty corpus gives no rows. No text is shuffled.
+    gives one row, other columns are ignored, and an empty corpus gives no rows.
     """
     if not 0 < sum(len(_words(template.text)) for template in templates) <= MOST_TEMPLATE_WORDS:
         raise ValueError(f"the templates are broadcast, and must have from 1 to {MOST_TEMPLATE_WORDS:,} words")
