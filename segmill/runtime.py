@@ -33,8 +33,8 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]], at_onc
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small result, such as model parameters, as a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    columns = list(zip(*rows, strict=True)) or [[] for _ in fields]
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)
 
 
 def array_table(spark: SparkSession, columns: Sequence[np.ndarray], schema: str) -> DataFrame:
