@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by hooking and shortcutting (Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +9,25 @@ from segmill.sources.scratch import Store
 def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
     """Every ``node`` of a table of id pairs that can reach a smaller one, with the smallest such as its ``root``.
 
-    Each iteration hands a node from its parents on to their lowest parents, and then ties all its
-    parents to the lowest of them. Paths halve every time, until each component is one star.
+    A node's parent is its smallest neighbour. Each iteration moves the edge to the parent on to the
+    grandparent, and every other edge to the parents of both its ends, until each component is one
+    star. The joins are with a stored table, so adaptive execution splits a hub's edges among tasks.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
+    edges = _downward(links, *links.columns)
     while True:
-        lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lower")
-        gathered = store(
-            edges.join(lowest, "root", "left")
-            .groupBy("node")
-            .agg(F.collect_set(F.coalesce("lower", "root")).alias("parents"), F.count("lower").alias("moves"))
-            .selectExpr("node", "parents", "array_min(parents) AS root", "moves > 0 OR size(parents) > 1 AS changed")
+        parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        onward = edges.join(parents, "node").join(parents.toDF("root", "beyond"), "root", "left")
+        moved = store(
+            onward.selectExpr(
+                "IF(root = parent, node, parent) AS one",
+                "ifnull(beyond, root) AS other",
+                "root <> parent OR beyond IS NOT NULL AS changed",
+            )
         )
-        if not gathered.where("changed").count():
-            return gathered.select("node", "root")
-        edges = gathered.selectExpr("explode(array_append(array_remove(parents, root), node)) AS node", "root")
+        if not moved.where("changed").count():
+            return parents.toDF("node", "root")
+        edges = _downward(moved, "one", "other")
+
+
+def _downward(pairs: DataFrame, *ends: str) -> DataFrame:
+    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")

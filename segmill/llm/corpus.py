@@ -52,6 +52,16 @@ def filter_ids(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, F.col("doc_id") == F.col(name), how)
 
 
+def in_groups(rows: DataFrame, key: str, having: str, measures: Sequence[str], store: Store) -> DataFrame:
+    """The rows whose group by ``key`` meets the SQL condition ``having``, with their group's ``measures``.
+
+    The groups are aggregated and stored first. Adaptive execution can then split a hot key's rows
+    among tasks, which it cannot do in a join that also finishes an aggregation.
+    """
+    groups = rows.groupBy(key).agg(F.expr(having).alias("wanted"), *map(F.expr, measures))
+    return rows.join(store(groups.where("wanted").drop("wanted")), key)
+
+
 def running_total(rows: DataFrame, order: Sequence[str | Column], amount: str, output: str, store: Store) -> DataFrame:
     """Add the sum of ``amount`` over all earlier rows. The rows are sorted and summed across many tasks."""
 

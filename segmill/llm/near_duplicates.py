@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from segmill.llm.arrays import Ragged, offsets_of
 from segmill.llm.components import smallest_reachable
-from segmill.llm.corpus import documents, filter_ids, one_per_id, running_total
+from segmill.llm.corpus import documents, filter_ids, in_groups, one_per_id, running_total
 from segmill.llm.minhash import Resemblance, link_documents
 from segmill.llm.tasks import text_blocks
 from segmill.sources.scratch import Store, materialize, working_tables
@@ -45,9 +45,9 @@ def near_duplicate_classes(
     docs = documents(rows)
     with working_tables(rows.sparkSession, "near-duplicates") as store:
         signed = store(_signed(docs, resemblance))
-        copies = store(_links_between_equal_sets(signed))
+        copies = store(_links_between_equal_sets(signed, store))
         sizes = signed.select("doc_id", "n_shingles")
-        prefixes = _prefixes(filter_ids(signed, copies, "anti"), resemblance).join(sizes, "doc_id")
+        prefixes = _prefixes(filter_ids(signed, copies, "anti"), resemblance, store).join(sizes, "doc_id")
         weighed = prefixes.withColumn("weight", F.col("n_shingles") + 2 * resemblance.coordinates)
         tiled = _in_tiles(weighed, ["opener", "doc_id"], tile_shingles, store)
         texts = store(filter_ids(docs, tiled, "semi"))
@@ -56,7 +56,7 @@ def near_duplicate_classes(
         classes = smallest_reachable(copies.union(close), store)
         found = _relabelled(sizes.withColumn("label", F.col("doc_id")), classes)
 
-        undecided = store(_undecided(_relabelled(tiled.withColumn("label", F.col("doc_id")), classes)))
+        undecided = store(_undecided(_relabelled(tiled.withColumn("label", F.col("doc_id")), classes), store))
         if undecided.count():
             retiled = _in_tiles(undecided, ["opener", "label", "doc_id"], tile_shingles, store)
             remote = store(_links(_meeting_cells(retiled), texts, resemblance))
@@ -88,17 +88,16 @@ def _signed(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>")
 
 
-def _links_between_equal_sets(signed: DataFrame) -> DataFrame:
-    groups = signed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("members"))
-    return signed.join(groups.where("members > 1"), "digest").where("doc_id <> original").select("doc_id", "original")
+def _links_between_equal_sets(signed: DataFrame, store: Store) -> DataFrame:
+    copies = in_groups(signed, "digest", "count(*) > 1", ["min(doc_id) AS original"], store)
+    return copies.where("doc_id <> original").select("doc_id", "original")
 
 
-def _prefixes(signed: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _prefixes(signed: DataFrame, resemblance: Resemblance, store: Store) -> DataFrame:
     """Per ``doc_id`` that may have a partner: the shared keys of its ``prefix``, and their lists' smallest id."""
     postings = signed.select("doc_id", F.explode("signature").alias("key"))
-    lists = postings.groupBy("key").agg(F.count("*").alias("members"), F.min("doc_id").alias("opener"))
     return (
-        postings.join(lists.where("members > 1"), "key")
+        in_groups(postings, "key", "count(*) > 1", ["count(*) AS members", "min(doc_id) AS opener"], store)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("members", "key", "opener"))).alias("shared"))
         .where(F.size("shared") >= resemblance.least_collisions)
@@ -108,9 +107,10 @@ def _prefixes(signed: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _in_tiles(members: DataFrame, order: list[str], size: int, store: Store) -> DataFrame:
-    """Add a ``tile`` that holds about ``size`` of ``weight``, and whether the document is among its ``leading`` ones."""
+    """Add a ``tile`` that holds about ``size`` of ``weight``, and whether the document is a ``leading`` one."""
     placed = running_total(members, order, "weight", "place", store)
-    return placed.selectExpr(*members.columns, f"place DIV {size} AS tile", f"place % {size} < {_OVERLAP * size} AS leading")
+    leading = f"place % {size} < {_OVERLAP * size} AS leading"
+    return placed.selectExpr(*members.columns, f"place DIV {size} AS tile", leading)
 
 
 def _neighbour_cells(tiled: DataFrame) -> DataFrame:
@@ -118,14 +118,12 @@ def _neighbour_cells(tiled: DataFrame) -> DataFrame:
     return tiled.selectExpr("doc_id", "prefix", "doc_id AS label", f"{cells} AS low").withColumn("high", F.col("low"))
 
 
-def _undecided(labelled: DataFrame) -> DataFrame:
+def _undecided(labelled: DataFrame, store: Store) -> DataFrame:
     """The documents of the lists that span both classes and tiles, with only those lists in their prefix."""
     postings = labelled.select("doc_id", "label", "weight", "tile", F.explode("prefix").alias("key"))
-    lists = postings.groupBy("key").agg(
-        F.expr("min(label) < max(label) AND min(tile) < max(tile)").alias("open"), F.min("doc_id").alias("opener")
-    )
+    spanning = "min(label) < max(label) AND min(tile) < max(tile)"
     return (
-        postings.join(lists.where("open"), "key")
+        in_groups(postings, "key", spanning, ["min(doc_id) AS opener"], store)
         .groupBy("doc_id", "label", "weight")
         .agg(F.collect_list("key").alias("prefix"), F.min("opener").alias("opener"))
     )
