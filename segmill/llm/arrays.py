@@ -44,6 +44,11 @@ class Ragged(NamedTuple):
         """The chosen sequences, in that order."""
         return slices(self.values, self.offsets[chosen], self.offsets[chosen + 1])
 
+    def padded(self, width: int, filler: int) -> np.ndarray:
+        """A matrix with the first ``width`` values of each sequence, and ``filler`` where there are fewer."""
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(self.values, (0, width)), width)
+        return np.where(np.arange(width) < self.lengths[:, None], windows[self.offsets[:-1]], filler)
+
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Per sequence, the sum of ``terms``, which holds one number for each value."""
         return np.bincount(self.owners, terms, len(self.offsets) - 1).astype(float, copy=False)

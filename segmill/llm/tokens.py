@@ -1,24 +1,29 @@
 """Turning whole texts into token ids with a ``tokenizers`` vocabulary file."""
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from segmill.llm.arrays import Ragged
+from segmill.llm.arrays import Ragged, mixed, offsets_of, slices
 from segmill.llm.tasks import per_worker
 from segmill.llm.words import AS_WRITTEN, Words
 
-TOKEN_BLOCK_BYTES = 3 * 2**20
+TOKEN_BLOCK_BYTES = 2**20
 
-_ID_BYTES = 4
-_REMEMBERED_WORDS = 2**19
-_LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_CALL = 256
+# The encoder remembers one word per slot, if the word is shorter than a key and has few enough ids.
+_SLOTS = 2**21
+_KEY_BYTES = 24
+_HELD_IDS = 8
+
+_WORDS_PER_CALL = 64
+_WORD_END = -1
 _DIVIDER = b" ^ "
 _PROBE = "One two,  three.\n\nFour's\tfive,six.\r\n 78 é... \x0b\x0c9,\n"
 
@@ -40,7 +45,7 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _WordMemory(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
         self._divider = self._ids(_DIVIDER)
         self.by_words = len(self._divider) == 1 and np.array_equal(
             self._encode_words(pa.array([_PROBE])).values, self._ids(_PROBE.encode())
@@ -48,47 +53,65 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The 32-bit ids of every text of a column without nulls."""
-        if self.by_words:
-            ids, offsets = self._encode_words(texts)
-        else:
-            ids, offsets = _unpacked([self._ids(text).tobytes() for text in texts.cast(pa.binary()).to_numpy(False)])
+        ids, offsets = self._encode_words(texts) if self.by_words else self._encode_singly(texts)
         return Ragged(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
 
     def _encode_words(self, texts: pa.Array) -> Ragged:
-        distinct, numbers = Words.of(_spaced_punctuation(texts), AS_WRITTEN).numbered()
-        words = distinct.to_numpy(False).tolist()
-        packed = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            for at, ids in zip(some, self._ids_of_each([words[at] for at in some])):
-                packed[at] = ids
-                if len(words[at]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[at]] = ids
-        # Frequent words are met early, so the latest ones make room.
-        if len(self._known) > _REMEMBERED_WORDS:
-            while len(self._known) > 0.75 * _REMEMBERED_WORDS:
-                self._known.popitem()
-        tokens = _unpacked(packed).take(numbers.values)
+        words, numbers = Words.of(_spaced_punctuation(texts), AS_WRITTEN).numbered()
+        tokens = self._memory.ids_of(words, self._encode_together).take(numbers.values)
         return Ragged(tokens.values, tokens.offsets[numbers.offsets])
 
-    def _ids_of_each(self, words: list[bytes]) -> list[bytes]:
-        """One call for all words costs half as much as one each, but fails if a word has the divider's id."""
-        ids = self._ids(_DIVIDER.join(words))
-        dividers = np.flatnonzero(ids == self._divider[0]).tolist()
-        if len(dividers) != len(words) - 1:
-            return [self._ids(word).tobytes() for word in words]
-        data = ids.tobytes()
-        return [data[_ID_BYTES * (start + 1) : _ID_BYTES * end] for start, end in pairwise([-1, *dividers, len(ids)])]
+    def _encode_together(self, words: pa.Array) -> Ragged:
+        """One call for many words costs half as much as one each, but fails if a word has the divider's id."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), _DIVIDER)
+        parts = [np.zeros(0, np.int32)]
+        for text, (first, end) in zip(joined.to_pylist(), pairwise(bounds)):
+            ids = self._ids(text)
+            ids[dividers := np.flatnonzero(ids == self._divider[0])] = _WORD_END
+            if len(dividers) != end - first - 1:
+                ids, offsets = self._encode_singly(words[first:end])
+                ids = np.insert(ids, offsets[1:-1], _WORD_END)
+            parts.append(np.append(ids, _WORD_END))
+        marked = np.concatenate(parts)
+        ends = np.flatnonzero(marked == _WORD_END)
+        return Ragged(np.delete(marked, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_singly(self, texts: pa.Array) -> Ragged:
+        ids = [self._ids(text) for text in texts.cast(pa.binary()).to_pylist()]
+        return Ragged(np.concatenate(ids), offsets_of(list(map(len, ids))))
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoded.ids, np.int32)
 
 
-def _unpacked(packed: list[bytes]) -> Ragged:
-    data, offsets = Ragged.of_bytes(pa.array(packed, pa.large_binary()))
-    return Ragged(data.view(np.int32), offsets // _ID_BYTES)
+class _WordMemory:
+    """The ids of recent words, in a table of fixed size. A word's key is its bytes, padded with spaces."""
+
+    def __init__(self, id_type: np.dtype):
+        self._keys = np.zeros((_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_SLOTS, _HELD_IDS), id_type)
+        self._sizes = np.zeros(_SLOTS, np.uint8)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ids of distinct words. Those that are not remembered come from ``encode``, and take over their slots."""
+        spellings = Ragged.of_bytes(words)
+        keys, is_short = spellings.padded(_KEY_BYTES, ord(" ")).view(np.uint64), spellings.lengths < _KEY_BYTES
+        slots = (reduce(lambda total, part: mixed(total + part), keys.T, 0) % len(self._keys)).view(np.int64)
+        held, sizes = self._ids.take(slots, axis=0), self._sizes[slots].astype(np.int64)
+        new = np.flatnonzero((self._keys.take(slots, axis=0) != keys).any(axis=1) | ~is_short)
+        fresh = encode(words.take(new))
+        fitting = np.flatnonzero(is_short[new] & (fresh.lengths <= _HELD_IDS))
+        self._remember(slots[new[fitting]], keys[new[fitting]], fresh.take(fitting))
+        starts = np.arange(0, held.size, _HELD_IDS)
+        starts[new], sizes[new] = held.size + fresh.offsets[:-1], fresh.lengths
+        return slices(np.append(held, fresh.values).astype(np.int32), starts, starts + sizes)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: Ragged) -> None:
+        slots, first = np.unique(slots, return_index=True)
+        self._keys[slots], self._sizes[slots] = keys[first], ids.lengths[first]
+        self._ids[slots] = ids.padded(_HELD_IDS, 0)[first]
 
 
 def _spaced_punctuation(texts: pa.Array) -> pa.Array:

@@ -47,7 +47,7 @@ def test_groups_are_not_cut_between_batches():
 
 @pytest.mark.parametrize("name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_whole_texts(vocabularies, monkeypatch, name, by_words):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_SLOTS", 50)
     definition = (vocabularies / name).read_text()
     encoder, tokenizer = tokens.TokenEncoder(definition, end_id=7), Tokenizer.from_str(definition)
     assert encoder.by_words == by_words
