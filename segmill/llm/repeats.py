@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from segmill.functions import sql
 from segmill.llm.arrays import Ragged
-from segmill.llm.corpus import documents, one_per_id
+from segmill.llm.corpus import documents, in_groups, one_per_id
 from segmill.llm.stretches import SPANS, STRETCHES, Windows
 from segmill.llm.tasks import text_blocks, whole_groups
 from segmill.sources.scratch import materialize, working_tables
@@ -57,7 +57,7 @@ def remove_repeats(rows: DataFrame, least_bytes: int = 400) -> DataFrame:
 
 def _with_repeats(docs: DataFrame, windows: Windows, bucket_stretches: int) -> DataFrame:
     """The documents with the ascending ``starts`` and the ``ends`` of their repeats, or nulls. Repeats may overlap."""
-    # Every join below shares this one shuffle of the texts.
+    # Fetching the contested stretches and cutting the texts share this one shuffle.
     by_id = docs.repartition("doc_id")
     excerpts, levels = _excerpts(docs, windows), []
     for width in (windows.band**2, windows.band, 1):
@@ -105,10 +105,10 @@ def _shared_stretches(excerpts: DataFrame, windows: Windows, width: int) -> Data
 
     with working_tables(excerpts.sparkSession, "stretches") as store:
         stretches = store(excerpts.mapInArrow(cut_stretches, STRETCHES))
-        shared = store(stretches.join(stretches.groupBy("bucket").count().where("count > 1"), "bucket", "semi"))
+        shared = store(in_groups(stretches, "bucket", "count(*) > 1", [], store))
         place = F.struct("doc_id", "start")
         variants = shared.groupBy("bucket", "digest").agg(F.count("*").alias("twins"), F.min(place).alias("first"))
-        variants = variants.join(variants.groupBy("bucket").agg(F.count("*").alias("variants")), "bucket")
+        variants = in_groups(store(variants), "bucket", "true", ["count(*) AS variants"], store)
         marked = shared.join(variants, ["bucket", "digest"]).select(
             *("doc_id", "start", "size", "anchor", "bucket"),
             (F.col("twins") > 1).alias("copied"),
@@ -129,7 +129,7 @@ def _with_bytes(stretches: DataFrame, docs: DataFrame) -> DataFrame:
             named = wanted.append_column("doc_id", block["doc_id"].take(owners))
             yield named.append_column("text", pa.array(parts, pa.binary()))
 
-    lists = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", "bucket")).alias("wanted"))
+    lists = stretches.groupBy("doc_id").agg(F.expr("collect_list(struct(start, size, anchor, bucket)) AS wanted"))
     schema = "start int, size int, anchor int, bucket bigint, doc_id bigint, text binary"
     return docs.join(lists, "doc_id").mapInArrow(fetch, schema)
 
@@ -143,8 +143,8 @@ def _cut(whole_characters: bool) -> Column:
         spans = [[] for _ in kept]
         for at in np.flatnonzero(starts.is_valid()).tolist():
             spans[at], kept[at] = _without(kept[at], starts[at].as_py(), ends[at].as_py(), whole_characters)
-        span = pa.struct({"start": pa.int32(), "end": pa.int32()})
-        return pa.StructArray.from_arrays([pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], ["spans", "kept"])
+        listed = pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+        return pa.StructArray.from_arrays([listed, pa.array(kept, pa.binary())], ["spans", "kept"])
 
     return cut_spans("text", "starts", "ends")
 
