@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,12 @@ _HELD_IDS = 8
 _WORDS_PER_CALL = 64
 _WORD_END = -1
 _DIVIDER = b" ^ "
-_PROBE = "One two,  three.\n\nFour's\tfive,six.\r\n 78 é... \x0b\x0c9,\n"
+
+_MARKS = ".,;:!?#$%&*"
+_SMALL, _CAPITAL, _MARK, _SPACE, _OTHER = range(5)
+_MEMBERS = {_SMALL: ascii_lowercase, _CAPITAL: ascii_uppercase, _MARK: _MARKS, _SPACE: " \n"}
+_KINDS = bytes(next((kind for kind in _MEMBERS if chr(byte) in _MEMBERS[kind]), _OTHER) for byte in range(256))
+_PROBE = f"one Two,  three.\n\nFour's\t{'a'.join(_MARKS)} B{_MARKS}\r\n 78 é... \x0b\x0c9,\n"
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], "TokenEncoder"]:
@@ -36,8 +42,8 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Cal
 class TokenEncoder:
     """Encodes texts without added special tokens, truncation or padding, and appends ``end_id`` to each.
 
-    A tokenizer that drops white space and splits off punctuation gives a word the same ids wherever it
-    stands. If a probe shows this, it is asked only about words that the encoder does not remember.
+    A tokenizer that drops case and white space and splits off punctuation gives a word the same ids
+    wherever it stands. If a probe shows this, it is asked only about words that are not remembered.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -57,7 +63,7 @@ class TokenEncoder:
         return Ragged(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
 
     def _encode_words(self, texts: pa.Array) -> Ragged:
-        words, numbers = Words.of(_spaced_punctuation(texts), AS_WRITTEN).numbered()
+        words, numbers = Words.of(_plainer(texts), AS_WRITTEN).numbered()
         tokens = self._memory.ids_of(words, self._encode_together).take(numbers.values)
         return Ragged(tokens.values, tokens.offsets[numbers.offsets])
 
@@ -114,9 +120,10 @@ class _WordMemory:
         self._ids[slots] = ids.padded(_HELD_IDS, 0)[first]
 
 
-def _spaced_punctuation(texts: pa.Array) -> pa.Array:
-    """The texts with a space before every full stop or comma that follows one of a-z; far fewer words differ."""
+def _plainer(texts: pa.Array) -> pa.Array:
+    """The texts without the capitals that begin words, and with a space between a letter and a mark after it."""
     data, offsets = Ragged.of_bytes(texts)
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    marks = marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
+    kinds, data = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8), data.copy()
+    data[1:-1][(kinds[:-2] == _SPACE) & (kinds[1:-1] == _CAPITAL) & (kinds[2:] == _SMALL)] += ord("a") - ord("A")
+    marks = np.flatnonzero((kinds[:-1] <= _CAPITAL) & (kinds[1:] == _MARK)) + 1
     return Ragged(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)).to_binary()

@@ -12,6 +12,7 @@ from segmill.llm.words import LOWER_CASE, Words
 from tests.llm.support import ODD_ROWS, lower_words, prose
 
 PARTS = ["a", "b", "A", "abcdefgh", " ", " ", "\n", "\x00", "é", "\u0301", "\u00a0", ".", ",", "'s", "^", "7", "Σ"]
+PARTS += ["J", "\u030c", "!", "*", "<|endoftext|>", "<|Endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1, max_size=6)
 
 
