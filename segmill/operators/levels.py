@@ -92,7 +92,7 @@ def extend_sketches(
     sketches = []
     for name in columns:
         new = _sketch(name, fill_value)
-        sketches.append(f"hll_union({new}, X'{bytes.fromhex(earlier[name]['sketch']).hex()}')" if earlier else new)
+        sketches.append(f"hll_union({new}, X'{earlier[name]['sketch']}')" if earlier else new)
     described = "sketch -> named_struct('sketch', hex(sketch), 'estimate', hll_sketch_estimate(sketch))"
     ((found,),) = rows.agg(F.expr(f"transform(CAST({sql.array(sketches)} AS ARRAY<BINARY>), {described})")).collect()
     return {name: entry.asDict() for name, entry in zip(columns, found)}
