@@ -2,7 +2,8 @@
 
 The model draws pieces independently until it draws the end. A text is its lower-cased words, each
 after one space. No piece spans two words, so the lattice of a text is the chain of its words'
-lattices, and the forward recursion runs once for every distinct word of a block.
+lattices, and the forward recursion runs once for every distinct word of a block. A long word, as in a
+script without spaces, is such a chain too: it is cut at places that none of its pieces spans.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from segmill.llm.arrays import Ragged, ranges
+from segmill.llm.arrays import Ragged, ranges, run_starts
 from segmill.llm.corpus import documents
 from segmill.llm.tasks import per_worker, text_blocks, text_slices
 from segmill.llm.word_counts import END, WORD_BLOCK_BYTES, WordCounts
@@ -23,7 +24,10 @@ from segmill.llm.words import LOWER_CASE, Words
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-# Counting pieces keeps a word's whole lattice in memory, so it takes a longer word in parts of this size.
+# Longer words are cut into parts of about this size where no segmentation is lost, and these are walked side by side.
+_PART_BYTES = 32
+
+# Counting pieces keeps a part's whole lattice in memory, so it cuts a longer one even through its pieces.
 _COUNTED_BYTES = 128
 
 
@@ -123,15 +127,17 @@ class _Lattice:
 
     def marginals(self, strings: Ragged) -> np.ndarray:
         """The logarithm of each string's probability, summed over its segmentations."""
-        order = np.argsort(-strings.lengths)
+        parts, owners = self._independent_parts(strings)
+        order = np.argsort(-parts.lengths)
         totals = np.zeros(len(order))
-        for _, _, forward in self._steps(strings, order):
-            totals[order[: len(forward)]] = forward
-        return totals
+        for _, _, forward in self._steps(parts, order):
+            totals[: len(forward)] = forward
+        return np.bincount(owners[order], totals)
 
     def expected_uses(self, strings: Ragged, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to occur in ``counts`` copies of the strings."""
-        parts = -(-strings.lengths // _COUNTED_BYTES)
+        strings, owners = self._independent_parts(strings)
+        parts, counts = -(-strings.lengths // _COUNTED_BYTES), counts[owners]
         starts = np.repeat(strings.offsets[:-1], parts) + _COUNTED_BYTES * ranges(np.zeros_like(parts), parts)
         strings, counts = Ragged(strings.values, np.append(starts, len(strings.values))), np.repeat(counts, parts)
         order = np.argsort(-strings.lengths)
@@ -145,6 +151,28 @@ class _Lattice:
             np.add.at(uses, nodes.ravel(), flows.ravel())
         return uses[self._piece_nodes]
 
+    def _independent_parts(self, strings: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The strings with the long ones cut at places that every segmentation shares, and each part's string."""
+        long = np.flatnonzero(strings.lengths > _PART_BYTES)
+        starts = ranges(strings.offsets[long], strings.lengths[long])
+        limits = np.repeat(strings.offsets[long + 1], strings.lengths[long])
+        ends = self._piece_ends(strings.values, starts, limits)
+        cuts = ends[(np.maximum.accumulate(ends) == starts + 1) & (ends < limits)]
+        cuts = cuts[run_starts(cuts // _PART_BYTES)]
+        places = np.searchsorted(strings.offsets, cuts)
+        owners = np.insert(np.arange(len(strings.lengths)), places, places - 1)
+        return Ragged(strings.values, np.insert(strings.offsets, places, cuts)), owners
+
+    def _piece_ends(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Where the longest piece ends that begins at each start and does not pass its limit."""
+        ends, walking, nodes, size = starts + 1, np.arange(len(starts)), self._first_nodes[data[starts]], 1
+        while (going := (nodes > 0) & (starts[walking] + size < limits[walking])).any():
+            walking = walking[going]
+            nodes, size = self._children[nodes[going], data[starts[walking] + size]], size + 1
+            arrived = walking[self._weights[nodes] > -np.inf]
+            ends[arrived] = starts[arrived] + size
+        return ends
+
     def _steps(self, strings: Ragged, longest_first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The forward recursion, a byte at a time, with a column for each string that has not ended.
 

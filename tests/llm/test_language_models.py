@@ -1,6 +1,7 @@
 """The subword lattice against an enumeration of all segmentations, and word counts against a counter."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -67,6 +68,24 @@ def test_one_iteration_counts_pieces_by_their_posteriors(spark):
     np.testing.assert_allclose(np.exp(adapted.log_probabilities), shares)
 
 
+def test_long_words_lose_no_segmentation_by_being_cut(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("aaabbbzzqé漢", k=size)) for size in (31, 32, 33, 64, 500, 20_000)]
+    texts = [*words, " ".join(words), "ab" * 200, "z" * 301 + "q" * 40]
+    scores = by_id(MODEL.score(corpus(spark, texts, partitions=1)))
+    for doc_id, text in enumerate(texts):
+        assert scores[doc_id].log10_probability == pytest.approx(forward(spelled(text)), rel=1e-10)
+
+
+def test_the_pieces_of_a_long_word_are_counted_as_in_short_ones(spark):
+    def shares(texts):
+        adapted = MODEL.adapted(WordCounts.of(corpus(spark, texts)), iterations=1, prior_pieces=1e-9)
+        chances = dict(zip(adapted.pieces, np.exp(adapted.log_probabilities)))
+        return [chances[piece] / chances[b"q"] for piece in (b"a", b"b", b"ab", b"ba", b"aba")]
+
+    assert shares(["qababab" * 300]) == pytest.approx(shares(["qababab"] * 300))
+
+
 def test_odd_rows_are_scored_whole_by_both_models(spark):
     rows, texts = odd_corpus(spark, [prose(seed, 80) for seed in range(12)])
     scores = by_id(MODEL.score(rows))
