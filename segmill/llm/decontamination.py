@@ -1,8 +1,9 @@
-"""Finding the documents that contain a benchmark item, verbatim or lightly edited.
+"""Finding the documents that contain a benchmark item: verbatim, lightly edited or in part.
 
 Windows of the items' sizes slide over every document a word at a time, and each gets a SimHash
 fingerprint. A multi-index over the items' fingerprints returns all that lie within a Hamming
-radius, and the exact weighted similarity of the shingles of item and window decides.
+radius, and the exact weighted similarity of the shingles of item and window decides. One further
+window size, that of a passage, finds the documents that quote only a part of an item.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmill.llm.arrays import Ragged, run_starts, slices
+from segmill.llm.arrays import Ragged, mixed, ranges, run_starts, slices
 from segmill.llm.corpus import documents, filter_ids, one_per_id
 from segmill.llm.simhash import HammingIndex, fingerprint, window_fingerprints
 from segmill.llm.tasks import per_worker, text_blocks
@@ -31,6 +32,8 @@ _CHARACTER_BYTES = 8
 
 _SHINGLES_COMPARED_AT_ONCE = 2**19
 
+_NO_ALIGNMENTS = np.zeros((0, 3), np.int64)
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -43,6 +46,10 @@ class MatchSettings:
     own. That keeps the number of sizes logarithmic. An item is indexed by its first and its last window
     of that size, so a verbatim copy is always at distance 0, and it is verified at its full size.
 
+    With ``passage_words``, a document also holds an item if it quotes that many consecutive words of it,
+    however low the similarity. A passage in more than ``passage_holders`` items is a stock phrase, such
+    as an instruction, and shows nothing by itself.
+
     No index takes much more than ``index_bytes``; a larger benchmark takes several passes.
     """
 
@@ -50,8 +57,14 @@ class MatchSettings:
     radius: int = 11
     least_similarity: float = 0.6
     size_bits: int = 3
+    passage_words: int | None = None
+    passage_holders: int = 3
     index_bytes: int = 64 * 2**20
 
+    def __post_init__(self) -> None:
+        if self.passage_words is not None and self.passage_words < self.shingle_words:
+            raise ValueError("a passage must have at least as many words as a shingle")
+
 
 def find_benchmark_items(rows: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """Per ``doc_id`` and ``item_id`` found in it: the ``first_word``, from 0, and ``similarity`` of the best window.
@@ -117,16 +130,23 @@ class _ItemIndex:
             )
             for size, entries in windows.items()
         }
+        self._passages: dict[int, _Passages] = {}
+        if settings.passage_words:
+            size = settings.passage_words - settings.shingle_words + 1
+            self._passages[size] = _Passages(self._items, size, settings.passage_holders)
 
     def matches(self, block: pa.RecordBatch) -> pa.RecordBatch:
         """The best verified window of every pair of a text and an item."""
         texts = self._shingles(block["text"])
-        found = np.unique(np.vstack([np.zeros((0, 3), np.int64), *self._candidates(texts)]), axis=0)
+        near, quoted = self._candidates(texts)
+        found, origins = np.unique(np.vstack([quoted, near]), axis=0, return_index=True)
         portions = run_starts(np.cumsum(self._items.lengths[found[:, 1]]) // _SHINGLES_COMPARED_AT_ONCE)
         similarities = np.concatenate([self._similarities(texts, *some.T) for some in np.split(found, portions[1:])])
         owners, items, starts = found.T
-        best = np.lexsort((starts, -similarities, items, owners))[run_starts(owners, items)]
-        best = best[similarities[best] >= self._settings.least_similarity]
+        pairs = run_starts(owners, items)
+        best = np.lexsort((starts, -similarities, items, owners))[pairs]
+        is_quoted = np.logical_or.reduceat(origins < len(quoted), pairs)
+        best = best[is_quoted | (similarities[best] >= self._settings.least_similarity)]
         return pa.record_batch(
             {
                 "doc_id": block["doc_id"].take(owners[best]),
@@ -139,17 +159,21 @@ class _ItemIndex:
     def _shingles(self, texts: pa.Array) -> Ragged:
         return Words.of(pc.utf8_lower(texts), LETTERS_AND_DIGITS).shingles(self._settings.shingle_words)
 
-    def _candidates(self, texts: Ragged) -> Iterator[np.ndarray]:
-        """Rows of a text, an item, and the shingle at which the item would begin."""
-        if not self._indexes:
-            return
-        for size, first, fingerprints in window_fingerprints(texts.values, list(self._indexes)):
-            probes, entries = self._indexes[size].search(fingerprints)
-            if len(probes):
-                starts, (items, leads) = first + probes, self._windows[size][entries].T
-                owners = np.searchsorted(texts.offsets, starts, "right") - 1
-                yield np.column_stack([owners, items, starts - leads])[starts + size <= texts.offsets[owners + 1]]
-        # A text that is shorter than a window stands in for it as a whole.
+    def _candidates(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The :func:`_alignments` of the windows that are near an item, and of those that quote a passage."""
+        near, quoted = [_NO_ALIGNMENTS], [_NO_ALIGNMENTS]
+        if self._indexes:
+            for size, first, fingerprints in window_fingerprints(texts.values, list(self._indexes | self._passages)):
+                if size in self._passages:
+                    quoted.append(self._passages[size].quoted_in(texts, first, fingerprints))
+                if size in self._indexes:
+                    probes, entries = self._indexes[size].search(fingerprints)
+                    near.append(_alignments(texts, first + probes, size, *self._windows[size][entries].T))
+            near.extend(self._short_candidates(texts))
+        return np.vstack(near), np.vstack(quoted)
+
+    def _short_candidates(self, texts: Ragged) -> Iterator[np.ndarray]:
+        """A text that is shorter than a window stands in for it as a whole."""
         short = np.flatnonzero((texts.lengths > 0) & (texts.lengths < max(self._indexes)))
         fingerprints = np.array([fingerprint(texts.at(text)) for text in short], np.uint64)
         for size, index in self._indexes.items():
@@ -174,3 +198,32 @@ class _ItemIndex:
         """The inverse item frequency of each shingle; one that no item holds weighs like the rarest."""
         places = np.minimum(np.searchsorted(self._known, shingles), len(self._known) - 1)
         return np.log1p(len(self._ids) / np.where(self._known[places] == shingles, self._holders[places], 1))
+
+
+class _Passages:
+    """A Hamming index of every window of ``size`` shingles that at most ``most_holders`` of some items hold."""
+
+    def __init__(self, items: Ragged, size: int, most_holders: int):
+        self._items, self._size = items, size
+        starts = ranges(items.offsets[:-1], np.maximum(items.lengths - size + 1, 0))
+        contents = reduce(lambda total, shift: mixed(total + items.values[starts + shift]), range(size), 0)
+        order = np.argsort(contents, kind="stable")
+        distinct = order[run_starts(contents[order], items.owners[starts[order]])]
+        holders = np.diff(run_starts(contents[distinct]), append=len(distinct))
+        self._starts = starts[distinct[np.repeat(holders <= most_holders, holders)]]
+        runs = [fingerprints for _, _, fingerprints in window_fingerprints(items.values, [size])]
+        self._index = HammingIndex(np.concatenate([np.zeros(0, np.uint64), *runs])[self._starts], radius=0)
+
+    def quoted_in(self, texts: Ragged, first: int, fingerprints: np.ndarray) -> np.ndarray:
+        """The :func:`_alignments` of the windows from shingle ``first`` on that equal a passage."""
+        probes, entries = self._index.search(fingerprints)
+        starts, sources, shifts = first + probes, self._starts[entries], np.arange(self._size)
+        equal = (texts.values[starts[:, None] + shifts] == self._items.values[sources[:, None] + shifts]).all(axis=1)
+        items = np.searchsorted(self._items.offsets, sources[equal], "right") - 1
+        return _alignments(texts, starts[equal], self._size, items, sources[equal] - self._items.offsets[items])
+
+
+def _alignments(texts: Ragged, starts: np.ndarray, size: int, items: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """Rows of a text, an item, and the shingle at which the item would begin, for the windows within one text."""
+    owners = np.searchsorted(texts.offsets, starts, "right") - 1
+    return np.column_stack([owners, items, starts - leads])[starts + size <= texts.offsets[owners + 1]]

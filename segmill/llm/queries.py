@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from segmill.llm.arrays import Ragged
 from segmill.llm.corpus import documents
-from segmill.llm.decontamination import find_benchmark_items
+from segmill.llm.decontamination import MatchSettings, find_benchmark_items
 from segmill.llm.lattice import SubwordModel
 from segmill.llm.license_notices import LICENSE_NAMES, LICENSE_NOTICES
 from segmill.llm.licenses import scan_licenses
@@ -31,6 +31,7 @@ TOKENIZER = "word_bpe_49k.json"
 SUBWORD_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 LEAST_QUALITY = 0.7
+LEAK_SETTINGS = MatchSettings(passage_words=13)
 URL_RULES = (
     Rule("allow", "com"),
     Rule("block", "example.com", "/en/"),
@@ -95,9 +96,9 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document: whether it holds a benchmark item, how many, and the similarity of the closest."""
+    """For every document: whether it holds a benchmark item or 13 words of one, how many, and the best similarity."""
     docs = _documents(spark, sf_dir)
-    matches = find_benchmark_items(docs, load_table(spark, sf_dir, "benchmark"))
+    matches = find_benchmark_items(docs, load_table(spark, sf_dir, "benchmark"), LEAK_SETTINGS)
     found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
     every = documents(docs).join(found, "doc_id", "left").fillna(0)
     return every.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "similarity")

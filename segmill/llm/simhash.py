@@ -40,21 +40,23 @@ class HammingIndex:
 
     Two fingerprints within ``radius`` differ in at most ``radius // 4`` bits of some block. Every
     entry is listed under all block values that near to its own, so four lookups miss none of them.
+    A radius under 3 needs only ``radius + 1`` of the blocks, since one of those must be equal.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints = fingerprints
         self._radius = radius
+        self._blocks = min(_BLOCKS, radius + 1)
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
-        keys = (_block_keys(fingerprints)[:, None] ^ flips).ravel()
-        sizes = np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES)
+        keys = (_block_keys(fingerprints, self._blocks)[:, None] ^ flips).ravel()
+        sizes = np.bincount(keys, minlength=self._blocks * _BLOCK_VALUES)
         entries = np.argsort(keys) // len(flips) % len(fingerprints)
         self._lists = Ragged(entries.astype(np.int32), offsets_of(sizes).astype(np.int32))
         self._occupied = sizes > 0
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the probe and of the entry for every pair within the radius, up to four times each."""
-        keys = _block_keys(probes)
+        keys = _block_keys(probes, self._blocks)
         hits = np.flatnonzero(self._occupied.take(keys))
         listed = self._lists.take(keys[hits])
         askers = np.repeat(hits % len(probes), listed.lengths)
@@ -70,5 +72,6 @@ def _majority(counts: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(counts.ravel() > size // 2, bitorder="little").view(np.uint64)
 
 
-def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-    return np.add(fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T, _BLOCK_BASES, order="C").ravel()
+def _block_keys(fingerprints: np.ndarray, blocks: int) -> np.ndarray:
+    values = fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+    return np.add(values[:blocks], _BLOCK_BASES[:blocks], order="C").ravel()

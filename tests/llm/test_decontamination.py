@@ -72,9 +72,34 @@ def test_edited_copies_are_found_with_their_exact_similarity(spark):
     assert found[60].similarity == pytest.approx(weighed(pairs(copies[60])) / weighed(pairs(ITEMS[4])))
 
 
+def test_every_passage_of_an_item_is_found_and_no_shorter_one(spark):
+    words = ITEMS[4].split()
+    quotes = [" ".join(words[at : at + size]) for size in (13, 12) for at in range(53)]
+    texts = [f"{prose(at, 70)} before {quote} after {prose(-at, 70)}" for at, quote in enumerate(quotes)]
+    rows, _ = odd_corpus(spark, [*texts, " ".join(words[:7]), " ".join(words[6:13]), ITEMS[0], ITEMS[5]])
+    found = by_id(find_benchmark_items(rows, benchmark(spark, ITEMS), queries.LEAK_SETTINGS))
+    assert [tuple(found.pop(doc_id)) for doc_id in (108, 109)] == [(108, 0, 0, 1.0), (109, 5, 0, 1.0)]
+    assert sorted(match[:3] for match in found.values()) == [(at, 4, 71 - at) for at in range(53)]
+    assert all(0.05 < match.similarity < 0.2 for match in found.values())
+
+
+def test_a_stock_phrase_of_many_items_is_no_leak_but_a_refrain_of_one_is(spark):
+    instruction, refrain = prose("instruction", 14), prose("refrain", 13)
+    items = [f"{instruction} {prose(seed, 40)}" for seed in range(4)] + [f"{refrain} again " * 6]
+    texts = [f"{prose('a', 60)} {middle} {prose('b', 60)}" for middle in (instruction, refrain, items[2])]
+    found = find_benchmark_items(corpus(spark, texts), benchmark(spark, items), queries.LEAK_SETTINGS)
+    assert sorted(match[:2] for match in found.collect()) == [(1, 4), (2, 2)]
+
+
+@pytest.mark.parametrize("settings", [MatchSettings(), queries.LEAK_SETTINGS])
 @pytest.mark.parametrize("texts, items", [([], ITEMS), (ITEMS, []), (ITEMS, [None]), ([None, ""], ITEMS)])
-def test_empty_tables_and_texts_give_no_matches(spark, texts, items):
-    assert find_benchmark_items(corpus(spark, texts), benchmark(spark, items)).collect() == []
+def test_empty_tables_and_texts_give_no_matches(spark, texts, items, settings):
+    assert find_benchmark_items(corpus(spark, texts), benchmark(spark, items), settings).collect() == []
+
+
+def test_items_that_are_all_shorter_than_a_passage_are_found_whole(spark):
+    found = find_benchmark_items(corpus(spark, ITEMS), benchmark(spark, ITEMS[:1]), queries.LEAK_SETTINGS)
+    assert found.collect() == [(0, 0, 0, 1.0)]
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, tables):
