@@ -39,8 +39,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. An empty benchmark drops none."""
-    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item or quote a passage of one. An empty benchmark drops none."""
+    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"), queries.LEAK_SETTINGS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
