@@ -42,6 +42,9 @@ class Windows:
         A stretch is a run of windows with the same anchor, which lies in the same ``width`` of their
         positions. Its ``bucket`` hashes the bytes that all such windows must share; the smaller the
         width, the more those are, up to the whole window. Its ``digest`` hashes all its bytes.
+
+        Padding and other periodic text gives the same stretch over and over. Of those in a row, only
+        the first and the last within a window's length are returned, since they cover the others.
         """
         texts = Ragged.of_bytes(excerpts["text"])
         windows = ranges(texts.offsets[:-1], texts.lengths - self.size + 1)
@@ -50,10 +53,13 @@ class Windows:
         firsts = run_starts(anchors, leads)
         starts, sizes = windows[firsts], np.diff(firsts, append=len(windows)) + self.size - 1
         anchors, leads, data = anchors[firsts], leads[firsts], texts.values.tobytes()
-        shared = self.size - width + 1
-        buckets = (xxh3_64_intdigest(data[at : at + shared], lead) for at, lead in _pairs(anchors - leads, leads))
         digests = [xxh3_128_digest(data[start : start + size]) for start, size in _pairs(starts, sizes)]
         owners = np.searchsorted(texts.offsets, starts, "right") - 1
+        alike = run_starts(owners, starts // self.size, *np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T)
+        kept = np.union1d(alike, np.append(alike[1:], len(starts)) - 1)
+        owners, starts, sizes, anchors, leads = (column[kept] for column in (owners, starts, sizes, anchors, leads))
+        shared = self.size - width + 1
+        buckets = (xxh3_64_intdigest(data[at : at + shared], lead) for at, lead in _pairs(anchors - leads, leads))
         return pa.record_batch(
             {
                 "doc_id": excerpts["doc_id"].take(owners),
@@ -61,7 +67,7 @@ class Windows:
                 "size": sizes.astype(np.int32),
                 "anchor": (anchors - starts).astype(np.int32),
                 "bucket": np.fromiter(buckets, np.uint64).view(np.int64),
-                "digest": pa.array(digests, pa.binary()),
+                "digest": pa.array(digests, pa.binary()).take(kept),
             }
         )
 

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from segmill.llm import queries
 from segmill.llm.arrays import Ragged
 from segmill.llm.repeats import cut_repeats, remove_repeats
+from segmill.llm.stretches import Windows
 from segmill.llm.suffix_sort import deep_shallow_sort
 from tests.llm.support import by_id, corpus, edited, given_texts, odd_corpus, prose
 
@@ -64,6 +65,19 @@ def test_exactly_the_repeated_windows_go_however_buckets_are_split(spark, size,
     assert sorted(cut_repeats(rows, size, bucket_stretches).collect()) == list(every_window(texts, size))
 
 
+def test_periodic_text_goes_exactly_where_it_repeats(spark):
+    units = ["a", "-=", "0, ", "é", "abcdefg", "<td></td>" * 3 + "<tr>"]
+    runs = [(unit * 700)[:size] for unit in units for size in (49, 50, 51, 52, 99, 100, 101, 180, 700)]
+    texts = [f"{prose(at, at % 9)}{run}{prose(-at, at % 4)}" for at, run in enumerate(runs)]
+    texts += ["q" * 50, "r" * 51, f"head{' ' * 150_000}tail"]
+    assert sorted(cut_repeats(corpus(spark, texts), 50).collect()) == list(every_window(dict(enumerate(texts)), 50))
+
+
+def test_padding_gives_two_stretches_per_window_length():
+    windows, padding = Windows(400), pa.record_batch({"doc_id": [1], "start": [0], "text": [b" " * 40_000]})
+    assert windows.stretches(padding, windows.band**2).num_rows <= 200
+
+
 def test_texts_stay_valid_and_documents_that_were_only_repeats_go(spark):
     passage = prose("shared", 30)
     rows, texts = odd_corpus(spark, [f"one à{passage}é one", f"two Š{passage}è two", passage])
