@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 import zlib
 from collections import Counter
 
@@ -56,6 +57,22 @@ def test_the_marginal_is_the_sum_over_all_segmentations(spark):
         assert scores[doc_id].log10_probability == pytest.approx(math.log10(expected))
 
 
+def test_the_scores_of_a_unigram_vocabulary_keep_their_differences(tmp_path):
+    def entry(piece, score, kind=1):
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    # A made-up vocabulary file, written field by field: the unknown piece, a control piece and three others.
+    path = tmp_path / "unigram.model"
+    pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("\N{LOWER ONE EIGHTH BLOCK}a", -1.25), ("b", -2.5), ("ab", -4)]
+    path.write_bytes(b"".join(entry(*piece) for piece in pieces))
+    model = SubwordModel.from_sentencepiece(str(path))
+    scores = dict(zip(model.pieces, model.log_probabilities))
+    assert [scores[piece] - scores[b"ab"] for piece in (b" a", b"b", b"z")] == pytest.approx([2.75, 1.5, 0])
+    assert not {b"<unk>", b"<s>"} & scores.keys()
+    assert np.exp(model.log_probabilities).sum() == pytest.approx(1)
+
+
 def test_one_iteration_counts_pieces_by_their_posteriors(spark):
     texts, expected = ["abab ab", "abab", "b é"], Counter({piece: 2 * chance for piece, chance in CHANCES.items()})
     for text in texts:
