@@ -98,6 +98,11 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def portions(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The positions of ``sizes`` in runs that add up to about ``limit``. There is always at least one run."""
+    return np.split(np.arange(len(sizes)), run_starts(offsets_of(sizes)[:-1] // limit)[1:])
+
+
 def octets(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """For every position in ``data``, its end included, the eight bytes from there on as one number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

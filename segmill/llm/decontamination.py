@@ -12,15 +12,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmill.llm.arrays import Ragged, mixed, ranges, run_starts, slices
+from segmill.llm.arrays import Ragged, portions, ranges, run_starts, slices
 from segmill.llm.corpus import documents, filter_ids, one_per_id
+from segmill.llm.item_statistics import common_passages, passages_of, shingles_of
 from segmill.llm.simhash import HammingIndex, fingerprint, window_fingerprints
 from segmill.llm.tasks import per_worker, text_blocks
-from segmill.llm.words import LETTERS_AND_DIGITS, Words
 from segmill.runtime import local_table
 from segmill.sources.scratch import materialize
 
@@ -47,8 +46,9 @@ class MatchSettings:
     of that size, so a verbatim copy is always at distance 0, and it is verified at its full size.
 
     With ``passage_words``, a document also holds an item if it quotes that many consecutive words of it,
-    however low the similarity. A passage in more than ``passage_holders`` items is a stock phrase, such
-    as an instruction, and shows nothing by itself.
+    however low the similarity. The exception is a stock phrase, such as an instruction: text shorter than
+    two passages that more than ``passage_holders`` items hold, exact and near copies counted once. In an
+    item of which such widely held text makes up half or more, every passage counts.
 
     No index takes much more than ``index_bytes``; a larger benchmark takes several passes.
     """
@@ -65,6 +65,11 @@ class MatchSettings:
         if self.passage_words is not None and self.passage_words < self.shingle_words:
             raise ValueError("a passage must have at least as many words as a shingle")
 
+    @property
+    def passage_size(self) -> int | None:
+        """The number of shingles in a passage."""
+        return self.passage_words and self.passage_words - self.shingle_words + 1
+
 
 def find_benchmark_items(rows: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """Per ``doc_id`` and ``item_id`` found in it: the ``first_word``, from 0, and ``similarity`` of the best window.
@@ -76,16 +81,21 @@ def find_benchmark_items(rows: DataFrame, benchmark: DataFrame, settings: MatchS
     """
     spark = rows.sparkSession
     docs = documents(rows).withColumn("text", F.make_valid_utf8("text"))
+    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "make_valid_utf8(ifnull(text, '')) AS text")
+    items = one_per_id(items, "item_id")
+    common = np.zeros(0, np.uint64)
+    if settings.passage_words:
+        common = common_passages(items, settings.shingle_words, settings.passage_size, settings.passage_holders)
 
-    def matches_with(items: list[tuple[int, str]]) -> DataFrame:
-        index = per_worker(spark, _ItemIndex, items, settings)
+    def matches_with(group: list[tuple[int, str]]) -> DataFrame:
+        index = per_worker(spark, _ItemIndex, group, common, settings)
 
         def match_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(index().matches, text_blocks(batches))
 
         return docs.mapInArrow(match_items, _MATCHES)
 
-    passes = map(matches_with, _item_groups(benchmark, settings.index_bytes))
+    passes = map(matches_with, _item_groups(items, settings.index_bytes))
     return reduce(lambda found, more: found.union(more), passes, local_table(spark, [], _MATCHES))
 
 
@@ -95,11 +105,10 @@ def drop_contaminated(rows: DataFrame, benchmark: DataFrame, settings: MatchSett
     return filter_ids(one_per_id(rows), materialize(found, "contaminated"), "anti")
 
 
-def _item_groups(benchmark: DataFrame, index_bytes: int) -> Iterator[list[tuple[int, str]]]:
+def _item_groups(items: DataFrame, index_bytes: int) -> Iterator[list[tuple[int, str]]]:
     """The items in order, in groups that each end as soon as their index reaches ``index_bytes``."""
-    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "make_valid_utf8(ifnull(text, '')) AS text")
     group, size = [], 0
-    for item_id, text in one_per_id(items, "item_id").orderBy("item_id").toLocalIterator(prefetchPartitions=True):
+    for item_id, text in items.orderBy("item_id").toLocalIterator(prefetchPartitions=True):
         group.append((item_id, text))
         size += _ITEM_BYTES + _CHARACTER_BYTES * len(text)
         if size >= index_bytes:
@@ -112,7 +121,7 @@ def _item_groups(benchmark: DataFrame, index_bytes: int) -> Iterator[list[tuple[
 class _ItemIndex:
     """The shingles of some items, and per window size a Hamming index of the items' outermost windows."""
 
-    def __init__(self, items: Sequence[tuple[int, str]], settings: MatchSettings):
+    def __init__(self, items: Sequence[tuple[int, str]], common: np.ndarray, settings: MatchSettings):
         self._settings = settings
         self._ids = np.array([item_id for item_id, _ in items])
         self._items = self._shingles(pa.array([text for _, text in items]))
@@ -132,8 +141,7 @@ class _ItemIndex:
         }
         self._passages: dict[int, _Passages] = {}
         if settings.passage_words:
-            size = settings.passage_words - settings.shingle_words + 1
-            self._passages[size] = _Passages(self._items, size, settings.passage_holders)
+            self._passages[settings.passage_size] = _Passages(self._items, common, settings)
 
     def matches(self, block: pa.RecordBatch) -> pa.RecordBatch:
         """The best verified window of every pair of a text and an item."""
@@ -157,7 +165,7 @@ class _ItemIndex:
         )
 
     def _shingles(self, texts: pa.Array) -> Ragged:
-        return Words.of(pc.utf8_lower(texts), LETTERS_AND_DIGITS).shingles(self._settings.shingle_words)
+        return shingles_of(texts, self._settings.shingle_words)
 
     def _candidates(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The :func:`_alignments` of the windows that are near an item, and of those that quote a passage."""
@@ -165,7 +173,7 @@ class _ItemIndex:
         if self._indexes:
             for size, first, fingerprints in window_fingerprints(texts.values, list(self._indexes | self._passages)):
                 if size in self._passages:
-                    quoted.append(self._passages[size].quoted_in(texts, first, fingerprints))
+                    quoted.extend(self._passages[size].quoted_in(texts, first, fingerprints))
                 if size in self._indexes:
                     probes, entries = self._indexes[size].search(fingerprints)
                     near.append(_alignments(texts, first + probes, size, *self._windows[size][entries].T))
@@ -201,26 +209,44 @@ class _ItemIndex:
 
 
 class _Passages:
-    """A Hamming index of every window of ``size`` shingles that at most ``most_holders`` of some items hold."""
-
-    def __init__(self, items: Ragged, size: int, most_holders: int):
-        self._items, self._size = items, size
-        starts = ranges(items.offsets[:-1], np.maximum(items.lengths - size + 1, 0))
-        contents = reduce(lambda total, shift: mixed(total + items.values[starts + shift]), range(size), 0)
-        order = np.argsort(contents, kind="stable")
-        distinct = order[run_starts(contents[order], items.owners[starts[order]])]
-        holders = np.diff(run_starts(contents[distinct]), append=len(distinct))
-        self._starts = starts[distinct[np.repeat(holders <= most_holders, holders)]]
-        runs = [fingerprints for _, _, fingerprints in window_fingerprints(items.values, [size])]
+    """A Hamming index of the distinct passages of some items, each with its first place in every holder."""
+
+    def __init__(self, items: Ragged, common: np.ndarray, settings: MatchSettings):
+        self._items, self._size = items, settings.passage_size
+        passages = passages_of(items, self._size)
+        starts, contents = ranges(items.offsets[:-1], passages.lengths), passages.values
+        shared = np.flatnonzero(np.isin(contents, common))
+        telling = np.delete(np.arange(len(starts)), shared[_in_stock_phrase(items, starts[shared], settings)])
+        order = telling[np.argsort(contents[telling], kind="stable")]
+        held = order[run_starts(contents[order], passages.owners[order])]
+        distinct = run_starts(contents[held])
+        self._places = Ragged(starts[held], np.append(distinct, len(held)))
+        self._starts = starts[held[distinct]]
+        runs = [fingerprints for _, _, fingerprints in window_fingerprints(items.values, [self._size])]
         self._index = HammingIndex(np.concatenate([np.zeros(0, np.uint64), *runs])[self._starts], radius=0)
 
-    def quoted_in(self, texts: Ragged, first: int, fingerprints: np.ndarray) -> np.ndarray:
+    def quoted_in(self, texts: Ragged, first: int, fingerprints: np.ndarray) -> Iterator[np.ndarray]:
         """The :func:`_alignments` of the windows from shingle ``first`` on that equal a passage."""
         probes, entries = self._index.search(fingerprints)
         starts, sources, shifts = first + probes, self._starts[entries], np.arange(self._size)
         equal = (texts.values[starts[:, None] + shifts] == self._items.values[sources[:, None] + shifts]).all(axis=1)
-        items = np.searchsorted(self._items.offsets, sources[equal], "right") - 1
-        return _alignments(texts, starts[equal], self._size, items, sources[equal] - self._items.offsets[items])
+        starts, entries, bounds = starts[equal], entries[equal], self._places.offsets
+        for some in portions(bounds[entries + 1] - bounds[entries], _SHINGLES_COMPARED_AT_ONCE):
+            places = self._places.take(entries[some])
+            items = np.searchsorted(self._items.offsets, places.values, "right") - 1
+            leads = places.values - self._items.offsets[items]
+            yield np.unique(_alignments(texts, starts[some][places.owners], self._size, items, leads), axis=0)
+
+
+def _in_stock_phrase(items: Ragged, starts: np.ndarray, settings: MatchSettings) -> np.ndarray:
+    """Which of the widely held passages at ``starts`` lie in a short phrase of an item that is mostly its own."""
+    owners = items.owners[starts]
+    firsts = run_starts(owners, np.cumsum(np.diff(starts, prepend=0) > settings.passage_words))
+    counts = np.diff(firsts, append=len(starts))
+    words = starts[firsts + counts - 1] - starts[firsts] + settings.passage_words
+    item_words = items.lengths + settings.shingle_words - 1
+    mostly_own = 2 * np.bincount(owners[firsts], words, len(item_words)) < item_words
+    return np.repeat(words < 2 * settings.passage_words, counts) & mostly_own[owners]
 
 
 def _alignments(texts: Ragged, starts: np.ndarray, size: int, items: np.ndarray, leads: np.ndarray) -> np.ndarray:

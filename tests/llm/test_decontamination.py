@@ -91,6 +91,23 @@ def test_a_stock_phrase_of_many_items_is_no_leak_but_a_refrain_of_one_is(spark):
     assert sorted(match[:2] for match in found.collect()) == [(1, 4), (2, 2)]
 
 
+# A made-up paragraph, and ways in which several items can hold its first 20 words.
+SHARED = prose("shared", 40).split()
+HOLDERS = {
+    "exact copies": [" ".join(SHARED)] * 5,
+    "near copies": [" ".join([*SHARED[:20], f"v{at}", edited(prose("rest", 40), at, 5)]) for at in range(5)],
+    "most of each item": [" ".join([*SHARED[:20], prose(at, 15 + at)]) for at in range(5)],
+    "context of long questions": [" ".join([*SHARED, prose(at, 90)]) for at in range(5)],
+}
+
+
+@pytest.mark.parametrize("items", HOLDERS.values(), ids=HOLDERS)
+def test_a_passage_is_found_however_many_items_hold_it(spark, items):
+    text = " ".join([prose("a", 60), *SHARED[3:16], prose("b", 60)])
+    found = find_benchmark_items(corpus(spark, [text]), benchmark(spark, items), queries.LEAK_SETTINGS)
+    assert sorted(match[:3] for match in found.collect()) == [(0, item, 57) for item in range(5)]
+
+
 @pytest.mark.parametrize("settings", [MatchSettings(), queries.LEAK_SETTINGS])
 @pytest.mark.parametrize("texts, items", [([], ITEMS), (ITEMS, []), (ITEMS, [None]), ([None, ""], ITEMS)])
 def test_empty_tables_and_texts_give_no_matches(spark, texts, items, settings):
