@@ -1,9 +1,11 @@
 """Finding the documents that contain a benchmark item: verbatim, lightly edited or in part.
 
-Windows of the items' sizes slide over every document a word at a time, and each gets a SimHash
-fingerprint. A multi-index over the items' fingerprints returns all that lie within a Hamming
-radius, and the exact weighted similarity of the shingles of item and window decides. One further
-window size, that of a passage, finds the documents that quote only a part of an item.
+Windows of the items' sizes slide over every document a word at a time, and the exact weighted
+similarity of the shingles of item and window decides. An upper bound rules out nearly all windows,
+and never one that is similar enough. In the documents that remain, a multi-index over SimHash
+fingerprints finds the close copies, which are verified first; then follows every window whose bound
+says that it could do as well. One further window size, that of a passage, finds the documents that
+quote only a part of an item.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from segmill.llm.arrays import Ragged, portions, ranges, run_starts, slices
 from segmill.llm.corpus import documents, filter_ids, one_per_id
 from segmill.llm.item_statistics import common_passages, passages_of, shingles_of
+from segmill.llm.overlaps import OverlapIndex
 from segmill.llm.simhash import HammingIndex, fingerprint, window_fingerprints
 from segmill.llm.tasks import per_worker, text_blocks
 from segmill.runtime import local_table
@@ -38,8 +41,8 @@ _NO_ALIGNMENTS = np.zeros((0, 3), np.int64)
 class MatchSettings:
     """Words are compared without case and punctuation, in shingles of ``shingle_words``.
 
-    A window within ``radius`` of 64 bits is a candidate; 11 bits are what a similarity of 0.75 gives
-    on average. A radius of 7 or 3 is much faster for tens of thousands of items, and finds fewer edits.
+    Every item with a window of ``least_similarity`` or more is found. The windows within ``radius`` of 64 bits
+    are verified first, to spare the work on worse ones; the radius has no bearing on the result.
 
     Items of nearly equal size share a window size: the leading ``size_bits`` binary digits of their
     own. That keeps the number of sizes logarithmic. An item is indexed by its first and its last window
@@ -139,22 +142,17 @@ class _ItemIndex:
             )
             for size, entries in windows.items()
         }
-        self._passages: dict[int, _Passages] = {}
-        if settings.passage_words:
-            self._passages[settings.passage_size] = _Passages(self._items, common, settings)
+        self._overlaps = OverlapIndex(self._items, self._weights, settings.least_similarity)
+        self._passages = _Passages(self._items, common, settings) if settings.passage_words else None
 
     def matches(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """The best verified window of every pair of a text and an item."""
+        """For every pair of a text and an item, the best of the windows that are similar enough or quote a passage."""
         texts = self._shingles(block["text"])
-        near, quoted = self._candidates(texts)
-        found, origins = np.unique(np.vstack([quoted, near]), axis=0, return_index=True)
-        portions = run_starts(np.cumsum(self._items.lengths[found[:, 1]]) // _SHINGLES_COMPARED_AT_ONCE)
-        similarities = np.concatenate([self._similarities(texts, *some.T) for some in np.split(found, portions[1:])])
+        verified = [self._verified(texts, self._quoted(texts)), *self._similar(texts)]
+        found, similarities = map(np.concatenate, zip(*verified))
         owners, items, starts = found.T
-        pairs = run_starts(owners, items)
-        best = np.lexsort((starts, -similarities, items, owners))[pairs]
-        is_quoted = np.logical_or.reduceat(origins < len(quoted), pairs)
-        best = best[is_quoted | (similarities[best] >= self._settings.least_similarity)]
+        order = np.lexsort((starts, -similarities, items, owners))
+        best = order[run_starts(owners[order], items[order])]
         return pa.record_batch(
             {
                 "doc_id": block["doc_id"].take(owners[best]),
@@ -167,18 +165,40 @@ class _ItemIndex:
     def _shingles(self, texts: pa.Array) -> Ragged:
         return shingles_of(texts, self._settings.shingle_words)
 
-    def _candidates(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The :func:`_alignments` of the windows that are near an item, and of those that quote a passage."""
-        near, quoted = [_NO_ALIGNMENTS], [_NO_ALIGNMENTS]
-        if self._indexes:
-            for size, first, fingerprints in window_fingerprints(texts.values, list(self._indexes | self._passages)):
-                if size in self._passages:
-                    quoted.extend(self._passages[size].quoted_in(texts, first, fingerprints))
-                if size in self._indexes:
-                    probes, entries = self._indexes[size].search(fingerprints)
-                    near.append(_alignments(texts, first + probes, size, *self._windows[size][entries].T))
-            near.extend(self._short_candidates(texts))
-        return np.vstack(near), np.vstack(quoted)
+    def _quoted(self, texts: Ragged) -> np.ndarray:
+        """The :func:`_alignments` of the windows that quote a passage."""
+        quoted = [_NO_ALIGNMENTS]
+        if self._passages:
+            for _, first, fingerprints in window_fingerprints(texts.values, [self._settings.passage_size]):
+                quoted.extend(self._passages.quoted_in(texts, first, fingerprints))
+        return np.vstack(quoted)
+
+    def _similar(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Alignments that are similar enough, with their similarities. The best of every pair is among them."""
+        for possible, bounds in self._overlaps.search(texts):
+            if not len(possible):
+                continue
+            pairs, pair_of = np.unique(self._pairs(possible), return_inverse=True)
+            near = self._near(texts, np.unique(possible[:, 0]))
+            near, reached = self._verified(texts, near[np.isin(self._pairs(near), pairs)])
+            to_beat = np.zeros(len(pairs))
+            np.maximum.at(to_beat, np.searchsorted(pairs, self._pairs(near)), reached)
+            found, similarities = self._verified(texts, possible[bounds >= to_beat[pair_of]])
+            enough = similarities >= self._settings.least_similarity
+            yield found[enough], similarities[enough]
+
+    def _pairs(self, alignments: np.ndarray) -> np.ndarray:
+        return alignments[:, 0] * len(self._ids) + alignments[:, 1]
+
+    def _near(self, texts: Ragged, chosen: np.ndarray) -> np.ndarray:
+        """The :func:`_alignments` of the windows of the chosen texts that lie within the radius of an item."""
+        some = texts.take(chosen)
+        near = list(self._short_candidates(some))
+        for size, first, fingerprints in window_fingerprints(some.values, list(self._indexes)):
+            probes, entries = self._indexes[size].search(fingerprints)
+            near.append(_alignments(some, first + probes, size, *self._windows[size][entries].T))
+        owners, items, starts = np.vstack(near).T
+        return np.column_stack([chosen[owners], items, starts - some.offsets[owners] + texts.offsets[chosen[owners]]])
 
     def _short_candidates(self, texts: Ragged) -> Iterator[np.ndarray]:
         """A text that is shorter than a window stands in for it as a whole."""
@@ -189,6 +209,12 @@ class _ItemIndex:
             owners, items = short[probes], self._windows[size][entries, 0]
             yield np.column_stack([owners, items, texts.offsets[owners]])[texts.lengths[owners] < size]
 
+    def _verified(self, texts: Ragged, alignments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct alignments and their exact similarities."""
+        found = np.unique(alignments, axis=0)
+        parts = portions(self._items.lengths[found[:, 1]], _SHINGLES_COMPARED_AT_ONCE)
+        return found, np.concatenate([self._similarities(texts, *found[some].T) for some in parts])
+
     def _similarities(self, texts: Ragged, owners: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
         wanted = self._items.take(items)
         ends = np.minimum(starts + wanted.lengths, texts.offsets[owners + 1])

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -72,6 +73,35 @@ def test_edited_copies_are_found_with_their_exact_similarity(spark):
     assert found[60].similarity == pytest.approx(weighed(pairs(copies[60])) / weighed(pairs(ITEMS[4])))
 
 
+def best_similarities(texts, items):
+    """Per text and item, the similarity of the best of all windows, by brute force."""
+
+    def weighed(shingles):
+        return sum(count * math.log1p(len(items) / max(1, holders[pair])) for pair, count in shingles.items())
+
+    def best(text, item):
+        wanted = Counter(item)
+        windows = (Counter(text[max(at, 0) : at + len(item)]) for at in range(1 - len(item), len(text)))
+        return max(weighed(window & wanted) / weighed(window | wanted) for window in windows)
+
+    texts, items = ([list(pairwise(text.split())) for text in some] for some in (texts, items))
+    holders = Counter(pair for item in items for pair in set(item))
+    return {(at, key): best(text, item) for at, text in enumerate(texts) for key, item in enumerate(items)}
+
+
+@pytest.mark.parametrize("settings", [MatchSettings(), MatchSettings(radius=0, least_similarity=0.41)])
+def test_exactly_the_items_with_a_window_that_is_similar_enough_are_found(spark, settings):
+    items = [*ITEMS[1:5], f"{ITEMS[1]} {prose('tail', 20)}", f"{prose('refrain', 5)} " * 6]
+    copies = [edited(item, seed, len(item.split()) // (7 + seed % 5)) for item in items for seed in range(20)]
+    texts = [f"{prose(at, at % 3 * 9)} {copy} {prose(-at, at % 2 * 9)}" for at, copy in enumerate(copies)]
+    texts += [" ".join(item.split()[3:-3]) for item in items]
+    similarities = best_similarities(texts, items)
+    expected = {pair: best for pair, best in similarities.items() if best >= settings.least_similarity}
+    found = find_benchmark_items(corpus(spark, texts), benchmark(spark, items), settings).collect()
+    assert len(expected) > 90
+    assert {match[:2]: match.similarity for match in found} == pytest.approx(expected)
+
+
 def test_every_passage_of_an_item_is_found_and_no_shorter_one(spark):
     words = ITEMS[4].split()
     quotes = [" ".join(words[at : at + size]) for size in (13, 12) for at in range(53)]
