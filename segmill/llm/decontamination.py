@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from segmill.llm.arrays import Ragged, portions, ranges, run_starts, slices
 from segmill.llm.corpus import documents, filter_ids, one_per_id
-from segmill.llm.item_statistics import common_passages, passages_of, shingles_of
+from segmill.llm.item_statistics import ShingleWeights, common_passages, passages_of, shingles_of
 from segmill.llm.overlaps import OverlapIndex
 from segmill.llm.simhash import HammingIndex, fingerprint, window_fingerprints
-from segmill.llm.tasks import per_worker, text_blocks
+from segmill.llm.tasks import text_blocks
 from segmill.runtime import local_table
 from segmill.sources.scratch import materialize
 
@@ -53,7 +53,8 @@ class MatchSettings:
     two passages that more than ``passage_holders`` items hold, exact and near copies counted once. In an
     item of which such widely held text makes up half or more, every passage counts.
 
-    No index takes much more than ``index_bytes``; a larger benchmark takes several passes.
+    No index takes much more than ``index_bytes``; a larger benchmark takes several passes, with the same
+    result. All passes share one table of the whole benchmark, with 16 bytes for a shingle that several items hold.
     """
 
     shingle_words: int = 2
@@ -86,15 +87,20 @@ def find_benchmark_items(rows: DataFrame, benchmark: DataFrame, settings: MatchS
     docs = documents(rows).withColumn("text", F.make_valid_utf8("text"))
     items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "make_valid_utf8(ifnull(text, '')) AS text")
     items = one_per_id(items, "item_id")
+    weights = ShingleWeights.of(items, settings.shingle_words)
     common = np.zeros(0, np.uint64)
     if settings.passage_words:
         common = common_passages(items, settings.shingle_words, settings.passage_size, settings.passage_holders)
+    statistics = spark.sparkContext.broadcast((weights, common))
 
     def matches_with(group: list[tuple[int, str]]) -> DataFrame:
-        index = per_worker(spark, _ItemIndex, group, common, settings)
+        shared = spark.sparkContext.broadcast({"items": group})
 
         def match_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(index().matches, text_blocks(batches))
+            # A Python worker keeps a broadcast value between tasks, so it builds the index only once.
+            if "index" not in (kept := shared.value):
+                kept["index"] = _ItemIndex(kept["items"], *statistics.value, settings)
+            return map(kept["index"].matches, text_blocks(batches))
 
         return docs.mapInArrow(match_items, _MATCHES)
 
@@ -124,11 +130,13 @@ def _item_groups(items: DataFrame, index_bytes: int) -> Iterator[list[tuple[int,
 class _ItemIndex:
     """The shingles of some items, and per window size a Hamming index of the items' outermost windows."""
 
-    def __init__(self, items: Sequence[tuple[int, str]], common: np.ndarray, settings: MatchSettings):
+    def __init__(
+        self, items: Sequence[tuple[int, str]], weights: ShingleWeights, common: np.ndarray, settings: MatchSettings
+    ):
         self._settings = settings
         self._ids = np.array([item_id for item_id, _ in items])
         self._items = self._shingles(pa.array([text for _, text in items]))
-        self._known, self._holders = np.unique(self._items.sets().values, return_counts=True)
+        self._weights = weights.weigh
         windows: dict[int, list[tuple[int, int]]] = {}
         for item, length in enumerate(self._items.lengths.tolist()):
             dropped_bits = max(0, length.bit_length() - settings.size_bits)
@@ -228,11 +236,6 @@ class _ItemIndex:
         shared = np.bincount(pairs, weights * np.minimum(in_item, in_window))
         return shared / np.bincount(pairs, weights * np.maximum(in_item, in_window))
 
-    def _weights(self, shingles: np.ndarray) -> np.ndarray:
-        """The inverse item frequency of each shingle; one that no item holds weighs like the rarest."""
-        places = np.minimum(np.searchsorted(self._known, shingles), len(self._known) - 1)
-        return np.log1p(len(self._ids) / np.where(self._known[places] == shingles, self._holders[places], 1))
-
 
 class _Passages:
     """A Hamming index of the distinct passages of some items, each with its first place in every holder."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,37 @@ from segmill.llm.words import LETTERS_AND_DIGITS, Words
 from segmill.sources.scratch import working_tables
 
 
+class ShingleWeights(NamedTuple):
+    """The number of ``items``, and in order the shingles that several of them hold, with how many do."""
+
+    items: int
+    shared: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, items: DataFrame, shingle_words: int) -> "ShingleWeights":
+        """Count the shingles of a table with one ``text`` per item."""
+
+        def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches):
+                shingles = shingles_of(block["text"], shingle_words).sets()
+                yield pa.record_batch({"shingle": shingles.values.view(np.int64)})
+
+        counted = items.mapInArrow(hash_items, "shingle bigint").groupBy("shingle").count()
+        table = counted.where(F.col("count") > 1).toArrow()
+        shared = table["shingle"].to_numpy().view(np.uint64)
+        order = np.argsort(shared)
+        return cls(items.count(), shared[order], table["count"].to_numpy()[order])
+
+    def weigh(self, shingles: np.ndarray) -> np.ndarray:
+        """The inverse item frequency of each shingle; one that no item holds weighs like the rarest."""
+        holders = np.ones(len(shingles))
+        if len(self.shared):
+            places = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+            holders = np.where(self.shared[places] == shingles, self.holders[places], 1)
+        return np.log1p(self.items / holders)
+
+
 def shingles_of(texts: pa.Array, shingle_words: int) -> Ragged:
     """Every text as the hashes of its shingles, without case and punctuation."""
     return Words.of(pc.utf8_lower(texts), LETTERS_AND_DIGITS).shingles(shingle_words)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -138,6 +139,18 @@ def test_a_passage_is_found_however_many_items_hold_it(spark, items):
     assert sorted(match[:3] for match in found.collect()) == [(0, item, 57) for item in range(5)]
 
 
+def test_several_passes_give_the_result_of_one(spark):
+    instruction = prose("instruction", 14)
+    items = [f"{instruction} {prose(seed, 40)}" for seed in range(6)]
+    texts = [*(edited(item, 0, 3) for item in items), f"{prose('a', 60)} {instruction} {prose('b', 60)}"]
+    one, several = (
+        sorted(find_benchmark_items(corpus(spark, texts), benchmark(spark, items), settings).collect())
+        for settings in (queries.LEAK_SETTINGS, replace(queries.LEAK_SETTINGS, index_bytes=12_000))
+    )
+    assert [match[:2] for match in one] == [(at, at) for at in range(6)]
+    assert several == one
+
+
 @pytest.mark.parametrize("settings", [MatchSettings(), queries.LEAK_SETTINGS])
 @pytest.mark.parametrize("texts, items", [([], ITEMS), (ITEMS, []), (ITEMS, [None]), ([None, ""], ITEMS)])
 def test_empty_tables_and_texts_give_no_matches(spark, texts, items, settings):
