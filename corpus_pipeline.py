@@ -44,8 +44,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. An empty document is its end token alone."""
-    return queries.packing_layout(docs)
+    """Place every piece of every document, with its token ``ids``, in a sequence.
+
+    An empty document is its end token alone. ``assemble_sequences`` turns the result into one row per sequence.
+    """
+    return queries.packed_pieces(docs)
 
 
 STAGES = [

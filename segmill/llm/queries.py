@@ -24,7 +24,7 @@ from segmill.llm.url_filter import Rule, UrlClassifier, judge_urls
 from segmill.llm.word_counts import WordCounts
 from segmill.runtime import spread
 from segmill.sources.files import join
-from segmill.sources.scratch import scratch_folder
+from segmill.sources.scratch import materialize, scratch_folder
 from segmill.sources.tables import load_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -91,8 +91,14 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Every piece of some documents with the checksum of its ids and its place in a sequence of 2,048 tokens."""
-    pieces = cut_pieces(docs, _vocabulary_file(TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The :func:`packing_layout` with every piece's ``ids``, which are stored once and stay out of the ranking."""
+    pieces = materialize(_pieces(docs), "token-pieces")
+    layout = pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return layout.hint("shuffle_hash").join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,6 +169,11 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(load_table(spark, sf_dir, "documents"))
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    pieces = cut_pieces(docs, _vocabulary_file(TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _held_out(folds: int) -> Column:
     return F.expr(f"crc32(CAST(doc_id AS STRING)) % {folds} = 2")
 

@@ -1,8 +1,10 @@
 """Every stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from segmill.llm.packing import assemble_sequences
 from segmill.runtime import local_table
 from segmill.sources.scratch import materialize
 from tests.llm.support import by_id, corpus, edited, odd_corpus, prose
@@ -40,6 +42,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert set(by_id(corpus_pipeline.run(spark, folder).where("piece = 0"))) == set(by_id(docs))
 
 
+def test_the_result_holds_the_token_ids_of_the_texts_as_they_were_rewritten(spark, folder, ids_of):
+    pieces = {}
+    for sequence in assemble_sequences(corpus_pipeline.run(spark, folder)).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sequence.length <= 2048
+        pieces |= {(doc_id, piece): ids[offset : offset + length] for offset, length, doc_id, piece in sequence.pieces}
+    for doc_id, text in [*enumerate(CLEAN), (162, f"{prose('a', 90)}."), (163, f",{prose('b', 90)}")]:
+        assert [token for key in sorted(pieces) if key[0] == doc_id for token in pieces[key]] == [*ids_of(text), 0]
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, folder, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
