@@ -66,8 +66,9 @@ class GroupedKMeans:
     def _fit_spread(self, rows: DataFrame, known: str, group_count: int, prediction: str) -> DataFrame:
         number, point = F.col(f"{known}.number"), F.expr(self._standardized(f"{known}.scales"))
 
-        def split(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
-            return ((group, Block.of_numbers(points)) for group, _, points in _by_group(*batch.columns))
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+            for batch in batches:
+                yield from ((group, Block.of_numbers(points)) for group, _, points in _by_group(*batch.columns))
 
         with cached_blocks(rows.select(number, point.alias("point")), split) as blocks:
             fittings = [self._fitting() for _ in range(group_count)]
