@@ -8,6 +8,8 @@ from pyspark import RDD
 
 from segmill import featurize
 from segmill.operators import em, points
+from segmill.sources import scratch
+from tests.support import planted_groups, unscaled_features
 
 
 @pytest.fixture
@@ -44,3 +46,25 @@ def test_blocks_grow_with_the_vocabulary_and_keep_every_row(spark):
         count = points.Pass(lambda block: (len(block.numbers), [len(block.numbers)]), ())
         rows, sizes = cached.aggregate(count, 16)
     assert rows == 700_000 and np.median(sizes) >= 100_000 // 8
+
+
+def test_wide_covariances_are_collected_once_however_many_iterations_there_are(spark, collected_bytes):
+    features = unscaled_features(spark, planted_groups([500, 500], 260, gap=1)[0])
+    fit = em.fit_mixture(features, 4, 3, points.Stopping(3, -1))
+    assert fit.iterations == 3
+    assert sum(collected_bytes) < 1.5 * fit.mixture.covariances.nbytes
+
+
+def test_stored_fits_equal_collected_ones_and_leave_nothing_behind(spark, monkeypatch, tmp_path):
+    features = unscaled_features(spark, planted_groups([600, 300], 2)[0])
+    runs, stopping = [(2, 3), (4, 4)], points.Stopping(5, 0.01)
+    collected = em.fit_mixture_runs(features, runs, stopping)
+    assert collected[0].iterations < collected[1].iterations
+    monkeypatch.setattr(em, "_MOST_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(points, "FAN_IN", 2)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: str(tmp_path))
+    for stored, expected in zip(em.fit_mixture_runs(features, runs, stopping), collected, strict=True):
+        assert (stored.iterations, stored.cluster_rows) == (expected.iterations, expected.cluster_rows)
+        assert stored.log_likelihood == pytest.approx(expected.log_likelihood, rel=1e-12)
+        np.testing.assert_allclose(stored.mixture.covariances, expected.mixture.covariances)
+    assert not list(tmp_path.iterdir()) and not spark.sparkContext._jsc.getPersistentRDDs()
