@@ -7,7 +7,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from segmill.functions.gaussians import factored, log_scores
+from segmill.functions import gaussians
+from segmill.functions.blocks import Block
+from segmill.functions.gaussians import expectation_sums, factored, log_scores
 from tests.support import mixture_scores
 
 FACTOR_AFTER_FORK = """
@@ -33,3 +35,43 @@ def test_scores_stay_accurate_for_nearly_singular_covariances(width):
 def test_factoring_does_not_hang_in_a_process_that_has_forked(width):
     command = [sys.executable, "-c", FACTOR_AFTER_FORK, str(width)]
     subprocess.run(command, cwd=Path(__file__).parents[2], timeout=60, check=True)
+
+
+def assert_sums_of_plain_arithmetic(block, slots, groups):
+    """Check the sums under a mixture that has the mean and covariance of every group of rows."""
+    points, count = block.dense()[:, slots], groups.max() + 1
+    means = [points[groups == at].mean(axis=0) for at in range(count)]
+    covariances = [np.cov(points[groups == at].T) + 1e-6 * np.eye(len(slots)) for at in range(count)]
+    scores = mixture_scores(points, [1 / count] * count, means, covariances)
+    densities = np.logaddexp.reduce(scores, axis=1)
+    posteriors = np.exp(scores.T - densities)
+    components = list(map(factored, [1 / count] * count, means, covariances))
+    likelihood, _, wins, masses, firsts, seconds = expectation_sums(block, slots, components)
+    assert likelihood == pytest.approx(densities.sum(), rel=1e-9)
+    assert list(wins) == list(np.bincount(scores.argmax(axis=1), minlength=count))
+    np.testing.assert_allclose(masses, posteriors.sum(axis=1))
+    for shares, mean, first, second in zip(posteriors, means, firsts, seconds):
+        gaps = points - mean
+        np.testing.assert_allclose(first, shares @ gaps, atol=1e-6)
+        np.testing.assert_allclose(second, (gaps.T * shares @ gaps)[np.tri(len(slots), dtype=bool)], atol=1e-6)
+
+
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    """How many pairs of a point and a component are scored over all slots, call by call."""
+    counts = []
+
+    def counted(points, components):
+        counts.append(len(points) * len(components))
+        return log_scores(points, components)
+
+    monkeypatch.setattr(gaussians, "log_scores", counted)
+    return counts
+
+
+def test_wide_points_are_scored_in_full_only_under_components_that_can_matter(scored_pairs):
+    random, groups = np.random.default_rng(0), np.arange(2400) % 6
+    points = random.normal(size=(2400, 150)) + 6 * random.normal(size=(3, 150))[groups // 2]
+    points[groups < 2, :5] = 0
+    assert_sums_of_plain_arithmetic(Block.of_numbers(points), np.arange(150), groups)
+    assert sum(scored_pairs) == 2 * len(points)
