@@ -1,13 +1,20 @@
 """What fits send to the coordinating process, and what they hold in their tasks."""
 
 import pickle
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from segmill import featurize
+from segmill.functions.vectors import matrix_rows, to_matrix
 from segmill.operators import em, points
+from segmill.operators.assembly import Scale, assemble
+from segmill.operators.centres import Centres
+from segmill.operators.vocabulary import Vocabulary
 from segmill.sources import scratch
 from tests.support import planted_groups, unscaled_features
 
@@ -68,3 +75,25 @@ def test_stored_fits_equal_collected_ones_and_leave_nothing_behind(spark, monkey
         assert stored.log_likelihood == pytest.approx(expected.log_likelihood, rel=1e-12)
         np.testing.assert_allclose(stored.mixture.covariances, expected.mixture.covariances)
     assert not list(tmp_path.iterdir()) and not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def with_peak_bytes(call, *arguments):
+    tracemalloc.start()
+    try:
+        return call(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_wide_batch_is_coded_and_scored_in_less_memory_than_one_dense_copy(spark, monkeypatch):
+    bodies = []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda body: bodies.append(body) or (lambda *columns: F.lit(0)))
+    cells = np.random.default_rng(0).poisson(0.2, size=(10_000, 700)).astype(float)
+    rows = spark.range(1).selectExpr(*(f"0 AS cell_{at}" for at in range(700)))
+    assemble(rows, Vocabulary(), [], [Scale(name, 0.0, 2.0) for name in rows.columns])
+    Centres(np.ones((1, 700))).with_distances(rows, "features", "distances")
+    vectors, coding_peak = with_peak_bytes(bodies[0], pa.array([[]] * 10_000, pa.list_(pa.int32())), matrix_rows(cells))
+    distances, scoring_peak = with_peak_bytes(bodies[1], vectors)
+    np.testing.assert_array_equal(to_matrix(vectors, 700), cells / 2)
+    np.testing.assert_allclose(distances.flatten(), np.square(cells / 2 - 1).sum(axis=1))
+    assert coding_peak < cells.nbytes and scoring_peak < cells.nbytes / 3
