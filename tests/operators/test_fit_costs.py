@@ -97,3 +97,8 @@ def test_a_wide_batch_is_coded_and_scored_in_less_memory_than_one_dense_copy(spa
     np.testing.assert_array_equal(to_matrix(vectors, 700), cells / 2)
     np.testing.assert_allclose(distances.flatten(), np.square(cells / 2 - 1).sum(axis=1))
     assert coding_peak < cells.nbytes and scoring_peak < cells.nbytes / 3
+
+
+def test_a_task_reads_its_blocks_through_a_single_python_worker(spark):
+    with points.cached_points(unscaled_features(spark, [[0], [1], [5]])) as cached:
+        assert cached.blocks.map(len).toDebugString().count(b"PythonRDD[") == 1
