@@ -1,23 +1,33 @@
 """What fits send to the coordinating process, and what they hold in their tasks."""
 
 import pickle
+import subprocess
+import sys
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.sql import functions as F
 
 from segmill import featurize
 from segmill.functions.vectors import matrix_rows, to_matrix
-from segmill.operators import em, points
+from segmill.operators import em, kmeans, points
 from segmill.operators.assembly import Scale, assemble
 from segmill.operators.centres import Centres
 from segmill.operators.vocabulary import Vocabulary
 from segmill.sources import scratch
 from tests.support import planted_groups, unscaled_features
 
+RUN_TASKS = """
+import pickle, sys
+
+for task, items in pickle.load(sys.stdin.buffer):
+    assert all(task(0, iter(items)))
+print(*sorted({"pandas", "pyarrow"} & set(sys.modules)))
+"""
+
 
 @pytest.fixture
 def collected_bytes(spark, monkeypatch):
@@ -102,3 +112,27 @@ def test_a_wide_batch_is_coded_and_scored_in_less_memory_than_one_dense_copy(spa
 def test_a_task_reads_its_blocks_through_a_single_python_worker(spark):
     with points.cached_points(unscaled_features(spark, [[0], [1], [5]])) as cached:
         assert cached.blocks.map(len).toDebugString().count(b"PythonRDD[") == 1
+
+
+def heavy_libraries_of_passes(fit, monkeypatch):
+    """Which of pandas and Arrow a new process loads when it runs all passes of a small fit."""
+    tasks, original = [], points._run_passes
+
+    def run_passes(blocks, *arguments):
+        def collect(rdd, original=RDD.collect):
+            tasks.append((rdd.func, list(map(tuple, original(blocks)))))
+            return original(rdd)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(RDD, "collect", collect)
+            return original(blocks, *arguments)
+
+    monkeypatch.setattr(points, "_run_passes", run_passes)
+    fit()
+    assert tasks
+    return subprocess.check_output([sys.executable, "-c", RUN_TASKS], input=cloudpickle.dumps(tasks)).split()
+
+
+def test_passes_of_kmeans_need_only_numpy(spark, monkeypatch):
+    features = unscaled_features(spark, [[0], [1], [5]], partitions=1)
+    assert not heavy_libraries_of_passes(lambda: kmeans.fit_kmeans(features, 2, 3), monkeypatch)
