@@ -136,3 +136,8 @@ def heavy_libraries_of_passes(fit, monkeypatch):
 def test_passes_of_kmeans_need_only_numpy(spark, monkeypatch):
     features = unscaled_features(spark, [[0], [1], [5]], partitions=1)
     assert not heavy_libraries_of_passes(lambda: kmeans.fit_kmeans(features, 2, 3), monkeypatch)
+
+
+def test_shared_passes_of_mixtures_need_only_numpy(spark, monkeypatch):
+    features = unscaled_features(spark, [[0], [1], [5], [9]], partitions=1)
+    assert not heavy_libraries_of_passes(lambda: em.fit_mixture_runs(features, [(2, 3), (3, 3)]), monkeypatch)
