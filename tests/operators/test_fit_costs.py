@@ -141,3 +141,8 @@ def test_passes_of_kmeans_need_only_numpy(spark, monkeypatch):
 def test_shared_passes_of_mixtures_need_only_numpy(spark, monkeypatch):
     features = unscaled_features(spark, [[0], [1], [5], [9]], partitions=1)
     assert not heavy_libraries_of_passes(lambda: em.fit_mixture_runs(features, [(2, 3), (3, 3)]), monkeypatch)
+
+
+def test_passes_over_one_hot_slots_need_only_numpy(spark, monkeypatch):
+    features = many_levels(spark, 100, 4, 1)
+    assert not heavy_libraries_of_passes(lambda: kmeans.fit_kmeans(features, 3, 3), monkeypatch)
