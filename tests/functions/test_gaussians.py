@@ -75,3 +75,12 @@ def test_wide_points_are_scored_in_full_only_under_components_that_can_matter(sc
     points[groups < 2, :5] = 0
     assert_sums_of_plain_arithmetic(Block.of_numbers(points), np.arange(150), groups)
     assert sum(scored_pairs) == 2 * len(points)
+
+
+@pytest.mark.parametrize("slots", [range(8), [0, 2, 3, 4, 7], range(5), [5, 6]])
+def test_rows_with_the_same_levels_share_the_work_on_one_hot_slots(scored_pairs, slots):
+    random, groups = np.random.default_rng(1), np.arange(900) % 3
+    hot = np.array([random.choice([0, 1, 2, 5], 900), np.where(groups, random.choice([3, 4, 5], 900), 3)], np.int32)
+    block = Block(hot, 1e4 + random.normal(size=(900, 3)) + groups[:, None], 5)
+    assert_sums_of_plain_arithmetic(block, np.array(slots), groups)
+    assert not scored_pairs
