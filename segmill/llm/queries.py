@@ -18,7 +18,7 @@ from segmill.llm.near_duplicates import near_duplicate_classes
 from segmill.llm.packing import cut_pieces, pack_pieces
 from segmill.llm.pivot_index import PivotIndex
 from segmill.llm.quality import QualityClassifier
-from segmill.llm.repeats import cut_repeats
+from segmill.llm.repeats import cut_repeats, find_repeated_words
 from segmill.llm.token_files import read_token_files, write_token_files
 from segmill.llm.url_filter import Rule, UrlClassifier, judge_urls
 from segmill.llm.word_counts import WordCounts
@@ -136,14 +136,21 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document: how much of it lies in repeats of 400 bytes or more, and a digest of the rest."""
-    return cut_repeats(_documents(spark, sf_dir), least_bytes=400).selectExpr(
+    """For every document: how much of it lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    ``n_repeated_words`` counts its words in repeats of over 50 words, which can be too short in bytes to be removed.
+    """
+    docs = _documents(spark, sf_dir)
+    digests = cut_repeats(docs, least_bytes=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "BIGINT(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    passages = find_repeated_words(docs, least_words=51)
+    counted = passages.groupBy("doc_id").agg(F.expr("sum(end - start) AS n_repeated_words"))
+    return digests.join(counted, "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def page_verdicts(pages: DataFrame, examples: DataFrame) -> DataFrame:

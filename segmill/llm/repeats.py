@@ -5,14 +5,16 @@ The corpus's suffix array is built sparsely and in buckets. Texts are cut into s
 Identical stretches are repeats as a whole and collapse into one. Where different stretches share a
 bucket, their bytes are fetched and ordered by deep-shallow sorting, which shows the windows they have
 in common. A bucket that is too large for a task is split by longer keys, at last by whole windows.
+
+Repeats of a number of words are found in the same way, with every word spelled as its 64-bit hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmill.functions import sql
@@ -20,6 +22,7 @@ from segmill.llm.arrays import Ragged
 from segmill.llm.corpus import documents, in_groups, one_per_id
 from segmill.llm.stretches import SPANS, STRETCHES, Windows
 from segmill.llm.tasks import text_blocks, whole_groups
+from segmill.llm.words import AS_WRITTEN, Words
 from segmill.sources.scratch import materialize, working_tables
 
 BUCKET_STRETCHES = 2**14
@@ -27,6 +30,10 @@ BUCKET_STRETCHES = 2**14
 # Longer texts are cut into stretches in overlapping excerpts, which bounds a task's working arrays.
 _EXCERPT_BYTES = 2**16
 
+_WORD_BYTES = 8
+
+_Spelling = Callable[[pa.Array], pa.Array]
+
 
 def cut_repeats(rows: DataFrame, least_bytes: int = 400, bucket_stretches: int = BUCKET_STRETCHES) -> DataFrame:
     """Per ``doc_id``: its ``n_bytes`` of UTF-8, the maximal removed ``spans``, and the ``kept`` bytes.
@@ -55,32 +62,68 @@ def remove_repeats(rows: DataFrame, least_bytes: int = 400) -> DataFrame:
     return one_per_id(rows).drop("text").join(texts, "doc_id").select(*map(sql.column, rows.columns))
 
 
+def find_repeated_words(rows: DataFrame, least_words: int = 51, bucket_stretches: int = BUCKET_STRETCHES) -> DataFrame:
+    """One row per maximal span of repeated words: its ``doc_id``, and its ``start`` and ``end`` in words from 0.
+
+    A word is repeated if it lies in a run of ``least_words``, two or more, that also starts anywhere else,
+    in the same document or another. Words are compared as written, whatever ASCII white space parts them
+    and however few bytes they have. The rows are read as by :func:`cut_repeats`.
+    """
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield pa.record_batch({"doc_id": block["doc_id"], "text": _word_hashes(block["text"])})
+
+    docs, windows = documents(rows), Windows(_WORD_BYTES * least_words)
+    excerpts = _excerpts(docs.mapInArrow(hash_words, "doc_id bigint, text binary"), windows)
+    spans = _repeated_spans(excerpts, docs.repartition("doc_id"), windows, bucket_stretches, _word_hashes)
+    # A span may reach into the hash of a word that differs, so only whole hashes count.
+    words = spans.selectExpr(
+        "doc_id", f"(span.start + {_WORD_BYTES - 1}) DIV {_WORD_BYTES} AS start", f"span.end DIV {_WORD_BYTES} AS end"
+    )
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = words.withColumn("gap", F.col("start") > reached).withColumn("run", F.count_if("gap").over(in_order))
+    return runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    return Words.of(texts, AS_WRITTEN).hashed().to_binary()
+
+
 def _with_repeats(docs: DataFrame, windows: Windows, bucket_stretches: int) -> DataFrame:
     """The documents with the ascending ``starts`` and the ``ends`` of their repeats, or nulls. Repeats may overlap."""
     # Fetching the contested stretches and cutting the texts share this one shuffle.
     by_id = docs.repartition("doc_id")
-    excerpts, levels = _excerpts(docs, windows), []
+    merged = _repeated_spans(_excerpts(docs, windows), by_id, windows, bucket_stretches)
+    listed = merged.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return by_id.join(listed.selectExpr("doc_id", "spans.start AS starts", "spans.end AS ends"), "doc_id", "left")
+
+
+def _repeated_spans(
+    excerpts: DataFrame, by_id: DataFrame, windows: Windows, bucket_stretches: int, spell: _Spelling | None = None
+) -> DataFrame:
+    """The ``doc_id`` and ``span`` of the repeats in excerpts of the texts, or of what ``spell`` makes of them."""
+    levels = []
     for width in (windows.band**2, windows.band, 1):
         shared = _shared_stretches(excerpts, windows, width)
         levels.append(shared)
         crowded = shared.where(F.col("rivals") > bucket_stretches)
         if not crowded.count():
             break
-        excerpts = _with_bytes(crowded, by_id)
+        excerpts = _with_bytes(crowded, by_id, spell)
     shared = reduce(lambda found, more: found.union(more), levels)
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(windows.repeated_spans, whole_groups(batches, "bucket"))
 
-    contested = _with_bytes(shared.where(F.col("rivals").between(2, bucket_stretches)), by_id)
+    contested = _with_bytes(shared.where(F.col("rivals").between(2, bucket_stretches)), by_id, spell)
     partly = contested.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort_buckets, SPANS)
     spans = partly.union(shared.where("copied").select("doc_id", "start", "size"))
     # Spans that start less than a window apart overlap; merging them first bounds a document's list.
-    merged = spans.groupBy("doc_id", F.expr(f"start DIV {windows.size}")).agg(
+    return spans.groupBy("doc_id", F.expr(f"start DIV {windows.size}")).agg(
         F.expr("struct(min(start) AS start, max(start + size) AS end) AS span")
     )
-    listed = merged.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    return by_id.join(listed.selectExpr("doc_id", "spans.start AS starts", "spans.end AS ends"), "doc_id", "left")
 
 
 def _excerpts(docs: DataFrame, windows: Windows) -> DataFrame:
@@ -117,12 +160,13 @@ def _shared_stretches(excerpts: DataFrame, windows: Windows, width: int) -> Data
         return materialize(marked, "shared-stretches")
 
 
-def _with_bytes(stretches: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_bytes(stretches: DataFrame, docs: DataFrame, spell: _Spelling | None) -> DataFrame:
     """Add each stretch's bytes as ``text``. A document travels once, however many stretches it has."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            texts, wanted = Ragged.of_bytes(block["text"]), pa.RecordBatch.from_struct_array(block["wanted"].flatten())
+            texts = Ragged.of_bytes(spell(block["text"]) if spell else block["text"])
+            wanted = pa.RecordBatch.from_struct_array(block["wanted"].flatten())
             owners = np.repeat(np.arange(block.num_rows), block["wanted"].value_lengths())
             data, starts = texts.values.tobytes(), texts.offsets[owners] + wanted["start"].to_numpy()
             parts = [data[start : start + size] for start, size in zip(starts.tolist(), wanted["size"].tolist())]

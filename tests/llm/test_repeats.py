@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from segmill.llm import queries
 from segmill.llm.arrays import Ragged
-from segmill.llm.repeats import cut_repeats, remove_repeats
+from segmill.llm.repeats import cut_repeats, find_repeated_words, remove_repeats
 from segmill.llm.stretches import Windows
 from segmill.llm.suffix_sort import deep_shallow_sort
 from tests.llm.support import by_id, corpus, edited, given_texts, odd_corpus, prose
@@ -35,6 +35,20 @@ def every_window(texts, size):
         yield key, len(data), list(zip(bounds[::2], bounds[1::2])), np.frombuffer(data, np.uint8)[~removed].tobytes()
 
 
+def every_passage(texts, size):
+    """Per id: the maximal spans of words that lie in a repeated run of ``size`` words."""
+    split = {key: (text or "").encode().split() for key, text in texts.items()}
+    runs = {key: [b" ".join(own[at : at + size]) for at in range(len(own) - size + 1)] for key, own in split.items()}
+    counts = Counter(run for own in runs.values() for run in own)
+    for key, words in sorted(split.items()):
+        covered = np.zeros(len(words), bool)
+        for at, run in enumerate(runs[key]):
+            if counts[run] > 1:
+                covered[at : at + size] = True
+        bounds = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
+        yield key, list(zip(bounds[::2], bounds[1::2]))
+
+
 def hard_texts(size):
     """Near copies, passages of about the limit in many places, repeats within a text, and texts of few letters."""
     chance, base = random.Random(size), prose("base", size)
@@ -73,6 +87,17 @@ def test_periodic_text_goes_exactly_where_it_repeats(spark):
     assert sorted(cut_repeats(corpus(spark, texts), 50).collect()) == list(every_window(dict(enumerate(texts)), 50))
 
 
+@pytest.mark.parametrize("size, bucket_stretches", [(2, 10**4), (51, 10**4), (51, 2)])
+def test_exactly_the_repeated_words_are_found_however_buckets_are_split(spark, size, bucket_stretches):
+    passage = prose("words", size + 2).split()
+    near_limit = [f"from{at} {' '.join(passage[: size - 1 + at // 298])} to{at}" for at in range(300)]
+    periodic = [f"{word}{count} " * count for word in ("a", "b c") for count in (size - 1, size, size + 1, 9 * size)]
+    quoted = " ".join(prose("long", 30_000).split()[8_000:9_000])
+    rows, texts = odd_corpus(spark, [*hard_texts(400), *near_limit, *periodic, quoted])
+    expected = [(key, *span) for key, spans in every_passage(texts, size) for span in spans]
+    assert sorted(find_repeated_words(rows, size, bucket_stretches).collect()) == expected
+
+
 def test_padding_gives_two_stretches_per_window_length():
     windows, padding = Windows(400), pa.record_batch({"doc_id": [1], "start": [0], "text": [b" " * 40_000]})
     assert windows.stretches(padding, windows.band**2).num_rows <= 200
@@ -91,8 +116,23 @@ def test_an_empty_corpus_has_no_repeats(spark):
     assert cut_repeats(corpus(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"]])
+def test_a_corpus_without_words_has_no_repeated_ones(spark, texts):
+    assert find_repeated_words(corpus(spark, texts)).collect() == []
+
+
 def test_the_query_digests_what_is_left_of_every_document(spark, tables):
+    words = {key: sum(end - start for start, end in spans) for key, spans in every_passage(given_texts(tables), 51)}
     assert sorted(queries.repeated_passages(spark, tables).collect()) == [
-        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words[key])
         for key, size, spans, kept in every_window(given_texts(tables), 400)
     ]
+
+
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    # Made up for the test: passages of 51 and of 50 one-letter words, each in two documents.
+    over, fifty = (" ".join(random.Random(size).choices("abcdefgh", k=size)) for size in (51, 50))
+    texts = [f"one {over} two", f"three {over}".replace(" ", "\n"), f"four {fifty} five", f"six {fifty} seven", None]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [(row.n_removed, row.n_repeated_words) for row in found] == [(0, 51), (0, 51), (0, 0), (0, 0), (0, 0)]
